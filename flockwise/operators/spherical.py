@@ -1,0 +1,48 @@
+"""Clustering vectors by direction: k-means under cosine similarity (Dhillon and Modha, 2001)."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flockwise.functions.columns import CLUSTER, DISTANCE, KEY, POSITION, computed_once, quoted
+from flockwise.functions.metrics import NEGATIVE_DOT
+from flockwise.operators.assignment import Fits, nearest_per_fit
+from flockwise.operators.features import fit_points
+from flockwise.operators.fitting import check_k
+from flockwise.operators.lloyd import DEFAULT_TOL, cluster_sums, iterate
+from flockwise.operators.seeding import farthest_first, number_centroids
+from flockwise.runtime import working_set
+
+
+def spherical_kmeans(table: DataFrame, key: str, features: Sequence[str], k: int, max_iter: int = 20) -> DataFrame:
+    """``(key, cluster, similarity)`` for every usable vector that is not zero. Its length does not matter.
+
+    Seeds are picked farthest-first by angle. A centre is the direction of its vectors' mean, and
+    stays where it is if it has no vectors or they cancel.
+    """
+    names = [quoted(name) for name in features]
+    length = F.expr(f"sqrt({' + '.join(f'{name} * {name}' for name in names)})")
+    directions = (
+        fit_points(table, features, key)
+        .withColumn("__norm", length)
+        .select("*", computed_once({"__length": F.col("__norm")}))
+        .where("__length > 0")
+        .selectExpr(KEY, *[f"coalesce({name} / __length, 0D) AS {name}" for name in names])
+    )
+    with working_set(directions, work_per_row=len(features)) as (points, n_points):
+        check_k(k, 1, n_points)
+        start = number_centroids(farthest_first(points, features, k, metric=NEGATIVE_DOT), features)
+
+        def move(fits: Fits) -> Fits:
+            totals = cluster_sums(points, fits[0], NEGATIVE_DOT).totals
+            lengths = np.linalg.norm(totals, axis=1, keepdims=True)
+            return {0: start.moved_to(np.divide(totals, lengths, out=fits[0].coords.copy(), where=lengths > 0))}
+
+        centres = iterate(move, {0: start}, max_iter, DEFAULT_TOL)[0].centres
+    return nearest_per_fit(directions, {0: centres}, NEGATIVE_DOT).selectExpr(
+        f"{KEY} AS {quoted(key)}", f"{POSITION} AS {CLUSTER}", f"-{DISTANCE} AS similarity"
+    )
