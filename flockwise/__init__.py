@@ -14,7 +14,6 @@ from flockwise.operators.features import (
     assemble_vectors,
     pack_coordinates,
     select_features,
-    unpack_coordinates,
     unpivot_features,
     usable_rows,
 )
@@ -62,7 +61,6 @@ __all__ = [
     "select_features",
     "silhouette",
     "sweep_k",
-    "unpack_coordinates",
     "unpivot_features",
     "update_centroids",
     "usable_rows",

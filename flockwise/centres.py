@@ -54,8 +54,10 @@ class Centres:
         return cls(tuple(features), matrix, tuple(map(int, range(len(matrix)) if clusters is None else clusters)))
 
     @classmethod
-    def from_rows(cls, features: Sequence[str], rows: Iterable[Sequence]) -> Centres:
+    def from_rows(cls, features: Sequence[str], rows: Sequence[Sequence]) -> Centres:
         """Centres from ``(cluster, *coordinates)`` rows in any order."""
+        if any(row[0] is None for row in rows):
+            raise ValueError("every centre needs a cluster number")
         ordered = sorted(rows, key=lambda row: row[0])
         return cls.of(features, [row[1:] for row in ordered], [row[0] for row in ordered])
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CLUSTER = "cluster"
@@ -17,6 +17,7 @@ CLUSTER = "cluster"
 # Working columns. The prefix keeps them apart from the caller's columns.
 FIT = "__fit"
 KEY = "__key"
+COORDS = "__coords"
 POSITION = "__position"
 DISTANCE = "__distance"
 DISTANCES = "__distances"
@@ -39,6 +40,11 @@ def columns(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
 
 
+def coords_sql(points: DataFrame, features: Sequence[str]) -> str:
+    """SQL for a point's coordinates as one array, whether they come as ``COORDS`` or as feature columns."""
+    return COORDS if COORDS in points.columns else f"array({', '.join(map(quoted, features))})"
+
+
 def double_sql(value: float) -> str:
     """A SQL literal that reads back as exactly this double."""
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"

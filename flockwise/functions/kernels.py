@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from flockwise.functions.metrics import SQUARED_EUCLIDEAN, Metric
+from flockwise.functions.metrics import NEGATIVE_DOT, SQUARED_EUCLIDEAN, Metric
 
 # Cells of a points-by-centres matrix that are worked on at once: 2 MB, which stays in the CPU cache.
 BLOCK_CELLS = 1 << 18
 
 
-def as_matrix(features: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
-    """Arrow feature columns as a points-by-features matrix."""
-    return np.stack([values.to_numpy(zero_copy_only=False) for values in features]).T
+def as_matrix(lists: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
+    """An Arrow column of equally long lists as a matrix with one row per list."""
+    whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    return whole.flatten().to_numpy().reshape(len(whole), -1)
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -34,12 +35,12 @@ def estimate_squared(points: np.ndarray, others: np.ndarray) -> tuple[np.ndarray
     """All squared distances by one matrix product, and for each point a bound on their error."""
     origin = others.mean(axis=0)
     left, right = points - origin, others - origin
-    left_norms, right_norms = np.einsum("ij,ij->i", left, left), np.einsum("ij,ij->i", right, right)
+    left_norms, right_norms = _squared_norms(left), _squared_norms(right)
     estimates = (
         np.column_stack([left, left_norms, np.ones(len(left))])
         @ np.column_stack([-2 * right, np.ones(len(right)), right_norms]).T
     )
-    return estimates, 4 * (points.shape[1] + 4) * np.finfo(float).eps * (left_norms + right_norms.max())
+    return estimates, _error_bound(left_norms, right_norms, points.shape[1])
 
 
 def nearest(points: np.ndarray, centres: np.ndarray, metric: Metric, count: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -47,19 +48,33 @@ def nearest(points: np.ndarray, centres: np.ndarray, metric: Metric, count: int
 
     The result is exact, and ties go to the lowest position.
     """
-    positions = np.empty((len(points), count), dtype=np.int32)
+    positions, distances = np.empty((len(points), count), dtype=np.int32), np.empty((len(points), count))
     with np.errstate(over="ignore", invalid="ignore"):
-        for block in row_blocks(len(points), len(centres)):
+        for block in row_blocks(len(points), len(centres) + 4 * points.shape[1]):
             positions[block] = _nearest_positions(points[block], centres, metric, count)
-        return positions, metric.between(points[:, None], centres[positions])
+            distances[block] = metric.between(points[block, None], centres[positions[block]])
+    return positions, distances
+
+
+def _estimate(points: np.ndarray, centres: np.ndarray, metric: Metric) -> tuple[np.ndarray, np.ndarray | float]:
+    if metric == SQUARED_EUCLIDEAN:
+        return estimate_squared(points, centres)
+    if metric == NEGATIVE_DOT:
+        return points @ -centres.T, _error_bound(_squared_norms(points), _squared_norms(centres), points.shape[1])
+    return metric.between(points[None], centres[:, None]).T, 0.0
+
+
+def _squared_norms(points: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", points, points)
+
+
+def _error_bound(norms: np.ndarray, other_norms: np.ndarray, width: int) -> np.ndarray:
+    return 4 * (width + 4) * np.finfo(float).eps * (norms + other_norms.max())
 
 
 def _nearest_positions(points: np.ndarray, centres: np.ndarray, metric: Metric, count: int) -> np.ndarray:
     """Rank by the fast estimate, and measure term by term only where it leaves the order in doubt."""
-    if metric == SQUARED_EUCLIDEAN:
-        estimates, error = estimate_squared(points, centres)
-    else:
-        estimates, error = metric.between(points[None], centres[:, None]).T, 0.0
+    estimates, error = _estimate(points, centres, metric)
     rows = np.arange(len(points))
     positions = np.empty((len(points), count + 1), dtype=np.int32)
     smallest = np.empty(positions.shape)

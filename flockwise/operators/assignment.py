@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flockwise.centres import Centres
 from flockwise.functions.columns import (
     CLUSTER,
+    COORDS,
     DISTANCE,
     DISTANCES,
     FIT,
@@ -25,6 +26,7 @@ from flockwise.functions.columns import (
     column,
     columns,
     computed_once,
+    coords_sql,
     double_sql,
     finite_sql,
     is_finite,
@@ -77,7 +79,7 @@ def assign_incomplete(table: DataFrame, centres: Centres) -> DataFrame:
     counted = table.withColumn("n_present", F.expr(" + ".join(f"int({finite_sql(name)})" for name in centres.features)))
     position = F.when(F.col("n_present") > 0, F.col(POSITION))
     filled = {
-        name: F.when(is_finite(name), column(name).cast("double")).otherwise(F.expr(_array_sql(values))[position])
+        name: F.when(is_finite(name), column(name).cast("double")).otherwise(F.get(F.expr(_array_sql(values)), position))
         for name, values in zip(centres.features, centres.coords.T)
     }
     return (
@@ -96,13 +98,13 @@ def nearest_centres(points: DataFrame, centres: Centres, count: int) -> DataFram
     coords, clusters = centres.coords, np.array(centres.clusters, dtype=np.int32)
 
     @F.arrow_udf("clusters array<int>, distances array<double>")
-    def ranked(*features: pa.Array) -> pa.Array:
-        positions, squares = nearest(as_matrix(features), coords, SQUARED_EUCLIDEAN, count)
+    def ranked(values: pa.Array) -> pa.Array:
+        positions, squares = nearest(as_matrix(values), coords, SQUARED_EUCLIDEAN, count)
         return pa.StructArray.from_arrays(
             [as_lists(clusters[positions]), as_lists(np.sqrt(squares))], ["clusters", "distances"]
         )
 
-    found = ranked(*[column(name).cast("double") for name in centres.features])
+    found = ranked(F.array(*[column(name).cast("double") for name in centres.features]))
     return (
         points.where(all_finite(centres.features))
         .withColumn("__found", found)
@@ -113,13 +115,14 @@ def nearest_centres(points: DataFrame, centres: Centres, count: int) -> DataFram
 def distances_per_fit(points: DataFrame, fits: Fits, metric: Metric = SQUARED_EUCLIDEAN) -> DataFrame:
     """Add ``DISTANCES``: the array of a point's distances to all centres of a fit, in cluster order.
 
-    ``points`` hold usable doubles, as ``fit_points`` gives them. Points with a ``FIT`` column meet
+    ``points`` come from ``fit_points`` or ``vector_points``. Points with a ``FIT`` column meet
     only that fit, and are left out if it is not among ``fits``. Points without one get a row for
     each fit, so that one scan serves them all. Smaller fits repeat their last centre to fill the array.
     """
     features, coords = _features_of(fits), _padded_coords(fits)
-    if not _is_unrolled(fits):
-        return _with_fit(points, fits).withColumn(DISTANCES, _distances_udf(coords, metric)(FIT, *columns(features)))
+    if not _is_unrolled(points, fits):
+        measure = _distances_udf(coords, metric)
+        return _with_fit(points, fits).withColumn(DISTANCES, measure(FIT, F.expr(coords_sql(points, features))))
     width = max(map(len, fits.values()))
     names = [[f"__c{position}_{axis}" for axis in range(len(features))] for position in range(width)]
     terms = ", ".join(metric.sql(map(quoted, features), centre) for centre in names)
@@ -134,10 +137,11 @@ def nearest_per_fit(points: DataFrame, fits: Fits, metric: Metric = SQUARED_EUCL
 
     Points meet fits as in ``distances_per_fit``.
     """
-    if _is_unrolled(fits):
+    if _is_unrolled(points, fits):
         return _pick_smallest(distances_per_fit(points, fits, metric))
     found = _nearest_udf({fit: centres.coords for fit, centres in fits.items()}, metric)
-    return _with_fit(points, fits).select("*", F.inline(F.array(found(FIT, *map(quoted, _features_of(fits))))))
+    coords = F.expr(coords_sql(points, _features_of(fits)))
+    return _with_fit(points, fits).select("*", F.inline(F.array(found(FIT, coords))))
 
 
 def with_parameters(points: DataFrame, names: Sequence[str], values: Mapping[int, Sequence[float]]) -> DataFrame:
@@ -165,7 +169,7 @@ def _with_nearest(table: DataFrame, centres: Centres, metric: Metric, unusable_a
         ],
     )
     fits = {0: centres.on_columns(inputs)}
-    if not _is_unrolled(fits):
+    if not _is_unrolled(prepared, fits):
         return nearest_per_fit(prepared, fits, metric)
     terms = ", ".join(metric.sql(inputs, map(double_sql, centre)) for centre in centres.coords)
     return _pick_smallest(prepared.selectExpr("*", f"array({terms}) AS {DISTANCES}"))
@@ -180,7 +184,7 @@ def _pick_smallest(measured: DataFrame) -> DataFrame:
 def _cluster_at(centres: Centres, position: Column) -> Column:
     if centres.clusters == tuple(range(len(centres))):
         return position
-    return F.expr(f"array({', '.join(map(str, centres.clusters))})")[position]
+    return F.get(F.expr(f"array({', '.join(map(str, centres.clusters))})"), position)
 
 
 def _array_sql(values: Sequence[float]) -> str:
@@ -192,8 +196,8 @@ def _features_of(fits: Fits) -> tuple[str, ...]:
     return features
 
 
-def _is_unrolled(fits: Fits) -> bool:
-    return all(centres.coords.size <= MAX_UNROLLED_TERMS for centres in fits.values())
+def _is_unrolled(points: DataFrame, fits: Fits) -> bool:
+    return COORDS not in points.columns and all(centres.coords.size <= MAX_UNROLLED_TERMS for centres in fits.values())
 
 
 def _padded_coords(fits: Fits) -> dict[int, np.ndarray]:
@@ -210,8 +214,8 @@ def _with_fit(points: DataFrame, fits: Fits) -> DataFrame:
 
 def _nearest_udf(coords: Mapping[int, np.ndarray], metric: Metric):
     @F.arrow_udf(f"{POSITION} int, {DISTANCE} double")
-    def nearest_centre(fit: pa.Array, *features: pa.Array) -> pa.Array:
-        fit_of, points = fit.to_numpy(), as_matrix(features)
+    def nearest_centre(fit: pa.Array, values: pa.Array) -> pa.Array:
+        fit_of, points = fit.to_numpy(), as_matrix(values)
         positions, distances = np.empty((len(points), 1), dtype=np.int32), np.empty((len(points), 1))
         for number in np.unique(fit_of):
             rows = fit_of == number if len(coords) > 1 else slice(None)
@@ -223,8 +227,8 @@ def _nearest_udf(coords: Mapping[int, np.ndarray], metric: Metric):
 
 def _distances_udf(coords: Mapping[int, np.ndarray], metric: Metric):
     @F.arrow_udf("array<double>")
-    def centre_distances(fit: pa.Array, *features: pa.Array) -> pa.Array:
-        fit_of, points = fit.to_numpy(), as_matrix(features)
+    def centre_distances(fit: pa.Array, values: pa.Array) -> pa.Array:
+        fit_of, points = fit.to_numpy(), as_matrix(values)
         distances = np.empty((len(points), max(map(len, coords.values()))))
         for number in np.unique(fit_of):
             rows = fit_of == number

@@ -7,17 +7,17 @@ from collections.abc import Sequence
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, NumericType
 
 from flockwise.errors import InvalidFeatures
 from flockwise.functions.columns import (
     CLUSTER,
+    COORDS,
     INFINITY,
     KEY,
     all_finite,
     column,
     columns,
-    computed_once,
     finite_sql,
     is_finite_array,
     quoted,
@@ -39,6 +39,13 @@ def check_features(table: DataFrame, features: Sequence[str]) -> None:
         raise InvalidFeatures(f"the features {not_numeric!r} are not numeric")
 
 
+def check_vectors(table: DataFrame, array_col: str, width: int) -> None:
+    """Refuse anything but a column of numeric arrays that are to have two or more values."""
+    found = table.schema[array_col].dataType if array_col in table.columns else None
+    if not (isinstance(found, ArrayType) and isinstance(found.elementType, NumericType)) or width < MIN_FEATURES:
+        raise InvalidFeatures(f"{array_col!r} must be a column of numeric arrays, at least {MIN_FEATURES} wide")
+
+
 def check_new_columns(table: DataFrame, *names: str | None) -> None:
     """Refuse to add a column that would hide one of the input's."""
     present = {name.lower() for name in table.columns}
@@ -70,6 +77,13 @@ def fit_points(table: DataFrame, features: Sequence[str], key: str | None = None
     )
 
 
+def vector_points(table: DataFrame, array_col: str, width: int, key: str) -> DataFrame:
+    """``(KEY, COORDS)`` for the rows whose array has exactly ``width`` usable values. None is padded or cut."""
+    check_vectors(table, array_col, width)
+    usable = table.where(is_finite_array(array_col, width))
+    return usable.select(column(key).alias(KEY), column(array_col).cast("array<double>").alias(COORDS))
+
+
 def pack_coordinates(table: DataFrame, features: Sequence[str], output_col: str = "coords") -> DataFrame:
     """Add the features as one array of doubles, in list order. Unusable values keep their place."""
     check_features(table, features)
@@ -83,21 +97,6 @@ def assemble_vectors(table: DataFrame, features: Sequence[str], output_col: str
     return packed.withColumn(output_col, F.when(all_finite(features), array_to_vector(column(output_col))))
 
 
-def unpack_coordinates(table: DataFrame, array_col: str, width: int) -> tuple[DataFrame, list[str]]:
-    """Replace an array column by ``width`` feature columns, and return their names too.
-
-    Arrays are never padded or cut: one of another length, or with an unusable value, gives nulls.
-    """
-    features = [f"{array_col}_{axis}" for axis in range(width)]
-    check_new_columns(table, *features)
-    checked = computed_once({"__checked": F.when(is_finite_array(array_col, width), column(array_col))})
-    unpacked = table.select("*", checked).selectExpr(
-        *[quoted(name) for name in table.columns if name != array_col],
-        *[f"double(get(__checked, {axis})) AS {quoted(name)}" for axis, name in enumerate(features)],
-    )
-    return unpacked, features
-
-
 def unpivot_features(labelled: DataFrame, features: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
     """Long form ``(*ids, cluster, axis, param, value)``: one row per point and feature, nulls included.
 

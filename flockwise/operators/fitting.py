@@ -9,18 +9,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from numbers import Integral
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flockwise.centres import Centres, max_centres
 from flockwise.errors import InvalidClusterCount, InvalidFeatures, InvalidMethod, InvalidSeeding
-from flockwise.functions.columns import DISTANCE, KEY, all_finite, columns
+from flockwise.functions.columns import KEY, all_finite
 from flockwise.model import ClusterModel
-from flockwise.operators.assignment import nearest_per_fit
 from flockwise.operators.features import assemble_vectors, check_features, fit_points
-from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, Fit, cluster_sums, fit_centres
+from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, Fit, fit_centres
 from flockwise.operators.oversampling import oversampled
+from flockwise.operators.relocation import with_centres_relocated
 from flockwise.operators.scaling import Scaling
 from flockwise.operators.seeding import Seed, distance_weighted, farthest_first, number_centroids
 from flockwise.runtime import working_set
@@ -140,31 +140,13 @@ def mllib_fit(
     max_iter: int = SCALED_MAX_ITER,
     tol: float = SCALED_TOL,
 ) -> Fit:
-    """Run MLlib's k-means on ``fit_points``, and make up for clusters that it leaves out or empty."""
+    """Run MLlib's k-means on ``fit_points``, and make up for clusters that it leaves out or places badly."""
+    seed = DEFAULT_SEED if seed is None else seed
     vectors = assemble_vectors(points, features, "__vector").select("__vector")
-    estimator = KMeans(
-        featuresCol="__vector", k=k, maxIter=max_iter, tol=tol, seed=DEFAULT_SEED if seed is None else seed
-    )
-    fitted = estimator.fit(vectors)
-    n_iter = fitted.summary.numIter
-    fit = Fit(Centres.of(features, fitted.clusterCenters()), n_iter, n_iter < max_iter)
-    return _with_all_clusters(points, fit, k, max_iter, tol)
-
-
-def _with_all_clusters(points: DataFrame, fit: Fit, k: int, max_iter: int, tol: float) -> Fit:
-    """While fewer than ``k`` clusters have points, start another at the worst-served point and fit again."""
-    features = fit.centres.features
-    while True:
-        sums = cluster_sums(points, fit.centres)
-        occupied = fit.centres.coords[sums.sizes > 0]
-        if len(occupied) == k:
-            return fit
-        if len(points.select(columns(features)).distinct().take(len(occupied) + 1)) == len(occupied):
-            return Fit(Centres.of(features, occupied), fit.n_iter, fit.converged)
-        assigned = nearest_per_fit(points, {0: fit.centres})
-        farthest = assigned.orderBy(F.desc(DISTANCE), *columns(features)).select(columns(features)).first()
-        again = fit_centres(points, Centres.of(features, [*occupied, farthest]), max_iter, tol)
-        fit = Fit(again.centres, fit.n_iter + again.n_iter, again.converged)
+    fitted = KMeans(featuresCol="__vector", k=k, maxIter=max_iter, tol=tol, seed=seed, solver="row").fit(vectors)
+    found, n_iter = np.array(fitted.clusterCenters()), fitted.summary.numIter
+    centres = Centres.of(features, np.pad(found, ((0, k - len(found)), (0, 0)), "edge"))
+    return with_centres_relocated(points, Fit(centres, n_iter, n_iter < max_iter), max_iter, tol, seed)
 
 
 def check_method(method: str) -> None:

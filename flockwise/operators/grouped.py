@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from flockwise.centres import max_centres
 from flockwise.functions.columns import CLUSTER, FIT, KEY, columns
-from flockwise.functions.kernels import as_matrix
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN
 from flockwise.operators.features import fit_points
 from flockwise.operators.fitting import check_k
@@ -68,7 +67,7 @@ def kmeans_per_group(
     def fit_bucket(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(place, "ascending") for place in range(len(features) + 1)]).combine_chunks()
         groups = rows[0].chunk(0).dictionary_encode()
-        coords = as_matrix(rows.columns[1 : len(features) + 1])
+        coords = np.stack([rows[name].to_numpy() for name in features]).T
         centres, counts = _fit_side_by_side(groups.indices.to_numpy(), coords, k, max_iter)
         owners, clusters = np.nonzero(np.isfinite(centres[..., 0]))
         values = [groups.dictionary.take(owners), clusters.astype(np.int32), counts[owners, clusters]]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.centres import Centres
-from flockwise.functions.columns import CLUSTER, DISTANCE, FIT, POSITION, column, quoted
+from flockwise.functions.columns import CLUSTER, COORDS, DISTANCE, FIT, POSITION, column, quoted
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN, Metric, squared_distance
 from flockwise.operators.assignment import Fits, nearest_per_fit
 from flockwise.operators.features import fit_points
@@ -58,7 +58,9 @@ def sum_assigned(
 
     ``weight`` is a SQL expression for a row's weight. ``tally`` is a SQL condition whose rows are counted.
     """
-    features = [quoted(name) for name in next(iter(fits.values())).features]
+    is_packed = COORDS in assigned.columns
+    names = next(iter(fits.values())).features
+    features = [f"get({COORDS}, {axis})" if is_packed else quoted(name) for axis, name in enumerate(names)]
     factor = f" * ({weight})" if weight else ""
     measures = [
         f"sum({weight})" if weight else "count(*)",

@@ -1,7 +1,7 @@
 """Every point's nearest other points, without the distance matrix.
 
-1. Points with equal coordinates form a site. Only a site's smallest keys can be anyone's
-   neighbours, so a crowd of copies shrinks to a few rows before the search.
+1. Points with equal coordinates form a site, known by a 128-bit digest. Only a site's smallest keys
+   can be anyone's neighbours, so a crowd of copies shrinks to a few rows before the search.
 2. A sample cuts space into cells of about equal size, and each cell is searched in one task. That
    bounds how far away a site's neighbours can be.
 3. A site whose bound reaches into other cells is sent to those cells too. Most are not.
@@ -10,17 +10,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flockwise.functions.columns import KEY, columns
+from flockwise.functions.kernels import as_matrix
 from flockwise.functions.regions import NeighbourSearch, Regions
-from flockwise.operators.features import fit_points
+from flockwise.operators.features import vector_points
 from flockwise.operators.joins import salted_join
 from flockwise.operators.ordering import first_per_group
 from flockwise.runtime import task_count, written
@@ -39,7 +37,8 @@ APPROXIMATE_REACH = 0.6
 def nearest_neighbours(
     table: DataFrame,
     key: str,
-    features: Sequence[str],
+    array_col: str,
+    width: int,
     count: int,
     decimals: int | None = None,
     reach: float = 1.0,
@@ -47,8 +46,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``(key, nearness, neighbour_id, distance)``: the ``count`` nearest others of every usable point.
 
-    Keys must be unique. Neighbours are ordered by squared distance and then by key. ``decimals``
-    rounds that squared distance first, so that rounding noise does not break ties.
+    Points are arrays of ``width`` values, as from ``pack_coordinates``, and keys must be unique.
+    Neighbours are ordered by squared distance and then by key. ``decimals`` rounds that squared
+    distance first, so that rounding noise does not break ties.
 
     With ``reach`` 1 the result is exact. A smaller value looks only into regions within that share
     of a point's search radius. Reported distances are then still true, and none is longer than the
@@ -56,11 +56,10 @@ def nearest_neighbours(
     """
     if count < 1 or not 0 < reach <= 1:
         raise ValueError("count must be positive, and reach above 0 and at most 1")
-    coords = F.array(columns(features))
     site = F.array(F.xxhash64("coords"), F.xxhash64(F.lit(1), "coords"))
-    points = fit_points(table, features, key).select(F.col(KEY).alias("id"), coords.alias("coords")).withColumn("site", site)
+    points = vector_points(table, array_col, width, key).toDF("id", "coords").withColumn("site", site)
     search = NeighbourSearch(count + 1, decimals, reach)
-    cells = _cut_cells(points, len(features), cell_rows)
+    cells = _cut_cells(points, width, cell_rows)
 
     eligible = first_per_group(points, ["site"], [F.col("id")], search.count, "place")
     searched = written(_search_own_cells(eligible, cells, search), "neighbours")
@@ -72,7 +71,7 @@ def nearest_neighbours(
 
     others = F.slice(F.filter("matches", lambda match: match["id"] != F.col("id")), 1, count)
     return (
-        salted_join(points.select("site", "id"), best, "site", "inner")
+        salted_join(points.select("site", "id"), best, "site", "left")
         .select("id", F.posexplode(others))
         .select(
             F.col("id").alias(key),
@@ -93,7 +92,7 @@ def _cut_cells(points: DataFrame, width: int, cell_rows: int | None) -> Regions:
     sample = points.select("coords").sample(fraction, seed=0).toArrow()
     if cells <= 1 or not len(sample):
         return Regions.cut(np.zeros((1, width)), 1)
-    return Regions.cut(np.unique(_matrix(sample["coords"]), axis=0), cells)
+    return Regions.cut(np.unique(as_matrix(sample["coords"]), axis=0), cells)
 
 
 def _search_own_cells(eligible: DataFrame, cells: Regions, search: NeighbourSearch) -> DataFrame:
@@ -101,10 +100,10 @@ def _search_own_cells(eligible: DataFrame, cells: Regions, search: NeighbourSear
 
     @F.arrow_udf("int")
     def cell_of(coords: pa.Array) -> pa.Array:
-        return pa.array(cells.home(cells.rotate(_matrix(coords))))
+        return pa.array(cells.home(cells.rotate(as_matrix(coords))))
 
     def search_cell(rows: pa.Table) -> pa.Table:
-        points = _matrix(rows["coords"])
+        points = as_matrix(rows["coords"])
         matches, bounds = _matches(points, np.full(len(rows), np.inf), rows, search)
         visitors, others = cells.others_within(cells.rotate(points), search.reach * np.sqrt(search.widened(bounds)))
         order = np.argsort(visitors)
@@ -123,7 +122,7 @@ def _search_other_cells(sites: DataFrame, searched: DataFrame, search: Neighbour
     def search_cell(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         if not len(visitors) or not len(residents):
             return pa.table({})
-        matches, _ = _matches(_matrix(visitors["coords"]), visitors["bound"].to_numpy(), residents, search)
+        matches, _ = _matches(as_matrix(visitors["coords"]), visitors["bound"].to_numpy(), residents, search)
         return pa.table({"site": visitors["site"], "matches": matches})
 
     def by_cell(rows: DataFrame):
@@ -141,7 +140,7 @@ def _matches(
     """Each query's list of matches among a cell's rows, and the squared distance that a full list spans."""
     residents = residents.select(["id", "coords"]).sort_by("id")
     with np.errstate(over="ignore", invalid="ignore"):
-        asked, found, squares = search.run(queries, bounds, _matrix(residents["coords"]))
+        asked, found, squares = search.run(queries, bounds, as_matrix(residents["coords"]))
         ranks = search.rank_values(squares)
     ids = residents["id"].take(found).combine_chunks()
     spans = np.where(np.bincount(asked, minlength=len(queries)) == search.count, 0.0, np.inf)
@@ -154,11 +153,6 @@ def _lists(owners: np.ndarray, rows: int, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(rows + 1)).astype(np.int32), values)
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    return whole.flatten().to_numpy().reshape(len(whole), -1)
-
-
 def _partitions(rows: DataFrame) -> int:
     """Several partitions per core, as cells are few and heavy and would otherwise collide."""
     return 3 * task_count(rows.sparkSession)

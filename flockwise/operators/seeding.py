@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flockwise.centres import Centres
-from flockwise.functions.columns import CLUSTER, DISTANCE, FIT, KEY, POSITION, column, quoted
+from flockwise.functions.columns import CLUSTER, DISTANCE, FIT, KEY, POSITION, column, coords_sql, quoted
 from flockwise.functions.draws import key_digest, uniform_draw
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN, Metric
 from flockwise.operators.assignment import nearest_per_fit
@@ -137,8 +137,11 @@ def distance_weighted_seeds(
 
 def nearest_seed_distance(table: DataFrame, key: str, features: Sequence[str], seeds: Sequence[Seed]) -> DataFrame:
     """``(key, seed_id, distance)`` for every usable row whose key is no seed. Ties go to the smallest seed key."""
+    points = fit_points(table, features, key)
+    if not seeds:
+        return points.selectExpr(f"{KEY} AS {quoted(key)}", f"nullif({KEY}, {KEY}) AS seed_id", "double(NULL) AS distance")
     seed_keys = F.array(*[F.lit(seed.key) for seed in in_cluster_order(seeds)])
-    return _unpicked(fit_points(table, features, key), features, {0: seeds}, SQUARED_EUCLIDEAN).select(
+    return _unpicked(points, features, {0: seeds}, SQUARED_EUCLIDEAN).select(
         F.col(KEY).alias(key),
         seed_keys[F.col(POSITION)].cast(table.schema[key].dataType).alias("seed_id"),
         F.sqrt(DISTANCE).alias("distance"),
@@ -170,7 +173,7 @@ def _first_points(points: DataFrame, features: Sequence[str], order: Column) ->
     candidate = F.struct(
         order,
         F.col(KEY) if KEY in present else F.lit(None),
-        F.expr(f"array({', '.join(map(quoted, features))})"),
+        F.expr(coords_sql(points, features)),
         F.col(DISTANCE) if DISTANCE in present else F.lit(None),
     )
     if FIT in present:

@@ -120,14 +120,14 @@ def euclidean_silhouette(
         distance_to_own_centre(members, shapes.means, "__square")
         .withColumn("__chance", F.least(F.lit(1.0), partners_per_cluster * (1 + remoteness) / F.col("__size")))
         .where(F.rand(seed) < F.col("__chance"))
-        .select("__own", "__chance", *columns(features))
+        .select("__own", "__chance", F.array(columns(features)))
         .toArrow()
     )
-    own, chances, coords = partners[0].to_numpy(), partners[1].to_numpy(), as_matrix(partners.columns[2:])
+    own, chances, coords = partners[0].to_numpy(), partners[1].to_numpy(), as_matrix(partners[2])
     samples = [(coords[own == place], 1 / chances[own == place]) for place in range(len(shapes.means))]
 
     @F.arrow_udf("array<double>")
-    def mean_distances(*values: pa.Array) -> pa.Array:
+    def mean_distances(values: pa.Array) -> pa.Array:
         scored = as_matrix(values)
         means = np.empty((len(scored), len(samples)))
         for place, (others, weights) in enumerate(samples):
@@ -139,7 +139,7 @@ def euclidean_silhouette(
     measured = (
         members.where(F.rand(seed + (1 << 32)) < scored_per_cluster / F.col("__size"))
         .repartition(task_count(spark))
-        .select(CLUSTER, "__size", "__own", mean_distances(*columns(features)).alias("means"))
+        .select(CLUSTER, "__size", "__own", mean_distances(F.array(columns(features))).alias("means"))
     )
     others = F.transform("means", lambda mean, place: F.when(place != F.col("__own"), mean))
     score = _score(F.col("means")[F.col("__own")], F.col("__size"), F.array_min(others))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flockwise.operators import distances, neighbours
-from flockwise.operators.features import unpack_coordinates
-from flockwise.plans.tables import FEATURES, READING_VERSION, TRACE_WIDTH, centre_set, profiles, read_table, readings
+from flockwise.operators.features import pack_coordinates
+from flockwise.plans.tables import FEATURES, READING_VERSION, TRACE_WIDTH, centre_set, profiles, readings, traces
 
 
 def distance_to_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +33,12 @@ def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable profile's three nearest others, exactly. Squared distances equal to six decimals tie."""
-    return neighbours.nearest_neighbours(profiles(spark, data_dir), "person_id", FEATURES, count=3, decimals=6)
+    points = pack_coordinates(profiles(spark, data_dir), FEATURES)
+    return neighbours.nearest_neighbours(points, "person_id", "coords", len(FEATURES), count=3, decimals=6)
 
 
 def approximate_trace_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all of the five nearest neighbours of every complete trace."""
-    traces, features = unpack_coordinates(read_table(spark, data_dir, "pco2_traces"), "coords", TRACE_WIDTH)
-    return neighbours.nearest_neighbours(traces, "trace_id", features, count=5, reach=neighbours.APPROXIMATE_REACH)
+    return neighbours.nearest_neighbours(
+        traces(spark, data_dir), "trace_id", "coords", TRACE_WIDTH, count=5, reach=neighbours.APPROXIMATE_REACH
+    )

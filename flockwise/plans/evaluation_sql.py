@@ -33,12 +33,13 @@ CLUSTER_QUALITY_INDICES = f"""
     worst AS (
         SELECT a.fit, a.cluster, max((a.spread + b.spread) / sqrt({distance("a", "b")})) AS ratio
         FROM clusters a JOIN clusters b ON a.fit = b.fit AND a.cluster != b.cluster GROUP BY ALL)
-    SELECT fit AS set_name, count(*)::INT AS n_clusters, sum(cost) AS cost, sum(within_sum) AS within_sum,
-           sum(between_sum) AS between_sum,
-           (sum(between_sum) / nullif(count(*) - 1, 0)) / (nullif(sum(within_sum), 0) / nullif(sum(n) - count(*), 0))
+    SELECT set_name, n_clusters, cost, within_sum, between_sum,
+           between_sum / nullif(n_clusters - 1, 0) / (nullif(within_sum, 0) / nullif(n - n_clusters, 0))
                AS variance_ratio,
-           avg(ratio) AS overlap
-    FROM clusters LEFT JOIN worst USING (fit, cluster) GROUP BY fit"""
+           overlap
+    FROM (SELECT fit AS set_name, count(n)::INT AS n_clusters, sum(n) AS n, avg(ratio) AS overlap,
+                 {each("coalesce(sum({f}), 0) AS {f}", ["cost", "within_sum", "between_sum"])}
+          FROM supplied LEFT JOIN clusters USING (fit, cluster) LEFT JOIN worst USING (fit, cluster) GROUP BY fit)"""
 
 CLASS_AGREEMENT = f"""
     WITH counted AS (

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockwise.operators import fitting
-from flockwise.operators.features import fit_points, unpack_coordinates, usable_rows
+from flockwise.operators.features import fit_points, usable_rows
 from flockwise.operators.lloyd import pass_history
 from flockwise.operators.seeding import farthest_first, number_centroids
 from flockwise.operators.statistics import cluster_statistics
-from flockwise.plans.tables import CHART_FEATURES, FEATURES, TRACE_WIDTH, profiles, read_table, readings
+from flockwise.operators.vectors import assign_vectors, vector_kmeans
+from flockwise.plans.tables import CHART_FEATURES, FEATURES, TRACE_WIDTH, profiles, readings, traces
 from flockwise.runtime import working_set
 from flockwise.sources.folders import new_folder
 from flockwise.sources.stored import SnapshotTable
@@ -80,6 +81,6 @@ def lloyd_pass_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit five clusters on the complete traces. The other traces stay in the result, without a cluster."""
-    traces, features = unpack_coordinates(read_table(spark, data_dir, "pco2_traces"), "coords", TRACE_WIDTH)
-    model = fitting.lloyd_kmeans(traces, "trace_id", features, k=5, skip_unusable=True)
-    return model.transform(traces, distance_col="distance").select("trace_id", "cluster", "distance")
+    table = traces(spark, data_dir)
+    fit = vector_kmeans(table, "trace_id", "coords", TRACE_WIDTH, k=5)
+    return assign_vectors(table, "coords", fit.centres).select("trace_id", "cluster", "distance")

@@ -4,14 +4,16 @@ from flockwise.plans.tables_sql import COLUMNS, each, finite, labelled, with_unu
 
 _PARAM_AND_VALUE = f"unnest([{each(repr('{f}'))}]) AS param, unnest([{COLUMNS}]) AS value"
 
-FEATURE_HEALTH_REPORT = f"""
-    SELECT param, count(*) FILTER (value IS NULL) AS n_null, count(*) FILTER (isnan(value)) AS n_nan,
+_HEALTH_OF_ONE_FEATURE = f"""
+    SELECT '{{f}}' AS param, count(*) FILTER (value IS NULL) AS n_null, count(*) FILTER (isnan(value)) AS n_nan,
            count(*) FILTER (isinf(value)) AS n_infinite, count(usable) AS n_finite,
            min(usable) AS min_value, max(usable) AS max_value, avg(usable) AS mean, stddev_samp(usable) AS deviation,
            count(*) FILTER (usable IS NULL AND n_usable = 4) AS n_only_fault
-    FROM (SELECT *, if(isfinite(value), value, NULL) AS usable
-          FROM (SELECT {_PARAM_AND_VALUE}, len([v FOR v IN [{COLUMNS}] IF isfinite(v)]) AS n_usable FROM pco2_readings))
-    GROUP BY param"""
+    FROM (SELECT {{f}} AS value, if(isfinite(value), value, NULL) AS usable,
+                 len([v FOR v IN [{COLUMNS}] IF isfinite(v)]) AS n_usable
+          FROM pco2_readings)"""
+
+FEATURE_HEALTH_REPORT = each(_HEALTH_OF_ONE_FEATURE, separator=" UNION ALL ")
 
 PACK_COORDINATES = f"""
     SELECT person_id, [t32, t36, t34] AS coords, if({finite(["t32", "t36", "t34"])}, coords, NULL) AS vector_data

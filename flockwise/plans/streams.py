@@ -16,6 +16,7 @@ from flockwise.functions.periods import utc_month
 from flockwise.plans.tables import FEATURES, READING_VERSION, centre_set, current_model, read_table, readings
 from flockwise.sources.delimited import Layout
 from flockwise.sources.folders import new_folder
+from flockwise.sources.line_files import read_lines
 from flockwise.streaming.daily import daily_statistics
 from flockwise.streaming.labels import label_arriving_exports, label_stream
 from flockwise.streaming.online import online_kmeans
@@ -42,7 +43,7 @@ def stream_csv_scoring(spark: SparkSession, data_dir: str, output: str | None =
     """Watch a folder for CSV exports, and label their records into a stored table as the files arrive."""
     model, output = current_model(spark, data_dir), output or new_folder(spark, "stream_csv_scoring")
     for folder in replay_files(read_table(spark, data_dir, "profile_csv_lines"), DELIVERIES):
-        layout = Layout.of_folder(spark, folder, features=FEATURES)
+        layout = Layout.of_files(read_lines(spark, folder), features=FEATURES)
         labels = label_arriving_exports(spark, folder, layout, "person_id", model, output)
     return labels.select("file_name", "person_id", "cluster")
 

@@ -47,6 +47,11 @@ def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "person_profiles")
 
 
+def traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finely sampled series, whose ``coords`` should have ``TRACE_WIDTH`` values."""
+    return read_table(spark, data_dir, "pco2_traces")
+
+
 def centre_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One set of centres as ``(cluster, *features)``."""
     chosen = read_table(spark, data_dir, "centre_sets").where(F.col("set_name") == name)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flockwise.operators import bisecting, robust, sampling, spherical
+from flockwise.operators import bisecting, robust, sampling, vectors
 from flockwise.operators.classifier import nearest_centroid_classes
-from flockwise.operators.features import unpack_coordinates, usable_rows
+from flockwise.operators.features import usable_rows
 from flockwise.operators.grouped import kmeans_per_group
 from flockwise.operators.mixture import gaussian_mixture
 from flockwise.plans.tables import (
@@ -50,8 +50,8 @@ def trimmed_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spherical_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings into ten clusters by direction."""
-    vectors, features = unpack_coordinates(read_table(spark, data_dir, "embeddings"), "embedding", EMBEDDING_WIDTH)
-    return spherical.spherical_kmeans(vectors, "vec_id", features, k=10)
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return vectors.spherical_kmeans(embeddings, "vec_id", "embedding", EMBEDDING_WIDTH, k=10)
 
 
 def sampled_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:

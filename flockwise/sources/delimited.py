@@ -15,8 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flockwise.sources.line_files import read_lines
-
 # The number formats: an optional minus and up to 18 digits, and the same with an optional fraction.
 INTEGER = r"-?[0-9]{1,18}"
 NUMBER = INTEGER + r"(?:\.[0-9]+)?"
@@ -46,13 +44,13 @@ class Layout:
     keyed: bool = True
 
     @classmethod
-    def of_folder(
-        cls, spark: SparkSession, folder: str, sep: str = ",", keyed: bool = True, features: Sequence[str] | None = None
+    def of_files(
+        cls, lines: DataFrame, sep: str = ",", keyed: bool = True, features: Sequence[str] | None = None
     ) -> Layout:
-        """Take the header from a folder's files. If ``features`` are declared, it has to name just these."""
-        first = read_lines(spark, folder).first()
+        """Take the header from the result of ``read_lines``. If ``features`` are declared, it has to name just these."""
+        first = lines.first()
         if first is None and features is None:
-            raise FileNotFoundError(f"there is no file with a header in {folder}")
+            raise FileNotFoundError("there is no file to take a header from")
         layout = cls(first.line_text if first else sep.join(["key", *features] if keyed else features), sep, keyed)
         if features is not None and layout.features != list(features):
             raise ValueError(f"expected the features {list(features)!r}, but the header is {layout.header!r}")
@@ -106,7 +104,7 @@ class Layout:
                 "file_name",
                 "status",
                 *[
-                    F.nullif(F.col("fields")[place], F.lit("")).cast(field.dataType).alias(field.name)
+                    F.nullif(F.get("fields", place), F.lit("")).cast(field.dataType).alias(field.name)
                     for place, field in enumerate(self.schema)
                 ],
                 F.when(~is_ok, line).alias("rejected_text"),

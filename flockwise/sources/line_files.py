@@ -34,4 +34,6 @@ def read_lines(spark: SparkSession, folder: str, stream: bool = False) -> DataFr
     reader = spark.readStream if stream else spark.read
     if matching(spark, folder, "file_name=*"):
         return reader.schema("line_text string, file_name string").text(folder).select("file_name", "line_text")
-    return reader.schema("line_text string").text(folder).select("_metadata.file_name", "line_text")
+    # Spark reports file names percent-encoded, but leaves a plus sign as it is.
+    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+    return reader.schema("line_text string").text(folder).selectExpr(file_name, "line_text")

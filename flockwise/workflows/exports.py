@@ -39,8 +39,9 @@ def import_exports(
     The first column is renamed to ``key``, whatever its title. ``features`` declares the other
     columns, which are otherwise taken from the header. Lines that lack a ``required`` one are set aside.
     """
-    layout = Layout.of_folder(spark, folder, sep, features=features)
-    with persisted(layout.parse(read_lines(spark, folder), required)) as parsed:
+    lines = read_lines(spark, folder)
+    layout = Layout.of_files(lines, sep, features=features)
+    with persisted(layout.parse(lines, required)) as parsed:
         return _store(rename_key(accepted_lines(parsed), layout.names[0], key), rejected_lines(parsed), output)
 
 
@@ -51,8 +52,9 @@ def import_point_files(
 
     ``point_no`` counts a file's points in coordinate order, so it is the same however lines are ordered.
     """
-    layout = Layout.of_folder(spark, folder, sep, keyed=False, features=features)
-    with persisted(layout.parse(read_lines(spark, folder), required=layout.features)) as parsed:
+    lines = read_lines(spark, folder)
+    layout = Layout.of_files(lines, sep, keyed=False, features=features)
+    with persisted(layout.parse(lines, required=layout.features)) as parsed:
         numbered = number_rows(accepted_lines(parsed), "file_name", layout.features, "point_no")
         records = numbered.select("file_name", "point_no", *columns(layout.features))
         return _store(records, rejected_lines(parsed), output)

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import write_odd_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -31,9 +33,11 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "odd"])
-def data_dir(request, data_root):
-    """A small clean folder of tables, and one with nulls, repeated rows and repeated keys."""
-    if not (data_root / request.param).is_dir():
-        pytest.skip(f"there is no {request.param} under TEST_DATA_DIR")
-    return str(data_root / request.param)
+@pytest.fixture(scope="session", params=["sf0.01", "awkward"])
+def data_dir(request, data_root, tmp_path_factory):
+    """An ordinary folder of tables, and a small one full of hot keys, copies and wild values."""
+    if request.param != "awkward":
+        return str(data_root / request.param)
+    folder = tmp_path_factory.mktemp("awkward")
+    write_odd_tables(data_root / "sf0.001", folder)
+    return str(folder)

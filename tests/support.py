@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -67,6 +68,32 @@ def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_partition_share(table):
+    """The share of the rows that the fullest partition holds."""
+    sizes = [row["count"] for row in table.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def write_files(folder, files):
+    """Write lists of lines as UTF-8 files, and return the folder's path."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    return str(folder)
+
+
+@contextmanager
+def session_settings(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _sort_key(row):
     exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]

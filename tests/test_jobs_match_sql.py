@@ -1,31 +1,44 @@
 """Every job that has a DuckDB statement returns the same rows as that statement."""
 
 import importlib
-import pkgutil
 
 import pytest
 
-from flockwise import plans
+from flockwise.errors import InvalidClusterCount
+from flockwise.plans.catalogue import all_jobs
+from tests.odd_tables import write_empty_tables
 from tests.support import assert_same_rows, run_sql
 
+JOBS = all_jobs()
 
-def jobs_with_sql():
-    """The job ``name`` in ``module`` is stated by the constant ``NAME`` in ``module_sql``."""
-    for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if info.name.endswith("_sql"):
-            statements = vars(importlib.import_module(info.name))
-            module = importlib.import_module(info.name.removesuffix("_sql"))
-            for name, job in vars(module).items():
-                if getattr(job, "__module__", None) == module.__name__ and name.upper() in statements:
-                    yield pytest.param(job, statements[name.upper()], id=name)
+# The job ``name`` in ``module`` is stated by the constant ``NAME`` in ``module_sql``.
+STATEMENTS = {
+    name: statement
+    for name, job in JOBS.items()
+    if (statement := getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None))
+}
 
 
-JOBS_WITH_SQL = list(jobs_with_sql())
+@pytest.fixture(scope="module")
+def empty_dir(data_root, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(data_root / "sf0.001", folder)
+    return str(folder)
 
 
-@pytest.mark.parametrize(("job", "statement"), JOBS_WITH_SQL)
-def test_job_matches_its_sql(spark, data_dir, job, statement):
-    expected = run_sql(data_dir, statement)
-    actual = job(spark, data_dir)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql(spark, data_dir, name):
+    expected = run_sql(data_dir, STATEMENTS[name])
+    actual = JOBS[name](spark, data_dir)
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_on_empty_tables_matches_its_sql_or_refuses_to_fit(spark, empty_dir, name):
+    try:
+        actual = JOBS[name](spark, empty_dir).toArrow()
+    except (InvalidClusterCount, FileNotFoundError):
+        return
+    if name in STATEMENTS:
+        assert_same_rows(actual, run_sql(empty_dir, STATEMENTS[name]))
