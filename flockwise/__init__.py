@@ -22,7 +22,7 @@ from flockwise.operators.joins import lookup_points
 from flockwise.operators.lloyd import centroid_shift, update_centroids
 from flockwise.operators.neighbours import nearest_neighbours
 from flockwise.operators.scaling import scale_features
-from flockwise.operators.seeding import farthest_first_seeds, nearest_seed_distance, random_point
+from flockwise.operators.seeding import farthest_first_seeds, nearest_seed_distance, number_centroids, random_point
 from flockwise.operators.selection import sweep_k
 from flockwise.operators.silhouette import silhouette
 from flockwise.operators.statistics import cluster_statistics
@@ -49,6 +49,7 @@ __all__ = [
     "lookup_points",
     "nearest_neighbours",
     "nearest_seed_distance",
+    "number_centroids",
     "pack_coordinates",
     "pairwise_distances",
     "parallel_coordinates_table",

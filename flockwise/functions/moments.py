@@ -1,6 +1,7 @@
 """Count, mean and squared deviation of pooled feature values, in a form that can be merged.
 
-Moments are a struct ``(n, mean, m2)``, where ``m2`` sums the squared deviations from the mean.
+Moments are a struct ``(n, mean, m2)``, where ``m2`` sums the squared deviations from the mean. Null
+stands for no values, and so do zeros. The functions take moments as a column name or SQL expression.
 Merging follows Chan, Golub and LeVeque (1983), which stays accurate where sums of squares cancel.
 """
 
@@ -17,48 +18,49 @@ from flockwise.functions.metrics import SQUARED_EUCLIDEAN
 MOMENTS_TYPE = "struct<n: bigint, mean: double, m2: double>"
 
 
-def _moments(n: Column, mean: Column, m2: Column) -> Column:
-    """Missing parts mean that there are no values, which is written as zeros."""
-    return F.struct(
-        F.coalesce(n, F.lit(0)).cast("long").alias("n"),
-        F.coalesce(mean, F.lit(0.0)).alias("mean"),
-        F.coalesce(m2, F.lit(0.0)).alias("m2"),
-    )
-
-
 def row_moments(features: Sequence[str]) -> Column:
     """The moments of one row's feature values."""
     values = [f"double({quoted(name)})" for name in features]
     mean = f"(({' + '.join(values)}) / {len(values)})"
-    m2 = SQUARED_EUCLIDEAN.sql(values, [mean] * len(values))
-    return F.expr(f"named_struct('n', {len(values)}L, 'mean', {mean}, 'm2', {m2})")
+    return _moments(str(len(values)), mean, SQUARED_EUCLIDEAN.sql(values, [mean] * len(values)))
 
 
-def pool_rows(moments: Column) -> Column:
-    """Aggregate: the moments of all values behind the given ``row_moments``. Nulls are skipped."""
-    n = F.sum(moments["n"])
-    return _moments(n, F.avg(moments["mean"]), F.sum(moments["m2"]) + n * F.var_pop(moments["mean"]))
+def pool_rows(moments: str) -> Column:
+    """Aggregate: the moments of all values behind the given ``row_moments``."""
+    n = f"sum(({moments}).n)"
+    return _moments(n, f"avg(({moments}).mean)", f"sum(({moments}).m2) + {n} * var_pop(({moments}).mean)")
 
 
-def merged(left: Column, right: Column) -> Column:
-    """The moments of two groups of values together. Null stands for an empty group."""
-    a, b = (_moments(side["n"], side["mean"], side["m2"]) for side in (left, right))
-    n = a["n"] + b["n"]
-    gap = b["mean"] - a["mean"]
-    share = F.try_divide(b["n"], n)
-    return _moments(n, a["mean"] + gap * share, a["m2"] + b["m2"] + gap * gap * a["n"] * share)
+def merged(left: str, right: str) -> Column:
+    """The moments of two groups of values together."""
+    return _combined(left, right, "+")
 
 
-def taken_back(whole: Column, part: Column) -> Column:
+def taken_back(whole: str, part: str) -> Column:
     """The moments that are left when the values of ``part`` leave ``whole``."""
-    return merged(whole, _moments(-part["n"], part["mean"], -part["m2"]))
+    return _combined(whole, part, "-")
+
+
+def mean_and_deviation(moments: str) -> list[Column]:
+    """The columns ``mean`` and ``se``, the sample standard deviation. They are null with too few values."""
+    n, mean, m2 = _parts(moments)
+    return [
+        F.expr(f"CASE WHEN {n} > 0 THEN {mean} END AS mean"),
+        F.expr(f"CASE WHEN {n} > 1 THEN sqrt(greatest({m2}, 0D) / ({n} - 1)) END AS se"),
+    ]
+
+
+def _combined(left: str, right: str, sign: str) -> Column:
+    (left_n, left_mean, left_m2), (right_n, right_mean, right_m2) = _parts(left), _parts(right)
+    n = f"({left_n} {sign} {right_n})"
+    gap = f"({right_mean} - {left_mean})"
+    pull = f"{gap} * try_divide({right_n}, {n})"
+    return _moments(n, f"{left_mean} {sign} {pull}", f"{left_m2} {sign} ({right_m2} + {pull} * {left_n} * {gap})")
 
 
-def mean_of(moments: Column) -> Column:
-    """The mean, or null without values."""
-    return F.when(moments["n"] > 0, moments["mean"])
+def _parts(moments: str) -> list[str]:
+    return [f"coalesce(({moments}).{part}, 0)" for part in ("n", "mean", "m2")]
 
 
-def deviation_of(moments: Column) -> Column:
-    """The sample standard deviation, or null with fewer than two values."""
-    return F.when(moments["n"] > 1, F.sqrt(F.greatest(moments["m2"], F.lit(0.0)) / (moments["n"] - 1)))
+def _moments(n: str, mean: str, m2: str) -> Column:
+    return F.expr(f"named_struct('n', coalesce({n}, 0L), 'mean', coalesce({mean}, 0D), 'm2', coalesce({m2}, 0D))")

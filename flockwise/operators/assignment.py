@@ -38,6 +38,7 @@ from flockwise.operators.features import check_features, check_new_columns
 
 # Centres times features. Whole-stage code generation ends at 100 columns, and the JIT at 8 KB a method.
 MAX_UNROLLED_TERMS = 72
+ROUNDING_ALLOWANCE = 1e-12
 
 # Squared distance over the features that a row has, where NaN marks the ones it lacks.
 SQUARED_WHERE_PRESENT = Metric(
@@ -95,21 +96,24 @@ def nearest_centres(points: DataFrame, centres: Centres, count: int) -> DataFram
         raise ValueError(f"count must be between 1 and the {len(centres)} centres")
     check_features(points, centres.features)
     check_new_columns(points, "clusters", "distances")
-    coords, clusters = centres.coords, np.array(centres.clusters, dtype=np.int32)
-
-    @F.arrow_udf("clusters array<int>, distances array<double>")
-    def ranked(values: pa.Array) -> pa.Array:
-        positions, squares = nearest(as_matrix(values), coords, SQUARED_EUCLIDEAN, count)
-        return pa.StructArray.from_arrays(
-            [as_lists(clusters[positions]), as_lists(np.sqrt(squares))], ["clusters", "distances"]
-        )
-
-    found = ranked(F.array(*[column(name).cast("double") for name in centres.features]))
-    return (
-        points.where(all_finite(centres.features))
-        .withColumn("__found", found)
-        .select(*columns(points.columns), "__found.*")
-    )
+    coords = F.array(*[column(name).cast("double") for name in centres.features])
+    usable = points.where(all_finite(centres.features))
+    return usable.select("*", F.inline(F.array(_ranking_udf(centres, count)(coords))))
+
+
+def near_a_border(points: DataFrame, centres: Centres, margin: float) -> DataFrame:
+    """The ``fit_points`` whose second-nearest centre is at most ``margin`` farther away than their nearest."""
+    if len(centres) == 1:
+        return points.limit(0)
+    if _is_unrolled(points, {0: centres}):
+        measured = distances_per_fit(points, {0: centres}).select("*", computed_once({"__two": F.sort_array(DISTANCES)}))
+        first, second = "sqrt(__two[0])", "sqrt(__two[1])"
+    else:
+        ranked = _ranking_udf(centres, 2)(F.expr(coords_sql(points, centres.features)))
+        measured = points.select("*", computed_once({"__two": ranked["distances"]}))
+        first, second = "__two[0]", "__two[1]"
+    near = f"{second} <= ({first} + {double_sql(margin)}) * {double_sql(1 + ROUNDING_ALLOWANCE)}"
+    return measured.where(near).select(columns(points.columns))
 
 
 def distances_per_fit(points: DataFrame, fits: Fits, metric: Metric = SQUARED_EUCLIDEAN) -> DataFrame:
@@ -225,6 +229,18 @@ def _nearest_udf(coords: Mapping[int, np.ndarray], metric: Metric):
     return nearest_centre
 
 
+def _ranking_udf(centres: Centres, count: int):
+    coords, clusters = centres.coords, np.array(centres.clusters, dtype=np.int32)
+
+    @F.arrow_udf("clusters array<int>, distances array<double>")
+    def ranked_centres(values: pa.Array) -> pa.Array:
+        positions, squares = nearest(as_matrix(values), coords, SQUARED_EUCLIDEAN, count)
+        ranked = [as_lists(clusters[positions]), as_lists(np.sqrt(squares))]
+        return pa.StructArray.from_arrays(ranked, ["clusters", "distances"])
+
+    return ranked_centres
+
+
 def _distances_udf(coords: Mapping[int, np.ndarray], metric: Metric):
     @F.arrow_udf("array<double>")
     def centre_distances(fit: pa.Array, values: pa.Array) -> pa.Array:

@@ -16,7 +16,7 @@ from flockwise.functions.columns import CLUSTER, POSITION, all_finite, columns,
 from flockwise.operators.assignment import assign_clusters, nearest_per_fit
 from flockwise.operators.features import check_new_columns, fit_points
 from flockwise.operators.fitting import check_k
-from flockwise.operators.lloyd import fit_centres
+from flockwise.operators.passes import fit_centres
 from flockwise.operators.seeding import farthest_first
 from flockwise.operators.silhouette import cluster_shapes
 from flockwise.runtime import persisted, working_set

@@ -18,11 +18,12 @@ from flockwise.errors import InvalidClusterCount, InvalidFeatures, InvalidMethod
 from flockwise.functions.columns import KEY, all_finite
 from flockwise.model import ClusterModel
 from flockwise.operators.features import assemble_vectors, check_features, fit_points
-from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, Fit, fit_centres
+from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, Fit
 from flockwise.operators.oversampling import oversampled
+from flockwise.operators.passes import fit_centres
 from flockwise.operators.relocation import with_centres_relocated
 from flockwise.operators.scaling import Scaling
-from flockwise.operators.seeding import Seed, distance_weighted, farthest_first, number_centroids
+from flockwise.operators.seeding import Seed, distance_weighted, farthest_first, seed_centres
 from flockwise.runtime import working_set
 
 # The method names, each with the fewest clusters it can fit.
@@ -36,7 +37,7 @@ Seeding = Callable[[DataFrame, Sequence[str], int, int | None], Centres]
 
 
 def _numbered(pick: Callable[..., list[Seed]]) -> Seeding:
-    return lambda points, features, k, seed: number_centroids(pick(points, features, k, seed), features)
+    return lambda points, features, k, seed: seed_centres(pick(points, features, k, seed), features)
 
 
 # The ways to pick the first centres. "k-mean++" is an accepted second name for farthest-first.

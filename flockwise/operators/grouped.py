@@ -23,11 +23,12 @@ from flockwise.functions.metrics import SQUARED_EUCLIDEAN
 from flockwise.operators.features import fit_points
 from flockwise.operators.fitting import check_k
 from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, final_centres, fit_many, sums_per_fit
-from flockwise.operators.seeding import farthest_first_per_fit, number_centroids
+from flockwise.operators.seeding import farthest_first_per_fit, seed_centres
 from flockwise.runtime import local_table, task_count, working_set
 
 # Coordinates of the largest group that one task fits, and about what a task is given at once: 16 MB.
 TASK_VALUES = 2_000_000
+BUCKETS_PER_TASK = 8
 
 
 def kmeans_per_group(
@@ -73,8 +74,8 @@ def kmeans_per_group(
         values = [groups.dictionary.take(owners), clusters.astype(np.int32), counts[owners, clusters]]
         return pa.table([*values, *centres[owners, clusters].T], names=schema.names)
 
-    tasks = task_count(spark)
-    buckets = max(4 * tasks, math.ceil(n_points * len(features) / TASK_VALUES))
+    tasks = max(task_count(spark), math.ceil(n_points * len(features) / (TASK_VALUES * BUCKETS_PER_TASK)))
+    buckets = tasks * BUCKETS_PER_TASK
     bucketed = small.select(KEY, *columns(features), F.pmod(F.xxhash64(KEY), F.lit(buckets)).alias("__bucket"))
     results.append(bucketed.repartition(tasks, "__bucket").groupBy("__bucket").applyInArrow(fit_bucket, schema))
     return reduce(DataFrame.union, results).withColumnRenamed(KEY, group)
@@ -87,7 +88,7 @@ def _fit_across_tasks(
     numbers = local_table(spark, enumerate(groups), StructType().add(FIT, "integer").add(schema[KEY]))
     with working_set(points.join(F.broadcast(numbers), KEY).drop(KEY)) as (members, _):
         seeds = farthest_first_per_fit(members, features, k)
-        fits = fit_many(members, {fit: number_centroids(picked, features) for fit, picked in seeds.items()}, max_iter)
+        fits = fit_many(members, {fit: seed_centres(picked, features) for fit, picked in seeds.items()}, max_iter)
         sums = sums_per_fit(members, final_centres(fits))
     rows = [
         (groups[fit], cluster, size, *centre)

@@ -96,10 +96,15 @@ def cluster_sums(points: DataFrame, centres: Centres, metric: Metric = SQUARED_E
     return sums_per_fit(points, {0: centres}, metric)[0]
 
 
+def check_limits(max_iter: int, tol: float) -> None:
+    """Refuse stopping rules that make no sense."""
+    if max_iter < 0 or not tol >= 0:
+        raise ValueError("max_iter and tol must not be negative")
+
+
 def iterate(move: Callable[[Fits], Fits], starts: Fits, max_iter: int, tol: float) -> dict[int, Fit]:
     """Apply ``move`` to the unfinished fits until none of their centres moves more than ``tol``."""
-    if max_iter < 0 or tol < 0:
-        raise ValueError("max_iter and tol must not be negative")
+    check_limits(max_iter, tol)
     fits = {number: Fit(centres, 0, False) for number, centres in starts.items()}
     for n_iter in range(1, max_iter + 1):
         moving = {number: fit.centres for number, fit in fits.items() if not fit.converged}
@@ -125,17 +130,6 @@ def fit_many(
     return iterate(move, starts, max_iter, tol)
 
 
-def fit_centres(
-    points: DataFrame,
-    start: Centres,
-    max_iter: int = DEFAULT_MAX_ITER,
-    tol: float = DEFAULT_TOL,
-    weight: str | None = None,
-) -> Fit:
-    """Run k-means on the cached ``points`` from one start."""
-    return fit_many(points, {0: start}, max_iter, tol, weight)[0]
-
-
 def final_centres(fits: Mapping[int, Fit]) -> dict[int, Centres]:
     """The centres at which each fit ended."""
     return {number: fit.centres for number, fit in fits.items()}

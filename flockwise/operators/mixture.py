@@ -18,9 +18,10 @@ from flockwise.functions.columns import CLUSTER, quoted
 from flockwise.operators.assignment import with_parameters
 from flockwise.operators.features import check_new_columns, fit_points, usable_rows
 from flockwise.operators.fitting import check_k
-from flockwise.operators.lloyd import cluster_sums, fit_centres
+from flockwise.operators.lloyd import cluster_sums
+from flockwise.operators.passes import fit_centres
 from flockwise.operators.scaling import Scaling
-from flockwise.operators.seeding import farthest_first, number_centroids
+from flockwise.operators.seeding import farthest_first, seed_centres
 from flockwise.runtime import working_set
 
 START_PASSES = 5
@@ -71,7 +72,7 @@ def gaussian_mixture(
         seeds = farthest_first(points, features, k)
 
         def fit(components: int) -> tuple[Mixture, float, bool]:
-            start = _from_kmeans(points, number_centroids(seeds[:components], features), units)
+            start = _from_kmeans(points, seed_centres(seeds[:components], features), units)
             return _maximise(points, start, units, max_iter, tol)
 
         single, least_likelihood, _ = fit(1)
@@ -83,7 +84,7 @@ def gaussian_mixture(
 
 
 def _from_kmeans(points: DataFrame, seeds: Centres, units: np.ndarray) -> Mixture:
-    """Round components of one common width on the centres of a short k-means fit."""
+    """Spherical components of one common width on the centres of a short k-means fit."""
     sums = cluster_sums(points, fit_centres(points, seeds, START_PASSES).centres)
     variances = np.maximum(sums.costs.sum() / sums.sizes.sum() / len(units), VARIANCE_FLOOR * units**2)
     weights = (sums.sizes + 1) / (sums.sizes + 1).sum()

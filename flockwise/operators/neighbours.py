@@ -27,8 +27,7 @@ from flockwise.runtime import task_count, written
 CELL_VALUES = 2_000_000
 MAX_SAMPLE_VALUES = 32_000_000
 MIN_CELL_ROWS = 2_000
-SAMPLE_PER_CELL = 32
-MIN_SAMPLE_ROWS = 2_000
+SAMPLE_PER_CELL = 64
 
 # Finds about 99 in 100 true neighbours in a fraction of the time of an exact search on wide points.
 APPROXIMATE_REACH = 0.6
@@ -47,8 +46,8 @@ def nearest_neighbours(
     """``(key, nearness, neighbour_id, distance)``: the ``count`` nearest others of every usable point.
 
     Points are arrays of ``width`` values, as from ``pack_coordinates``, and keys must be unique.
-    Neighbours are ordered by squared distance and then by key. ``decimals`` rounds that squared
-    distance first, so that rounding noise does not break ties.
+    Neighbours are ordered by squared distance and then by key. With ``decimals``, that squared
+    distance is rounded first, so that floating-point noise does not break ties.
 
     With ``reach`` 1 the result is exact. A smaller value looks only into regions within that share
     of a point's search radius. Reported distances are then still true, and none is longer than the
@@ -88,11 +87,11 @@ def _cut_cells(points: DataFrame, width: int, cell_rows: int | None) -> Regions:
     cores = points.sparkSession.sparkContext.defaultParallelism
     cell_rows = cell_rows or max(MIN_CELL_ROWS, min(CELL_VALUES // width, rows / cores))
     cells = min(rows / cell_rows, MAX_SAMPLE_VALUES // (width * SAMPLE_PER_CELL))
-    fraction = min(1.0, max(MIN_SAMPLE_ROWS, cells * SAMPLE_PER_CELL) / max(rows, 1))
-    sample = points.select("coords").sample(fraction, seed=0).toArrow()
-    if cells <= 1 or not len(sample):
-        return Regions.cut(np.zeros((1, width)), 1)
-    return Regions.cut(np.unique(as_matrix(sample["coords"]), axis=0), cells)
+    if cells > 1:
+        sample = points.select("coords").sample(min(1.0, cells * SAMPLE_PER_CELL / rows), seed=0).toArrow()
+        if len(sample):
+            return Regions.cut(np.unique(as_matrix(sample["coords"]), axis=0), cells)
+    return Regions.cut(np.zeros((1, width)), 1)
 
 
 def _search_own_cells(eligible: DataFrame, cells: Regions, search: NeighbourSearch) -> DataFrame:

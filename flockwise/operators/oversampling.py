@@ -18,7 +18,7 @@ from flockwise.functions.metrics import SQUARED_EUCLIDEAN
 from flockwise.operators.assignment import nearest_per_fit
 from flockwise.runtime import persisted
 
-DEFAULT_STEPS = 5
+DEFAULT_STEPS = 4
 CANDIDATES_PER_CLUSTER = 2
 REDUCTION_PASSES = 20
 

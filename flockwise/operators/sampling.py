@@ -17,7 +17,7 @@ from flockwise.centres import Centres
 from flockwise.functions.columns import DISTANCE, POSITION, columns
 from flockwise.operators.assignment import nearest_per_fit
 from flockwise.operators.features import fit_points
-from flockwise.operators.lloyd import DEFAULT_MAX_ITER, cluster_sums, fit_centres
+from flockwise.operators.lloyd import DEFAULT_MAX_ITER, cluster_sums, fit_many
 from flockwise.operators.oversampling import oversampled
 from flockwise.runtime import local_table, working_set, written
 
@@ -85,6 +85,6 @@ def sampled_kmeans(
     """
     points = fit_points(table, start.features)
     with working_set(importance_sample(points, start, sample_rows, seed)) as (sample, _):
-        centres = fit_centres(sample, start, max_iter, weight=WEIGHT).centres
+        centres = fit_many(sample, {0: start}, max_iter, weight=WEIGHT)[0].centres
     sums = cluster_sums(points, centres)
     return centres.to_table(table.sparkSession, size=sums.sizes, cost=sums.costs)

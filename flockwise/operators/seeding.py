@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flockwise.centres import Centres
+from flockwise.centres import Centres, max_centres
 from flockwise.functions.columns import CLUSTER, DISTANCE, FIT, KEY, POSITION, column, coords_sql, quoted
 from flockwise.functions.draws import key_digest, uniform_draw
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN, Metric
 from flockwise.operators.assignment import nearest_per_fit
-from flockwise.operators.features import fit_points
-from flockwise.runtime import local_table, working_set
+from flockwise.operators.features import fit_points, select_features
+from flockwise.runtime import collect_at_most, local_table, working_set
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ def in_cluster_order(seeds: Sequence[Seed]) -> list[Seed]:
     return sorted(seeds, key=lambda seed: (seed.key is not None, seed.key, seed.coords))
 
 
-def number_centroids(seeds: Sequence[Seed], features: Sequence[str]) -> Centres:
+def seed_centres(seeds: Sequence[Seed], features: Sequence[str]) -> Centres:
     """Turn seeds into centres numbered from 0 in key order, whatever order they were picked in."""
     return Centres.of(features, [seed.coords for seed in in_cluster_order(seeds)])
 
@@ -135,9 +135,17 @@ def distance_weighted_seeds(
     return _seed_table(table, key, features, seeds, "weight", weights)
 
 
-def nearest_seed_distance(table: DataFrame, key: str, features: Sequence[str], seeds: Sequence[Seed]) -> DataFrame:
-    """``(key, seed_id, distance)`` for every usable row whose key is no seed. Ties go to the smallest seed key."""
-    points = fit_points(table, features, key)
+def number_centroids(seeds: DataFrame, key: str, features: Sequence[str]) -> Centres:
+    """Turn a table of chosen points into starting centres, numbered from 0 in key order."""
+    return seed_centres(_collect_seeds(seeds, key, features), features)
+
+
+def nearest_seed_distance(table: DataFrame, key: str, features: Sequence[str], chosen: DataFrame) -> DataFrame:
+    """``(key, seed_id, distance)`` for every usable row whose key is not among the ``chosen`` seeds.
+
+    Ties go to the seed with the smallest key.
+    """
+    points, seeds = fit_points(table, features, key), _collect_seeds(chosen, key, features)
     if not seeds:
         return points.selectExpr(f"{KEY} AS {quoted(key)}", f"nullif({KEY}, {KEY}) AS seed_id", "double(NULL) AS distance")
     seed_keys = F.array(*[F.lit(seed.key) for seed in in_cluster_order(seeds)])
@@ -148,11 +156,16 @@ def nearest_seed_distance(table: DataFrame, key: str, features: Sequence[str], s
     )
 
 
+def _collect_seeds(chosen: DataFrame, key: str, features: Sequence[str]) -> list[Seed]:
+    rows = collect_at_most(select_features(chosen, key, features), max_centres(features), "seeds")
+    return [Seed(row[0], row[1:], None) for row in rows]
+
+
 def _unpicked(
     points: DataFrame, features: Sequence[str], seeds: Mapping[int, Sequence[Seed]], metric: Metric
 ) -> DataFrame:
     """The points that can still become seeds, each with its nearest seed."""
-    fits = {fit: number_centroids(picked, features) for fit, picked in seeds.items()}
+    fits = {fit: seed_centres(picked, features) for fit, picked in seeds.items()}
     measured = nearest_per_fit(points, fits, metric)
     if KEY not in points.columns:
         measured = measured.where(F.col(DISTANCE) > 0)

@@ -12,20 +12,20 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flockwise.centres import max_centres
 from flockwise.errors import InvalidClusterCount
-from flockwise.functions.columns import CLUSTER, DISTANCE, FIT, KEY, POSITION, columns
+from flockwise.functions.columns import CLUSTER, DISTANCE, FIT, KEY, POSITION, quoted
 from flockwise.model import ClusterModel
 from flockwise.operators.assignment import nearest_per_fit
 from flockwise.operators.features import fit_points
 from flockwise.operators.fitting import MIN_K, check_k, check_method, mllib_fit
-from flockwise.operators.lloyd import DEFAULT_MAX_ITER, Fit, final_centres, fit_many, sums_per_fit
+from flockwise.operators.lloyd import Fit, final_centres, fit_many, sums_per_fit
 from flockwise.operators.scaling import Scaling
-from flockwise.operators.seeding import Seed, farthest_first, farthest_first_per_fit, number_centroids
+from flockwise.operators.seeding import Seed, farthest_first, farthest_first_per_fit, seed_centres
 from flockwise.operators.silhouette import silhouette_per_fit
 from flockwise.runtime import local_table, side_by_side, working_set
 
@@ -73,7 +73,7 @@ def try_each_k(
             scaling = None
             # A traversal passes through the seeds of every smaller k on its way.
             seeds = farthest_first(points, features, max_k - 1, seed)
-            starts = {k: number_centroids(seeds[:k], features) for k in range(min_k, len(seeds) + 1)}
+            starts = {k: seed_centres(seeds[:k], features) for k in range(min_k, len(seeds) + 1)}
             fits = fit_many(points, starts, max_iter)
         else:
             scaling = Scaling.fit(points, features)
@@ -86,10 +86,8 @@ def try_each_k(
         sums = sums_per_fit(points, final_centres(fits))
         scores = silhouette_per_fit(points, final_centres(fits))
     best = _first_highest(scores, EQUAL_SCORES)
-    return [
-        Trial(k, _model(fit, scaling), sums[k].sizes, sums[k].costs.sum(), scores[k], k == best)
-        for k, fit in fits.items()
-    ]
+    models = {k: ClusterModel(fit.centres, fit.n_iter, fit.converged, scaling) for k, fit in fits.items()}
+    return [Trial(k, models[k], sums[k].sizes, sums[k].costs.sum(), scores[k], k == best) for k in fits]
 
 
 def sweep_k(
@@ -127,9 +125,12 @@ def compare_feature_pairs(
     """Fit every two of the raw features, as ``(param_1, param_2, silhouette, is_best)``, to find the clearest chart."""
     candidates = fit_points(table, features, key)
     check_k(k, 1, max_centres(features))
-    pairs = list(combinations(sorted(features), 2))
+    pairs, axes = list(combinations(sorted(features), 2)), ["x", "y"]
+    projections = ", ".join(
+        f"struct({view} AS {FIT}, {quoted(x)} AS x, {quoted(y)} AS y)" for view, (x, y) in enumerate(pairs)
+    )
     with working_set(candidates, work_per_row=len(pairs)) as (points, _):
-        views, axes = _as_views(points, [columns(pair) for pair in pairs])
+        views = points.selectExpr(KEY, f"inline(array({projections}))")
         fits = _fit_from_seeds(views, axes, k, farthest_first_per_fit(views, axes, k), max_iter)
         scores = silhouette_per_fit(views, final_centres(fits))
     best = _first_highest(scores, EQUAL_SCORES)
@@ -137,20 +138,6 @@ def compare_feature_pairs(
     return local_table(table.sparkSession, rows, "param_1 string, param_2 string, silhouette double, is_best boolean")
 
 
-def fit_raw_and_scaled(
-    table: DataFrame, key: str, features: Sequence[str], k: int, max_iter: int = DEFAULT_MAX_ITER
-) -> tuple[ClusterModel, ClusterModel]:
-    """Two repeatable fits that differ only in whether the features are scaled."""
-    candidates = fit_points(table, features, key)
-    check_k(k, 1, max_centres(features))
-    with working_set(candidates, work_per_row=2) as (points, _):
-        scaling = Scaling.fit(points, features)
-        views, axes = _as_views(points, [columns(features), scaling.scaled_columns()])
-        fits = _fit_from_seeds(views, axes, k, farthest_first_per_fit(views, axes, k), max_iter)
-    raw, scaled = (Fit(fits[view].centres.on_columns(features), fits[view].n_iter, fits[view].converged) for view in (0, 1))
-    return _model(raw, None), _model(scaled, scaling)
-
-
 def cluster_stability(
     table: DataFrame,
     key: str,
@@ -177,7 +164,7 @@ def cluster_stability(
         )
         seeds = farthest_first_per_fit(drawn.withColumnRenamed("__resample", FIT), features, max_k - 1, F.col(FIT))
         starts = {
-            resample * max_k + k: number_centroids(picked[:k], features)
+            resample * max_k + k: seed_centres(picked[:k], features)
             for resample, picked in seeds.items()
             for k in range(min_k, len(picked) + 1)
         }
@@ -215,26 +202,12 @@ def _stability_report(overlaps: DataFrame) -> DataFrame:
     )
 
 
-def _as_views(points: DataFrame, views: Sequence[Sequence[Column]]) -> tuple[DataFrame, list[str]]:
-    """One row per point and view, with the view's number as ``FIT`` and its values under common names."""
-    axes = [f"axis{axis}" for axis in range(len(views[0]))]
-    rows = [
-        F.struct(F.lit(number).alias(FIT), *[value.alias(axis) for value, axis in zip(view, axes)])
-        for number, view in enumerate(views)
-    ]
-    return points.select(KEY, F.inline(F.array(*rows))), axes
-
-
 def _fit_from_seeds(
     points: DataFrame, features: Sequence[str], k: int, seeds: Mapping[int, Sequence[Seed]], max_iter: int
 ) -> dict[int, Fit]:
     if min(map(len, seeds.values()), default=0) < k:
         raise InvalidClusterCount(f"the points give fewer than {k} different seeds")
-    return fit_many(points, {fit: number_centroids(picked, features) for fit, picked in seeds.items()}, max_iter)
-
-
-def _model(fit: Fit, scaling: Scaling | None) -> ClusterModel:
-    return ClusterModel(fit.centres, fit.n_iter, fit.converged, scaling)
+    return fit_many(points, {fit: seed_centres(picked, features) for fit, picked in seeds.items()}, max_iter)
 
 
 def _first_highest(scores: Mapping[int, float | None], tolerance: float) -> int | None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flockwise.centres import MAX_CENTRE_VALUES
 from flockwise.functions.columns import CLUSTER, column, columns
-from flockwise.functions.moments import deviation_of, mean_of, pool_rows, row_moments
+from flockwise.functions.moments import mean_and_deviation, pool_rows, row_moments
 from flockwise.operators.features import check_features, unpivot_features
 from flockwise.operators.ordering import first_per_group
 from flockwise.operators.quantiles import LOWER_MIDDLE, UPPER_MIDDLE, order_statistics, position_at
@@ -33,8 +33,8 @@ def cluster_statistics(labelled: DataFrame, features: Sequence[str]) -> DataFram
         clustered(labelled)
         .select(CLUSTER, row_moments(features).alias("moments"))
         .groupBy(CLUSTER)
-        .agg(F.count("*").alias("size"), pool_rows(F.col("moments")).alias("moments"))
-        .select(CLUSTER, "size", mean_of(F.col("moments")).alias("mean"), deviation_of(F.col("moments")).alias("se"))
+        .agg(F.count("*").alias("size"), pool_rows("moments").alias("moments"))
+        .select(CLUSTER, "size", *mean_and_deviation("moments"))
         .orderBy(CLUSTER)
     )
 

@@ -6,7 +6,8 @@ would make the generated code too long for the JIT compiler. Seeding and the loo
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,18 +16,19 @@ from pyspark.sql import functions as F
 from flockwise.centres import Centres, max_centres
 from flockwise.functions.columns import CLUSTER, COORDS, DISTANCE, KEY, POSITION, column, columns, is_finite_array, quoted
 from flockwise.functions.metrics import NEGATIVE_DOT, SQUARED_EUCLIDEAN, Metric
-from flockwise.operators.assignment import nearest_per_fit
+from flockwise.operators.assignment import Fits, nearest_per_fit
 from flockwise.operators.features import check_new_columns, check_vectors, vector_points
 from flockwise.operators.fitting import check_k
-from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, ClusterSums, Fit, cluster_sums, iterate
-from flockwise.operators.seeding import farthest_first, number_centroids
+from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, Fit, cluster_sums, iterate
+from flockwise.operators.passes import fit_centres
+from flockwise.operators.seeding import farthest_first, seed_centres
 from flockwise.runtime import working_set
 
 
 def vector_kmeans(table: DataFrame, key: str, array_col: str, width: int, k: int, max_iter: int = DEFAULT_MAX_ITER) -> Fit:
     """Fit k-means from farthest-first seeds on the arrays that have exactly ``width`` usable values."""
-    points = vector_points(table, array_col, width, key)
-    return _fit(points, _axis_names(array_col, width), k, max_iter, SQUARED_EUCLIDEAN, ClusterSums.means)
+    with _seeded(vector_points(table, array_col, width, key), array_col, width, k, SQUARED_EUCLIDEAN) as (points, start):
+        return fit_centres(points, start, max_iter)
 
 
 def assign_vectors(table: DataFrame, array_col: str, centres: Centres) -> DataFrame:
@@ -56,26 +58,27 @@ def spherical_kmeans(table: DataFrame, key: str, array_col: str, width: int, k:
         .withColumn("__length", F.expr(f"sqrt(aggregate({COORDS}, 0D, (total, x) -> total + x * x))"))
         .selectExpr(KEY, f"zip_with({COORDS}, array_repeat(__length, {width}), (x, length) -> x / length) AS {COORDS}")
     )
-    centres = _fit(directions, _axis_names(array_col, width), k, max_iter, NEGATIVE_DOT, _mean_directions).centres
+    with _seeded(directions, array_col, width, k, NEGATIVE_DOT) as (points, start):
+
+        def move(fits: Fits) -> Fits:
+            totals = cluster_sums(points, fits[0], NEGATIVE_DOT).totals
+            lengths = np.linalg.norm(totals, axis=1, keepdims=True)
+            return {0: start.moved_to(np.divide(totals, lengths, out=fits[0].coords.copy(), where=lengths > 0))}
+
+        centres = iterate(move, {0: start}, max_iter, DEFAULT_TOL)[0].centres
     return nearest_per_fit(directions, {0: centres}, NEGATIVE_DOT).selectExpr(
         f"{KEY} AS {quoted(key)}", f"{POSITION} AS {CLUSTER}", f"-{DISTANCE} AS similarity"
     )
 
 
-def _fit(
-    candidates: DataFrame, axes: list[str], k: int, max_iter: int, metric: Metric, update: Callable[[ClusterSums], Centres]
-) -> Fit:
-    with working_set(candidates, work_per_row=len(axes) // 2) as (points, n_points):
+@contextmanager
+def _seeded(
+    candidates: DataFrame, array_col: str, width: int, k: int, metric: Metric
+) -> Iterator[tuple[DataFrame, Centres]]:
+    """The cached points and their farthest-first seeds, whose features are named ``<array_col>_<axis>``."""
+    axes = [f"{array_col}_{axis}" for axis in range(width)]
+    with working_set(candidates, work_per_row=width // 2) as (points, n_points):
         check_k(k, 1, min(n_points, max_centres(axes)))
-        start = number_centroids(farthest_first(points, axes, k, metric=metric), axes)
-        check_k(k, 1, len(start))
-        return iterate(lambda fits: {0: update(cluster_sums(points, fits[0], metric))}, {0: start}, max_iter, DEFAULT_TOL)[0]
-
-
-def _mean_directions(sums: ClusterSums) -> Centres:
-    lengths = np.linalg.norm(sums.totals, axis=1, keepdims=True)
-    return sums.centres.moved_to(np.divide(sums.totals, lengths, out=sums.centres.coords.copy(), where=lengths > 0))
-
-
-def _axis_names(array_col: str, width: int) -> list[str]:
-    return [f"{array_col}_{axis}" for axis in range(width)]
+        seeds = farthest_first(points, axes, k, metric=metric)
+        check_k(k, 1, len(seeds))
+        yield points, seed_centres(seeds, axes)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flockwise.operators import fitting
 from flockwise.operators.features import fit_points, usable_rows
 from flockwise.operators.lloyd import pass_history
-from flockwise.operators.seeding import farthest_first, number_centroids
+from flockwise.operators.seeding import farthest_first, seed_centres
 from flockwise.operators.statistics import cluster_statistics
 from flockwise.operators.vectors import assign_vectors, vector_kmeans
 from flockwise.plans.tables import CHART_FEATURES, FEATURES, TRACE_WIDTH, profiles, readings, traces
@@ -76,7 +76,7 @@ def lloyd_pass_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a three-cluster fit of the profiles pass by pass."""
     with working_set(fit_points(profiles(spark, data_dir), FEATURES, "person_id")) as (points, n_points):
         fitting.check_k(3, 1, n_points)
-        return pass_history(points, number_centroids(farthest_first(points, FEATURES, k=3), FEATURES))
+        return pass_history(points, seed_centres(farthest_first(points, FEATURES, k=3), FEATURES))
 
 
 def trace_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,7 @@ def random_first_seed(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_seed_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well four farthest-first seeds cover the profiles: every other person's nearest seed and distance."""
     table = profiles(spark, data_dir)
-    with working_set(fit_points(table, FEATURES, "person_id")) as (points, _):
-        seeds = seeding.farthest_first(points, FEATURES, k=4)
+    seeds = seeding.farthest_first_seeds(table, "person_id", FEATURES, k=4)
     return seeding.nearest_seed_distance(table, "person_id", FEATURES, seeds)
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockwise.functions.columns import is_finite
+from flockwise.model import ClusterModel
 from flockwise.operators.features import usable_rows
 from flockwise.operators.fitting import lloyd_kmeans, refine
-from flockwise.operators.selection import fit_raw_and_scaled
 from flockwise.operators.statistics import cluster_statistics
 from flockwise.plans.tables import FEATURES, centre_set, latest_readings, read_table
-from flockwise.runtime import written
+from flockwise.runtime import side_by_side, written
 
 CUSTOMER_FEATURES = ["n_orders", "spend"]
 LINE_FEATURES = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
@@ -33,7 +33,9 @@ def _customer_points(spark: SparkSession, data_dir: str, spend: Column) -> DataF
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three customer segments by order count and spend, with their centres and pooled statistics."""
-    points = _customer_points(spark, data_dir, F.sum(F.col("price").cast("decimal(28, 2)")).cast("double") / SPEND_UNIT)
+    # Whole cents add up exactly, in any order.
+    cents = F.sum(F.round(F.col("price") * 100))
+    points = _customer_points(spark, data_dir, cents / 100 / SPEND_UNIT)
     model = lloyd_kmeans(points, "o_custkey", CUSTOMER_FEATURES, k=3, skip_unusable=True)
     statistics = cluster_statistics(model.transform(points), CUSTOMER_FEATURES)
     return (
@@ -46,7 +48,11 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_versus_scaled_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much scaling changes the customer segments, by cross-tabulating the labels of both fits."""
     points = _customer_points(spark, data_dir, F.sum("price"))
-    raw, scaled = fit_raw_and_scaled(points, "o_custkey", CUSTOMER_FEATURES, k=3)
+
+    def fit(scale: bool) -> ClusterModel:
+        return lloyd_kmeans(points, "o_custkey", CUSTOMER_FEATURES, k=3, scale=scale, skip_unusable=True)
+
+    raw, scaled = side_by_side(spark, fit, [False, True])
     labelled = scaled.transform(raw.transform(points, "raw_cluster"), "scaled_cluster")
     return labelled.groupBy("raw_cluster", "scaled_cluster").agg(F.count("*").alias("n_customers"))
 

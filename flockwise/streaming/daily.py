@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.functions.columns import CLUSTER, column, columns
-from flockwise.functions.moments import MOMENTS_TYPE, deviation_of, mean_of, merged, pool_rows, row_moments
+from flockwise.functions.moments import MOMENTS_TYPE, mean_and_deviation, merged, pool_rows, row_moments
 from flockwise.functions.periods import utc_day
 from flockwise.model import ClusterModel
 from flockwise.operators.statistics import clustered
@@ -57,20 +57,17 @@ def daily_statistics(
             .agg(
                 F.count("moments").alias("more_on_time"),
                 F.count_if(F.col("moments").isNull()).alias("more_late"),
-                pool_rows(F.col("moments")).alias("more_moments"),
+                pool_rows("moments").alias("more_moments"),
             )
         )
         changed = added.join(daily.read(), DAY_KEYS, "left").select(
             *DAY_KEYS,
             (F.zeroifnull("n_on_time") + F.col("more_on_time")).alias("n_on_time"),
             (F.zeroifnull("n_late") + F.col("more_late")).alias("n_late"),
-            merged(F.col("moments"), F.col("more_moments")).alias("moments"),
+            merged("moments", "more_moments").alias("moments"),
             F.lit(number).cast("long").alias("batch"),
         )
         daily.upsert(number, changed)
 
     run_available(observations, output, store)
-    moments = F.col("moments")
-    return daily.read().select(
-        *DAY_KEYS, "n_on_time", "n_late", mean_of(moments).alias("mean"), deviation_of(moments).alias("se")
-    )
+    return daily.read().select(*DAY_KEYS, "n_on_time", "n_late", *mean_and_deviation("moments"))

@@ -6,11 +6,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flockwise.functions.columns import CLUSTER, column, columns
-from flockwise.functions.moments import MOMENTS_TYPE, deviation_of, mean_of, merged, pool_rows, row_moments, taken_back
+from flockwise.functions.moments import MOMENTS_TYPE, mean_and_deviation, merged, pool_rows, row_moments, taken_back
 from flockwise.functions.periods import in_utc_month, utc_month
 from flockwise.model import ClusterModel
 from flockwise.operators.ordering import latest_per_key
@@ -19,6 +19,8 @@ from flockwise.runtime import local_table, persisted
 from flockwise.sources.stored import AppendTable, KeyedTable
 
 STATISTICS_SCHEMA = f"{CLUSTER} int, moments {MOMENTS_TYPE}, peak_m2 double, batch_month date"
+# Members keep their moments as three plain columns, which Spark can aggregate without sorting.
+MEMBER_MOMENTS = "struct(n, mean, m2)"
 # Taking back values that made a sum of squares this many times larger leaves too few good digits.
 MAX_CANCELLATION = 1e4
 
@@ -35,7 +37,10 @@ class RevisedRows:
     def monthly_batches(self) -> Iterator[tuple[int, date, DataFrame]]:
         """Each UTC month that occurs, oldest first: a number such as 202503, its first day and its rows."""
         received = column(self.received)
-        for (month,) in sorted(self.table.select(utc_month(received)).distinct().collect()):
+        months = [row[0] for row in self.table.select(utc_month(received)).distinct().collect()]
+        if None in months:
+            raise ValueError(f"every row needs a value in {self.received!r}")
+        for month in sorted(months):
             yield month.year * 100 + month.month, month, self.table.where(in_utc_month(received, month))
 
 
@@ -67,8 +72,9 @@ def incremental_statistics(rows: RevisedRows, model: ClusterModel, output: str)
     spark = rows.table.sparkSession
 
     def contributions(batch: DataFrame) -> DataFrame:
-        parts = model.transform(batch).withColumn("moments", row_moments(model.features))
-        return latest_per_key(parts.select(*columns([rows.key, rows.version]), CLUSTER, "moments.*"), [rows.key], rows.version)
+        labelled = model.transform(batch).withColumn("part", row_moments(model.features))
+        flat = labelled.select(*columns([rows.key, rows.version]), CLUSTER, "part.*")
+        return latest_per_key(flat, [rows.key], rows.version)
 
     members = KeyedTable(spark, f"{output}/members", [rows.key], rows.version, contributions(rows.table).schema)
     statistics = AppendTable(spark, f"{output}/statistics", STATISTICS_SCHEMA)
@@ -78,54 +84,46 @@ def incremental_statistics(rows: RevisedRows, model: ClusterModel, output: str)
         with persisted(contributions(batch)) as offered:
             changes = _changes(offered, members.lookup(offered), rows.key, rows.version)
             state = _applied(statistics.read_last_batch(before=number), changes).collect()
-            if any(row.moments.n and not row.peak_m2 <= MAX_CANCELLATION * row.moments.m2 for row in state):
+            if any(map(_has_lost_accuracy, state)):
                 everyone = latest_per_key(members.read().unionByName(offered), [rows.key], rows.version)
-                state = _applied(statistics.read(before=0), _as_changes(everyone)).collect()
+                state = _computed_afresh(everyone).collect()
             kept = [(*row, month) for row in state if row.moments.n]
             statistics.append(number, local_table(spark, kept, STATISTICS_SCHEMA).coalesce(1))
             members.upsert(number, offered)
-    moments = F.col("moments")
-    return statistics.read().select(
-        "batch_month",
-        CLUSTER,
-        F.expr(f"moments.n DIV {len(model.features)}").alias("size"),
-        mean_of(moments).alias("mean"),
-        deviation_of(moments).alias("se"),
-    )
-
-
-def _as_changes(members: DataFrame) -> DataFrame:
-    return members.select(CLUSTER, F.struct("n", "mean", "m2").alias("part"), F.lit(True).alias("is_added"))
+    size = F.expr(f"moments.n DIV {len(model.features)} AS size")
+    return statistics.read().select("batch_month", CLUSTER, size, *mean_and_deviation("moments"))
 
 
 def _changes(offered: DataFrame, stored: DataFrame, key: str, version: str) -> DataFrame:
-    """``(cluster, part, is_added)`` for each offered row that outranks the stored one, and for that stored one."""
+    """``(cluster, added, removed)``: the moments of the offered rows that win, and of the stored rows they replace."""
 
     def side(members: DataFrame, name: str, is_added: bool) -> DataFrame:
-        change = F.struct(CLUSTER, F.struct("n", "mean", "m2").alias("part"), F.lit(is_added).alias("is_added"))
-        return members.select(column(key), column(version).alias(f"{name}_version"), change.alias(name))
+        change = F.expr(f"struct({CLUSTER}, {MEMBER_MOMENTS} AS part, {is_added} AS is_added) AS {name}")
+        return members.select(column(key), column(version).alias(f"{name}_version"), change)
 
     pairs = side(offered, "offered", True).join(side(stored, "stored", False), key, "left")
     winners = pairs.where("stored_version IS NULL OR offered_version > stored_version")
-    return winners.select(F.inline(F.array("offered", "stored")))
-
-
-def _applied(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """``(cluster, moments, peak_m2)`` after the changes. ``peak_m2`` bounds the rounding error that is left behind."""
-    totals = (
-        clustered(changes)
+    return (
+        clustered(winners.selectExpr("inline(array(offered, stored))"))
         .groupBy(CLUSTER)
         .agg(
-            pool_rows(F.when(F.col("is_added"), F.col("part"))).alias("added"),
-            pool_rows(F.when(~F.col("is_added"), F.col("part"))).alias("removed"),
-        )
-    )
-    return (
-        state.join(totals, CLUSTER, "full")
-        .withColumn("grown", merged(F.col("moments"), F.col("added")))
-        .select(
-            CLUSTER,
-            taken_back(F.col("grown"), F.col("removed")).alias("moments"),
-            F.greatest("peak_m2", "grown.m2").alias("peak_m2"),
+            pool_rows("if(is_added, part, NULL)").alias("added"),
+            pool_rows("if(is_added, NULL, part)").alias("removed"),
         )
     )
+
+
+def _applied(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """``(cluster, moments, peak_m2)`` after the changes. ``peak_m2`` bounds the rounding error that is left behind."""
+    grown = state.join(changes, CLUSTER, "full").withColumn("grown", merged("moments", "added"))
+    peak = F.greatest("peak_m2", "grown.m2").alias("peak_m2")
+    return grown.select(CLUSTER, taken_back("grown", "removed").alias("moments"), peak)
+
+
+def _has_lost_accuracy(state: Row) -> bool:
+    return state.moments.n > 0 and not state.peak_m2 <= MAX_CANCELLATION * state.moments.m2
+
+
+def _computed_afresh(members: DataFrame) -> DataFrame:
+    pooled = clustered(members).groupBy(CLUSTER).agg(pool_rows(MEMBER_MOMENTS).alias("moments"))
+    return pooled.withColumn("peak_m2", F.col("moments.m2"))

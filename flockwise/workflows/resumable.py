@@ -8,7 +8,8 @@ from flockwise.centres import Centres
 from flockwise.functions.columns import all_finite
 from flockwise.model import ClusterModel
 from flockwise.operators.features import fit_points, usable_rows
-from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, fit_centres
+from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL
+from flockwise.operators.passes import lloyd_passes
 from flockwise.runtime import working_set
 from flockwise.sources.stored import SnapshotTable
 from flockwise.workflows.results import StoredClustering, store_clustering
@@ -26,10 +27,10 @@ def advance_fit(
     model = _saved_state(spark, state, start)
     if model.converged or model.n_iter >= max_iter:
         return model
+    done = model.n_iter
     with working_set(fit_points(table, start.features)) as (points, _):
-        while not model.converged and model.n_iter < max_iter:
-            step = fit_centres(points, model.centres, 1, tol)
-            model = ClusterModel(step.centres, model.n_iter + 1, step.converged)
+        for fit in lloyd_passes(points, model.centres, max_iter - done, tol):
+            model = ClusterModel(fit.centres, done + fit.n_iter, fit.converged)
             model.save(spark, state)
     return model
 

@@ -4,8 +4,10 @@ from pyspark import StorageLevel
 
 from flockwise import Centres, ClusterModel, cluster, cluster_statistics, lloyd_kmeans, scaled_kmeans, silhouette
 from flockwise.errors import InvalidClusterCount, InvalidFeatures, InvalidMethod, InvalidSeeding
+from flockwise.operators import passes
 from flockwise.operators.features import fit_points
-from flockwise.operators.lloyd import fit_centres, iterate, pass_history, sums_per_fit
+from flockwise.operators.lloyd import iterate, pass_history, sums_per_fit
+from flockwise.operators.passes import fit_centres
 from flockwise.operators.relocation import with_centres_relocated
 from flockwise.runtime import working_set
 from tests import brute_force
@@ -16,7 +18,7 @@ SQUARES = [(0, 0), (0, 2), (2, 0), (2, 2), (10, 10), (10, 12), (12, 10), (12, 12
 
 
 @pytest.mark.parametrize(
-    ("points", "centres", "passes", "score"),
+    ("points", "centres", "n_iter", "score"),
     [
         pytest.param(SQUARES, [[1, 1], [11, 11]], 2, 0.973334, id="two squares"),
         pytest.param([(0, 0), (1, 0), (2, 0)], [[0.5, 0], [2, 0]], 2, 0.25, id="a tie goes to the lower cluster"),
@@ -24,10 +26,10 @@ SQUARES = [(0, 0), (0, 2), (2, 0), (2, 2), (10, 10), (10, 12), (12, 10), (12, 12
         pytest.param([(0, 0), (0, 0), (5, 5)], [[0, 0], [0, 0], [5, 5]], 1, 0.666667, id="an empty cluster stays"),
     ],
 )
-def test_fits_worked_out_by_hand(spark, points, centres, passes, score):
+def test_fits_worked_out_by_hand(spark, points, centres, n_iter, score):
     table = plane(spark, points)
     model = cluster(table, "id", XY, len(centres), "own", init="k-mean++")
-    assert (model.centres.coords.tolist(), model.n_iter, model.converged) == (centres, passes, True)
+    assert (model.centres.coords.tolist(), model.n_iter, model.converged) == (centres, n_iter, True)
     assert silhouette(model.transform(table), XY).first().silhouette == pytest.approx(score, abs=1e-6)
 
 
@@ -41,11 +43,11 @@ def test_statistics_pool_all_features_and_come_sorted(spark):
 def test_the_fit_equals_the_plain_loop_however_the_input_is_split(spark, width, k):
     matrix = blobs(5, 300, width, 3)
     table, features = matrix_table(spark, matrix)
-    centres, passes = brute_force.kmeans(matrix, k)
+    centres, n_iter = brute_force.kmeans(matrix, k)
     for shuffled in (table, table.repartition(5)):
         model = lloyd_kmeans(shuffled, "id", features, k)
         np.testing.assert_allclose(model.centres.coords, centres, atol=1e-12)
-        assert model.n_iter == passes
+        assert model.n_iter == n_iter
     labels = matrix_of(model.transform(table), ["cluster"], order_by="id").ravel()
     np.testing.assert_array_equal(labels, brute_force.squares(matrix, centres).argmin(axis=1))
 
@@ -155,6 +157,27 @@ def test_the_history_counts_changes_and_its_cost_never_rises(spark):
     assert_same_rows(history, [(1, 65.0, 4, 3.0), (2, 33.0, 1, 1.5), (3, 18.25, 1, 3.5), (4, 14 / 3, 0, 0.0)])
 
 
+@pytest.mark.parametrize(("width", "slack"), [(2, 10), (2, 1.5), (30, 10)], ids=["wide border", "outgrown border", "arrow"])
+def test_reading_only_the_border_changes_neither_centres_nor_passes(spark, monkeypatch, width, slack):
+    monkeypatch.setattr(passes, "MIN_ROWS_TO_NARROW", 0)
+    monkeypatch.setattr(passes, "SLACK_IN_SHIFTS", slack)
+    rows_read, read = [], passes.cluster_sums
+
+    def counted_read(points, centres):
+        sums = read(points, centres)
+        rows_read.append(sums.sizes.sum())
+        return sums
+
+    monkeypatch.setattr(passes, "cluster_sums", counted_read)
+    matrix = (np.random.default_rng(38).normal(size=(4000, width)) * [6, *[0.3] * (width - 1)]).round(2)
+    table, features = matrix_table(spark, matrix)
+    model = lloyd_kmeans(table, "id", features, 3)
+    centres, n_iter = brute_force.kmeans(matrix, 3)
+    np.testing.assert_allclose(model.centres.coords, centres, atol=1e-12)
+    assert model.n_iter == n_iter
+    assert sum(rows < len(matrix) / 4 for rows in rows_read) >= 3
+
+
 def test_a_fit_survives_the_loss_of_its_cache(spark):
     matrix = blobs(7, 200, 2, 2)
     table, features = matrix_table(spark, matrix)

@@ -3,7 +3,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from flockwise import farthest_first_seeds, nearest_seed_distance, random_point
+from flockwise import farthest_first_seeds, lookup_points, nearest_seed_distance, number_centroids, random_point
 from flockwise.operators.features import fit_points
 from flockwise.operators.oversampling import oversampled
 from flockwise.operators.seeding import distance_weighted_seeds, farthest_first
@@ -36,9 +36,14 @@ def test_a_missing_key_counts_as_one_key(spark):
     assert_same_rows(farthest_first_seeds(table, "id", XY, 3).select("cluster", "id"), [(0, None), (1, 4)])
 
 
+def test_hand_picked_points_become_centres_in_key_order(spark):
+    chosen = lookup_points(plane(spark, [(9, 9), (5, 5), (1, 1)]), "id", [3, 1]).orderBy("x")
+    assert number_centroids(chosen, "id", XY).coords.tolist() == [[9, 9], [1, 1]]
+
+
 def test_a_twin_of_a_seed_stays_at_distance_zero(spark):
     table = plane(spark, [(0, 0), (0, 0), (2, 0), (4, 0)])
-    seeds = farthest_first(fit_points(table, XY, "id"), XY, 2)
+    seeds = farthest_first_seeds(table, "id", XY, 2)
     assert_same_rows(nearest_seed_distance(table, "id", XY, seeds), [(2, 1, 0.0), (3, 1, 2.0)])
 
 
