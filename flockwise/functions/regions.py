@@ -57,7 +57,8 @@ class Regions:
             return
         axis = int(rotated.var(axis=0).argmax()) if len(rotated) else 0
         threshold = np.median(rotated[:, axis]) if len(rotated) else np.clip(0.0, low[axis], high[axis])
-        self.axes[node], self.thresholds[node], self.lows[node], self.highs[node] = axis, threshold, low[axis], high[axis]
+        self.axes[node], self.thresholds[node] = axis, threshold
+        self.lows[node], self.highs[node] = low[axis], high[axis]
         above, on_axis = rotated[:, axis] > threshold, np.arange(len(low)) == axis
         self._split(2 * node, rotated[~above], low, np.where(on_axis, threshold, high))
         self._split(2 * node + 1, rotated[above], np.where(on_axis, threshold, low), high)
@@ -153,7 +154,9 @@ class NeighbourSearch:
         if len(members) >= self.count:
             last = np.partition(estimates, self.count - 1, axis=1)[:, self.count - 1]
             bounds[rows] = np.fmin(bounds[rows], last + error)
-        asked, found = np.divmod(np.flatnonzero(~(estimates > (self.widened(bounds[rows]) + error)[:, None])), len(members))
+        asked, found = np.divmod(
+            np.flatnonzero(~(estimates > (self.widened(bounds[rows]) + error)[:, None])), len(members)
+        )
         return np.stack([rows[asked], members[found]])
 
     def _best(self, pairs: np.ndarray, queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:

@@ -67,7 +67,14 @@ class ClusterModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model with its feature order. It replaces a model that was saved there before."""
         scaling = (self.scaling.deviations, self.scaling.minima) if self.scaling else (None, None)
-        row = (self.features, self.centres.clusters, self.centres.coords.tolist(), *scaling, self.n_iter, self.converged)
+        row = (
+            self.features,
+            self.centres.clusters,
+            self.centres.coords.tolist(),
+            *scaling,
+            self.n_iter,
+            self.converged,
+        )
         SnapshotTable(spark, path).replace(local_table(spark, [row], STORED_SCHEMA))
 
     @classmethod

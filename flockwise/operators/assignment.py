@@ -79,10 +79,10 @@ def assign_incomplete(table: DataFrame, centres: Centres) -> DataFrame:
     check_new_columns(table, CLUSTER, "n_present")
     counted = table.withColumn("n_present", F.expr(" + ".join(f"int({finite_sql(name)})" for name in centres.features)))
     position = F.when(F.col("n_present") > 0, F.col(POSITION))
-    filled = {
-        name: F.when(is_finite(name), column(name).cast("double")).otherwise(F.get(F.expr(_array_sql(values)), position))
-        for name, values in zip(centres.features, centres.coords.T)
-    }
+    filled = {}
+    for name, values in zip(centres.features, centres.coords.T):
+        of_centre = F.get(F.expr(f"array({', '.join(map(double_sql, values))})"), position)
+        filled[name] = F.when(is_finite(name), column(name).cast("double")).otherwise(of_centre)
     return (
         _with_nearest(counted, centres, SQUARED_WHERE_PRESENT, unusable_as=np.nan)
         .withColumns(filled)
@@ -106,7 +106,9 @@ def near_a_border(points: DataFrame, centres: Centres, margin: float) -> DataFra
     if len(centres) == 1:
         return points.limit(0)
     if _is_unrolled(points, {0: centres}):
-        measured = distances_per_fit(points, {0: centres}).select("*", computed_once({"__two": F.sort_array(DISTANCES)}))
+        measured = distances_per_fit(points, {0: centres}).select(
+            "*", computed_once({"__two": F.sort_array(DISTANCES)})
+        )
         first, second = "sqrt(__two[0])", "sqrt(__two[1])"
     else:
         ranked = _ranking_udf(centres, 2)(F.expr(coords_sql(points, centres.features)))
@@ -191,10 +193,6 @@ def _cluster_at(centres: Centres, position: Column) -> Column:
     return F.get(F.expr(f"array({', '.join(map(str, centres.clusters))})"), position)
 
 
-def _array_sql(values: Sequence[float]) -> str:
-    return f"array({', '.join(map(double_sql, values))})"
-
-
 def _features_of(fits: Fits) -> tuple[str, ...]:
     (features,) = {centres.features for centres in fits.values()}
     return features

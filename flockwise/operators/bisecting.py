@@ -44,7 +44,9 @@ def bisecting_kmeans(table: DataFrame, key: str, features: Sequence[str], k: int
                 seeds = farthest_first(members, features, 2)
                 if len(seeds) < 2 or seeds[1].distance == 0:
                     continue
-                splits[path] = fit_centres(members, Centres.of(features, [seed.coords for seed in seeds]), max_iter).centres
+                splits[path] = fit_centres(
+                    members, Centres.of(features, [seed.coords for seed in seeds]), max_iter
+                ).centres
                 halves = nearest_per_fit(members, {0: splits[path]}).withColumnRenamed(POSITION, CLUSTER)
                 shapes = cluster_shapes(halves, features)[0]
             looseness.update(zip([f"{path}{digit}" for digit in shapes.means.clusters], shapes.sizes * shapes.spreads))
@@ -64,7 +66,9 @@ def _with_paths(table: DataFrame, features: Sequence[str], splits: Mapping[str,
     kept = columns(table.columns)
     routed = table.withColumn("path", F.when(all_finite(features), ROOT))
     for path, centres in splits.items():
-        longer = F.when(F.col("path") == path, F.concat("path", F.col("__side").cast("string"))).otherwise(F.col("path"))
+        longer = F.when(
+            F.col("path") == path, F.concat("path", F.col("__side").cast("string"))
+        ).otherwise(F.col("path"))
         routed = assign_clusters(routed, centres, "__side").select(*kept, computed_once({"path": longer}))
     leaves = sorted(({ROOT} | {path + digit for path in splits for digit in "01"}) - set(splits))
     cluster = (F.array_position(F.lit(leaves), F.col("path")) - 1).cast("int")

@@ -59,7 +59,9 @@ def parallel_coordinates_table(
     return unpivot_features(_sample(clustered(labelled), key, per_cluster), features, [key])
 
 
-def scatter_density(labelled: DataFrame, x: str, y: str, cells_per_unit: float, cell_range: tuple[int, int]) -> DataFrame:
+def scatter_density(
+    labelled: DataFrame, x: str, y: str, cells_per_unit: float, cell_range: tuple[int, int]
+) -> DataFrame:
     """Row counts per grid cell and cluster. Values beyond ``cell_range`` land in its border cells.
 
     ``cell_rows`` counts a cell over all clusters. ``is_dominant`` marks its largest cluster, on a tie
@@ -80,7 +82,9 @@ def scatter_density(labelled: DataFrame, x: str, y: str, cells_per_unit: float,
     )
 
 
-def coordinate_bands(labelled: DataFrame, features: Sequence[str], percents: Sequence[int] = BAND_PERCENTS) -> DataFrame:
+def coordinate_bands(
+    labelled: DataFrame, features: Sequence[str], percents: Sequence[int] = BAND_PERCENTS
+) -> DataFrame:
     """``(cluster, axis, param, size, p05, ...)``: approximate quantiles per cluster and feature axis."""
     shares = F.lit([percent / 100 for percent in percents])
     bands = [
@@ -117,7 +121,9 @@ def principal_axes_scatter(labelled: DataFrame, key: str, features: Sequence[str
     projections = []
     for alias, axis in zip("xy", np.linalg.eigh(matrix, UPLO="U")[1].T[::-1]):
         signed = axis * np.sign(axis[np.abs(axis).round(12).argmax()])
-        terms = [f"({name} - {double_sql(mean)}) * {double_sql(part)}" for name, mean, part in zip(names, means, signed)]
+        terms = [
+            f"({name} - {double_sql(mean)}) * {double_sql(part)}" for name, mean, part in zip(names, means, signed)
+        ]
         projections.append(f"{' + '.join(terms)} AS {alias}")
     return clustered(labelled).selectExpr(quoted(key), *projections, CLUSTER)
 
@@ -126,4 +132,6 @@ def _sample(points: DataFrame, key: str, per_cluster: int | None) -> DataFrame:
     if per_cluster is None:
         return points
     shuffled = points.withColumn("__digest", key_digest(column(key)))
-    return first_per_group(shuffled, [CLUSTER], columns(["__digest", key]), per_cluster, "__rank").drop("__digest", "__rank")
+    return first_per_group(
+        shuffled, [CLUSTER], columns(["__digest", key]), per_cluster, "__rank"
+    ).drop("__digest", "__rank")

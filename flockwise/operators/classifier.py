@@ -29,7 +29,9 @@ def nearest_centroid_classes(table: DataFrame, features: Sequence[str], class_co
     per_class = known.groupBy(KEY).agg(*map(F.avg, scaling.scaled_columns()))
     means = sorted(collect_at_most(per_class, max_centres(features), "classes"))
     if not means:
-        return table.withColumns({"predicted_class": F.lit(None).cast(class_type), "distance": F.lit(None).cast("double")})
+        return table.withColumns(
+            {"predicted_class": F.lit(None).cast(class_type), "distance": F.lit(None).cast("double")}
+        )
     model = ClusterModel(Centres.of(features, [row[1:] for row in means]), scaling=scaling)
     classes = local_table(
         table.sparkSession,

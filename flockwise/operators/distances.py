@@ -101,7 +101,9 @@ def pairwise_distances(
     points = fit_points(table.withColumn("__group", column(within)), features, key, keep=["__group"])
     points = points.where("__group IS NOT NULL")
     large = (
-        points.groupBy("__group").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("__tiles")).where("__tiles > 1")
+        points.groupBy("__group").agg(
+            F.ceil(F.count("*") / tile_rows).cast("int").alias("__tiles")
+        ).where("__tiles > 1")
     )
     tiles = F.coalesce("__tiles", F.lit(1))
 

@@ -65,7 +65,9 @@ def usable_rows(table: DataFrame, features: Sequence[str]) -> DataFrame:
     return table.where(all_finite(features))
 
 
-def fit_points(table: DataFrame, features: Sequence[str], key: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def fit_points(
+    table: DataFrame, features: Sequence[str], key: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The usable rows, narrowed to what a fit reads: the features, the key as ``KEY``, and ``keep``.
 
     The features are declared non-null, which removes all null tests from the generated distance code.

@@ -50,7 +50,9 @@ SEEDINGS: dict[str, Seeding] = {
 }
 
 
-def cluster(table: DataFrame, key: str, features: Sequence[str], k: int, method: str = "own", **options) -> ClusterModel:
+def cluster(
+    table: DataFrame, key: str, features: Sequence[str], k: int, method: str = "own", **options
+) -> ClusterModel:
     """Fit ``k`` clusters by the method ``'own'`` or ``'lib'``.
 
     ``options`` go to ``lloyd_kmeans`` or ``scaled_kmeans``.
@@ -102,7 +104,9 @@ def lloyd_kmeans(
     return ClusterModel(fit.centres, fit.n_iter, fit.converged, scaling)
 
 
-def refine(table: DataFrame, start: Centres, max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL) -> ClusterModel:
+def refine(
+    table: DataFrame, start: Centres, max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL
+) -> ClusterModel:
     """Improve given centres by k-means on the usable rows, however few they are. No key is needed."""
     with working_set(fit_points(table, start.features), _work_per_row(start.features, len(start))) as (points, _):
         fit = fit_centres(points, start, max_iter, tol)
@@ -165,7 +169,9 @@ def check_k(k: int, least: int, most: int) -> None:
 def check_all_usable(table: DataFrame, features: Sequence[str]) -> None:
     """Refuse a table in which a feature is null, NaN or infinite."""
     if unusable := table.where(~all_finite(features)).count():
-        raise InvalidFeatures(f"{unusable} rows have a null, NaN or infinite feature; pass skip_unusable=True to fit without them")
+        raise InvalidFeatures(
+            f"{unusable} rows have a null, NaN or infinite feature; pass skip_unusable=True to fit without them"
+        )
 
 
 def _work_per_row(features: Sequence[str], k: int) -> int:

@@ -24,7 +24,7 @@ from flockwise.operators.features import fit_points
 from flockwise.operators.fitting import check_k
 from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, final_centres, fit_many, sums_per_fit
 from flockwise.operators.seeding import farthest_first_per_fit, seed_centres
-from flockwise.runtime import local_table, task_count, working_set
+from flockwise.runtime import local_table, task_count, with_doubles, working_set
 
 # Coordinates of the largest group that one task fits, and about what a task is given at once: 16 MB.
 TASK_VALUES = 2_000_000
@@ -49,9 +49,8 @@ def kmeans_per_group(
     points = fit_points(table, features, group).where(F.col(KEY).isNotNull())
     check_k(k, 1, max_centres(features))
     task_rows = task_rows or TASK_VALUES // len(features)
-    schema = StructType().add(KEY, table.schema[group].dataType).add(CLUSTER, "integer").add("size", "long")
-    for name in features:
-        schema.add(name, "double")
+    leading = StructType().add(KEY, table.schema[group].dataType).add(CLUSTER, "integer").add("size", "long")
+    schema = with_doubles(leading, features)
 
     sizes = points.groupBy(KEY).count()
     large = sizes.where(F.col("count") > task_rows).select(KEY)

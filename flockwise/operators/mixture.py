@@ -110,7 +110,9 @@ def _step(points: DataFrame, mixture: Mixture, units: np.ndarray) -> tuple[Mixtu
     upper = np.triu_indices(width + 1)
     factors = [["1", *[f"__gap{c}_{axis}" for axis in range(width)]] for c in range(k)]
     sums = ", ".join(f"sum(__share{c} * {factors[c][i]} * {factors[c][j]})" for c in range(k) for i, j in zip(*upper))
-    likelihood, found = _with_memberships(points, mixture).selectExpr("avg(__log_density)", f"array({sums})").collect()[0]
+    likelihood, found = _with_memberships(points, mixture).selectExpr(
+        "avg(__log_density)", f"array({sums})"
+    ).collect()[0]
 
     moments = np.zeros((k, width + 1, width + 1))
     moments[:, upper[0], upper[1]] = moments[:, upper[1], upper[0]] = np.reshape(found, (k, -1))
@@ -130,7 +132,8 @@ def _with_memberships(points: DataFrame, mixture: Mixture) -> DataFrame:
     k, width = mixture.means.shape
     parameters, gaps, logs = {}, [], []
     for c in range(k):
-        precision, (_, log_determinant) = np.linalg.inv(mixture.covariances[c]), np.linalg.slogdet(mixture.covariances[c])
+        precision = np.linalg.inv(mixture.covariances[c])
+        log_determinant = np.linalg.slogdet(mixture.covariances[c]).logabsdet
         parameters[f"__peak{c}"] = math.log(mixture.weights[c]) - (log_determinant + width * math.log(math.tau)) / 2
         terms = [f"__peak{c}"]
         for i, name in enumerate(mixture.features):
@@ -147,5 +150,7 @@ def _with_memberships(points: DataFrame, mixture: Mixture) -> DataFrame:
         .selectExpr("*", f"greatest(double('-inf'), {', '.join(f'__log{c}' for c in range(k))}) AS __top")
         .selectExpr("*", *[f"exp(__log{c} - __top) AS __odds{c}" for c in range(k)])
         .selectExpr("*", f"{' + '.join(f'__odds{c}' for c in range(k))} AS __total")
-        .selectExpr("*", "__top + ln(__total) AS __log_density", *[f"__odds{c} / __total AS __share{c}" for c in range(k)])
+        .selectExpr(
+            "*", "__top + ln(__total) AS __log_density", *[f"__odds{c} / __total AS __share{c}" for c in range(k)]
+        )
     )

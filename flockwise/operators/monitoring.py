@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flockwise.centres import Centres
+from flockwise.centres import MAX_CENTRE_VALUES, Centres
 from flockwise.functions.columns import CLUSTER, column, columns
 from flockwise.operators.assignment import assign_clusters
 from flockwise.operators.distances import distance_to_own_centre
 from flockwise.operators.features import fit_points
 from flockwise.operators.ordering import SLICE, in_slices
 from flockwise.operators.statistics import clustered
+from flockwise.runtime import collect_at_most
 
 # Sketches with 2^14 registers have a standard error of 0.8% and take at most 16 KB.
 SKETCH_LOG_SIZE = 14
@@ -37,8 +41,37 @@ def migration(table: DataFrame, old: Centres, new: Centres) -> DataFrame:
     return moves.select("old_cluster", "new_cluster", "n_rows", share, "old_cost", "new_cost")
 
 
+def renumber_like(table: DataFrame, old: Centres, new: Centres) -> DataFrame:
+    """The ``new`` centres under the numbers of the ``old`` clusters that they take over, so that labels stay familiar.
+
+    Pairs are matched one to one, those that share the most rows first. A new cluster without a
+    partner gets a number that no old one had. The result is ``(cluster, *features, fitted_as, size,
+    n_unchanged)``, where ``fitted_as`` is the number in ``new`` and ``n_unchanged`` counts the rows
+    that keep their label.
+    """
+    moves = collect_at_most(migration(table, old, new), MAX_CENTRE_VALUES, "pairs of clusters")
+    sizes, matches, taken = Counter(), {}, set()
+    for move in sorted(moves, key=lambda move: (-move.n_rows, move.old_cluster, move.new_cluster)):
+        sizes[move.new_cluster] += move.n_rows
+        if move.new_cluster not in matches and move.old_cluster not in taken:
+            matches[move.new_cluster] = move.old_cluster, move.n_rows
+            taken.add(move.old_cluster)
+    unused = count(max(old.clusters) + 1)
+    numbers, unchanged = np.array([matches.get(cluster) or (next(unused), 0) for cluster in new.clusters]).T
+    order = numbers.argsort()
+    return Centres.of(new.features, new.coords[order], numbers[order]).to_table(
+        table.sparkSession,
+        fitted_as=np.array(new.clusters, dtype=np.int32)[order],
+        size=np.array([sizes[cluster] for cluster in new.clusters])[order],
+        n_unchanged=unchanged[order],
+    )
+
+
 def drift(labelled: DataFrame, centres: Centres, by: Sequence[str]) -> DataFrame:
-    """``(*by, cluster, size, share, drift)``: each cluster's share of a segment, and its mean's distance from its centre."""
+    """``(*by, cluster, size, share, drift)``: each cluster's share of the rows with equal ``by`` columns.
+
+    ``drift`` is the distance from the mean of its rows there to its centre.
+    """
     means = (
         clustered(labelled)
         .groupBy(*columns(by), CLUSTER)
@@ -60,7 +93,9 @@ def transitions(labelled: DataFrame, subject: str, order: Sequence[str]) -> Data
     run = Window.partitionBy("subject", SLICE).orderBy(*times)
     within_slices = (
         in_slices(rows.where("subject IS NOT NULL"), ["subject", *times])
-        .withColumns({"from_cluster": F.lag("to_cluster").over(run), "is_last": F.lead("to_cluster").over(run).isNull()})
+        .withColumns(
+            {"from_cluster": F.lag("to_cluster").over(run), "is_last": F.lead("to_cluster").over(run).isNull()}
+        )
         .withColumn("edge_of", F.when(F.col("from_cluster").isNull() | F.col("is_last"), F.col(SLICE)))
         .groupBy("subject", SLICE, "edge_of", "is_last", "from_cluster", "to_cluster")
         .count()

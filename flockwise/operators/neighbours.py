@@ -107,7 +107,7 @@ def _search_own_cells(eligible: DataFrame, cells: Regions, search: NeighbourSear
         visitors, others = cells.others_within(cells.rotate(points), search.reach * np.sqrt(search.widened(bounds)))
         order = np.argsort(visitors)
         other_cells = _lists(visitors[order], len(rows), pa.array(others[order]))
-        return rows.append_column("matches", matches).append_column("bound", [bounds]).append_column("other_cells", other_cells)
+        return pa.table([*rows.columns, matches, bounds, other_cells], names=schema.names)
 
     placed = eligible.withColumn("cell", cell_of("coords"))
     added = StructType.fromDDL(f"matches {_matches_type(eligible)}, bound double, other_cells array<int>")
@@ -130,7 +130,9 @@ def _search_other_cells(sites: DataFrame, searched: DataFrame, search: Neighbour
     visits = sites.select("site", "coords", "bound", F.explode("other_cells").alias("cell"))
     residents = searched.select("id", "coords", "cell")
     found = by_cell(visits).cogroup(by_cell(residents))
-    return found.applyInArrow(search_cell, f"site array<bigint>, matches {_matches_type(sites)}").where("size(matches) > 0")
+    return found.applyInArrow(
+        search_cell, f"site array<bigint>, matches {_matches_type(sites)}"
+    ).where("size(matches) > 0")
 
 
 def _matches(
@@ -144,7 +146,9 @@ def _matches(
     ids = residents["id"].take(found).combine_chunks()
     spans = np.where(np.bincount(asked, minlength=len(queries)) == search.count, 0.0, np.inf)
     np.maximum.at(spans, asked, squares)
-    return _lists(asked, len(queries), pa.StructArray.from_arrays([ranks, ids, squares], ["rank", "id", "square"])), spans
+    return _lists(
+        asked, len(queries), pa.StructArray.from_arrays([ranks, ids, squares], ["rank", "id", "square"])
+    ), spans
 
 
 def _lists(owners: np.ndarray, rows: int, values: pa.Array) -> pa.ListArray:

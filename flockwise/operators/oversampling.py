@@ -66,7 +66,9 @@ def _draw_candidates(
             if drawn:
                 fresh = sorted(set(map(tuple, drawn)))
                 with held.pop_all():
-                    covered = held.enter_context(persisted(_cover(covered, Centres.of(features, fresh), len(candidates))))
+                    covered = held.enter_context(
+                        persisted(_cover(covered, Centres.of(features, fresh), len(candidates)))
+                    )
                     owners = covered.groupBy("__owner").agg(F.count("*"), F.sum("__cost")).collect()
                 candidates += fresh
             cost = math.fsum(row[2] for row in owners)

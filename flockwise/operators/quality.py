@@ -13,11 +13,14 @@ from flockwise.functions.columns import CLUSTER, POSITION, column
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN
 from flockwise.operators.assignment import nearest_per_fit
 from flockwise.operators.distances import distance_to_own_centre
-from flockwise.operators.features import fit_points
+from flockwise.operators.features import fit_points, unpivot_features
 from flockwise.operators.lloyd import sum_assigned
 from flockwise.operators.statistics import clustered
 from flockwise.runtime import local_table, side_by_side, working_set
 
+# Means this close, relatively, differ only by the order in which their values were added up.
+EQUAL_MEANS = 1e-9
+
 
 def quality_indices(table: DataFrame, features: Sequence[str], candidates: Mapping[str, Centres]) -> DataFrame:
     """Compare named sets of centres on the same points, with one row per set.
@@ -70,6 +73,30 @@ def _overlap(means: np.ndarray, spreads: np.ndarray) -> float:
     return float(np.mean(worst))
 
 
+def feature_separation(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``(param, between_sum, within_sum, explained_share)``: how much of each feature's variation the clusters explain.
+
+    A feature with a share near 0 plays no part in the clustering. A constant one has no share.
+    """
+    per_cluster = (
+        unpivot_features(clustered(labelled), features)
+        .groupBy("axis", CLUSTER)
+        .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
+    )
+    overall_mean = "sum(n * mean) OVER (PARTITION BY axis) / sum(n) OVER (PARTITION BY axis)"
+    sums = (
+        per_cluster.selectExpr("*", f"mean - {overall_mean} AS gap")
+        .groupBy("axis")
+        .agg(
+            F.expr("sum(n * gap * gap) AS between_sum"),
+            F.expr("sum(n * variance) AS within_sum"),
+            F.expr(f"bool_or(variance > 0 OR abs(gap) > abs(mean) * {EQUAL_MEANS}) AS varies"),
+        )
+    )
+    share = F.expr("CASE WHEN varies THEN between_sum / (between_sum + within_sum) END AS explained_share")
+    return sums.select(F.lit(list(features))[F.col("axis")].alias("param"), "between_sum", "within_sum", share)
+
+
 def class_agreement(labelled: DataFrame, class_col: str) -> DataFrame:
     """One row that tells how well the clusters match known classes. Rows without a class are left out.
 

@@ -25,7 +25,9 @@ def k_medians(table: DataFrame, start: Centres, max_iter: int = 20) -> DataFrame
     deviation of its last value, which for measurements of a few decimals takes one scan.
     """
     width = len(start.features)
-    entries = ", ".join(f"struct({POSITION} * {width} + {axis}, {quoted(name)} AS v)" for axis, name in enumerate(start.features))
+    entries = ", ".join(
+        f"struct({POSITION} * {width} + {axis}, {quoted(name)} AS v)" for axis, name in enumerate(start.features)
+    )
     with working_set(fit_points(table, start.features), work_per_row=width) as (points, _):
         deviations = np.tile(Scaling.fit(points, start.features).deviations, len(start))
 
@@ -66,5 +68,7 @@ def trimmed_kmeans(
             centres, guesses = sums.means(), {0: (0.9 * cutoff, 1.1 * cutoff)}
             if fits[0].largest_shift(centres) == 0:
                 break
-    report = centres.to_table(table.sparkSession, n_kept=sums.sizes.astype(np.int64), n_trimmed=sums.tallies, cutoff=cutoff)
+    report = centres.to_table(
+        table.sparkSession, n_kept=sums.sizes.astype(np.int64), n_trimmed=sums.tallies, cutoff=cutoff
+    )
     return report.replace(np.nan, None, "cutoff")

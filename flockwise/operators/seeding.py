@@ -21,7 +21,7 @@ from flockwise.functions.draws import key_digest, uniform_draw
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN, Metric
 from flockwise.operators.assignment import nearest_per_fit
 from flockwise.operators.features import fit_points, select_features
-from flockwise.runtime import collect_at_most, local_table, working_set
+from flockwise.runtime import collect_at_most, local_table, with_doubles, working_set
 
 
 @dataclass(frozen=True)
@@ -147,7 +147,9 @@ def nearest_seed_distance(table: DataFrame, key: str, features: Sequence[str], c
     """
     points, seeds = fit_points(table, features, key), _collect_seeds(chosen, key, features)
     if not seeds:
-        return points.selectExpr(f"{KEY} AS {quoted(key)}", f"nullif({KEY}, {KEY}) AS seed_id", "double(NULL) AS distance")
+        return points.selectExpr(
+            f"{KEY} AS {quoted(key)}", f"nullif({KEY}, {KEY}) AS seed_id", "double(NULL) AS distance"
+        )
     seed_keys = F.array(*[F.lit(seed.key) for seed in in_cluster_order(seeds)])
     return _unpicked(points, features, {0: seeds}, SQUARED_EUCLIDEAN).select(
         F.col(KEY).alias(key),
@@ -200,11 +202,9 @@ def _seed_table(
     table: DataFrame, key: str, features: Sequence[str], seeds: Sequence[Seed], measure: str, values: Sequence
 ) -> DataFrame:
     schema = StructType().add(CLUSTER, "integer").add("pick_no", "integer").add(key, table.schema[key].dataType)
-    for name in [*features, measure]:
-        schema.add(name, "double")
     ordered = in_cluster_order(seeds)
     rows = [
         (ordered.index(seed), pick_no, seed.key, *seed.coords, value)
         for pick_no, (seed, value) in enumerate(zip(seeds, values), start=1)
     ]
-    return local_table(table.sparkSession, rows, schema)
+    return local_table(table.sparkSession, rows, with_doubles(schema, [*features, measure]))

@@ -27,7 +27,7 @@ from flockwise.operators.lloyd import Fit, final_centres, fit_many, sums_per_fit
 from flockwise.operators.scaling import Scaling
 from flockwise.operators.seeding import Seed, farthest_first, farthest_first_per_fit, seed_centres
 from flockwise.operators.silhouette import silhouette_per_fit
-from flockwise.runtime import local_table, side_by_side, working_set
+from flockwise.runtime import local_table, side_by_side, with_doubles, working_set
 
 SEARCH_MAX_ITER = 20
 # Scores and costs this close, relatively, differ only by the order in which they were added up.
@@ -153,7 +153,8 @@ def cluster_stability(
     half from a random start of its own. Within a half, each cluster of the full fit is matched with
     the refitted cluster most like it by Jaccard similarity (Hennig, 2007). The result has one row
     per k and occupied cluster: its ``size``, its ``mean_jaccard`` and ``min_jaccard``, the shares of
-    halves in which it was recovered or dissolved, and whether it ``is_stable`` on average.
+    halves in which it was recovered or dissolved, whether it ``is_stable`` on average, and its centre.
+    The full fits are those of ``lloyd_kmeans`` with ``seed=0``.
     """
     candidates = fit_points(table, features, key)
     check_k(min_k, 1, max_k - 1)
@@ -178,7 +179,8 @@ def cluster_stability(
         labelled = full.withColumnsRenamed({FIT: "__k", POSITION: CLUSTER}).drop(DISTANCE).withColumn(FIT, number)
         overlaps = nearest_per_fit(labelled, fits).groupBy("__k", "__resample", CLUSTER, POSITION).count()
         report = _stability_report(overlaps.toDF("k", "resample", CLUSTER, "refitted", "shared"))
-        return local_table(table.sparkSession, report.collect(), report.schema)
+        rows = [(*row, *fits[row.k].coords[row[CLUSTER]]) for row in sorted(report.collect())]
+    return local_table(table.sparkSession, rows, with_doubles(report.schema, features))
 
 
 def _stability_report(overlaps: DataFrame) -> DataFrame:
@@ -214,4 +216,6 @@ def _first_highest(scores: Mapping[int, float | None], tolerance: float) -> int
     """The smallest number among those whose score is the highest, within a relative tolerance."""
     scored = {number: score for number, score in scores.items() if score is not None}
     highest = max(scored.values(), default=0.0)
-    return min((number for number, score in scored.items() if math.isclose(score, highest, rel_tol=tolerance)), default=None)
+    return min(
+        (number for number, score in scored.items() if math.isclose(score, highest, rel_tol=tolerance)), default=None
+    )

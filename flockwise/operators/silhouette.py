@@ -163,7 +163,9 @@ def _with_scores(points: DataFrame, shapes: dict[int, Shapes]) -> DataFrame:
         ],
         f"{FIT} int, __clusters array<int>, __sizes array<bigint>, __spreads array<double>",
     )
-    others = ", ".join(f"if(__own = {j}, {INFINITY}, get({DISTANCES}, {j}) + get(__spreads, {j}))" for j in range(width))
+    others = ", ".join(
+        f"if(__own = {j}, {INFINITY}, get({DISTANCES}, {j}) + get(__spreads, {j}))" for j in range(width)
+    )
     measured = (
         distances_per_fit(points, {fit: shape.means for fit, shape in shapes.items()})
         .join(F.broadcast(constants), FIT)

@@ -81,11 +81,9 @@ def outliers(labelled: DataFrame, share: Fraction = Fraction(99, 100), distance_
     """
     distances = clustered(labelled).select(F.col(CLUSTER).alias("group"), column(distance_col).alias("value"))
     with persisted(distances) as values:
-        found = order_statistics(values, [position_at(share)])
-    thresholds = local_table(
-        labelled.sparkSession, [(cluster, *values) for cluster, values in found.items()], f"{CLUSTER} int, threshold double"
-    )
+        found = {cluster: value for cluster, (value,) in order_statistics(values, [position_at(share)]).items()}
+    thresholds = local_table(labelled.sparkSession, found.items(), f"{CLUSTER} int, threshold double")
     # This first filter needs no join, so Catalyst can apply it before any shuffle in the input.
-    candidates = labelled.where(column(distance_col) > min(found.values(), default=[0.0])[0])
+    candidates = labelled.where(column(distance_col) > min(found.values(), default=0.0))
     beyond = candidates.join(F.broadcast(thresholds), CLUSTER).where(column(distance_col) > F.col("threshold"))
     return beyond.select(*columns(labelled.columns), "threshold")

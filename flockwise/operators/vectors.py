@@ -14,7 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.centres import Centres, max_centres
-from flockwise.functions.columns import CLUSTER, COORDS, DISTANCE, KEY, POSITION, column, columns, is_finite_array, quoted
+from flockwise.functions.columns import (
+    CLUSTER,
+    COORDS,
+    DISTANCE,
+    KEY,
+    POSITION,
+    column,
+    columns,
+    is_finite_array,
+    quoted,
+)
 from flockwise.functions.metrics import NEGATIVE_DOT, SQUARED_EUCLIDEAN, Metric
 from flockwise.operators.assignment import Fits, nearest_per_fit
 from flockwise.operators.features import check_new_columns, check_vectors, vector_points
@@ -25,9 +35,13 @@ from flockwise.operators.seeding import farthest_first, seed_centres
 from flockwise.runtime import working_set
 
 
-def vector_kmeans(table: DataFrame, key: str, array_col: str, width: int, k: int, max_iter: int = DEFAULT_MAX_ITER) -> Fit:
+def vector_kmeans(
+    table: DataFrame, key: str, array_col: str, width: int, k: int, max_iter: int = DEFAULT_MAX_ITER
+) -> Fit:
     """Fit k-means from farthest-first seeds on the arrays that have exactly ``width`` usable values."""
-    with _seeded(vector_points(table, array_col, width, key), array_col, width, k, SQUARED_EUCLIDEAN) as (points, start):
+    with _seeded(
+        vector_points(table, array_col, width, key), array_col, width, k, SQUARED_EUCLIDEAN
+    ) as (points, start):
         return fit_centres(points, start, max_iter)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flockwise.operators import charts
 from flockwise.operators.assignment import assign_clusters
-from flockwise.operators.fitting import lloyd_kmeans
+from flockwise.operators.fitting import lloyd_kmeans, scaled_kmeans
 from flockwise.plans.tables import CHART_FEATURES, FEATURES, centre_set, labelled_profiles, labelled_readings, profiles
 
 
@@ -17,6 +17,13 @@ def lloyd_parallel_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.chart_table(model.transform(table), "person_id", model)
 
 
+def scaled_cluster_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit three clusters on two scaled features, and chart the profiles with the centres back in input units."""
+    table = profiles(spark, data_dir)
+    model = scaled_kmeans(table, CHART_FEATURES, k=3, skip_unusable=True)
+    return charts.chart_table(model.transform(table), "person_id", model, with_centroids=True)
+
+
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A scatter chart that stays drawable: 200 repeatably drawn persons per cluster, and the centres."""
     centres = centre_set(spark, data_dir)

@@ -5,7 +5,8 @@ from flockwise.plans.tables_sql import centre_set, distance, points_of
 _PERSONS = points_of("person_profiles")
 
 DISTANCE_TO_PROFILE = f"""
-    SELECT reading_id, revision, r.person_id, if(isfinite({distance("r", "p")}), sqrt({distance("r", "p")}), NULL) AS distance
+    SELECT reading_id, revision, r.person_id,
+           if(isfinite({distance("r", "p")}), sqrt({distance("r", "p")}), NULL) AS distance
     FROM pco2_readings r LEFT JOIN person_profiles p ON r.person_id = p.person_id"""
 
 STUDY_PAIRWISE_DISTANCES = f"""
@@ -15,7 +16,8 @@ STUDY_PAIRWISE_DISTANCES = f"""
 ANCHOR_DISTANCE_MATRIX = f"""
     SELECT 'point_' || person_id AS point_id,
            {", ".join(f"min(gap) FILTER (cluster = {number}) AS point_{number}" for number in range(8))}
-    FROM (SELECT person_id, cluster, sqrt({distance("p", "c")}) AS gap FROM {_PERSONS} p JOIN {centre_set()} c USING (fit))
+    FROM (SELECT person_id, cluster, sqrt({distance("p", "c")}) AS gap
+          FROM {_PERSONS} p JOIN {centre_set()} c USING (fit))
     GROUP BY person_id"""
 
 CENTROID_DISTANCES = f"""
@@ -25,7 +27,8 @@ CENTROID_DISTANCES = f"""
 
 NEAREST_NEIGHBOURS = f"""
     SELECT person_id, generate_subscripts(found, 1)::INT AS nearness, unnest(found, recursive := true)
-    FROM (SELECT person_id, arg_min({{'neighbour_id': other, 'distance': sqrt(square)}}, (round(square, 6), other), 3) AS found
+    FROM (SELECT person_id,
+                 arg_min({{'neighbour_id': other, 'distance': sqrt(square)}}, (round(square, 6), other), 3) AS found
           FROM (SELECT a.person_id, b.person_id AS other, {distance("a", "b")} AS square
                 FROM {_PERSONS} a JOIN {_PERSONS} b ON a.person_id != b.person_id)
           GROUP BY person_id)"""

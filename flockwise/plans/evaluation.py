@@ -40,6 +40,11 @@ def class_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.class_agreement(labelled_profiles(spark, data_dir), "response_class")
 
 
+def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which features set the clusters of readings apart, by the share of their variation that is explained."""
+    return quality.feature_separation(labelled_readings(spark, data_dir), FEATURES)
+
+
 def cluster_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each cluster of readings feature by feature, where pooled statistics hide the differences."""
     return statistics.feature_profile(labelled_readings(spark, data_dir), FEATURES)

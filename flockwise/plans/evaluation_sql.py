@@ -44,13 +44,15 @@ CLUSTER_QUALITY_INDICES = f"""
 CLASS_AGREEMENT = f"""
     WITH counted AS (
         SELECT cluster, response_class, count(*) OVER () AS n, count(*) OVER (PARTITION BY cluster) AS a,
-               count(*) OVER (PARTITION BY response_class) AS b, count(*) OVER (PARTITION BY cluster, response_class) AS ab
+               count(*) OVER (PARTITION BY response_class) AS b,
+               count(*) OVER (PARTITION BY cluster, response_class) AS ab
         FROM {labelled("person_profiles")} WHERE response_class IS NOT NULL),
     totals AS (
         SELECT count(*) AS n_points, count(DISTINCT cluster)::INT AS n_clusters,
                count(DISTINCT response_class)::INT AS n_classes,
                (SELECT sum(largest) FROM (SELECT max(ab) AS largest FROM counted GROUP BY cluster)) AS pure,
-               sum(ab - 1) AS agreeing, sum(a + b - 2) / 2 AS most, sum(a - 1) * sum(b - 1) / nullif(sum(n - 1), 0) AS expected,
+               sum(ab - 1) AS agreeing, sum(a + b - 2) / 2 AS most,
+               sum(a - 1) * sum(b - 1) / nullif(sum(n - 1), 0) AS expected,
                avg(ln(ab * n / (a * b))) AS information, avg(ln(n / a) + ln(n / b)) / 2 AS entropy
         FROM counted)
     SELECT n_points, n_clusters, n_classes, pure / n_points AS purity,
@@ -58,11 +60,22 @@ CLASS_AGREEMENT = f"""
            information / nullif(entropy, 0) AS normalised_information
     FROM totals"""
 
+_READING_VALUES = f"""(
+    UNPIVOT (SELECT cluster, {COLUMNS} FROM {labelled("pco2_readings")}) ON {COLUMNS} INTO NAME param VALUE value)"""
+
+FEATURE_SEPARATION = f"""
+    SELECT param, sum((own - overall) ^ 2) AS between_sum, sum((value - own) ^ 2) AS within_sum,
+           if(min(value) < max(value), between_sum / sum((value - overall) ^ 2), NULL) AS explained_share
+    FROM (SELECT *, avg(value) OVER (PARTITION BY param) AS overall,
+                 avg(value) OVER (PARTITION BY param, cluster) AS own
+          FROM {_READING_VALUES})
+    GROUP BY param"""
+
 CLUSTER_FEATURE_PROFILE = f"""
     SELECT cluster, param, count(*) AS size, avg(value) AS mean, stddev_samp(value) AS deviation,
-           deviation / sqrt(size) AS standard_error, min(value) AS min_value, median(value) AS median, max(value) AS max_value
-    FROM (UNPIVOT (SELECT cluster, {COLUMNS} FROM {labelled("pco2_readings")}) ON {COLUMNS} INTO NAME param VALUE value)
-    GROUP BY cluster, param"""
+           deviation / sqrt(size) AS standard_error,
+           min(value) AS min_value, median(value) AS median, max(value) AS max_value
+    FROM {_READING_VALUES} GROUP BY cluster, param"""
 
 CLUSTER_EXEMPLARS = f"""
     SELECT cluster, row_number() OVER (PARTITION BY cluster ORDER BY sqrt(cost), person_id)::INT AS nearness,

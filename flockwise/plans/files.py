@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flockwise.operators.charts import chart_table
-from flockwise.plans.tables import CHART_FEATURES, FEATURES, read_table
-from flockwise.sources.delimited import OK, infer_column_types
+from flockwise.plans.tables import CHART_FEATURES, FEATURES, labelled_profiles, read_table
+from flockwise.sources.delimited import OK, infer_column_types, read_points, write_points
 from flockwise.sources.folders import new_folder, scratch_folder
 from flockwise.sources.line_files import write_line_files
 from flockwise.workflows.exports import cluster_csv_folder, import_exports, import_point_files
@@ -46,6 +46,14 @@ def read_point_files(spark: SparkSession, data_dir: str, output: str | None = No
     return import_point_files(spark, folder, output or new_folder(spark, "read_point_files"), POINT_COLUMNS).records
 
 
+def export_labelled_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Hand the labelled profiles on as CSV files, and return them as a plain CSV reader sees them."""
+    labelled = labelled_profiles(spark, data_dir).select("person_id", *FEATURES, "cluster")
+    folder = f"{output or new_folder(spark, 'export_labelled_csv')}/csv"
+    write_points(labelled, folder)
+    return read_points(spark, folder, schema=labelled.schema)
+
+
 def infer_file_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of every point file from all its lines, to see which can be clustered."""
     return infer_column_types(read_table(spark, data_dir, "point_file_lines"), POINT_COLUMNS, sep=" ")

@@ -1,7 +1,7 @@
 """The file jobs in DuckDB SQL, straight from the tables of lines."""
 
 from flockwise.plans.tables import CHART_FEATURES
-from flockwise.plans.tables_sql import each, fitted
+from flockwise.plans.tables_sql import COLUMNS, each, fitted, labelled
 
 _INTEGER = "-?[0-9]{1,18}"
 _NUMBER = _INTEGER + "([.][0-9]+)?"
@@ -12,7 +12,8 @@ READ_PROFILE_CSV = f"""
     FROM (SELECT file_name, line_text, string_split(line_text, ',') AS fields,
                  CASE WHEN len(fields) != 6 THEN 'field_count'
                       WHEN NOT regexp_full_match(fields[1], '{_INTEGER}') THEN 'bad_key'
-                      WHEN NOT list_bool_and([regexp_full_match(v, '({_NUMBER})?') FOR v IN fields[2:]]) THEN 'bad_value'
+                      WHEN NOT list_bool_and([regexp_full_match(v, '({_NUMBER})?') FOR v IN fields[2:]])
+                          THEN 'bad_value'
                       ELSE 'ok' END AS status,
                  if(status = 'ok', fields, NULL) AS accepted
           FROM profile_csv_lines ANTI JOIN (FROM profile_csv_lines WHERE line_no = 1) USING (file_name, line_text)
@@ -30,6 +31,8 @@ READ_POINT_FILES = f"""
     FROM (SELECT file_name, split_part(line_text, ' ', 1)::DOUBLE AS col1, split_part(line_text, ' ', 2)::DOUBLE AS col2
           FROM point_file_lines WHERE regexp_full_match(line_text, '{_NUMBER} {_NUMBER}'))"""
 
+EXPORT_LABELLED_CSV = f"SELECT person_id, {COLUMNS}, cluster FROM {labelled('person_profiles')}"
+
 INFER_FILE_TYPES = f"""
     SELECT file_name, column_name,
            CASE WHEN n_values = 0 OR n_text > 0 THEN 'string' WHEN has_fraction THEN 'double'

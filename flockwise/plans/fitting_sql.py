@@ -17,7 +17,8 @@ LLOYD_PASS_HISTORY = f"""
     points_per_pass AS (SELECT points.* REPLACE (pass_no AS fit) FROM points JOIN moves USING (fit)),
     centres_per_pass AS (SELECT * REPLACE (pass_no + 1 AS fit) FROM passes),
     steps AS (
-        SELECT fit AS pass_no, cost, cluster IS DISTINCT FROM lag(cluster) OVER (PARTITION BY row_no ORDER BY fit) AS changed
+        SELECT fit AS pass_no, cost,
+               cluster IS DISTINCT FROM lag(cluster) OVER (PARTITION BY row_no ORDER BY fit) AS changed
         FROM {nearest("points_per_pass", "centres_per_pass")})
     SELECT pass_no, sum(cost) AS cost, count(*) FILTER (changed) AS n_changed,
            max(if(max_shift > 1e-9, max_shift, 0)) AS max_shift

@@ -46,4 +46,6 @@ def update_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centroid_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The convergence test between the current and the proposed centres."""
-    return lloyd.centroid_shift(centre_rows(spark, data_dir, "current"), centre_rows(spark, data_dir, "proposed"), FEATURES)
+    return lloyd.centroid_shift(
+        centre_rows(spark, data_dir, "current"), centre_rows(spark, data_dir, "proposed"), FEATURES
+    )

@@ -23,7 +23,8 @@ ASSIGN_MANY_CENTRES = f"""
 
 LABEL_INCOMPLETE_READINGS = f"""
     WITH points AS MATERIALIZED (
-        SELECT *, 0 AS fit, row_number() OVER () AS row_no, len([v FOR v IN [{COLUMNS}] IF isfinite(v)])::INT AS n_present
+        SELECT *, 0 AS fit, row_number() OVER () AS row_no,
+               len([v FOR v IN [{COLUMNS}] IF isfinite(v)])::INT AS n_present
         FROM {READING_VERSIONS} WHERE n_present BETWEEN 2 AND 4)
     SELECT reading_id, revision, n_present, cluster, {each("if(isfinite(r.{f}), r.{f}, centre.{f}) AS {f}")}
     FROM {nearest("points", centre_set(), term="if(isfinite({a}), ({a} - {b}) * ({a} - {b}), 0)")} r

@@ -18,6 +18,12 @@ def cluster_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.migration(readings(spark, data_dir), current, proposed)
 
 
+def renumber_proposed_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the proposed centres like the current clusters they replace, so that most readings keep their label."""
+    current, proposed = (centre_set(spark, data_dir, name) for name in ("current", "proposed"))
+    return monitoring.renumber_like(readings(spark, data_dir), current, proposed)
+
+
 def cluster_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how persons move between clusters from one corrected reading to their next."""
     labelled = assign_clusters(readings(spark, data_dir), centre_set(spark, data_dir))

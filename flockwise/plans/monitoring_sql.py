@@ -1,11 +1,21 @@
 """The exact monitoring jobs in DuckDB SQL."""
 
-from flockwise.plans.tables_sql import LATEST_READINGS, centre_set, distance, each, labelled, nearest, points_of, utc_month
+from flockwise.plans.tables_sql import (
+    LATEST_READINGS,
+    centre_set,
+    distance,
+    each,
+    labelled,
+    nearest,
+    points_of,
+    utc_month,
+)
 
 CLUSTER_MIGRATION = f"""
     WITH points AS MATERIALIZED {points_of("pco2_readings")}
     SELECT a.cluster AS old_cluster, b.cluster AS new_cluster, count(*) AS n_rows,
-           count(*) / sum(count(*)) OVER (PARTITION BY a.cluster) AS share, sum(a.cost) AS old_cost, sum(b.cost) AS new_cost
+           count(*) / sum(count(*)) OVER (PARTITION BY a.cluster) AS share,
+           sum(a.cost) AS old_cost, sum(b.cost) AS new_cost
     FROM {nearest("points", centre_set("current"))} a JOIN {nearest("points", centre_set("proposed"))} b USING (row_no)
     GROUP BY a.cluster, b.cluster"""
 
@@ -20,6 +30,7 @@ CLUSTER_TRANSITIONS = f"""
 MONTHLY_CLUSTER_DRIFT = f"""
     SELECT site_id, month_start, cluster, size, size / sum(size) OVER (PARTITION BY site_id, month_start) AS share,
            sqrt({distance("m", "centre")}) AS drift
-    FROM (SELECT site_id, {utc_month("measured_at")} AS month_start, cluster, count(*) AS size, {each("avg({f}) AS {f}")}
+    FROM (SELECT site_id, {utc_month("measured_at")} AS month_start, cluster, count(*) AS size,
+                 {each("avg({f}) AS {f}")}
           FROM {labelled(LATEST_READINGS)} WHERE site_id IS NOT NULL AND measured_at IS NOT NULL GROUP BY ALL) m
     JOIN {centre_set()} centre USING (cluster)"""

@@ -22,7 +22,9 @@ def pack_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     points = features.select_features(profiles(spark, data_dir), "person_id", chosen)
     packed = features.assemble_vectors(features.pack_coordinates(points, chosen), chosen)
     vector = F.col("vector_data")
-    return packed.select("person_id", "coords", F.when(vector.isNotNull(), vector_to_array(vector)).alias("vector_data"))
+    return packed.select(
+        "person_id", "coords", F.when(vector.isNotNull(), vector_to_array(vector)).alias("vector_data")
+    )
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,4 +28,5 @@ LOOKUP_POINTS = f"""
     WHERE person_id IN (SELECT person_id FROM lookup_keys)"""
 
 UNPIVOT_FEATURES = f"""
-    SELECT person_id, cluster, {_PARAM_AND_VALUE} FROM {with_unusable(labelled("person_profiles"), "person_profiles")}"""
+    SELECT person_id, cluster, {_PARAM_AND_VALUE}
+    FROM {with_unusable(labelled("person_profiles"), "person_profiles")}"""

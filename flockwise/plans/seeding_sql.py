@@ -24,7 +24,8 @@ def _draw(number: int) -> str:
     return f"""
         drawn_{number} AS MATERIALIZED (FROM drawn_{number - 1} UNION ALL (
             FROM (SELECT {number}, person_id, {COLUMNS},
-                         (SELECT coalesce(min({distance("p", "s")}), 1) FROM drawn_{number - 1} s) AS weight FROM points p)
+                         (SELECT coalesce(min({distance("p", "s")}), 1) FROM drawn_{number - 1} s) AS weight
+                  FROM points p)
             WHERE weight > 0 ORDER BY -ln({uniform}) / weight, person_id LIMIT 1))"""
 
 

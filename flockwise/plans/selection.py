@@ -17,7 +17,9 @@ def scaled_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         for cluster, (size, centre) in enumerate(zip(trial.sizes, trial.model.centres.coords))
     ]
     coordinates = ", ".join(f"{name} double" for name in FEATURES)
-    return local_table(spark, rows, f"k int, cluster int, size bigint, {coordinates}, silhouette double, is_best boolean")
+    return local_table(
+        spark, rows, f"k int, cluster int, size bigint, {coordinates}, silhouette double, is_best boolean"
+    )
 
 
 def lloyd_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ LLOYD_K_SWEEP = f"""
         QUALIFY fit <= count(*) OVER (PARTITION BY fit)),
     {farthest_first(CHART_FEATURES, "person_id", 9)}, {lloyd(CHART_FEATURES, "(FROM seeds WHERE pick_no <= fit)", 20)}
     SELECT fit::INT AS k, cost, silhouette, {_IS_BEST}
-    FROM (SELECT fit, sum(cost) AS cost, avg(silhouette) AS silhouette FROM {silhouettes(CHART_FEATURES)} GROUP BY fit)"""
+    FROM (SELECT fit, sum(cost) AS cost, avg(silhouette) AS silhouette
+          FROM {silhouettes(CHART_FEATURES)} GROUP BY fit)"""
 
 BEST_OF_RESTARTS = f"""
     WITH RECURSIVE points AS MATERIALIZED {points_of("person_profiles", fit="unnest(range(1, 9))")},

@@ -47,7 +47,13 @@ def save_model_and_score(spark: SparkSession, data_dir: str, output: str | None
     return (
         model.centroid_table(spark)
         .join(counts, "cluster", "left")
-        .select("cluster", *FEATURES, F.zeroifnull("n").alias("n_readings"), "mean_distance", unlabelled.alias("n_unlabelled"))
+        .select(
+            "cluster",
+            *FEATURES,
+            F.zeroifnull("n").alias("n_readings"),
+            "mean_distance",
+            unlabelled.alias("n_unlabelled"),
+        )
     )
 
 

@@ -51,7 +51,9 @@ def stream_csv_scoring(spark: SparkSession, data_dir: str, output: str | None =
 def stream_daily_cluster_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep pooled statistics per day and cluster, and count readings that are over 48 hours late apart."""
     model, output = current_model(spark, data_dir), output or new_folder(spark, "stream_daily_cluster_statistics")
-    for stream in _arriving(readings(spark, data_dir).select(*READING_VERSION, "measured_at", "received_at", *FEATURES)):
+    for stream in _arriving(
+        readings(spark, data_dir).select(*READING_VERSION, "measured_at", "received_at", *FEATURES)
+    ):
         daily = daily_statistics(stream, model, READING_VERSION, "measured_at", "received_at", ALLOWED_DELAY, output)
     return daily
 

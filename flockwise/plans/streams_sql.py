@@ -42,7 +42,8 @@ _FOLLOWING = "coalesce((min(old.{f}) * weight / 2 + sum(r.{f})) / (weight / 2 +
 
 STREAM_ONLINE_KMEANS = f"""
     WITH RECURSIVE dated AS MATERIALIZED (
-        SELECT *, {utc_month("received_at")} AS batch_month, dense_rank() OVER (ORDER BY batch_month) - 1 AS months_before
+        SELECT *, {utc_month("received_at")} AS batch_month,
+               dense_rank() OVER (ORDER BY batch_month) - 1 AS months_before
         FROM pco2_readings),
     points AS MATERIALIZED {points_of("dated", fit="months_before")},
     states AS (

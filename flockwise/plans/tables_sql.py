@@ -88,7 +88,9 @@ def farthest_first(features: Sequence[str], key: str, k: int, first: str = "true
     return ", ".join([*steps, f"seeds AS MATERIALIZED ({numbered})"])
 
 
-def lloyd(features: Sequence[str], start: str, passes: int, term: str = SQUARE, centre: str = "sum({f}) / count(*)") -> str:
+def lloyd(
+    features: Sequence[str], start: str, passes: int, term: str = SQUARE, centre: str = "sum({f}) / count(*)"
+) -> str:
     """Defines, from ``points``: ``passes`` (the centres after each), the final ``centres``, and ``labels``."""
     names = each("{f}", features)
     return f"""
@@ -114,12 +116,15 @@ def fitted(table: str, key: str, features: Sequence[str], k: int, passes: int =
 
 def refined(table: str, passes: int = 100, **rules: str) -> str:
     """A whole WITH clause: k-means on a table's usable rows from the supplied starting centres."""
-    return f"WITH RECURSIVE points AS MATERIALIZED {points_of(table)}, {lloyd(FEATURES, centre_set('start'), passes, **rules)}"
+    return f"""
+        WITH RECURSIVE points AS MATERIALIZED {points_of(table)},
+        {lloyd(FEATURES, centre_set("start"), passes, **rules)}"""
 
 
 MEASURED_CENTRES = """(
     SELECT centres.*, coalesce(n, 0) AS size, coalesce(total, 0) AS cost
-    FROM centres LEFT JOIN (SELECT fit, cluster, count(*) AS n, sum(cost) AS total FROM labels GROUP BY ALL) USING (fit, cluster))"""
+    FROM centres LEFT JOIN (
+        SELECT fit, cluster, count(*) AS n, sum(cost) AS total FROM labels GROUP BY ALL) USING (fit, cluster))"""
 
 
 def pooled(labels: str, features: Sequence[str] = FEATURES, by: str = "cluster") -> str:
@@ -133,7 +138,8 @@ def silhouettes(features: Sequence[str] = FEATURES) -> str:
     """``labels`` with each point's ``neighbour_cluster`` and ``silhouette``, from the clusters' means and variances."""
     return f"""(
         SELECT labels.*, neighbour_cluster,
-               CASE WHEN b IS NULL THEN NULL WHEN a IS NULL OR a = b THEN 0 ELSE (b - a) / greatest(a, b) END AS silhouette
+               CASE WHEN b IS NULL THEN NULL WHEN a IS NULL OR a = b THEN 0
+                    ELSE (b - a) / greatest(a, b) END AS silhouette
         FROM labels JOIN (
             SELECT fit, row_no, min(mean_square * n / (n - 1)) FILTER (is_own AND n > 1) AS a,
                    min(mean_square) FILTER (NOT is_own) AS b,

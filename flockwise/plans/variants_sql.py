@@ -15,7 +15,8 @@ from flockwise.plans.tables_sql import (
 _PLANE = ["col1", "col2"]
 
 KMEANS_PER_POINT_SET = f"""
-    WITH RECURSIVE points AS MATERIALIZED (SELECT *, [col1, col2] AS site FROM {points_of("plane_points", _PLANE, "set_id")}),
+    WITH RECURSIVE points AS MATERIALIZED (
+        SELECT *, [col1, col2] AS site FROM {points_of("plane_points", _PLANE, "set_id")}),
     {farthest_first(_PLANE, "site", 3)}, {lloyd(_PLANE, "seeds", 100)}
     SELECT fit AS set_id, cluster, size, col1, col2 FROM {MEASURED_CENTRES}"""
 
@@ -26,7 +27,8 @@ K_MEDIANS = f"""
 TRIMMED_KMEANS = f"""
     WITH RECURSIVE points AS MATERIALIZED {points_of("pco2_readings")},
     passes AS (
-        SELECT *, 0 AS pass_no, 0::BIGINT AS n_kept, 0::BIGINT AS n_trimmed, NULL::DOUBLE AS cutoff FROM {centre_set("start")}
+        SELECT *, 0 AS pass_no, 0::BIGINT AS n_kept, 0::BIGINT AS n_trimmed, NULL::DOUBLE AS cutoff
+        FROM {centre_set("start")}
         UNION ALL
         SELECT old.fit, cluster, {each("coalesce(avg(r.{f}) FILTER (gap <= edge), min(old.{f}))")}, pass_no + 1,
                count(*) FILTER (gap <= edge), count(*) FILTER (gap > edge), max(max(edge)) OVER ()

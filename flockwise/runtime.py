@@ -13,7 +13,7 @@ from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from flockwise.sources.folders import scratch_folder
 
@@ -32,6 +32,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.table(values, schema=to_arrow_schema(struct)), struct)
 
 
+def with_doubles(schema: StructType, names: Iterable[str]) -> StructType:
+    """A schema followed by double columns of these names."""
+    return StructType([*schema, *[StructField(name, DoubleType()) for name in names]])
+
+
 def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that has to be small. A larger table raises instead of being cut short."""
     rows = table.limit(limit + 1).collect()

@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flockwise.runtime import with_doubles
+
 # The number formats: an optional minus and up to 18 digits, and the same with an optional fraction.
 INTEGER = r"-?[0-9]{1,18}"
 NUMBER = INTEGER + r"(?:\.[0-9]+)?"
 INT_RANGE = (-(2**31), 2**31 - 1)
 
 OK = "ok"
+SPREADSHEET_ROWS = 1_000_000
 
 
 def read_points(spark: SparkSession, path: str, sep: str = ",", schema: StructType | str | None = None) -> DataFrame:
@@ -28,6 +31,11 @@ def read_points(spark: SparkSession, path: str, sep: str = ",", schema: StructTy
     return spark.read.csv(path, schema=schema, sep=sep, header=True, inferSchema=schema is None)
 
 
+def write_points(table: DataFrame, folder: str, sep: str = ",", rows_per_file: int = SPREADSHEET_ROWS) -> None:
+    """Write a table to a new folder as UTF-8 CSV files, each with a header and short enough for a spreadsheet."""
+    table.write.option("maxRecordsPerFile", rows_per_file).csv(folder, sep=sep, header=True)
+
+
 def rename_key(table: DataFrame, old: str, new: str) -> DataFrame:
     """Give the key column a handier name. Unlike ``withColumnRenamed``, this refuses a name that is not there."""
     if old not in table.columns or (new != old and new in table.columns):
@@ -47,7 +55,7 @@ class Layout:
     def of_files(
         cls, lines: DataFrame, sep: str = ",", keyed: bool = True, features: Sequence[str] | None = None
     ) -> Layout:
-        """Take the header from the result of ``read_lines``. If ``features`` are declared, it has to name just these."""
+        """Take the header from ``read_lines``. If ``features`` are declared, it has to name just these."""
         first = lines.first()
         if first is None and features is None:
             raise FileNotFoundError("there is no file to take a header from")
@@ -69,10 +77,7 @@ class Layout:
     @property
     def schema(self) -> StructType:
         """The declared types: a long key and double features."""
-        schema = StructType().add(self.names[0], "long") if self.keyed else StructType()
-        for name in self.features:
-            schema.add(name, "double")
-        return schema
+        return with_doubles(StructType().add(self.names[0], "long") if self.keyed else StructType(), self.features)
 
     def parse(self, lines: DataFrame, required: Sequence[str] = ()) -> DataFrame:
         """Turn a table or stream of lines into ``(file_name, status, *columns, rejected_text)``.

@@ -112,7 +112,14 @@ class KeyedTable(_VersionedFolder):
     size on average, however large the table is.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], precedence: str, schema: StructType | str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        precedence: str,
+        schema: StructType | str | None = None,
+    ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.precedence = precedence

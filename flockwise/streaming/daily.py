@@ -18,7 +18,9 @@ from flockwise.streaming.labels import first_deliveries
 from flockwise.streaming.runner import run_available
 
 DAY_KEYS = ["measured_day", CLUSTER]
-DAILY_SCHEMA = f"measured_day date, {CLUSTER} int, n_on_time bigint, n_late bigint, moments {MOMENTS_TYPE}, batch bigint"
+DAILY_SCHEMA = (
+    f"measured_day date, {CLUSTER} int, n_on_time bigint, n_late bigint, moments {MOMENTS_TYPE}, batch bigint"
+)
 
 
 def daily_statistics(
@@ -30,8 +32,9 @@ def daily_statistics(
     allowed_delay: timedelta,
     output: str,
 ) -> DataFrame:
-    """Bring the table ``daily`` under ``output`` up to date, as ``(measured_day, cluster, n_on_time, n_late, mean, se)``.
+    """Bring the table ``daily`` under ``output`` up to date, and read it.
 
+    Its columns are ``(measured_day, cluster, n_on_time, n_late, mean, se)``.
     A row is late if it was received more than ``allowed_delay`` after it was measured. That follows
     from the row alone, so unlike a watermark it does not depend on batching, and it drops nothing.
     ``mean`` and ``se`` pool the feature values of the rows on time. Each ``identity`` counts once.

@@ -38,7 +38,9 @@ class _MonthState:
         return _MonthState(self.month, self.centres.moved_to(moved), weights, self.n_rows + sums.sizes)
 
     def to_table(self, spark: SparkSession, batch: int) -> DataFrame:
-        return self.centres.to_table(spark, batch_month=self.month, n_rows=self.n_rows, weight=self.weights, batch=batch)
+        return self.centres.to_table(
+            spark, batch_month=self.month, n_rows=self.n_rows, weight=self.weights, batch=batch
+        )
 
 
 def online_kmeans(stream: DataFrame, start: Centres, received_col: str, output: str, decay: float = 0.5) -> DataFrame:
@@ -51,13 +53,17 @@ def online_kmeans(stream: DataFrame, start: Centres, received_col: str, output:
     spark = stream.sparkSession
     check_features(stream, start.features)
     initial = _MonthState(date.min, start, np.zeros(len(start)), np.zeros(len(start), dtype=np.int64))
-    history = KeyedTable(spark, f"{output}/centres", ["batch_month", CLUSTER], "batch", initial.to_table(spark, 0).schema)
+    history = KeyedTable(
+        spark, f"{output}/centres", ["batch_month", CLUSTER], "batch", initial.to_table(spark, 0).schema
+    )
 
     def store(batch: DataFrame, number: int) -> None:
         if history.has(number):
             return
         before, current = [initial, initial, *_last_two_months(history, start)][-2:]
-        dated = batch.withColumn("__month", F.greatest(utc_month(column(received_col)), F.lit(str(current.month)).cast("date")))
+        dated = batch.withColumn(
+            "__month", F.greatest(utc_month(column(received_col)), F.lit(str(current.month)).cast("date"))
+        )
         updates = []
         for (month,) in sorted(dated.select("__month").distinct().collect()):
             if month > current.month:

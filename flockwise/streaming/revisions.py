@@ -56,7 +56,9 @@ def upsert_labels(rows: RevisedRows, model: ClusterModel, output: str) -> DataFr
         scored = model.transform(batch, distance_col="distance").drop(*model.features, rows.received)
         return latest_per_key(scored, [rows.key], rows.version)
 
-    labels = KeyedTable(rows.table.sparkSession, f"{output}/labels", [rows.key], rows.version, labelled(rows.table).schema)
+    labels = KeyedTable(
+        rows.table.sparkSession, f"{output}/labels", [rows.key], rows.version, labelled(rows.table).schema
+    )
     for number, _, batch in rows.monthly_batches():
         labels.upsert(number, labelled(batch))
     return labels.read()

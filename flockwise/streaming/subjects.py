@@ -16,7 +16,9 @@ from flockwise.streaming.runner import default_settings, run_available
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def subject_states(stream: DataFrame, model: ClusterModel, subject: str, order: Sequence[str], output: str) -> DataFrame:
+def subject_states(
+    stream: DataFrame, model: ClusterModel, subject: str, order: Sequence[str], output: str
+) -> DataFrame:
     """Bring the table ``subjects`` under ``output`` up to date, as ``(subject, first, last, n_clusters)``.
 
     ``first`` and ``last`` are structs of the ``order`` columns and the cluster. The state is a

@@ -39,7 +39,9 @@ def run_requests(requests: DataFrame, table: DataFrame, key: str, offered: Seque
         return request.request_id, "ok", n_points, *((None, cost) if model.scaling else (cost, None))
 
     rows = side_by_side(spark, carry_out, collect_at_most(requests, MAX_REQUESTS, "requests"))
-    return local_table(spark, rows, "request_id bigint, status string, n_points bigint, raw_cost double, scaled_cost double")
+    return local_table(
+        spark, rows, "request_id bigint, status string, n_points bigint, raw_cost double, scaled_cost double"
+    )
 
 
 def _fit(request: Row, table: DataFrame, key: str, offered: Sequence[str]) -> ClusterModel:

@@ -33,7 +33,9 @@ def write_odd_tables(source, target):
         shutil.copyfile(path, target / path.name)
     for name, change in changes.items():
         table = pq.read_table(source / f"{name}.parquet")
-        pq.write_table(pa.Table.from_pylist(change(table.to_pylist(), generator), table.schema), target / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(change(table.to_pylist(), generator), table.schema), target / f"{name}.parquet"
+        )
 
 
 def write_empty_tables(source, target):

@@ -26,7 +26,10 @@ def run_sql(data_dir, statement):
 
 def plane(spark, points):
     """``(id, x, y)`` with ids from 1 in the order given."""
-    rows = [(number, *[None if value is None else float(value) for value in point]) for number, point in enumerate(points, 1)]
+    rows = [
+        (number, *[None if value is None else float(value) for value in point])
+        for number, point in enumerate(points, 1)
+    ]
     return spark.createDataFrame(rows, "id int, x double, y double")
 
 
@@ -95,7 +98,11 @@ def session_settings(spark, settings):
 
 
 def _sort_key(row):
-    exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in row if not isinstance(value, float)]
+    exact = [
+        repr(value.timestamp() if isinstance(value, datetime) else value)
+        for value in row
+        if not isinstance(value, float)
+    ]
     return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
 
 
@@ -103,5 +110,6 @@ def _same(got, wanted, tolerance):
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
         return len(got) == len(wanted) and all(_same(a, b, tolerance) for a, b in zip(got, wanted))
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(got) and math.isnan(wanted))
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted

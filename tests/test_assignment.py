@@ -44,7 +44,9 @@ def test_the_matrix_product_never_changes_the_ranking(points, centres, metric, c
 @pytest.mark.parametrize("k", [2, 90], ids=["unrolled", "arrow"])
 def test_unusable_rows_stay_without_a_cluster(spark, k):
     centres = Centres.of(XY, [(place, 0) for place in range(k)])
-    labelled = assign_clusters(plane(spark, [(1, 0), (None, 0), (0, NAN), (INF, 0), (0, 1e200)]), centres, distance_col="d")
+    labelled = assign_clusters(
+        plane(spark, [(1, 0), (None, 0), (0, NAN), (INF, 0), (0, 1e200)]), centres, distance_col="d"
+    )
     expected = [(1, 1, 0.0), (2, None, None), (3, None, None), (4, None, None), (5, 0, INF)]
     assert_same_rows(labelled.select("id", "cluster", "d"), expected)
 
@@ -96,7 +98,9 @@ def test_shifts_pair_centres_by_number(spark):
     assert all(row.all_converged for row in centroid_shift(old, old, XY).collect())
 
 
-@pytest.mark.parametrize("rows", [[], [(0, 1.0, NAN)], [(0, 1.0, None)], [(0, 1.0, 1.0), (0, 2.0, 2.0)], [(None, 1.0, 1.0)]])
+@pytest.mark.parametrize(
+    "rows", [[], [(0, 1.0, NAN)], [(0, 1.0, None)], [(0, 1.0, 1.0), (0, 2.0, 2.0)], [(None, 1.0, 1.0)]]
+)
 def test_broken_centre_tables_are_refused(spark, rows):
     with pytest.raises(ValueError):
         Centres.from_table(spark.createDataFrame(rows, "cluster int, x double, y double"), XY)

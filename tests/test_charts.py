@@ -20,7 +20,9 @@ def test_two_features_give_a_scatter_chart_with_centres_in_input_units(spark):
 def test_more_features_give_parallel_coordinates(spark):
     model = ClusterModel(Centres.of(["z", "x", "y"], [(0, 0, 0)]))
     labelled = model.transform(plane(spark, [(1, 2), (None, 2)]).selectExpr("*", "3 AS z"))
-    assert_same_rows(chart_table(labelled, "id", model), [(1, 0, 0, "z", 3.0), (1, 0, 1, "x", 1.0), (1, 0, 2, "y", 2.0)])
+    assert_same_rows(
+        chart_table(labelled, "id", model), [(1, 0, 0, "z", 3.0), (1, 0, 1, "x", 1.0), (1, 0, 2, "y", 2.0)]
+    )
 
 
 def test_the_sample_is_per_cluster_and_independent_of_input_order(spark):
@@ -33,7 +35,9 @@ def test_the_sample_is_per_cluster_and_independent_of_input_order(spark):
 def test_wild_values_land_in_the_border_cells(spark):
     rows = [(0.6, 0.1, 2), (0.9, 0.4, 1), (-1e308, 1e308, 1), (-0.1, 5.0, 3), (-7.0, 99.0, 3)]
     grid = scatter_density(spark.createDataFrame(rows, "x double, y double, cluster int"), "x", "y", 2, (-1, 10))
-    assert_same_rows(grid, [(1, 0, 1, 1, 2, True), (1, 0, 2, 1, 2, False), (-1, 10, 1, 1, 3, False), (-1, 10, 3, 2, 3, True)])
+    assert_same_rows(
+        grid, [(1, 0, 1, 1, 2, True), (1, 0, 2, 1, 2, False), (-1, 10, 1, 1, 3, False), (-1, 10, 3, 2, 3, True)]
+    )
 
 
 def test_principal_axes_are_centred_and_signed(spark):

@@ -23,7 +23,10 @@ def test_fit_then_score_and_watch(spark, tmp_path, exports, capsys):
     model = ["--model", str(tmp_path / "fit" / "model")]
     main(["score", exports, "--format", "csv", *model, "--output", str(tmp_path / "score")])
     main(["watch", exports, "--key", "no", *model, "--output", str(tmp_path / "watch")])
-    for labels in (stored(spark, tmp_path / "score" / "labels"), AppendTable(spark, str(tmp_path / "watch" / "labels")).read()):
+    for labels in (
+        stored(spark, tmp_path / "score" / "labels"),
+        AppendTable(spark, str(tmp_path / "watch" / "labels")).read(),
+    ):
         assert_same_rows(labels.select("no", "cluster"), [(1, 0), (2, 0), (3, 1), (4, 1)])
 
 

@@ -43,7 +43,9 @@ def test_a_matrix_with_too_many_columns_is_refused(spark, monkeypatch):
 
 
 def test_centres_are_ranked_within_the_row(spark):
-    ranked = centroid_distances(plane(spark, [(0, 0), (NAN, 0)]), "id", Centres.of(XY, [(0, 5), (1, 0), (3, 4)], [2, 5, 9]))
+    ranked = centroid_distances(
+        plane(spark, [(0, 0), (NAN, 0)]), "id", Centres.of(XY, [(0, 5), (1, 0), (3, 4)], [2, 5, 9])
+    )
     assert_same_rows(ranked, [(1, 5, 1.0, 1), (1, 2, 5.0, 2), (1, 9, 5.0, 3)])
     assert "Exchange" not in physical_plan(ranked)
 

@@ -5,7 +5,8 @@ import pytest
 from pyspark.ml.evaluation import ClusteringEvaluator
 
 from flockwise import Centres, assemble_vectors, assign_clusters, cluster_statistics, silhouette
-from flockwise.operators.quality import class_agreement, quality_indices
+from flockwise.operators.monitoring import renumber_like
+from flockwise.operators.quality import class_agreement, feature_separation, quality_indices
 from flockwise.operators.silhouette import euclidean_silhouette, point_silhouettes
 from flockwise.operators.statistics import exemplars, feature_profile, outliers
 from tests import brute_force
@@ -29,14 +30,17 @@ def test_silhouettes_equal_the_pairwise_definition_and_mllib(spark, k):
     expected = brute_force.silhouettes(matrix, labels)
     actual = matrix_of(point_silhouettes(labelled, "id", features), ["silhouette"], order_by="id").ravel()
     np.testing.assert_allclose(actual, expected, atol=1e-12)
-    by_mllib = ClusteringEvaluator(predictionCol="cluster", featuresCol="vector_data").evaluate(assemble_vectors(labelled, features))
+    evaluator = ClusteringEvaluator(predictionCol="cluster", featuresCol="vector_data")
+    by_mllib = evaluator.evaluate(assemble_vectors(labelled, features))
     assert_same_rows(silhouette(labelled, features), [(251, len(set(labels)), by_mllib)])
 
 
 def test_a_large_common_offset_costs_no_accuracy(spark):
     matrix = blobs(21, 100, 2, 3)
     labelled, features, labels = labelled_blobs(spark, matrix + 1e8, 3)
-    assert silhouette(labelled, features).first().silhouette == pytest.approx(brute_force.silhouettes(matrix, labels).mean())
+    assert silhouette(labelled, features).first().silhouette == pytest.approx(
+        brute_force.silhouettes(matrix, labels).mean()
+    )
     deviations = [row.se for row in cluster_statistics(labelled, features).collect()]
     assert deviations == pytest.approx([matrix[labels == cluster].std(ddof=1) for cluster in range(3)])
 
@@ -82,8 +86,30 @@ def test_class_agreement_worked_out_by_hand(spark, clusters, classes, expected):
     assert_same_rows(class_agreement(labelled, "known"), [expected])
 
 
+def test_separation_tells_a_deciding_feature_from_an_idle_and_a_constant_one(spark):
+    rows = [(x, y, 0.1, int(x > 5)) for x in (0.0, 10.0) for y in (1.0, 2.0, 3.0)]
+    labelled = spark.createDataFrame([*rows, (NAN, 1.0, 1.0, None)], "x double, y double, z double, cluster int")
+    expected = [("x", 150.0, 0.0, 1.0), ("y", 0.0, 4.0, 0.0), ("z", 0.0, 0.0, None)]
+    assert_same_rows(feature_separation(labelled, ["x", "y", "z"]), expected)
+
+
+def test_new_centres_take_the_numbers_of_the_clusters_they_replace(spark):
+    table = plane(spark, [(0, 0), (1, 0), (4, 0), (20, 0), (None, 0)])
+    old = Centres.of(XY, [(2, 0), (20, 0)], [3, 7])
+    new = Centres.of(XY, [(19, 0), (4, 0), (0.5, 0), (99, 0)])
+    renumbered = renumber_like(table, old, new).select("cluster", "x", "fitted_as", "size", "n_unchanged")
+    assert_same_rows(renumbered, [(3, 0.5, 2, 2, 2), (7, 19.0, 0, 1, 1), (8, 4.0, 1, 1, 0), (9, 99.0, 3, 0, 0)])
+
+
 def test_the_profile_has_exact_medians_and_no_spread_for_one_row(spark):
-    rows = [(1, 1.0, 5.0, 0), (2, 2.0, 5.0, 0), (3, 4.0, 5.0, 0), (4, 9.0, 5.0, 0), (5, 7.0, 8.0, 4), (6, NAN, 0.0, None)]
+    rows = [
+        (1, 1.0, 5.0, 0),
+        (2, 2.0, 5.0, 0),
+        (3, 4.0, 5.0, 0),
+        (4, 9.0, 5.0, 0),
+        (5, 7.0, 8.0, 4),
+        (6, NAN, 0.0, None),
+    ]
     deviation = float(np.std([1, 2, 4, 9], ddof=1))
     expected = [
         (0, "x", 4, 4.0, deviation, deviation / 2, 1.0, 3.0, 9.0),

@@ -10,7 +10,9 @@ from flockwise.operators.features import feature_health, vector_points
 from tests.support import INF, NAN, assert_same_rows, blobs, matrix_of, matrix_table, plane
 
 
-@pytest.mark.parametrize("features", [None, "xy", [], ["x"], {"x", "y"}, ["x", "x"], ["x", "Y"], ["x", None], ["x", "note"]])
+@pytest.mark.parametrize(
+    "features", [None, "xy", [], ["x"], {"x", "y"}, ["x", "x"], ["x", "Y"], ["x", None], ["x", "note"]]
+)
 def test_bad_feature_lists_are_refused(spark, features):
     table = spark.createDataFrame([], "id int, x double, y double, note string")
     with pytest.raises(InvalidFeatures):
@@ -64,4 +66,6 @@ def test_unpivoting_keeps_null_values(spark):
 
 def test_health_report_tells_the_faults_apart(spark):
     report = feature_health(plane(spark, [(1, None), (3, NAN), (INF, -INF), (None, None)]), ["x", "y"])
-    assert_same_rows(report, [("x", 1, 0, 1, 2, 1.0, 3.0, 2.0, 2**0.5, 0), ("y", 2, 1, 1, 0, None, None, None, None, 2)])
+    assert_same_rows(
+        report, [("x", 1, 0, 1, 2, 1.0, 3.0, 2.0, 2**0.5, 0), ("y", 2, 1, 1, 0, None, None, None, None, 2)]
+    )

@@ -30,12 +30,24 @@ def test_every_broken_line_gets_its_first_reason(spark, tmp_path):
         "bad_value": ["1,NaN,3", "1,2,Inf", "1,1e3,3", "1,2.,3", "1,.5,3", '1,"2",3', "1,2,3 ", "1,2,3 ", "1,,-"],
         "missing_value": ["1,,3"],
     }
-    lines = [HEADER, "-007,2.50,", "", HEADER, "8,1,1", "8,1,1", *[line for group in reasons.values() for line in group]]
+    lines = [
+        HEADER,
+        "-007,2.50,",
+        "",
+        HEADER,
+        "8,1,1",
+        "8,1,1",
+        *[line for group in reasons.values() for line in group],
+    ]
     folder = write_files(tmp_path / "in", {"проба +1%.csv": lines, "empty.csv": [HEADER]})
     imported = import_exports(spark, folder, "id", str(tmp_path / "out"), required=["x"])
     assert imported.records.dtypes == [("file_name", "string"), ("id", "bigint"), ("x", "double"), ("y", "double")]
-    assert_same_rows(imported.records, [("проба +1%.csv", *row) for row in [(-7, 2.5, None), (8, 1.0, 1.0), (8, 1.0, 1.0)]])
-    assert_same_rows(imported.quarantine.drop("file_name"), [(why, line) for why, group in reasons.items() for line in group])
+    assert_same_rows(
+        imported.records, [("проба +1%.csv", *row) for row in [(-7, 2.5, None), (8, 1.0, 1.0), (8, 1.0, 1.0)]]
+    )
+    assert_same_rows(
+        imported.quarantine.drop("file_name"), [(why, line) for why, group in reasons.items() for line in group]
+    )
 
 
 def test_a_header_that_contradicts_the_declared_features_is_refused(spark, tmp_path):
@@ -64,7 +76,11 @@ def test_a_very_long_file_continues_in_parts_that_each_have_the_header(spark, tm
 
 
 def test_keyless_points_are_numbered_in_numeric_order(spark, tmp_path):
-    files = {"a": ["x y", "10 1", "9 1", "9 1", "-3 0.5", "1  2", "1\t2", "1 ", "1 ?", "x y"], "b": ["x y", "7 7"], "c": ["x y"]}
+    files = {
+        "a": ["x y", "10 1", "9 1", "9 1", "-3 0.5", "1  2", "1\t2", "1 ", "1 ?", "x y"],
+        "b": ["x y", "7 7"],
+        "c": ["x y"],
+    }
     imported = import_point_files(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
     expected = [("a", 1, -3.0, 0.5), ("a", 2, 9.0, 1.0), ("a", 3, 9.0, 1.0), ("a", 4, 10.0, 1.0), ("b", 1, 7.0, 7.0)]
     assert_same_rows(imported.records, expected)
@@ -87,7 +103,9 @@ def test_one_late_value_decides_a_columns_type(spark):
 
 @pytest.mark.parametrize("method", ["own", "lib"])
 def test_a_folder_is_clustered_end_to_end(spark, tmp_path, method):
-    folder = write_files(tmp_path / "in", {"a.csv": [HEADER, "1,0,0", "2,2,2", "9,,1"], "b.csv": [HEADER, "3,20,20", "4,22,22"]})
+    folder = write_files(
+        tmp_path / "in", {"a.csv": [HEADER, "1,0,0", "2,2,2", "9,,1"], "b.csv": [HEADER, "3,20,20", "4,22,22"]}
+    )
     stored = cluster_csv_folder(spark, folder, "id", ["x", "y"], 2, method, str(tmp_path / "out"))
     assert_same_rows(stored.centres.drop("cluster"), [(1.0, 1.0), (21.0, 21.0)])
     assert stored.labels.select("file_name", "cluster").distinct().count() == 2 and stored.labels.count() == 4

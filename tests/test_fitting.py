@@ -99,7 +99,9 @@ def test_unusable_rows_are_refused_or_skipped_on_request(spark, method):
 def test_scaled_centres_convert_back_to_input_units(spark):
     table = plane(spark, SQUARES).selectExpr("*", "0.1D AS constant")
     model = scaled_kmeans(table, [*XY, "constant"], 2)
-    in_model_units, in_input_units = (model.centroid_table(spark, units).drop("cluster") for units in ("model", "input"))
+    in_model_units, in_input_units = (
+        model.centroid_table(spark, units).drop("cluster") for units in ("model", "input")
+    )
     assert_same_rows(in_model_units, [(0.183450, 0.183450, 0.0), (2.017948, 2.017948, 0.0)], tolerance=1e-6)
     assert_same_rows(in_input_units, [(1.0, 1.0, 0.1), (11.0, 11.0, 0.1)])
     with pytest.raises(ValueError, match="units"):
@@ -116,7 +118,9 @@ def test_the_repeatable_fit_can_work_on_scaled_features(spark):
     matrix = blobs(37, 100, 2, 4) * [1, 1000]
     deviations = matrix.std(axis=0, ddof=1)
     model = lloyd_kmeans(plane(spark, matrix), "id", XY, 3, scale=True)
-    np.testing.assert_allclose(model.centres_in("input").coords, brute_force.kmeans(matrix / deviations, 3)[0] * deviations)
+    np.testing.assert_allclose(
+        model.centres_in("input").coords, brute_force.kmeans(matrix / deviations, 3)[0] * deviations
+    )
 
 
 def test_the_scaled_method_fills_all_clusters_despite_dominant_outliers(spark):
@@ -157,7 +161,9 @@ def test_the_history_counts_changes_and_its_cost_never_rises(spark):
     assert_same_rows(history, [(1, 65.0, 4, 3.0), (2, 33.0, 1, 1.5), (3, 18.25, 1, 3.5), (4, 14 / 3, 0, 0.0)])
 
 
-@pytest.mark.parametrize(("width", "slack"), [(2, 10), (2, 1.5), (30, 10)], ids=["wide border", "outgrown border", "arrow"])
+@pytest.mark.parametrize(
+    ("width", "slack"), [(2, 10), (2, 1.5), (30, 10)], ids=["wide border", "outgrown border", "arrow"]
+)
 def test_reading_only_the_border_changes_neither_centres_nor_passes(spark, monkeypatch, width, slack):
     monkeypatch.setattr(passes, "MIN_ROWS_TO_NARROW", 0)
     monkeypatch.setattr(passes, "SLACK_IN_SHIFTS", slack)

@@ -25,7 +25,9 @@ def as_if_the_tables_were_large(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_salting_spreads_hot_and_null_keys_without_changing_the_join(spark, how):
-    facts = spark.range(0, 6000, 1, 24).selectExpr("CASE id % 6 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 12 END AS key", "1 AS one")
+    facts = spark.range(0, 6000, 1, 24).selectExpr(
+        "CASE id % 6 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 12 END AS key", "1 AS one"
+    )
     details = spark.range(0, 6000, 12).selectExpr("id AS key", "id * 2 AS detail")
     salted, plain = salted_join(facts, details, "key", how, rows_per_salt=150), facts.join(details, "key", how)
     assert salted.columns == plain.columns
@@ -41,7 +43,9 @@ def test_a_lookup_returns_rows_as_often_as_they_are_stored(spark):
 
 
 def test_the_highest_version_wins_with_its_nulls(spark):
-    table = spark.createDataFrame([(1, 1, 5.0), (1, 3, None), (1, 3, None), (1, 2, 6.0), (2, 1, 7.0)], "key int, version int, x double")
+    table = spark.createDataFrame(
+        [(1, 1, 5.0), (1, 3, None), (1, 3, None), (1, 2, 6.0), (2, 1, 7.0)], "key int, version int, x double"
+    )
     assert_same_rows(latest_per_key(table, ["key"], "version"), [(1, 3, None), (2, 1, 7.0)])
 
 
@@ -53,7 +57,8 @@ def test_the_first_rows_of_each_group(spark, count):
 
 
 def test_a_hot_group_is_numbered_across_slices(spark):
-    rows = [("hot", value % 50 if value % 3 else 7) for value in range(3000)] + [("a", 2), ("a", 1), ("z", 5), (None, 1)]
+    rows = [("hot", value % 50 if value % 3 else 7) for value in range(3000)]
+    rows += [("a", 2), ("a", 1), ("z", 5), (None, 1)]
     table = spark.createDataFrame(rows, "name string, x int")
     expected = [
         (name, x, number)
@@ -67,7 +72,9 @@ def test_a_hot_group_is_numbered_across_slices(spark):
 def test_transitions_are_stitched_across_slices(spark):
     generator = np.random.default_rng(33)
     subjects = np.where(generator.random(3000) < 0.6, 50, generator.integers(600, size=3000)).tolist()
-    rows = [(subject, int(generator.integers(3)), key, int(generator.integers(4))) for key, subject in enumerate(subjects)]
+    rows = [
+        (subject, int(generator.integers(3)), key, int(generator.integers(4))) for key, subject in enumerate(subjects)
+    ]
     steps, makers = Counter(), defaultdict(set)
     for earlier, later in pairwise(sorted(rows)):
         if earlier[0] == later[0]:
@@ -101,10 +108,14 @@ def test_order_statistics_are_exact_on_awkward_values(spark, guess):
         [-1.7e308, -0.0, 0.0, 5e-324, 1e-323, 1.5e-323, 1.7e308, INF],
         [4.0],
     ]
-    values = spark.createDataFrame([(g, value) for g, members in enumerate(groups) for value in members], "group int, value double")
+    values = spark.createDataFrame(
+        [(g, value) for g, members in enumerate(groups) for value in members], "group int, value double"
+    )
     positions = ["1", LOWER_MIDDLE, UPPER_MIDDLE, position_at(Fraction(99, 100))]
     found = order_statistics(values, positions, guess and dict.fromkeys(range(5), guess), buckets=16)
     for group, members in enumerate(groups):
         n = len(members)
-        assert found.pop(group) == [sorted(members)[place - 1] for place in (1, -(-n // 2), n // 2 + 1, -(-99 * n // 100))]
+        assert found.pop(group) == [
+            sorted(members)[place - 1] for place in (1, -(-n // 2), n // 2 + 1, -(-99 * n // 100))
+        ]
     assert not found

@@ -77,13 +77,36 @@ def test_scaled_cluster_statistics(spark, data_dir):
     assert_good_fit(scaled(points), centres, 3)
     labels = brute_force.squares(scaled(points), centres).argmin(axis=1)
     members = [points[labels == cluster] for cluster in range(3)]
-    expected = [(cluster, len(own), *centres[cluster], own.mean(), own.std(ddof=1)) for cluster, own in enumerate(members)]
+    expected = [
+        (cluster, len(own), *centres[cluster], own.mean(), own.std(ddof=1)) for cluster, own in enumerate(members)
+    ]
     np.testing.assert_allclose(rows, expected)
 
 
+def test_scaled_cluster_scatter(spark, data_dir):
+    _, points = profile_points(data_dir, CHART_FEATURES)
+    chart = charts.scaled_cluster_scatter(spark, data_dir)
+    centres = matrix_of(chart.where("kind = 'centroid'"), ["x", "y"], "cluster") / points.std(axis=0, ddof=1)
+    assert_good_fit(scaled(points), centres, 3)
+    expected = np.column_stack([points, brute_force.squares(scaled(points), centres).argmin(axis=1)])
+    np.testing.assert_array_equal(
+        matrix_of(chart.where("kind = 'point'"), ["x", "y", "cluster"], "person_id"), expected
+    )
+
+
+def test_renumber_proposed_centres(spark, data_dir):
+    points, result = reading_points(data_dir), monitoring.renumber_proposed_centres(spark, data_dir)
+    rows = matrix_of(result, ["cluster", "fitted_as", "n_unchanged", *FEATURES], "fitted_as")
+    before, nearest = current_labels(data_dir, points), brute_force.squares(points, rows[:, 3:]).argmin(axis=1)
+    np.testing.assert_array_equal(rows[:, 3:], supplied_centres(data_dir, "proposed"))
+    assert rows[:, 2].sum() == (rows[nearest, 0] == before).sum() > (rows[nearest, 1] == before).sum()
+
+
 def test_scaled_centroid_table(spark, data_dir):
     points, result = reading_points(data_dir), fitting.scaled_centroid_table(spark, data_dir)
-    model, raw = (matrix_of(result.where(f"units = '{units}'"), ["size", *FEATURES], "cluster") for units in ("model", "input"))
+    model, raw = (
+        matrix_of(result.where(f"units = '{units}'"), ["size", *FEATURES], "cluster") for units in ("model", "input")
+    )
     assert_good_fit(scaled(points), model[:, 1:], 5)
     np.testing.assert_array_equal(model[:, 0], sizes_under(scaled(points), model[:, 1:]))
     np.testing.assert_allclose(raw, model * [1, *points.std(axis=0, ddof=1)])
@@ -105,7 +128,13 @@ def test_run_fit_requests(spark, data_dir):
     report = {row.request_id: row for row in stored.run_fit_requests(spark, data_dir).collect()}
     requests = rows_of(run_sql(data_dir, "SELECT request_id, method_name, k, features FROM fit_requests"))
     assert len(report) == len(requests)
-    assert {row.status for row in report.values()} == {"ok", "bad_method", "bad_features", "bad_centroid_method", "bad_k"}
+    assert {row.status for row in report.values()} == {
+        "ok",
+        "bad_method",
+        "bad_features",
+        "bad_centroid_method",
+        "bad_k",
+    }
     for number, method, k, features in requests:
         _, status, n_points, raw_cost, scaled_cost = report[number]
         if status != "ok":
@@ -114,7 +143,10 @@ def test_run_fit_requests(spark, data_dir):
         _, points = profile_points(data_dir, features)
         assert n_points == len(points)
         if method == "own":
-            assert (raw_cost, scaled_cost) == (pytest.approx(brute_force.cost(points, brute_force.kmeans(points, k)[0])), None)
+            assert (raw_cost, scaled_cost) == (
+                pytest.approx(brute_force.cost(points, brute_force.kmeans(points, k)[0])),
+                None,
+            )
         else:
             assert raw_cost is None and scaled_cost < 2.5 * brute_force.best_known_cost(scaled(points), k)
 
@@ -123,7 +155,9 @@ def test_bisecting_kmeans(spark, data_dir):
     keys, points = profile_points(data_dir)
     paths = brute_force.bisect(points, 6)
     leaves = sorted(set(paths))
-    assert_same_rows(variants.bisecting_kmeans(spark, data_dir), [(key, leaves.index(path), path) for key, path in zip(keys, paths)])
+    assert_same_rows(
+        variants.bisecting_kmeans(spark, data_dir), [(key, leaves.index(path), path) for key, path in zip(keys, paths)]
+    )
 
 
 def test_spherical_kmeans(spark, data_dir):
@@ -131,7 +165,9 @@ def test_spherical_kmeans(spark, data_dir):
         return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
     keys, matrix = whole_arrays(data_dir, "SELECT vec_id, embedding FROM embeddings ORDER BY 1", 64)
-    centres, _ = brute_force.kmeans(unit(matrix), 10, 20, lambda a, b: -a @ b.T, lambda members: unit(members.sum(axis=0)))
+    centres, _ = brute_force.kmeans(
+        unit(matrix), 10, 20, lambda a, b: -a @ b.T, lambda members: unit(members.sum(axis=0))
+    )
     expected = [(int(key), int(row.argmax()), row.max()) for key, row in zip(keys, unit(matrix) @ centres.T)]
     assert_same_rows(variants.spherical_kmeans(spark, data_dir), expected)
 
@@ -150,8 +186,15 @@ def test_kmeans_coreset(spark, data_dir):
     summary = matrix_of(result, ["weight", *FEATURES])
     assert result.select("reading_id", "revision").distinct().count() == len(summary) <= 10_000
     assert summary[:, 0].min() > 0 and summary[:, 0].sum() == pytest.approx(len(points), rel=0.01)
-    for centres in (points[:1], points[:4], supplied_centres(data_dir, "current"), supplied_centres(data_dir, "proposed")):
-        assert brute_force.cost(summary[:, 1:], centres, summary[:, 0]) == pytest.approx(brute_force.cost(points, centres), rel=0.05)
+    for centres in (
+        points[:1],
+        points[:4],
+        supplied_centres(data_dir, "current"),
+        supplied_centres(data_dir, "proposed"),
+    ):
+        assert brute_force.cost(summary[:, 1:], centres, summary[:, 0]) == pytest.approx(
+            brute_force.cost(points, centres), rel=0.05
+        )
 
 
 def test_oversampled_seeds(spark, data_dir):
@@ -172,7 +215,8 @@ def test_soft_clusters(spark, data_dir):
         np.array([(row.mean_t32, row.mean_t33) for row in rows]),
         np.array([[(row.var_t32, row.covariance), (row.covariance, row.var_t33)] for row in rows]),
     )
-    densities, likelihood = brute_force.weighted_densities(points, *mixture), brute_force.log_likelihood(points, *mixture)
+    densities = brute_force.weighted_densities(points, *mixture)
+    likelihood = brute_force.log_likelihood(points, *mixture)
     single = brute_force.mixture_from_shares(points, np.ones((len(points), 1)))
     next_step = brute_force.mixture_from_shares(points, densities / densities.sum(axis=1, keepdims=True))
     assert sum(mixture[0]) == pytest.approx(1)

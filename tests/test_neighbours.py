@@ -32,21 +32,26 @@ def test_cells_with_fewer_points_than_wanted_borrow_from_the_others(spark):
 @pytest.mark.parametrize("rows", [0, 1, 3])
 def test_a_tiny_table_gives_all_the_others(spark, rows):
     matrix = blobs(16, rows, 2, 1)
-    assert_same_rows(nearest_neighbours(vectors(spark, matrix.tolist()), "id", "coords", 2, 5), brute_force.neighbours(matrix, 5))
+    assert_same_rows(
+        nearest_neighbours(vectors(spark, matrix.tolist()), "id", "coords", 2, 5), brute_force.neighbours(matrix, 5)
+    )
 
 
 def test_rounding_turns_near_ties_into_ties_by_key(spark):
     rows = [("me", [0.0, 0.0]), ("b", [1.0, 0.0]), ("a", [-1.0000001, 0.0])]
     table = spark.createDataFrame(rows, "id string, coords array<double>")
     for decimals, expected in ((None, "b"), (6, "a")):
-        assert nearest_neighbours(table, "id", "coords", 2, 1, decimals).where("id = 'me'").first().neighbour_id == expected
+        found = nearest_neighbours(table, "id", "coords", 2, 1, decimals)
+        assert found.where("id = 'me'").first().neighbour_id == expected
 
 
 @pytest.mark.parametrize("true_axes", [2, 8, 48])
 def test_the_approximate_search_finds_nearly_all_and_reports_true_distances(spark, true_axes):
     generator = np.random.default_rng(17)
     matrix = generator.normal(size=(2500, true_axes)) @ np.linalg.qr(generator.normal(size=(48, true_axes)))[0].T
-    found = nearest_neighbours(vectors(spark, matrix.tolist()), "id", "coords", 48, 5, reach=APPROXIMATE_REACH, cell_rows=400)
+    found = nearest_neighbours(
+        vectors(spark, matrix.tolist()), "id", "coords", 48, 5, reach=APPROXIMATE_REACH, cell_rows=400
+    )
     own, other, distance = matrix_of(found, ["id", "neighbour_id", "distance"]).T
     own, other = own.astype(int), other.astype(int)
     gaps = np.sqrt(brute_force.squares(matrix, matrix))

@@ -49,7 +49,9 @@ def test_a_twin_of_a_seed_stays_at_distance_zero(spark):
 
 def test_the_random_point_has_the_smallest_digest(spark):
     table = plane(spark, [(place, 0) for place in range(40)])
-    expected = [(seed, min(range(1, 41), key=lambda key: hashlib.md5(f"{seed}:{key}".encode()).digest())) for seed in (3, 7)]
+    expected = [
+        (seed, min(range(1, 41), key=lambda key: hashlib.md5(f"{seed}:{key}".encode()).digest())) for seed in (3, 7)
+    ]
     assert_same_rows(random_point(table, "id", [3, 7]).select("random_seed", "id"), expected)
     assert farthest_first(fit_points(table, XY, "id"), XY, 1, seed=7)[0].key == expected[1][1]
     assert random_point(table.limit(0), "id", [3]).count() == 0

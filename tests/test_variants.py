@@ -17,7 +17,9 @@ from tests.support import INF, NAN, assert_same_rows, blobs, matrix_of, matrix_t
 XY = ["x", "y"]
 
 
-@pytest.mark.parametrize(("task_rows", "centres_in_flight"), [(10_000, 100), (25, 100), (2, 6)], ids=["small", "mixed", "waves"])
+@pytest.mark.parametrize(
+    ("task_rows", "centres_in_flight"), [(10_000, 100), (25, 100), (2, 6)], ids=["small", "mixed", "waves"]
+)
 def test_each_group_gets_the_same_fit_whichever_way_it_goes(spark, monkeypatch, task_rows, centres_in_flight):
     monkeypatch.setattr(grouped, "max_centres", lambda features: centres_in_flight)
     groups = {
@@ -34,7 +36,9 @@ def test_each_group_gets_the_same_fit_whichever_way_it_goes(spark, monkeypatch,
         labels = brute_force.squares(points, centres).argmin(axis=1)
         expected += [(name, c, int((labels == c).sum()), *centre) for c, centre in enumerate(centres.tolist())]
     rows = [(name, *point) for name, matrix in groups.items() for point in matrix.tolist()]
-    table = spark.createDataFrame([*rows, ("broken", NAN, 1.0), ("pair", 1.0, None), (None, 1.0, 1.0)], "name string, x double, y double")
+    table = spark.createDataFrame(
+        [*rows, ("broken", NAN, 1.0), ("pair", 1.0, None), (None, 1.0, 1.0)], "name string, x double, y double"
+    )
     assert_same_rows(grouped.kmeans_per_group(table, "name", XY, 3, task_rows=task_rows), expected)
 
 
@@ -78,7 +82,9 @@ def test_wide_arrays_are_fitted_like_columns_and_never_padded(spark):
 def test_direction_counts_and_length_does_not(spark):
     rows = [[2.0, 0.0], [500.0, 0.0], [0.0, 0.001], [0.0, 7.0], [0.0, -0.0], None, [1.0, NAN]]
     table = spark.createDataFrame(list(enumerate(rows)), "id int, vector array<float>")
-    assert_same_rows(spherical_kmeans(table, "id", "vector", 2, 2), [(0, 0, 1.0), (1, 0, 1.0), (2, 1, 1.0), (3, 1, 1.0)])
+    assert_same_rows(
+        spherical_kmeans(table, "id", "vector", 2, 2), [(0, 0, 1.0), (1, 0, 1.0), (2, 1, 1.0), (3, 1, 1.0)]
+    )
 
 
 def test_a_direction_stays_when_its_vectors_cancel(spark):
@@ -96,7 +102,9 @@ def test_a_coreset_keeps_costs_despite_copies_and_wild_rows(spark):
     assert len(set(ids)) == len(ids) <= 2000 and weights.sum() == pytest.approx(len(everything))
     np.testing.assert_array_equal(points, matrix[ids])
     for centres in (matrix[:1], matrix[5:11], matrix[-8:], brute_force.kmeans(everything, 6)[0]):
-        assert brute_force.cost(points, centres, weights) == pytest.approx(brute_force.cost(everything, centres), rel=0.1)
+        assert brute_force.cost(points, centres, weights) == pytest.approx(
+            brute_force.cost(everything, centres), rel=0.1
+        )
 
 
 def test_a_sampled_fit_costs_about_as_much_as_the_full_one(spark):
@@ -112,7 +120,9 @@ def test_a_sampled_fit_costs_about_as_much_as_the_full_one(spark):
 def test_the_mixture_recovers_tilted_overlapping_groups(spark):
     generator = np.random.default_rng(30)
     means, covariances = [(0, 0), (4, 0)], [[[1, 0.8], [0.8, 1]], [[1, -0.6], [-0.6, 2]]]
-    matrix = np.vstack([generator.multivariate_normal(*shape, size) for *shape, size in zip(means, covariances, (3000, 1000))])
+    matrix = np.vstack(
+        [generator.multivariate_normal(*shape, size) for *shape, size in zip(means, covariances, (3000, 1000))]
+    )
     table = plane(spark, [*matrix, (NAN, 0)])
     mixture = gaussian_mixture(table, "id", XY, 2)
     order = mixture.means[:, 0].argsort()
@@ -138,8 +148,13 @@ def test_the_classifier_is_right_on_held_out_rows_whatever_the_units(spark):
     generator = np.random.default_rng(32)
     truth = generator.integers(2, size=300)
     matrix = np.column_stack([truth + generator.normal(scale=0.1, size=300), generator.normal(scale=1e4, size=300)])
-    rows = [(*point, "ab"[side], "ab"[side] if row < 100 else None) for row, (point, side) in enumerate(zip(matrix.tolist(), truth))]
+    rows = [
+        (*point, "ab"[side], "ab"[side] if row < 100 else None)
+        for row, (point, side) in enumerate(zip(matrix.tolist(), truth))
+    ]
     table = spark.createDataFrame(rows, "x double, y double, truth string, known string")
-    assert nearest_centroid_classes(table, XY, "known").where("known IS NULL AND predicted_class = truth").count() >= 196
+    assert nearest_centroid_classes(table, XY, "known").where(
+        "known IS NULL AND predicted_class = truth"
+    ).count() >= 196
     untaught = nearest_centroid_classes(table.where("known IS NULL"), XY, "known")
     assert_same_rows(untaught.select("predicted_class", "distance"), [(None, None)] * 200)
