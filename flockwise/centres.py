@@ -71,6 +71,13 @@ class Centres:
         """The same clusters at new coordinates."""
         return Centres.of(self.features, coords, self.clusters)
 
+    def padded_to(self, k: int) -> Centres:
+        """At least ``k`` centres. The added ones repeat the last, so they lose every tie and stay empty."""
+        added = range(self.clusters[-1] + 1, self.clusters[-1] + 1 + k - len(self))
+        return Centres.of(
+            self.features, np.pad(self.coords, ((0, len(added)), (0, 0)), "edge"), [*self.clusters, *added]
+        )
+
     def on_columns(self, features: Sequence[str]) -> Centres:
         """The same centres, to be compared with differently named columns."""
         return Centres.of(features, self.coords, self.clusters)

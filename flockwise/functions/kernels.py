@@ -25,6 +25,15 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def split_by_fit(fit: pa.Array, coords: pa.ListArray) -> Iterator[tuple[int, np.ndarray | slice, np.ndarray]]:
+    """For each fit that occurs in a batch: its number, an index of its rows, and their points."""
+    fit_of, points = fit.to_numpy(), as_matrix(coords)
+    numbers = np.unique(fit_of).tolist()
+    for number in numbers:
+        rows = fit_of == number if len(numbers) > 1 else slice(None)
+        yield number, rows, points[rows]
+
+
 def row_blocks(rows: int, width: int) -> Iterator[slice]:
     """Slices that cut ``rows`` into blocks of about ``BLOCK_CELLS / width`` rows."""
     step = max(1, BLOCK_CELLS // width)
@@ -56,6 +65,13 @@ def nearest(points: np.ndarray, centres: np.ndarray, metric: Metric, count: int
     return positions, distances
 
 
+def sums_by_position(positions: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The rows of ``values`` added up per position from 0 to ``count - 1``."""
+    width = values.shape[1]
+    slots = positions.reshape(-1, 1) * width + np.arange(width)
+    return np.bincount(slots.ravel(), values.ravel(), count * width).reshape(count, width)
+
+
 def _estimate(points: np.ndarray, centres: np.ndarray, metric: Metric) -> tuple[np.ndarray, np.ndarray | float]:
     if metric == SQUARED_EUCLIDEAN:
         return estimate_squared(points, centres)

@@ -32,7 +32,7 @@ from flockwise.functions.columns import (
     is_finite,
     quoted,
 )
-from flockwise.functions.kernels import as_lists, as_matrix, nearest
+from flockwise.functions.kernels import as_lists, as_matrix, nearest, split_by_fit
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN, Metric
 from flockwise.operators.features import check_features, check_new_columns
 
@@ -105,7 +105,7 @@ def near_a_border(points: DataFrame, centres: Centres, margin: float) -> DataFra
     """The ``fit_points`` whose second-nearest centre is at most ``margin`` farther away than their nearest."""
     if len(centres) == 1:
         return points.limit(0)
-    if _is_unrolled(points, {0: centres}):
+    if is_unrolled(points, {0: centres}):
         measured = distances_per_fit(points, {0: centres}).select(
             "*", computed_once({"__two": F.sort_array(DISTANCES)})
         )
@@ -125,10 +125,10 @@ def distances_per_fit(points: DataFrame, fits: Fits, metric: Metric = SQUARED_EU
     only that fit, and are left out if it is not among ``fits``. Points without one get a row for
     each fit, so that one scan serves them all. Smaller fits repeat their last centre to fill the array.
     """
-    features, coords = _features_of(fits), _padded_coords(fits)
-    if not _is_unrolled(points, fits):
+    features, coords = features_of(fits), _padded_coords(fits)
+    if not is_unrolled(points, fits):
         measure = _distances_udf(coords, metric)
-        return _with_fit(points, fits).withColumn(DISTANCES, measure(FIT, F.expr(coords_sql(points, features))))
+        return with_fit(points, fits).withColumn(DISTANCES, measure(FIT, F.expr(coords_sql(points, features))))
     width = max(map(len, fits.values()))
     names = [[f"__c{position}_{axis}" for axis in range(len(features))] for position in range(width)]
     terms = ", ".join(metric.sql(map(quoted, features), centre) for centre in names)
@@ -143,11 +143,11 @@ def nearest_per_fit(points: DataFrame, fits: Fits, metric: Metric = SQUARED_EUCL
 
     Points meet fits as in ``distances_per_fit``.
     """
-    if _is_unrolled(points, fits):
+    if is_unrolled(points, fits):
         return _pick_smallest(distances_per_fit(points, fits, metric))
     found = _nearest_udf({fit: centres.coords for fit, centres in fits.items()}, metric)
-    coords = F.expr(coords_sql(points, _features_of(fits)))
-    return _with_fit(points, fits).select("*", F.inline(F.array(found(FIT, coords))))
+    coords = F.expr(coords_sql(points, features_of(fits)))
+    return with_fit(points, fits).select("*", F.inline(F.array(found(FIT, coords))))
 
 
 def with_parameters(points: DataFrame, names: Sequence[str], values: Mapping[int, Sequence[float]]) -> DataFrame:
@@ -164,6 +164,25 @@ def with_parameters(points: DataFrame, names: Sequence[str], values: Mapping[int
     return points.selectExpr("*", f"inline(array({rows})) AS ({', '.join([FIT, *names])})")
 
 
+def with_fit(points: DataFrame, fits: Fits) -> DataFrame:
+    """One row per point and fit that it meets, with that fit's number as ``FIT``."""
+    numbers = ", ".join(map(str, fits))
+    if FIT in points.columns:
+        return points.where(f"{FIT} IN ({numbers})")
+    return points.selectExpr("*", f"explode(array({numbers})) AS {FIT}")
+
+
+def is_unrolled(points: DataFrame, fits: Fits) -> bool:
+    """Whether the distances of these fits are generated JVM code, and not a matrix product."""
+    return COORDS not in points.columns and all(centres.coords.size <= MAX_UNROLLED_TERMS for centres in fits.values())
+
+
+def features_of(fits: Fits) -> tuple[str, ...]:
+    """The features, which all fits of one scan share."""
+    (features,) = {centres.features for centres in fits.values()}
+    return features
+
+
 def _with_nearest(table: DataFrame, centres: Centres, metric: Metric, unusable_as: float) -> DataFrame:
     """Add ``POSITION`` and ``DISTANCE`` to rows of any quality, along with working columns."""
     inputs = [f"__x{axis}" for axis in range(len(centres.features))]
@@ -175,7 +194,7 @@ def _with_nearest(table: DataFrame, centres: Centres, metric: Metric, unusable_a
         ],
     )
     fits = {0: centres.on_columns(inputs)}
-    if not _is_unrolled(prepared, fits):
+    if not is_unrolled(prepared, fits):
         return nearest_per_fit(prepared, fits, metric)
     terms = ", ".join(metric.sql(inputs, map(double_sql, centre)) for centre in centres.coords)
     return _pick_smallest(prepared.selectExpr("*", f"array({terms}) AS {DISTANCES}"))
@@ -193,35 +212,17 @@ def _cluster_at(centres: Centres, position: Column) -> Column:
     return F.get(F.expr(f"array({', '.join(map(str, centres.clusters))})"), position)
 
 
-def _features_of(fits: Fits) -> tuple[str, ...]:
-    (features,) = {centres.features for centres in fits.values()}
-    return features
-
-
-def _is_unrolled(points: DataFrame, fits: Fits) -> bool:
-    return COORDS not in points.columns and all(centres.coords.size <= MAX_UNROLLED_TERMS for centres in fits.values())
-
-
 def _padded_coords(fits: Fits) -> dict[int, np.ndarray]:
     width = max(map(len, fits.values()))
-    return {fit: np.pad(centres.coords, ((0, width - len(centres)), (0, 0)), "edge") for fit, centres in fits.items()}
-
-
-def _with_fit(points: DataFrame, fits: Fits) -> DataFrame:
-    numbers = ", ".join(map(str, fits))
-    if FIT in points.columns:
-        return points.where(f"{FIT} IN ({numbers})")
-    return points.selectExpr("*", f"explode(array({numbers})) AS {FIT}")
+    return {fit: centres.padded_to(width).coords for fit, centres in fits.items()}
 
 
 def _nearest_udf(coords: Mapping[int, np.ndarray], metric: Metric):
     @F.arrow_udf(f"{POSITION} int, {DISTANCE} double")
     def nearest_centre(fit: pa.Array, values: pa.Array) -> pa.Array:
-        fit_of, points = fit.to_numpy(), as_matrix(values)
-        positions, distances = np.empty((len(points), 1), dtype=np.int32), np.empty((len(points), 1))
-        for number in np.unique(fit_of):
-            rows = fit_of == number if len(coords) > 1 else slice(None)
-            positions[rows], distances[rows] = nearest(points[rows], coords[number], metric)
+        positions, distances = np.empty((len(fit), 1), dtype=np.int32), np.empty((len(fit), 1))
+        for number, rows, points in split_by_fit(fit, values):
+            positions[rows], distances[rows] = nearest(points, coords[number], metric)
         return pa.StructArray.from_arrays([positions.ravel(), distances.ravel()], [POSITION, DISTANCE])
 
     return nearest_centre
@@ -242,11 +243,9 @@ def _ranking_udf(centres: Centres, count: int):
 def _distances_udf(coords: Mapping[int, np.ndarray], metric: Metric):
     @F.arrow_udf("array<double>")
     def centre_distances(fit: pa.Array, values: pa.Array) -> pa.Array:
-        fit_of, points = fit.to_numpy(), as_matrix(values)
-        distances = np.empty((len(points), max(map(len, coords.values()))))
-        for number in np.unique(fit_of):
-            rows = fit_of == number
-            distances[rows] = metric.between(points[rows, None], coords[number][None])
+        distances = np.empty((len(fit), max(map(len, coords.values()))))
+        for number, rows, points in split_by_fit(fit, values):
+            distances[rows] = metric.between(points[:, None], coords[number][None])
         return as_lists(distances)
 
     return centre_distances

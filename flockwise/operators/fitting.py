@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from numbers import Integral
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
@@ -18,7 +17,7 @@ from flockwise.errors import InvalidClusterCount, InvalidFeatures, InvalidMethod
 from flockwise.functions.columns import KEY, all_finite
 from flockwise.model import ClusterModel
 from flockwise.operators.features import assemble_vectors, check_features, fit_points
-from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, Fit
+from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, Fit, cluster_sums
 from flockwise.operators.oversampling import oversampled
 from flockwise.operators.passes import fit_centres
 from flockwise.operators.relocation import with_centres_relocated
@@ -133,27 +132,16 @@ def scaled_kmeans(
     with working_set(fit_points(table, features), _work_per_row(features, k)) as (points, n_points):
         check_k(k, MIN_K["lib"], n_points)
         scaling = Scaling.fit(points, features)
-        fit = mllib_fit(fit_points(scaling.transform(points), features), features, k, seed, max_iter, tol)
+        scaled = fit_points(scaling.transform(points), features)
+        seed = DEFAULT_SEED if seed is None else seed
+        estimator = KMeans(featuresCol="__vector", k=k, maxIter=max_iter, tol=tol, seed=seed, solver="row")
+        fitted = estimator.fit(assemble_vectors(scaled, features, "__vector").select("__vector"))
+        n_iter = fitted.summary.numIter
+        fit = Fit(Centres.of(features, fitted.clusterCenters()).padded_to(k), n_iter, n_iter < max_iter)
+        fit, _ = with_centres_relocated(scaled, fit, cluster_sums(scaled, fit.centres), max_iter, tol, seed)
     return ClusterModel(fit.centres, fit.n_iter, fit.converged, scaling)
 
 
-def mllib_fit(
-    points: DataFrame,
-    features: Sequence[str],
-    k: int,
-    seed: int | None = None,
-    max_iter: int = SCALED_MAX_ITER,
-    tol: float = SCALED_TOL,
-) -> Fit:
-    """Run MLlib's k-means on ``fit_points``, and make up for clusters that it leaves out or places badly."""
-    seed = DEFAULT_SEED if seed is None else seed
-    vectors = assemble_vectors(points, features, "__vector").select("__vector")
-    fitted = KMeans(featuresCol="__vector", k=k, maxIter=max_iter, tol=tol, seed=seed, solver="row").fit(vectors)
-    found, n_iter = np.array(fitted.clusterCenters()), fitted.summary.numIter
-    centres = Centres.of(features, np.pad(found, ((0, k - len(found)), (0, 0)), "edge"))
-    return with_centres_relocated(points, Fit(centres, n_iter, n_iter < max_iter), max_iter, tol, seed)
-
-
 def check_method(method: str) -> None:
     """Refuse any method name but the known ones, spelt exactly."""
     if method not in MIN_K:

@@ -7,17 +7,19 @@ points share their scans, and a fit that has converged drops out of the later on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.centres import Centres
-from flockwise.functions.columns import CLUSTER, COORDS, DISTANCE, FIT, POSITION, column, quoted
+from flockwise.functions.columns import CLUSTER, COORDS, DISTANCE, FIT, POSITION, column, coords_sql, quoted
+from flockwise.functions.kernels import nearest, split_by_fit, sums_by_position
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN, Metric, squared_distance
-from flockwise.operators.assignment import Fits, nearest_per_fit
+from flockwise.operators.assignment import Fits, features_of, is_unrolled, nearest_per_fit, with_fit
 from flockwise.operators.features import fit_points
 from flockwise.runtime import local_table
 
@@ -34,7 +36,7 @@ class ClusterSums:
     sizes: np.ndarray
     totals: np.ndarray
     costs: np.ndarray
-    tallies: np.ndarray
+    tallies: np.ndarray | None = None
 
     def means(self) -> Centres:
         """Every centre moved to the mean of its rows. A centre without rows stays where it is."""
@@ -59,7 +61,7 @@ def sum_assigned(
     ``weight`` is a SQL expression for a row's weight. ``tally`` is a SQL condition whose rows are counted.
     """
     is_packed = COORDS in assigned.columns
-    names = next(iter(fits.values())).features
+    names = features_of(fits)
     features = [f"get({COORDS}, {axis})" if is_packed else quoted(name) for axis, name in enumerate(names)]
     factor = f" * ({weight})" if weight else ""
     measures = [
@@ -88,7 +90,39 @@ def sums_per_fit(
     points: DataFrame, fits: Fits, metric: Metric = SQUARED_EUCLIDEAN, weight: str | None = None
 ) -> dict[int, ClusterSums]:
     """Assign the points under every fit and add them up, in one scan."""
-    return sum_assigned(nearest_per_fit(points, fits, metric), fits, weight)
+    if weight or is_unrolled(points, fits):
+        return sum_assigned(nearest_per_fit(points, fits, metric), fits, weight)
+    return _sum_in_batches(points, fits, metric)
+
+
+def _sum_in_batches(points: DataFrame, fits: Fits, metric: Metric) -> dict[int, ClusterSums]:
+    """Add up each Arrow batch where it was labelled, which spares its rows the way back to the JVM."""
+    coords = {fit: centres.coords for fit, centres in fits.items()}
+
+    def zeros() -> dict[int, np.ndarray]:
+        """Per fit and centre: a count, a cost and the coordinate sums."""
+        return {fit: np.zeros((len(matrix), 2 + matrix.shape[1])) for fit, matrix in coords.items()}
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partial = zeros()
+        for batch in batches:
+            for fit, _, members in split_by_fit(*batch.columns):
+                positions, distances = nearest(members, coords[fit], metric)
+                values = np.hstack([np.ones(distances.shape), distances, members])
+                partial[fit] += sums_by_position(positions, values, len(coords[fit]))
+        for fit, matrix in partial.items():
+            slots = np.flatnonzero(matrix)
+            yield pa.record_batch([np.full(len(slots), fit), slots, matrix.flat[slots]], ["fit", "slot", "value"])
+
+    tagged = with_fit(points, fits).selectExpr(FIT, coords_sql(points, features_of(fits)))
+    per_task = tagged.mapInArrow(add_up, "fit bigint, slot bigint, value double")
+    sums = zeros()
+    for fit, slot, value in per_task.groupBy("fit", "slot").sum("value").collect():
+        sums[fit].flat[slot] = value
+    return {
+        fit: ClusterSums(fits[fit], sizes=matrix[:, 0].astype(np.int64), totals=matrix[:, 2:], costs=matrix[:, 1])
+        for fit, matrix in sums.items()
+    }
 
 
 def cluster_sums(points: DataFrame, centres: Centres, metric: Metric = SQUARED_EUCLIDEAN) -> ClusterSums:

@@ -5,15 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from contextlib import ExitStack
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.centres import Centres
 from flockwise.errors import InvalidClusterCount
 from flockwise.functions.columns import DISTANCE, POSITION, columns, quoted
-from flockwise.functions.kernels import nearest
+from flockwise.functions.kernels import nearest, sums_by_position
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN
 from flockwise.operators.assignment import nearest_per_fit
 from flockwise.runtime import persisted
@@ -21,39 +22,69 @@ from flockwise.runtime import persisted
 DEFAULT_STEPS = 4
 CANDIDATES_PER_CLUSTER = 2
 REDUCTION_PASSES = 20
+# A reduction is tried again until this many centres were placed. With few centres, one misplaced costs much.
+REDUCED_CENTRES = 60
+
+
+@dataclass(frozen=True)
+class Candidates:
+    """Distinct drawn points, each weighted by the number of points nearest to it.
+
+    How many there are depends on k and the number of steps alone, never on the size of the table.
+    """
+
+    features: tuple[str, ...]
+    coords: np.ndarray
+    weights: np.ndarray
+
+    def reduced_to(self, k: int, seed: int | None = None) -> Centres:
+        """``k`` centres that serve the candidates well, or all candidates if they are fewer."""
+        generator = np.random.default_rng(seed or 0)
+        k = min(k, len(self.coords))
+        tries = (self._refined(self._spread(k, generator)) for _ in range(math.ceil(REDUCED_CENTRES / k)))
+        return Centres.of(self.features, min(tries)[1])
+
+    def _spread(self, k: int, generator: np.random.Generator) -> np.ndarray:
+        """Choose ``k`` candidates: of a few distance-weighted draws, always the most useful."""
+        chosen = [generator.choice(len(self.coords), p=self.weights / self.weights.sum())]
+        costs = SQUARED_EUCLIDEAN.between(self.coords, self.coords[chosen[0]])
+        while len(chosen) < k:
+            chances = self.weights * costs / (self.weights @ costs)
+            options = generator.choice(len(self.coords), size=2 + int(math.log(k)), p=chances)
+            outcomes = np.minimum(costs, SQUARED_EUCLIDEAN.between(self.coords[None], self.coords[options, None]))
+            best = (outcomes @ self.weights).argmin()
+            chosen.append(options[best])
+            costs = outcomes[best]
+        return self.coords[chosen]
+
+    def _refined(self, centres: np.ndarray) -> tuple[float, list[list[float]]]:
+        """The cost and the sorted centres after weighted k-means on the candidates."""
+        weighted = np.column_stack([self.weights, self.coords * self.weights[:, None]])
+        for _ in range(REDUCTION_PASSES):
+            owners, costs = nearest(self.coords, centres, SQUARED_EUCLIDEAN)
+            sums = sums_by_position(owners, weighted, len(centres))
+            np.divide(sums[:, 1:], sums[:, :1], out=centres, where=sums[:, :1] > 0)
+        return float(self.weights @ costs.ravel()), sorted(centres.tolist())
 
 
 def oversampled(
     points: DataFrame, features: Sequence[str], k: int, seed: int | None = None, steps: int = DEFAULT_STEPS
 ) -> Centres:
-    """``k`` starting centres for ``fit_points``, or one per distinct point if there are fewer.
+    """``k`` starting centres for ``fit_points``, or one per distinct point if there are fewer."""
+    return draw_candidates(points, features, k, seed, steps).reduced_to(k, seed)
 
-    Each step draws about ``2k`` candidates in proportion to their squared distance from the earlier
-    ones. The candidates are then weighted by the points nearest to them and reduced to ``k``. Their
-    number depends on ``k`` and ``steps`` alone, never on the size of the table.
-    """
-    generator = np.random.default_rng(seed or 0)
-    candidates, weights = _draw_candidates(points, features, k, steps, generator)
-    centres = _spread_over(candidates, weights, min(k, len(candidates)), generator)
-    for _ in range(REDUCTION_PASSES):
-        owners = nearest(candidates, centres, SQUARED_EUCLIDEAN)[0].ravel()
-        totals = np.zeros(centres.shape)
-        np.add.at(totals, owners, candidates * weights[:, None])
-        sizes = np.bincount(owners, weights, len(centres))[:, None]
-        np.divide(totals, sizes, out=centres, where=sizes > 0)
-    return Centres.of(features, sorted(centres.tolist()))
-
-
-def _draw_candidates(
-    points: DataFrame, features: Sequence[str], k: int, steps: int, generator: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct candidates and the number of points nearest to each.
+
+def draw_candidates(
+    points: DataFrame, features: Sequence[str], k: int, seed: int | None = None, steps: int = DEFAULT_STEPS
+) -> Candidates:
+    """Draw about ``2k`` points per step, in proportion to their squared distance from the earlier ones.
 
     Every point remembers its nearest candidate so far, so a step measures only the new ones. Steps
     go on past ``steps`` while there are fewer than ``k`` candidates and points left to draw.
     """
+    generator = np.random.default_rng(seed or 0)
 
-    def chance():
+    def chance() -> Column:
         return F.rand(int(generator.integers(1 << 62)))
 
     drawn = points.select(columns(features)).orderBy(chance()).take(1)
@@ -79,8 +110,8 @@ def _draw_candidates(
             steps -= 1
             wanted = chance() * cost < F.col("__cost") * (CANDIDATES_PER_CLUSTER * k)
             drawn = covered.where(wanted).select(columns(features)).collect()
-    owners.sort()
-    return np.array([candidates[row[0]] for row in owners]), np.array([row[1] for row in owners], dtype=float)
+    numbers, sizes, _ = zip(*sorted(owners))
+    return Candidates(tuple(features), np.array(candidates)[list(numbers)], np.array(sizes, dtype=float))
 
 
 def _cover(covered: DataFrame, fresh: Centres, first_number: int) -> DataFrame:
@@ -89,17 +120,3 @@ def _cover(covered: DataFrame, fresh: Centres, first_number: int) -> DataFrame:
         f"if({DISTANCE} < __cost, {POSITION} + {first_number}, __owner) AS __owner",
         f"least({DISTANCE}, __cost) AS __cost",
     )
-
-
-def _spread_over(candidates: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator) -> np.ndarray:
-    """Choose ``k`` of the weighted candidates: of a few distance-weighted draws, always the most useful."""
-    tries = 2 + int(math.log(k))
-    chosen = [generator.choice(len(candidates), p=weights / weights.sum())]
-    costs = SQUARED_EUCLIDEAN.between(candidates, candidates[chosen[0]])
-    while len(chosen) < k:
-        options = generator.choice(len(candidates), size=tries, p=weights * costs / (weights @ costs))
-        outcomes = np.minimum(costs, SQUARED_EUCLIDEAN.between(candidates[None], candidates[options, None]))
-        best = (outcomes @ weights).argmin()
-        chosen.append(options[best])
-        costs = outcomes[best]
-    return candidates[chosen]

@@ -1,8 +1,8 @@
 """Getting a fit out of a poor local optimum by moving its least useful centre (Kanungo et al., 2002).
 
 A random start can leave a cluster empty, or put two centres in one group while two other groups
-share a centre. Further passes cannot undo that. Both cases show in the sums of a single scan, so a
-sound fit costs just that scan.
+share a centre. Further passes cannot undo that. Both cases show in the clusters' sums, so a sound
+fit needs no further scan.
 """
 
 from __future__ import annotations
@@ -22,9 +22,13 @@ from flockwise.operators.passes import fit_centres
 MIN_POSSIBLE_GAIN = 0.2
 
 
-def with_centres_relocated(points: DataFrame, fit: Fit, max_iter: int, tol: float, seed: int) -> Fit:
-    """Start again with the least useful centre moved into the costliest cluster, for as long as that helps."""
-    sums = cluster_sums(points, fit.centres)
+def with_centres_relocated(
+    points: DataFrame, fit: Fit, sums: ClusterSums, max_iter: int, tol: float, seed: int
+) -> tuple[Fit, ClusterSums]:
+    """Start again with the least useful centre moved into the costliest cluster, for as long as that helps.
+
+    ``sums`` are those of the cached ``points`` under the fit's centres, and come back for the new fit.
+    """
     for attempt in range(len(fit.centres)):
         spare, loss = _least_useful(sums)
         costliest = int(sums.costs.argmax())
@@ -38,7 +42,7 @@ def with_centres_relocated(points: DataFrame, fit: Fit, max_iter: int, tol: floa
         if _badness(trial_sums) >= _badness(sums):
             break
         fit, sums = trial, trial_sums
-    return fit
+    return fit, sums
 
 
 def _least_useful(sums: ClusterSums) -> tuple[int, float]:

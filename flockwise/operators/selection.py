@@ -1,7 +1,6 @@
 """Choosing k, the start and the features by fitting many models.
 
-The raw-feature fits of one search share their scans, so a search reads the points about as often
-as a single fit does.
+The fits of one search share their scans, so it reads the points about as often as a single fit does.
 """
 
 from __future__ import annotations
@@ -20,14 +19,16 @@ from flockwise.centres import max_centres
 from flockwise.errors import InvalidClusterCount
 from flockwise.functions.columns import CLUSTER, DISTANCE, FIT, KEY, POSITION, quoted
 from flockwise.model import ClusterModel
-from flockwise.operators.assignment import nearest_per_fit
+from flockwise.operators.assignment import Fits, nearest_per_fit
 from flockwise.operators.features import fit_points
-from flockwise.operators.fitting import MIN_K, check_k, check_method, mllib_fit
-from flockwise.operators.lloyd import Fit, final_centres, fit_many, sums_per_fit
+from flockwise.operators.fitting import MIN_K, SCALED_TOL, check_k, check_method
+from flockwise.operators.lloyd import DEFAULT_TOL, Fit, final_centres, fit_many, sums_per_fit
+from flockwise.operators.oversampling import draw_candidates
+from flockwise.operators.relocation import with_centres_relocated
 from flockwise.operators.scaling import Scaling
 from flockwise.operators.seeding import Seed, farthest_first, farthest_first_per_fit, seed_centres
 from flockwise.operators.silhouette import silhouette_per_fit
-from flockwise.runtime import local_table, side_by_side, with_doubles, working_set
+from flockwise.runtime import local_table, with_doubles, working_set
 
 SEARCH_MAX_ITER = 20
 # Scores and costs this close, relatively, differ only by the order in which they were added up.
@@ -63,27 +64,23 @@ def try_each_k(
     """Fit and score the usable rows for every k from ``min_k`` up to, but not including, ``max_k``.
 
     A k above the number of points is left out. The best k has the highest silhouette, and on a tie
-    is the smallest.
+    is the smallest. MLlib cannot share scans between fits, so ``'lib'`` runs its algorithm, with its
+    scaling, oversampled seeds and stopping rule, in this library's loop.
     """
     check_method(method)
     candidates = fit_points(table, features, key)
     check_k(min_k, MIN_K[method], max_k - 1)
+    scaling = Scaling.fit(table, features) if method == "lib" else None
+    if scaling:
+        candidates = fit_points(scaling.transform(candidates), features)
     with working_set(candidates, work_per_row=max_k - min_k) as (points, n_points):
-        if method == "own":
-            scaling = None
-            # A traversal passes through the seeds of every smaller k on its way.
-            seeds = farthest_first(points, features, max_k - 1, seed)
-            starts = {k: seed_centres(seeds[:k], features) for k in range(min_k, len(seeds) + 1)}
-            fits = fit_many(points, starts, max_iter)
-        else:
-            scaling = Scaling.fit(points, features)
-            points = fit_points(scaling.transform(points), features)
-            ks = range(min_k, min(max_k, n_points + 1))
-            fitted = side_by_side(table.sparkSession, lambda k: mllib_fit(points, features, k, seed, max_iter), ks)
-            fits = dict(zip(ks, fitted))
-        if not fits:
+        starts = _starts_per_k(points, features, range(min_k, min(max_k, n_points + 1)), method, seed)
+        if not starts:
             return []
+        fits = fit_many(points, starts, max_iter, SCALED_TOL if scaling else DEFAULT_TOL)
         sums = sums_per_fit(points, final_centres(fits))
+        for k in starts if scaling else ():
+            fits[k], sums[k] = with_centres_relocated(points, fits[k], sums[k], max_iter, SCALED_TOL, seed or 0)
         scores = silhouette_per_fit(points, final_centres(fits))
     best = _first_highest(scores, EQUAL_SCORES)
     models = {k: ClusterModel(fit.centres, fit.n_iter, fit.converged, scaling) for k, fit in fits.items()}
@@ -183,6 +180,17 @@ def cluster_stability(
     return local_table(table.sparkSession, rows, with_doubles(report.schema, features))
 
 
+def _starts_per_k(points: DataFrame, features: Sequence[str], ks: range, method: str, seed: int | None) -> Fits:
+    """Seed once for the largest k. A traversal passes through the smaller ones, and candidates reduce to any."""
+    if not ks:
+        return {}
+    if method == "own":
+        seeds = farthest_first(points, features, ks[-1], seed)
+        return {k: seed_centres(seeds[:k], features) for k in ks if k <= len(seeds)}
+    drawn = draw_candidates(points, features, ks[-1], seed)
+    return {k: drawn.reduced_to(k, seed).padded_to(k) for k in ks}
+
+
 def _stability_report(overlaps: DataFrame) -> DataFrame:
     matches = (
         overlaps.selectExpr(

@@ -14,7 +14,7 @@ from flockwise.functions.moments import mean_and_deviation, pool_rows, row_momen
 from flockwise.operators.features import check_features, unpivot_features
 from flockwise.operators.ordering import first_per_group
 from flockwise.operators.quantiles import LOWER_MIDDLE, UPPER_MIDDLE, order_statistics, position_at
-from flockwise.runtime import collect_at_most, local_table, persisted
+from flockwise.runtime import collect_at_most, local_table, persisted, working_set
 
 
 def clustered(labelled: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def outliers(labelled: DataFrame, share: Fraction = Fraction(99, 100), distance_
     The threshold is the exact distance at position ``ceiling(share * n)`` among the cluster's n rows.
     """
     distances = clustered(labelled).select(F.col(CLUSTER).alias("group"), column(distance_col).alias("value"))
-    with persisted(distances) as values:
+    with working_set(distances) as (values, _):
         found = {cluster: value for cluster, (value,) in order_statistics(values, [position_at(share)]).items()}
     thresholds = local_table(labelled.sparkSession, found.items(), f"{CLUSTER} int, threshold double")
     # This first filter needs no join, so Catalyst can apply it before any shuffle in the input.

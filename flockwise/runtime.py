@@ -19,7 +19,10 @@ from flockwise.sources.folders import scratch_folder
 
 # With fewer rows than this, starting a task costs more than running it.
 MIN_ROWS_PER_TASK = 100_000
+# About two seconds of a plain pass.
+MAX_ROWS_PER_TASK = 20_000_000
 CONCURRENT_JOBS = 4
+STORAGE_LEVEL_SETTING = "spark.flockwise.storageLevel"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -49,13 +52,15 @@ def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
 def persisted(table: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for the length of a block. Lineage is kept, so lost partitions are rebuilt.
 
-    A table that the caller has cached already stays cached.
+    The session's ``STORAGE_LEVEL_SETTING`` names the level. ``NONE`` reads the source again in every
+    pass, for tables that outgrow the executors' disks. A table that the caller has cached stays cached.
     """
-    if table.storageLevel != StorageLevel.NONE:
+    level = getattr(StorageLevel, table.sparkSession.conf.get(STORAGE_LEVEL_SETTING, "MEMORY_AND_DISK_DESER"))
+    if level == StorageLevel.NONE or table.storageLevel != StorageLevel.NONE:
         yield table
         return
     try:
-        yield table.persist()
+        yield table.persist(level)
     finally:
         table.unpersist()
 
@@ -64,19 +69,19 @@ def persisted(table: DataFrame) -> Iterator[DataFrame]:
 def working_set(table: DataFrame, work_per_row: int = 1) -> Iterator[tuple[DataFrame, int]]:
     """Cache a table for repeated passes, and yield it with its row count.
 
-    A table that would leave most cores idle is spread out once. A small one is folded into fewer
-    partitions, as its passes are bound by task start-up. Large tables stay as they were read.
-    ``work_per_row`` tells how many plain assignments one row costs in each pass.
+    A table that would leave most cores idle is spread out once. One whose partitions are tiny is
+    folded into fewer, as its passes would be bound by task start-up. ``work_per_row`` tells how many
+    plain assignments one row costs in each pass.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
     with ExitStack() as stack:
         held = stack.enter_context(persisted(table))
         per_partition = held.groupBy(F.spark_partition_id()).count()
         rows, filled = per_partition.selectExpr("coalesce(sum(count), 0)", "count(*)").collect()[0]
-        wanted = max(1, min(cores, math.ceil(rows * work_per_row / MIN_ROWS_PER_TASK)))
-        if 0 < 2 * filled <= wanted:
+        work, cores = rows * work_per_row, table.sparkSession.sparkContext.defaultParallelism
+        wanted = max(1, min(cores, math.ceil(work / MIN_ROWS_PER_TASK)), work // MAX_ROWS_PER_TASK)
+        if 0 < 2 * filled <= min(wanted, cores):
             held = stack.enter_context(persisted(held.repartition(wanted)))
-        elif wanted < cores:
+        elif wanted < cores or filled >= 4 * wanted:
             held = held.coalesce(wanted)
         yield held, rows
 

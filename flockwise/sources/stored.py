@@ -91,9 +91,9 @@ class AppendTable(_VersionedFolder):
         if not self.has(batch):
             self._write(batch, DELTA, rows)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those numbered below ``before``."""
-        return self._read(self.commits(before))
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._read(self.commits())
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch added."""

@@ -14,7 +14,7 @@ from flockwise.functions.periods import utc_day
 from flockwise.model import ClusterModel
 from flockwise.operators.statistics import clustered
 from flockwise.sources.stored import AppendTable, KeyedTable
-from flockwise.streaming.labels import first_deliveries
+from flockwise.streaming.labels import append_first_deliveries
 from flockwise.streaming.runner import run_available
 
 DAY_KEYS = ["measured_day", CLUSTER]
@@ -53,7 +53,7 @@ def daily_statistics(
     daily = KeyedTable(spark, f"{output}/daily", DAY_KEYS, "batch", DAILY_SCHEMA)
 
     def store(batch: DataFrame, number: int) -> None:
-        counted.append(number, first_deliveries(batch, number, identity, counted))
+        append_first_deliveries(counted, number, batch, identity)
         added = (
             counted.read_batch(number)
             .groupBy(DAY_KEYS)

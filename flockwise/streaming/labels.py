@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flockwise.functions.columns import CLUSTER, columns
+from flockwise.functions.columns import all_finite, columns
 from flockwise.model import ClusterModel
 from flockwise.runtime import persisted
 from flockwise.sources.delimited import Layout, accepted_lines, rejected_lines, rename_key
@@ -16,21 +15,18 @@ from flockwise.sources.stored import AppendTable, within_range_of
 from flockwise.streaming.runner import run_available
 
 
-def first_deliveries(batch: DataFrame, number: int, identity: Sequence[str], *stored: AppendTable) -> DataFrame:
-    """The rows of a batch, once each, whose ``identity`` no earlier batch has stored.
+def append_first_deliveries(table: AppendTable, number: int, batch: DataFrame, identity: Sequence[str]) -> None:
+    """Append those rows of a batch, once each, whose ``identity`` the table does not hold yet.
 
     A copy may come any time later, so no watermark could ever clear a state store of the identities.
-    The stored tables serve as that memory instead, and are read only where their range of the first
-    identity column overlaps the batch's.
+    The table serves as that memory instead, and is read only where its range of the first identity
+    column overlaps the batch's.
     """
     fresh = batch.distinct()
-    earlier = [table for table in stored if table.commits(before=number)]
-    if earlier:
-        overlapping = within_range_of(batch, identity[0])
-        for table in earlier:
-            seen = table.read(before=number).where(overlapping).select(columns(identity))
-            fresh = fresh.join(seen, list(identity), "left_anti")
-    return fresh.select(columns(batch.columns))
+    if table.commits():
+        seen = table.read().where(within_range_of(batch, identity[0])).select(columns(identity))
+        fresh = fresh.join(seen, list(identity), "left_anti")
+    table.append(number, fresh.select(columns(batch.columns)))
 
 
 def label_stream(stream: DataFrame, model: ClusterModel, identity: Sequence[str], output: str) -> DataFrame:
@@ -39,16 +35,19 @@ def label_stream(stream: DataFrame, model: ClusterModel, identity: Sequence[str]
     Rows with the same ``identity`` must be copies, and are stored once however late they come. Rows
     with a null, NaN or infinite feature go to ``quarantine`` instead.
     """
-    labelled = model.transform(stream, distance_col="distance")
-    labels = AppendTable(stream.sparkSession, f"{output}/labels", labelled.schema)
+    usable = all_finite(model.features)
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return model.transform(rows, distance_col="distance").where(usable)
+
+    labels = AppendTable(stream.sparkSession, f"{output}/labels", labelled(stream).schema)
     quarantine = AppendTable(stream.sparkSession, f"{output}/quarantine", stream.schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        with persisted(first_deliveries(batch, number, identity, labels, quarantine)) as fresh:
-            labels.append(number, fresh.where(F.col(CLUSTER).isNotNull()))
-            quarantine.append(number, fresh.where(F.col(CLUSTER).isNull()).select(columns(stream.columns)))
+        append_first_deliveries(labels, number, labelled(batch), identity)
+        append_first_deliveries(quarantine, number, batch.where(~usable), identity)
 
-    run_available(labelled, output, store)
+    run_available(stream, output, store)
     return labels.read()
 
 

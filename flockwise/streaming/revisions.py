@@ -15,7 +15,7 @@ from flockwise.functions.periods import in_utc_month, utc_month
 from flockwise.model import ClusterModel
 from flockwise.operators.ordering import latest_per_key
 from flockwise.operators.statistics import clustered
-from flockwise.runtime import local_table, persisted
+from flockwise.runtime import local_table, working_set
 from flockwise.sources.stored import AppendTable, KeyedTable
 
 STATISTICS_SCHEMA = f"{CLUSTER} int, moments {MOMENTS_TYPE}, peak_m2 double, batch_month date"
@@ -83,7 +83,7 @@ def incremental_statistics(rows: RevisedRows, model: ClusterModel, output: str)
     for number, month, batch in rows.monthly_batches():
         if members.has(number):
             continue
-        with persisted(contributions(batch)) as offered:
+        with working_set(contributions(batch), work_per_row=10) as (offered, _):
             changes = _changes(offered, members.lookup(offered), rows.key, rows.version)
             state = _applied(statistics.read_last_batch(before=number), changes).collect()
             if any(map(_has_lost_accuracy, state)):

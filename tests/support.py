@@ -87,14 +87,14 @@ def write_files(folder, files):
 
 @contextmanager
 def session_settings(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
+    """Apply settings that the test session leaves at their defaults, for the length of a block."""
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        for name in settings:
+            spark.conf.unset(name)
 
 
 def _sort_key(row):

@@ -6,12 +6,12 @@ from flockwise import Centres, ClusterModel, cluster, cluster_statistics, lloyd_
 from flockwise.errors import InvalidClusterCount, InvalidFeatures, InvalidMethod, InvalidSeeding
 from flockwise.operators import passes
 from flockwise.operators.features import fit_points
-from flockwise.operators.lloyd import iterate, pass_history, sums_per_fit
+from flockwise.operators.lloyd import cluster_sums, iterate, pass_history, sums_per_fit
 from flockwise.operators.passes import fit_centres
 from flockwise.operators.relocation import with_centres_relocated
-from flockwise.runtime import working_set
+from flockwise.runtime import persisted, working_set
 from tests import brute_force
-from tests.support import INF, NAN, assert_same_rows, blobs, matrix_of, matrix_table, plane
+from tests.support import INF, NAN, assert_same_rows, blobs, matrix_of, matrix_table, plane, session_settings
 
 XY = ["x", "y"]
 SQUARES = [(0, 0), (0, 2), (2, 0), (2, 2), (10, 10), (10, 12), (12, 10), (12, 12)]
@@ -137,9 +137,9 @@ def test_a_wasted_centre_is_moved_to_where_two_groups_share_one(spark):
     points = fit_points(plane(spark, [(x, y) for x in (0, 100, 120) for y in (-1, 1)]), XY)
     stuck = fit_centres(points, Centres.of(XY, [(0, -1), (0, 1), (110, 0)]))
     assert stuck.converged and stuck.centres.coords[2].tolist() == [110, 0]
-    freed = with_centres_relocated(points, stuck, max_iter=20, tol=0, seed=0)
-    assert sorted(freed.centres.coords.tolist()) == [[0, 0], [100, 0], [120, 0]]
-    assert with_centres_relocated(points, freed, max_iter=20, tol=0, seed=0) is freed
+    freed, sums = with_centres_relocated(points, stuck, cluster_sums(points, stuck.centres), 20, tol=0, seed=0)
+    assert sorted(freed.centres.coords.tolist()) == [[0, 0], [100, 0], [120, 0]] and sums.costs.sum() == 6
+    assert with_centres_relocated(points, freed, sums, 20, tol=0, seed=0)[0] is freed
 
 
 @pytest.mark.parametrize("method", ["own", "lib"])
@@ -197,6 +197,13 @@ def test_a_fit_survives_the_loss_of_its_cache(spark):
     np.testing.assert_allclose(fit.centres.coords, brute_force.lloyd(matrix, matrix[:3])[0])
 
 
+def test_caching_can_be_turned_off(spark):
+    with session_settings(spark, {"spark.flockwise.storageLevel": "NONE"}):
+        with persisted(plane(spark, SQUARES)) as table:
+            assert table.storageLevel == StorageLevel.NONE
+        assert lloyd_kmeans(table, "id", XY, 2).centres.coords.tolist() == [[1, 1], [11, 11]]
+
+
 def test_fits_release_their_own_cache_and_leave_the_callers_alone(spark):
     spark.catalog.clearCache()
     table = plane(spark, SQUARES)

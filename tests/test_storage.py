@@ -33,7 +33,7 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     for batch in (0, 1, 1, 0):
         table.append(batch, spark.range(batch, batch + 1))
     assert_same_rows(table.read(), [(0,), (1,)])
-    assert_same_rows(table.read(before=1), [(0,)])
+    assert_same_rows(table.read_last_batch(before=1), [(0,)])
 
 
 def test_upserts_keep_the_highest_version_and_merge_now_and_then(spark, tmp_path):
