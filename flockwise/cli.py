@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from flockwise.errors import InvalidRequest
@@ -26,13 +27,13 @@ SHOWN_ROWS = 30
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A refused request ends the program with its reason and exit status 2."""
+    """Run one command. A bad request, path or column name ends the program with its reason and exit status 2."""
     parser = _parser()
     args = parser.parse_args(argv)
     try:
         args.run(args)
-    except (InvalidRequest, FileNotFoundError) as refusal:
-        parser.exit(2, f"{parser.prog}: {refusal}\n")
+    except (InvalidRequest, FileNotFoundError, AnalysisException) as refusal:
+        parser.exit(2, f"{parser.prog}: {str(refusal).splitlines()[0]}\n")
 
 
 def _fit(args: argparse.Namespace) -> None:

@@ -4,7 +4,7 @@
 class InvalidRequest(ValueError):
     """A fit cannot run as asked. ``status`` names the reason for reports."""
 
-    status: str
+    status = "bad_request"
 
 
 class InvalidMethod(InvalidRequest):

@@ -38,6 +38,10 @@ class Metric:
 SQUARED_EUCLIDEAN = Metric("({x} - {c}) * ({x} - {c})", lambda x, c: np.square(x - c))
 CITY_BLOCK = Metric("abs({x} - {c})", lambda x, c: np.abs(x - c))
 NEGATIVE_DOT = Metric("-({x} * {c})", lambda x, c: -(x * c))
+# Squared distance over the features that a point has, where NaN marks the ones it lacks.
+SQUARED_WHERE_PRESENT = Metric(
+    "nanvl(({x} - {c}) * ({x} - {c}), 0D)", lambda x, c: np.where(np.isnan(x), 0.0, np.square(x - c))
+)
 
 
 def squared_distance(left: Sequence[str], right: Sequence[str]) -> Column:

@@ -1,73 +1,45 @@
-"""Finding each point's nearest centre, row by row and without a shuffle.
-
-Small models are unrolled into generated JVM code. Beyond ``MAX_UNROLLED_TERMS`` that code stops
-being compiled well, and a matrix product over Arrow batches takes over. Both give the same answer:
-ties go to the lowest cluster number.
-"""
+"""Labelling the rows of a table or stream with given centres. Ties go to the lowest cluster number."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.centres import Centres
 from flockwise.functions.columns import (
     CLUSTER,
-    COORDS,
     DISTANCE,
-    DISTANCES,
-    FIT,
     POSITION,
     all_finite,
     column,
     columns,
-    computed_once,
-    coords_sql,
     double_sql,
     finite_sql,
     is_finite,
     quoted,
 )
-from flockwise.functions.kernels import as_lists, as_matrix, nearest, split_by_fit
-from flockwise.functions.metrics import SQUARED_EUCLIDEAN, Metric
+from flockwise.functions.metrics import SQUARED_EUCLIDEAN, SQUARED_WHERE_PRESENT, Metric
 from flockwise.operators.features import check_features, check_new_columns
-
-# Centres times features. Whole-stage code generation ends at 100 columns, and the JIT at 8 KB a method.
-MAX_UNROLLED_TERMS = 72
-ROUNDING_ALLOWANCE = 1e-12
-
-# Squared distance over the features that a row has, where NaN marks the ones it lacks.
-SQUARED_WHERE_PRESENT = Metric(
-    "nanvl(({x} - {c}) * ({x} - {c}), 0D)", lambda x, c: np.where(np.isnan(x), 0.0, np.square(x - c))
-)
-
-Fits = Mapping[int, Centres]
+from flockwise.operators.scans import is_unrolled, nearest_per_fit, ranked_centres, with_smallest
 
 
 def assign_clusters(
-    table: DataFrame,
-    centres: Centres,
-    cluster_col: str = CLUSTER,
-    distance_col: str | None = None,
-    metric: Metric = SQUARED_EUCLIDEAN,
+    table: DataFrame, centres: Centres, cluster_col: str = CLUSTER, distance_col: str | None = None
 ) -> DataFrame:
-    """Add each row's nearest cluster, and its distance if ``distance_col`` is given. Works on streams too.
+    """Add each row's nearest cluster, and the Euclidean distance to it if ``distance_col`` is given.
 
-    Every row and column is kept. A row with a null, NaN or infinite feature gets nulls. Under the
-    default metric the distance is Euclidean; under any other it is the metric's own value.
+    Every row and column is kept, and nothing is joined or shuffled. A row with a null, NaN or
+    infinite feature gets nulls.
     """
     check_features(table, centres.features)
     check_new_columns(table, cluster_col, distance_col)
     usable = all_finite(centres.features)
-    added = [F.when(usable, _cluster_at(centres, F.col(POSITION))).alias(cluster_col)]
+    added = [F.when(usable, cluster_at(centres, F.col(POSITION))).alias(cluster_col)]
     if distance_col:
-        distance = F.sqrt(DISTANCE) if metric == SQUARED_EUCLIDEAN else F.col(DISTANCE)
-        added.append(F.when(usable, distance).alias(distance_col))
-    return _with_nearest(table, centres, metric, unusable_as=0.0).select(*columns(table.columns), *added)
+        added.append(F.when(usable, F.sqrt(DISTANCE)).alias(distance_col))
+    return _with_nearest(table, centres, SQUARED_EUCLIDEAN, unusable_as=0.0).select(*columns(table.columns), *added)
 
 
 def assign_incomplete(table: DataFrame, centres: Centres) -> DataFrame:
@@ -84,107 +56,31 @@ def assign_incomplete(table: DataFrame, centres: Centres) -> DataFrame:
         of_centre = F.get(F.expr(f"array({', '.join(map(double_sql, values))})"), position)
         filled[name] = F.when(is_finite(name), column(name).cast("double")).otherwise(of_centre)
     return (
-        _with_nearest(counted, centres, SQUARED_WHERE_PRESENT, unusable_as=np.nan)
+        _with_nearest(counted, centres, SQUARED_WHERE_PRESENT, unusable_as=math.nan)
         .withColumns(filled)
-        .select(*columns(counted.columns), _cluster_at(centres, position).alias(CLUSTER))
+        .select(*columns(counted.columns), cluster_at(centres, position).alias(CLUSTER))
     )
 
 
-def nearest_centres(points: DataFrame, centres: Centres, count: int) -> DataFrame:
-    """Add the arrays ``clusters`` and ``distances``: each usable point's ``count`` nearest centres, in order."""
+def nearest_centres(table: DataFrame, centres: Centres, count: int) -> DataFrame:
+    """The usable rows with the arrays ``clusters`` and ``distances``: their ``count`` nearest centres, in order."""
     if not 1 <= count <= len(centres):
         raise ValueError(f"count must be between 1 and the {len(centres)} centres")
-    check_features(points, centres.features)
-    check_new_columns(points, "clusters", "distances")
-    coords = F.array(*[column(name).cast("double") for name in centres.features])
-    usable = points.where(all_finite(centres.features))
-    return usable.select("*", F.inline(F.array(_ranking_udf(centres, count)(coords))))
-
-
-def near_a_border(points: DataFrame, centres: Centres, margin: float) -> DataFrame:
-    """The ``fit_points`` whose second-nearest centre is at most ``margin`` farther away than their nearest."""
-    if len(centres) == 1:
-        return points.limit(0)
-    if is_unrolled(points, {0: centres}):
-        measured = distances_per_fit(points, {0: centres}).select(
-            "*", computed_once({"__two": F.sort_array(DISTANCES)})
-        )
-        first, second = "sqrt(__two[0])", "sqrt(__two[1])"
-    else:
-        ranked = _ranking_udf(centres, 2)(F.expr(coords_sql(points, centres.features)))
-        measured = points.select("*", computed_once({"__two": ranked["distances"]}))
-        first, second = "__two[0]", "__two[1]"
-    near = f"{second} <= ({first} + {double_sql(margin)}) * {double_sql(1 + ROUNDING_ALLOWANCE)}"
-    return measured.where(near).select(columns(points.columns))
-
-
-def distances_per_fit(points: DataFrame, fits: Fits, metric: Metric = SQUARED_EUCLIDEAN) -> DataFrame:
-    """Add ``DISTANCES``: the array of a point's distances to all centres of a fit, in cluster order.
-
-    ``points`` come from ``fit_points`` or ``vector_points``. Points with a ``FIT`` column meet
-    only that fit, and are left out if it is not among ``fits``. Points without one get a row for
-    each fit, so that one scan serves them all. Smaller fits repeat their last centre to fill the array.
-    """
-    features, coords = features_of(fits), _padded_coords(fits)
-    if not is_unrolled(points, fits):
-        measure = _distances_udf(coords, metric)
-        return with_fit(points, fits).withColumn(DISTANCES, measure(FIT, F.expr(coords_sql(points, features))))
-    width = max(map(len, fits.values()))
-    names = [[f"__c{position}_{axis}" for axis in range(len(features))] for position in range(width)]
-    terms = ", ".join(metric.sql(map(quoted, features), centre) for centre in names)
-    values = {fit: matrix.ravel() for fit, matrix in coords.items()}
-    return with_parameters(points, [name for centre in names for name in centre], values).selectExpr(
-        *[quoted(name) for name in points.columns if name != FIT], FIT, f"array({terms}) AS {DISTANCES}"
-    )
-
-
-def nearest_per_fit(points: DataFrame, fits: Fits, metric: Metric = SQUARED_EUCLIDEAN) -> DataFrame:
-    """Add the ``POSITION`` of the nearest centre within its fit, and the ``DISTANCE`` to it.
-
-    Points meet fits as in ``distances_per_fit``.
-    """
-    if is_unrolled(points, fits):
-        return _pick_smallest(distances_per_fit(points, fits, metric))
-    found = _nearest_udf({fit: centres.coords for fit, centres in fits.items()}, metric)
-    coords = F.expr(coords_sql(points, features_of(fits)))
-    return with_fit(points, fits).select("*", F.inline(F.array(found(FIT, coords))))
-
-
-def with_parameters(points: DataFrame, names: Sequence[str], values: Mapping[int, Sequence[float]]) -> DataFrame:
-    """Add each fit's numbers to its points as columns.
-
-    As literals they would be baked into the generated code, which every pass would then compile and
-    warm up anew. As columns they leave the code unchanged, and all passes share one hot class.
-    """
-    if FIT in points.columns:
-        fields = [pa.field(FIT, pa.int32(), False), *[pa.field(name, pa.float64(), False) for name in names]]
-        table = pa.table([list(values), *np.array(list(values.values())).T], schema=pa.schema(fields))
-        return points.join(F.broadcast(points.sparkSession.createDataFrame(table)), FIT)
-    rows = ", ".join(f"struct({fit}, {', '.join(map(double_sql, row))})" for fit, row in values.items())
-    return points.selectExpr("*", f"inline(array({rows})) AS ({', '.join([FIT, *names])})")
-
-
-def with_fit(points: DataFrame, fits: Fits) -> DataFrame:
-    """One row per point and fit that it meets, with that fit's number as ``FIT``."""
-    numbers = ", ".join(map(str, fits))
-    if FIT in points.columns:
-        return points.where(f"{FIT} IN ({numbers})")
-    return points.selectExpr("*", f"explode(array({numbers})) AS {FIT}")
-
-
-def is_unrolled(points: DataFrame, fits: Fits) -> bool:
-    """Whether the distances of these fits are generated JVM code, and not a matrix product."""
-    return COORDS not in points.columns and all(centres.coords.size <= MAX_UNROLLED_TERMS for centres in fits.values())
+    check_features(table, centres.features)
+    check_new_columns(table, "clusters", "distances")
+    ranked = ranked_centres(F.array(*[column(name).cast("double") for name in centres.features]), centres, count)
+    return table.where(all_finite(centres.features)).select("*", F.inline(F.array(ranked)))
 
 
-def features_of(fits: Fits) -> tuple[str, ...]:
-    """The features, which all fits of one scan share."""
-    (features,) = {centres.features for centres in fits.values()}
-    return features
+def cluster_at(centres: Centres, position: Column) -> Column:
+    """The number of the cluster whose centre is at a position."""
+    if centres.clusters == tuple(range(len(centres))):
+        return position
+    return F.get(F.expr(f"array({', '.join(map(str, centres.clusters))})"), position)
 
 
 def _with_nearest(table: DataFrame, centres: Centres, metric: Metric, unusable_as: float) -> DataFrame:
-    """Add ``POSITION`` and ``DISTANCE`` to rows of any quality, along with working columns."""
+    """Add ``POSITION`` and ``DISTANCE`` to rows of any quality. The plan runs once, so the centres are literals."""
     inputs = [f"__x{axis}" for axis in range(len(centres.features))]
     prepared = table.selectExpr(
         "*",
@@ -196,56 +92,5 @@ def _with_nearest(table: DataFrame, centres: Centres, metric: Metric, unusable_a
     fits = {0: centres.on_columns(inputs)}
     if not is_unrolled(prepared, fits):
         return nearest_per_fit(prepared, fits, metric)
-    terms = ", ".join(metric.sql(inputs, map(double_sql, centre)) for centre in centres.coords)
-    return _pick_smallest(prepared.selectExpr("*", f"array({terms}) AS {DISTANCES}"))
-
-
-def _pick_smallest(measured: DataFrame) -> DataFrame:
-    smallest = f"array_min({DISTANCES})"
-    picked = {POSITION: F.expr(f"int(array_position({DISTANCES}, {smallest})) - 1"), DISTANCE: F.expr(smallest)}
-    return measured.select("*", computed_once(picked)).drop(DISTANCES)
-
-
-def _cluster_at(centres: Centres, position: Column) -> Column:
-    if centres.clusters == tuple(range(len(centres))):
-        return position
-    return F.get(F.expr(f"array({', '.join(map(str, centres.clusters))})"), position)
-
-
-def _padded_coords(fits: Fits) -> dict[int, np.ndarray]:
-    width = max(map(len, fits.values()))
-    return {fit: centres.padded_to(width).coords for fit, centres in fits.items()}
-
-
-def _nearest_udf(coords: Mapping[int, np.ndarray], metric: Metric):
-    @F.arrow_udf(f"{POSITION} int, {DISTANCE} double")
-    def nearest_centre(fit: pa.Array, values: pa.Array) -> pa.Array:
-        positions, distances = np.empty((len(fit), 1), dtype=np.int32), np.empty((len(fit), 1))
-        for number, rows, points in split_by_fit(fit, values):
-            positions[rows], distances[rows] = nearest(points, coords[number], metric)
-        return pa.StructArray.from_arrays([positions.ravel(), distances.ravel()], [POSITION, DISTANCE])
-
-    return nearest_centre
-
-
-def _ranking_udf(centres: Centres, count: int):
-    coords, clusters = centres.coords, np.array(centres.clusters, dtype=np.int32)
-
-    @F.arrow_udf("clusters array<int>, distances array<double>")
-    def ranked_centres(values: pa.Array) -> pa.Array:
-        positions, squares = nearest(as_matrix(values), coords, SQUARED_EUCLIDEAN, count)
-        ranked = [as_lists(clusters[positions]), as_lists(np.sqrt(squares))]
-        return pa.StructArray.from_arrays(ranked, ["clusters", "distances"])
-
-    return ranked_centres
-
-
-def _distances_udf(coords: Mapping[int, np.ndarray], metric: Metric):
-    @F.arrow_udf("array<double>")
-    def centre_distances(fit: pa.Array, values: pa.Array) -> pa.Array:
-        distances = np.empty((len(fit), max(map(len, coords.values()))))
-        for number, rows, points in split_by_fit(fit, values):
-            distances[rows] = metric.between(points[:, None], coords[number][None])
-        return as_lists(distances)
-
-    return centre_distances
+    distances = [metric.sql(inputs, map(double_sql, centre)) for centre in centres.coords]
+    return with_smallest(prepared, [quoted(name) for name in table.columns], distances)

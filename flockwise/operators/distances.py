@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from flockwise.centres import Centres
 from flockwise.functions.columns import CLUSTER, DISTANCES, KEY, all_finite, column, quoted
 from flockwise.functions.metrics import squared_distance
-from flockwise.operators.assignment import distances_per_fit
 from flockwise.operators.features import check_features, check_new_columns, fit_points
 from flockwise.operators.joins import salted_join
+from flockwise.operators.scans import distances_per_fit
 from flockwise.runtime import collect_at_most, task_count
 
 # Rows and columns of the wide matrix are labelled with this prefix and their key.

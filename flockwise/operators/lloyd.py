@@ -19,8 +19,8 @@ from flockwise.centres import Centres
 from flockwise.functions.columns import CLUSTER, COORDS, DISTANCE, FIT, POSITION, column, coords_sql, quoted
 from flockwise.functions.kernels import nearest, split_by_fit, sums_by_position
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN, Metric, squared_distance
-from flockwise.operators.assignment import Fits, features_of, is_unrolled, nearest_per_fit, with_fit
 from flockwise.operators.features import fit_points
+from flockwise.operators.scans import Fits, features_of, is_unrolled, nearest_per_fit, with_fit
 from flockwise.runtime import local_table
 
 DEFAULT_MAX_ITER = 100
@@ -91,7 +91,7 @@ def sums_per_fit(
 ) -> dict[int, ClusterSums]:
     """Assign the points under every fit and add them up, in one scan."""
     if weight or is_unrolled(points, fits):
-        return sum_assigned(nearest_per_fit(points, fits, metric), fits, weight)
+        return sum_assigned(nearest_per_fit(points, fits, metric, filterable=False), fits, weight)
     return _sum_in_batches(points, fits, metric)
 
 

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 
 from flockwise.centres import Centres
 from flockwise.functions.columns import CLUSTER, quoted
-from flockwise.operators.assignment import with_parameters
 from flockwise.operators.features import check_new_columns, fit_points, usable_rows
 from flockwise.operators.fitting import check_k
 from flockwise.operators.lloyd import cluster_sums
 from flockwise.operators.passes import fit_centres
 from flockwise.operators.scaling import Scaling
+from flockwise.operators.scans import with_parameters
 from flockwise.operators.seeding import farthest_first, seed_centres
 from flockwise.runtime import working_set
 

@@ -16,7 +16,7 @@ from flockwise.errors import InvalidClusterCount
 from flockwise.functions.columns import DISTANCE, POSITION, columns, quoted
 from flockwise.functions.kernels import nearest, sums_by_position
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN
-from flockwise.operators.assignment import nearest_per_fit
+from flockwise.operators.scans import nearest_per_fit
 from flockwise.runtime import persisted
 
 DEFAULT_STEPS = 4

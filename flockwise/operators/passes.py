@@ -17,8 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from flockwise.centres import Centres
-from flockwise.operators.assignment import near_a_border
 from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, ClusterSums, Fit, check_limits, cluster_sums
+from flockwise.operators.scans import near_a_border
 from flockwise.runtime import working_set
 
 # A pass over fewer points than this takes no longer than starting it.

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from flockwise.centres import Centres
 from flockwise.functions.columns import CLUSTER, POSITION, column
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN
-from flockwise.operators.assignment import nearest_per_fit
 from flockwise.operators.distances import distance_to_own_centre
 from flockwise.operators.features import fit_points, unpivot_features
 from flockwise.operators.lloyd import sum_assigned
+from flockwise.operators.scans import nearest_per_fit
 from flockwise.operators.statistics import clustered
 from flockwise.runtime import local_table, side_by_side, working_set
 

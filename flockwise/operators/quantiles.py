@@ -1,8 +1,8 @@
 """Exact order statistics of a few very large groups, without sorting or gathering their values.
 
 Each scan counts the values in equal-width buckets and keeps the bucket that holds the wanted
-position. The search ends when that bucket's least and greatest value are equal. Tasks count before
-they shuffle, so the work is even whatever the groups' sizes are, and two or three scans are usual.
+position. The search ends once the answer is that bucket's least or greatest value. Tasks count
+before they shuffle, so the work is even whatever the groups' sizes are. Two or three scans are usual.
 """
 
 from __future__ import annotations
@@ -89,6 +89,12 @@ def _narrow(values: DataFrame, searches: Sequence[_Search], positions: Sequence[
         histogram.withColumns({"below": F.sum("size").over(search) - F.col("size"), "n": F.sum("size").over(whole)})
         .selectExpr("*", f"posexplode(if(rank IS NULL, array({', '.join(positions)}), array(rank))) AS (place, wanted)")
         .where("wanted > below AND wanted <= below + size")
-        .selectExpr("group", "coalesce(target, place)", "low", "high", "wanted - below")
+        .selectExpr(
+            "group",
+            "coalesce(target, place)",
+            "if(wanted = below + size, high, low)",
+            "if(wanted = below + 1, low, high)",
+            "wanted - below",
+        )
     )
     return [_Search(*row) for row in hits.collect()]

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from flockwise.functions.columns import DISTANCE, POSITION, columns
 from flockwise.functions.kernels import nearest
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN
-from flockwise.operators.assignment import nearest_per_fit
 from flockwise.operators.lloyd import ClusterSums, Fit, cluster_sums
 from flockwise.operators.passes import fit_centres
+from flockwise.operators.scans import nearest_per_fit
 
 # A move is tried only if it could save this share of the total cost.
 MIN_POSSIBLE_GAIN = 0.2

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from flockwise.centres import Centres
 from flockwise.functions.columns import DISTANCE, FIT, POSITION, quoted
 from flockwise.functions.metrics import CITY_BLOCK
-from flockwise.operators.assignment import Fits, nearest_per_fit, with_parameters
 from flockwise.operators.features import fit_points
 from flockwise.operators.lloyd import cluster_sums, iterate, sum_assigned
 from flockwise.operators.quantiles import LOWER_MIDDLE, order_statistics, position_at
 from flockwise.operators.scaling import Scaling
+from flockwise.operators.scans import Fits, nearest_per_fit, with_parameters
 from flockwise.runtime import working_set
 
 
@@ -65,9 +65,12 @@ def trimmed_kmeans(
             beyond = f"sqrt({DISTANCE}) > __cutoff"
             with_cutoff = with_parameters(assigned.drop(FIT), ["__cutoff"], {0: [cutoff]})
             sums = sum_assigned(with_cutoff, fits, weight=f"if({beyond}, 0D, 1D)", tally=beyond)[0]
-            centres, guesses = sums.means(), {0: (0.9 * cutoff, 1.1 * cutoff)}
-            if fits[0].largest_shift(centres) == 0:
+            centres = sums.means()
+            shift = fits[0].largest_shift(centres)
+            if shift == 0:
                 break
+            # No distance changes by more than the centres moved, so neither does the cutoff.
+            guesses = {0: (cutoff - shift, cutoff + shift)}
     report = centres.to_table(
         table.sparkSession, n_kept=sums.sizes.astype(np.int64), n_trimmed=sums.tallies, cutoff=cutoff
     )

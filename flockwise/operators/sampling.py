@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from flockwise.centres import Centres
 from flockwise.functions.columns import DISTANCE, POSITION, columns
-from flockwise.operators.assignment import nearest_per_fit
 from flockwise.operators.features import fit_points
 from flockwise.operators.lloyd import DEFAULT_MAX_ITER, cluster_sums, fit_many
 from flockwise.operators.oversampling import oversampled
+from flockwise.operators.scans import nearest_per_fit
 from flockwise.runtime import local_table, working_set, written
 
 WEIGHT = "__weight"

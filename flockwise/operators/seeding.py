@@ -19,8 +19,8 @@ from flockwise.centres import Centres, max_centres
 from flockwise.functions.columns import CLUSTER, DISTANCE, FIT, KEY, POSITION, column, coords_sql, quoted
 from flockwise.functions.draws import key_digest, uniform_draw
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN, Metric
-from flockwise.operators.assignment import nearest_per_fit
 from flockwise.operators.features import fit_points, select_features
+from flockwise.operators.scans import nearest_per_fit
 from flockwise.runtime import collect_at_most, local_table, with_doubles, working_set
 
 

@@ -19,13 +19,13 @@ from flockwise.centres import max_centres
 from flockwise.errors import InvalidClusterCount
 from flockwise.functions.columns import CLUSTER, DISTANCE, FIT, KEY, POSITION, quoted
 from flockwise.model import ClusterModel
-from flockwise.operators.assignment import Fits, nearest_per_fit
 from flockwise.operators.features import fit_points
 from flockwise.operators.fitting import MIN_K, SCALED_TOL, check_k, check_method
 from flockwise.operators.lloyd import DEFAULT_TOL, Fit, final_centres, fit_many, sums_per_fit
 from flockwise.operators.oversampling import draw_candidates
 from flockwise.operators.relocation import with_centres_relocated
 from flockwise.operators.scaling import Scaling
+from flockwise.operators.scans import Fits, nearest_per_fit
 from flockwise.operators.seeding import Seed, farthest_first, farthest_first_per_fit, seed_centres
 from flockwise.operators.silhouette import silhouette_per_fit
 from flockwise.runtime import local_table, with_doubles, working_set
@@ -77,10 +77,11 @@ def try_each_k(
         starts = _starts_per_k(points, features, range(min_k, min(max_k, n_points + 1)), method, seed)
         if not starts:
             return []
-        fits = fit_many(points, starts, max_iter, SCALED_TOL if scaling else DEFAULT_TOL)
+        fits = fit_many(points, starts, max_iter, SCALED_TOL if method == "lib" else DEFAULT_TOL)
         sums = sums_per_fit(points, final_centres(fits))
-        for k in starts if scaling else ():
-            fits[k], sums[k] = with_centres_relocated(points, fits[k], sums[k], max_iter, SCALED_TOL, seed or 0)
+        if method == "lib":
+            for k in starts:
+                fits[k], sums[k] = with_centres_relocated(points, fits[k], sums[k], max_iter, SCALED_TOL, seed or 0)
         scores = silhouette_per_fit(points, final_centres(fits))
     best = _first_highest(scores, EQUAL_SCORES)
     models = {k: ClusterModel(fit.centres, fit.n_iter, fit.converged, scaling) for k, fit in fits.items()}
@@ -224,6 +225,5 @@ def _first_highest(scores: Mapping[int, float | None], tolerance: float) -> int
     """The smallest number among those whose score is the highest, within a relative tolerance."""
     scored = {number: score for number, score in scores.items() if score is not None}
     highest = max(scored.values(), default=0.0)
-    return min(
-        (number for number, score in scored.items() if math.isclose(score, highest, rel_tol=tolerance)), default=None
-    )
+    tied = [number for number, score in scored.items() if math.isclose(score, highest, rel_tol=tolerance)]
+    return min(tied, default=None)

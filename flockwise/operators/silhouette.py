@@ -29,9 +29,9 @@ from flockwise.functions.columns import (
     quoted,
 )
 from flockwise.functions.kernels import as_lists, as_matrix, estimate_squared, row_blocks
-from flockwise.operators.assignment import Fits, distances_per_fit, nearest_per_fit
 from flockwise.operators.distances import distance_to_own_centre
 from flockwise.operators.features import fit_points
+from flockwise.operators.scans import Fits, distances_per_fit, nearest_per_fit
 from flockwise.operators.statistics import clustered
 from flockwise.runtime import collect_at_most, local_table, task_count
 

@@ -26,11 +26,12 @@ from flockwise.functions.columns import (
     quoted,
 )
 from flockwise.functions.metrics import NEGATIVE_DOT, SQUARED_EUCLIDEAN, Metric
-from flockwise.operators.assignment import Fits, nearest_per_fit
+from flockwise.operators.assignment import cluster_at
 from flockwise.operators.features import check_new_columns, check_vectors, vector_points
 from flockwise.operators.fitting import check_k
 from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, Fit, cluster_sums, iterate
 from flockwise.operators.passes import fit_centres
+from flockwise.operators.scans import Fits, nearest_per_fit
 from flockwise.operators.seeding import farthest_first, seed_centres
 from flockwise.runtime import working_set
 
@@ -55,7 +56,7 @@ def assign_vectors(table: DataFrame, array_col: str, centres: Centres) -> DataFr
     prepared = table.withColumn("__usable", is_finite_array(array_col, width)).withColumn(COORDS, coords)
     return nearest_per_fit(prepared, {0: centres}).select(
         *columns(table.columns),
-        F.when(usable, F.lit(list(centres.clusters))[F.col(POSITION)]).alias(CLUSTER),
+        F.when(usable, cluster_at(centres, F.col(POSITION))).alias(CLUSTER),
         F.when(usable, F.sqrt(DISTANCE)).alias("distance"),
     )
 

@@ -10,7 +10,7 @@ from flockwise.plans.tables import FEATURES, READING_VERSION, centre_set, curren
 from flockwise.sources.folders import new_folder
 from flockwise.streaming.revisions import RevisedRows, incremental_statistics, upsert_labels
 from flockwise.workflows.requests import run_requests
-from flockwise.workflows.results import score_with_saved_model
+from flockwise.workflows.results import CENTRE_DISTANCE, score_with_saved_model
 from flockwise.workflows.resumable import advance_fit, finish_fit
 
 
@@ -42,7 +42,7 @@ def save_model_and_score(spark: SparkSession, data_dir: str, output: str | None
     model = lloyd_kmeans(profiles(spark, data_dir), "person_id", FEATURES, k=5, skip_unusable=True)
     model.save(spark, f"{output}/model")
     labels = score_with_saved_model(readings(spark, data_dir), f"{output}/model", output)
-    counts = labels.groupBy("cluster").agg(F.count("*").alias("n"), F.avg("distance").alias("mean_distance"))
+    counts = labels.groupBy("cluster").agg(F.count("*").alias("n"), F.avg(CENTRE_DISTANCE).alias("mean_distance"))
     unlabelled = labels.select(F.count_if(F.col("cluster").isNull())).scalar()
     return (
         model.centroid_table(spark)

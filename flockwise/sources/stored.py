@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flockwise.functions.columns import column, columns
+from flockwise.functions.columns import column
 from flockwise.operators.ordering import latest_per_key
 from flockwise.runtime import local_table
 from flockwise.sources.folders import matching, size_in_bytes
@@ -42,19 +42,26 @@ class _VersionedFolder:
         self.path = path
         self._schema = schema
 
-    def commits(self, before: int | None = None) -> list[Commit]:
+    def commits(self) -> list[Commit]:
         """The complete versions, oldest first."""
         found = {}
         for marker in matching(self.spark, self.path, f"[0-9]*-{{{FULL},{DELTA}}}-*/_SUCCESS"):
             location = marker.rpartition("/")[0]
             version, kind, _ = location.rpartition("/")[2].split("-", 2)
             found.setdefault(int(version), Commit(int(version), kind, location))
-        return [found[version] for version in sorted(found) if before is None or version < before]
+        return [found[version] for version in sorted(found)]
 
     def has(self, version: int) -> bool:
         """Whether this version was stored completely."""
         return any(commit.version == version for commit in self.commits())
 
+    def _is_next(self, version: int) -> bool:
+        """False for a version that is stored already. One that was skipped and comes late is refused."""
+        stored = [commit.version for commit in self.commits()]
+        if stored and version < stored[-1] and version not in stored:
+            raise ValueError(f"batch {version} comes after batch {stored[-1]} in {self.path}")
+        return version not in stored
+
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}")
@@ -87,21 +94,21 @@ class AppendTable(_VersionedFolder):
     """A table that grows by numbered batches."""
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        """Add the rows of a batch, unless that batch is there already."""
-        if not self.has(batch):
+        """Add the rows of a batch, unless that batch is there already. Batch numbers rise."""
+        if self._is_next(batch):
             self._write(batch, DELTA, rows)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._read(self.commits())
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those numbered below ``before``."""
+        return self._read([commit for commit in self.commits() if before is None or commit.version < before])
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch added."""
         return self._read([commit for commit in self.commits() if commit.version == batch])
 
-    def read_last_batch(self, before: int | None = None) -> DataFrame:
-        """The rows of the newest batch, or of the newest one numbered below ``before``."""
-        return self._read(self.commits(before)[-1:])
+    def read_last_batch(self) -> DataFrame:
+        """The rows that the newest batch added."""
+        return self._read(self.commits()[-1:])
 
 
 class KeyedTable(_VersionedFolder):
@@ -126,11 +133,9 @@ class KeyedTable(_VersionedFolder):
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Insert new keys and replace outranked rows. ``rows`` has one row per key, and batch numbers rise."""
-        if self.has(batch):
+        if not self._is_next(batch):
             return
         live = self._live()
-        if live and batch < live[-1].version:
-            raise ValueError(f"batch {batch} comes after batch {live[-1].version}")
         if not live:
             self._write(batch, FULL, rows)
         elif self._is_due_for_merging(live):
@@ -144,12 +149,6 @@ class KeyedTable(_VersionedFolder):
         rows = self._read(live)
         return rows if len(live) == 1 else latest_per_key(rows, self.keys, self.precedence)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``. Files outside their key range are not read."""
-        rows = self._read(self._live()).where(within_range_of(wanted, self.keys[0]))
-        found = rows.join(wanted.select(columns(self.keys)), self.keys, "left_semi")
-        return latest_per_key(found, self.keys, self.precedence)
-
     def _live(self) -> list[Commit]:
         """The last full copy and the batches after it."""
         commits = self.commits()

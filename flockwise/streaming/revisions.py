@@ -15,8 +15,8 @@ from flockwise.functions.periods import in_utc_month, utc_month
 from flockwise.model import ClusterModel
 from flockwise.operators.ordering import latest_per_key
 from flockwise.operators.statistics import clustered
-from flockwise.runtime import local_table, working_set
-from flockwise.sources.stored import AppendTable, KeyedTable
+from flockwise.runtime import local_table
+from flockwise.sources.stored import AppendTable, KeyedTable, within_range_of
 
 STATISTICS_SCHEMA = f"{CLUSTER} int, moments {MOMENTS_TYPE}, peak_m2 double, batch_month date"
 # Members keep their moments as three plain columns, which Spark can aggregate without sorting.
@@ -69,7 +69,8 @@ def incremental_statistics(rows: RevisedRows, model: ClusterModel, output: str)
 
     It holds ``(batch_month, cluster, size, mean, se)`` as of each month's end. A month starts from the
     state before it, adds its new versions and takes back the ones they replace. The table ``members``
-    remembers what each key added. It is written last, so a month that was cut short is done again.
+    remembers what each version added. The statistics are stored last, so a month that was cut short
+    is finished by the next call.
     """
     spark = rows.table.sparkSession
 
@@ -78,31 +79,31 @@ def incremental_statistics(rows: RevisedRows, model: ClusterModel, output: str)
         flat = labelled.select(*columns([rows.key, rows.version]), CLUSTER, "part.*")
         return latest_per_key(flat, [rows.key], rows.version)
 
-    members = KeyedTable(spark, f"{output}/members", [rows.key], rows.version, contributions(rows.table).schema)
+    members = AppendTable(spark, f"{output}/members", contributions(rows.table).schema)
     statistics = AppendTable(spark, f"{output}/statistics", STATISTICS_SCHEMA)
     for number, month, batch in rows.monthly_batches():
-        if members.has(number):
+        if statistics.has(number):
             continue
-        with working_set(contributions(batch), work_per_row=10) as (offered, _):
-            changes = _changes(offered, members.lookup(offered), rows.key, rows.version)
-            state = _applied(statistics.read_last_batch(before=number), changes).collect()
-            if any(map(_has_lost_accuracy, state)):
-                everyone = latest_per_key(members.read().unionByName(offered), [rows.key], rows.version)
-                state = _computed_afresh(everyone).collect()
-            kept = [(*row, month) for row in state if row.moments.n]
-            statistics.append(number, local_table(spark, kept, STATISTICS_SCHEMA).coalesce(1))
-            members.upsert(number, offered)
+        members.append(number, contributions(batch))
+        changes = _changes(members.read_batch(number), members.read(before=number), rows.key, rows.version)
+        state = _applied(statistics.read_last_batch(), changes).collect()
+        if any(map(_has_lost_accuracy, state)):
+            state = _computed_afresh(latest_per_key(members.read(), [rows.key], rows.version)).collect()
+        kept = [(*row, month) for row in state if row.moments.n]
+        statistics.append(number, local_table(spark, kept, STATISTICS_SCHEMA).coalesce(1))
     size = F.expr(f"moments.n DIV {len(model.features)} AS size")
     return statistics.read().select("batch_month", CLUSTER, size, *mean_and_deviation("moments"))
 
 
-def _changes(offered: DataFrame, stored: DataFrame, key: str, version: str) -> DataFrame:
+def _changes(offered: DataFrame, earlier: DataFrame, key: str, version: str) -> DataFrame:
     """``(cluster, added, removed)``: the moments of the offered rows that win, and of the stored rows they replace."""
 
     def side(members: DataFrame, name: str, is_added: bool) -> DataFrame:
         change = F.expr(f"struct({CLUSTER}, {MEMBER_MOMENTS} AS part, {is_added} AS is_added) AS {name}")
         return members.select(column(key), column(version).alias(f"{name}_version"), change)
 
+    concerned = earlier.where(within_range_of(offered, key)).join(offered, key, "left_semi")
+    stored = latest_per_key(concerned, [key], version)
     pairs = side(offered, "offered", True).join(side(stored, "stored", False), key, "left")
     winners = pairs.where("stored_version IS NULL OR offered_version > stored_version")
     return (

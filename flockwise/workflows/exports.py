@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flockwise.errors import InvalidFeatures
 from flockwise.functions.columns import columns
 from flockwise.operators.fitting import check_method, cluster
 from flockwise.operators.ordering import number_rows
@@ -41,6 +42,8 @@ def import_exports(
     """
     lines = read_lines(spark, folder)
     layout = Layout.of_files(lines, sep, features=features)
+    if unknown := [name for name in required if name not in layout.features]:
+        raise InvalidFeatures(f"the files lack the features {unknown!r}")
     with persisted(layout.parse(lines, required)) as parsed:
         return _store(rename_key(accepted_lines(parsed), layout.names[0], key), rejected_lines(parsed), output)
 

@@ -12,7 +12,7 @@ from flockwise.model import ClusterModel
 from flockwise.operators.features import check_features
 from flockwise.operators.fitting import check_method, cluster
 from flockwise.runtime import collect_at_most, local_table, side_by_side
-from flockwise.workflows.results import store_clustering
+from flockwise.workflows.results import CENTRE_DISTANCE, store_clustering
 
 MAX_REQUESTS = 100_000
 # What a request may give as centroid_method for the method "own". All three mean farthest-first.
@@ -35,7 +35,7 @@ def run_requests(requests: DataFrame, table: DataFrame, key: str, offered: Seque
         except InvalidRequest as refusal:
             return request.request_id, refusal.status, None, None, None
         labels = store_clustering(table, model, f"{output}/request_{request.request_id}").labels
-        n_points, cost = labels.selectExpr(f"count({CLUSTER})", "sum(distance * distance)").collect()[0]
+        n_points, cost = labels.selectExpr(f"count({CLUSTER})", f"sum(pow({CENTRE_DISTANCE}, 2))").collect()[0]
         return request.request_id, "ok", n_points, *((None, cost) if model.scaling else (cost, None))
 
     rows = side_by_side(spark, carry_out, collect_at_most(requests, MAX_REQUESTS, "requests"))

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from flockwise.model import ClusterModel
 from flockwise.sources.stored import SnapshotTable
 
+# The column of the stored labels that holds a row's distance to its centre, in the model's units.
+CENTRE_DISTANCE = "centre_distance"
+
 
 @dataclass(frozen=True)
 class StoredClustering:
@@ -32,5 +35,5 @@ def score_with_saved_model(table: DataFrame, model_path: str, output: str) -> Da
 
 
 def _store_labels(table: DataFrame, model: ClusterModel, output: str) -> DataFrame:
-    labelled = model.transform(table, distance_col="distance")
+    labelled = model.transform(table, distance_col=CENTRE_DISTANCE)
     return SnapshotTable(table.sparkSession, f"{output}/labels").replace(labelled)

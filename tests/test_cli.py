@@ -43,7 +43,11 @@ def test_a_job_is_listed_and_runs_by_name(spark, tmp_path, data_root, capsys):
 
 
 @pytest.mark.usefixtures("spark")
-def test_a_refused_request_ends_with_its_reason(tmp_path, exports, capsys):
+@pytest.mark.parametrize(
+    ("arguments", "reason"),
+    [(["-k", "5"], "from 1 to 4"), (["--features", "x", "z"], "lack the features"), (["--format", "csv"], "`id`")],
+)
+def test_a_refused_request_ends_with_its_reason(tmp_path, exports, capsys, arguments, reason):
     with pytest.raises(SystemExit) as ending:
-        main(["fit", exports, "--features", "x", "y", "-k", "5", "--output", str(tmp_path / "fit")])
-    assert ending.value.code == 2 and "from 1 to 4" in capsys.readouterr().err
+        main(["fit", exports, "--features", "x", "y", "-k", "2", "--output", str(tmp_path / "fit"), *arguments])
+    assert ending.value.code == 2 and reason in capsys.readouterr().err

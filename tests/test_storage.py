@@ -30,10 +30,12 @@ def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):
 def test_a_batch_is_appended_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id long")
     assert table.read().isEmpty()
-    for batch in (0, 1, 1, 0):
+    for batch in (0, 2, 2, 0):
         table.append(batch, spark.range(batch, batch + 1))
-    assert_same_rows(table.read(), [(0,), (1,)])
-    assert_same_rows(table.read_last_batch(before=1), [(0,)])
+    assert_same_rows(table.read(), [(0,), (2,)])
+    assert_same_rows(table.read(before=2), [(0,)])
+    with pytest.raises(ValueError, match="comes after"):
+        table.append(1, spark.range(1))
 
 
 def test_upserts_keep_the_highest_version_and_merge_now_and_then(spark, tmp_path):
@@ -45,8 +47,6 @@ def test_upserts_keep_the_highest_version_and_merge_now_and_then(spark, tmp_path
         expected.update({key: max(version, expected.get(key, 0)) for key, version in rows})
         assert_same_rows(table.read(), expected.items())
     assert {commit.kind for commit in table.commits()[1:]} == {"full", "delta"}
-    wanted = spark.createDataFrame([(key,) for key in (3, 4, 99)], "key int")
-    assert_same_rows(table.lookup(wanted), [item for item in expected.items() if item[0] in (3, 4)])
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -1,5 +1,6 @@
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
+from itertools import count
 
 import numpy as np
 import pytest
@@ -51,13 +52,14 @@ def output(tmp_path):
 
 
 @contextmanager
-def crash_after(table_type, method):
-    """Make the block fail right after its first write of this kind, as a lost application would."""
-    write = getattr(table_type, method)
+def crash_after(table_type, method, calls=1):
+    """Make the block fail right after so many writes of this kind, as a lost application would."""
+    write, made = getattr(table_type, method), count(1)
 
     def write_and_crash(*arguments):
         write(*arguments)
-        raise RuntimeError("simulated crash")
+        if next(made) == calls:
+            raise RuntimeError("simulated crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
         patch.setattr(table_type, method, write_and_crash)
@@ -157,8 +159,8 @@ def test_the_highest_version_is_kept_across_a_stop_and_a_rerun(revised, output):
 
 
 def test_corrections_are_taken_back_without_a_trace_even_when_wild(revised, output):
-    for table_type, method in ((KeyedTable, "upsert"), (AppendTable, "append")):
-        with crash_after(table_type, method):
+    for calls in (1, 2, 3):
+        with crash_after(AppendTable, "append", calls):
             incremental_statistics(revised, MODEL, output)
     expected = [
         (JANUARY, 0, 3, *pooled(1, 2, -1e13)),
