@@ -38,6 +38,9 @@ class Regions:
     lows: np.ndarray
     highs: np.ndarray
 
+    def __len__(self) -> int:
+        return 1 << self.depth
+
     @classmethod
     def cut(cls, points: np.ndarray, count: float) -> Regions:
         """At least ``count`` regions, a power of two, that hold about equal shares of the points."""
@@ -53,7 +56,7 @@ class Regions:
         return regions
 
     def _split(self, node: int, rotated: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
-        if node >= len(self.axes):
+        if node >= len(self):
             return
         axis = int(rotated.var(axis=0).argmax()) if len(rotated) else 0
         threshold = np.median(rotated[:, axis]) if len(rotated) else np.clip(0.0, low[axis], high[axis])

@@ -24,7 +24,7 @@ from flockwise.operators.features import fit_points
 from flockwise.operators.fitting import check_k
 from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, final_centres, fit_many, sums_per_fit
 from flockwise.operators.seeding import farthest_first_per_fit, seed_centres
-from flockwise.runtime import local_table, task_count, with_doubles, working_set
+from flockwise.runtime import local_table, with_doubles, working_set
 
 # Coordinates of the largest group that one task fits, and about what a task is given at once: 16 MB.
 TASK_VALUES = 2_000_000
@@ -73,10 +73,11 @@ def kmeans_per_group(
         values = [groups.dictionary.take(owners), clusters.astype(np.int32), counts[owners, clusters]]
         return pa.table([*values, *centres[owners, clusters].T], names=schema.names)
 
-    tasks = max(task_count(spark), math.ceil(n_points * len(features) / (TASK_VALUES * BUCKETS_PER_TASK)))
+    full_tasks = math.ceil(n_points * len(features) / (TASK_VALUES * BUCKETS_PER_TASK))
+    tasks = max(spark.sparkContext.defaultParallelism, full_tasks)
     buckets = tasks * BUCKETS_PER_TASK
-    bucketed = small.select(KEY, *columns(features), F.pmod(F.xxhash64(KEY), F.lit(buckets)).alias("__bucket"))
-    results.append(bucketed.repartition(tasks, "__bucket").groupBy("__bucket").applyInArrow(fit_bucket, schema))
+    bucketed = small.select(KEY, *columns(features), F.pmod(F.hash(KEY), F.lit(buckets)).alias("__bucket"))
+    results.append(bucketed.repartitionById(tasks, "__bucket").groupBy("__bucket").applyInArrow(fit_bucket, schema))
     return reduce(DataFrame.union, results).withColumnRenamed(KEY, group)
 
 

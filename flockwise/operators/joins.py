@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flockwise.functions.columns import column, columns
 from flockwise.runtime import local_table
 
-ROWS_PER_SALT = 250_000
+ROWS_PER_SALT = 100_000
 # Sampled rows that stand for one salt's worth of a key: enough to size it within a tenth or so.
 SAMPLE_PER_SALT = 100
 MAX_HOT_KEYS = 10_000

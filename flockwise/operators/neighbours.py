@@ -10,9 +10,11 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,13 +23,15 @@ from flockwise.functions.regions import NeighbourSearch, Regions
 from flockwise.operators.features import vector_points
 from flockwise.operators.joins import salted_join
 from flockwise.operators.ordering import first_per_group
-from flockwise.runtime import task_count, written
+from flockwise.runtime import written
 
 # Coordinates that one task searches (16 MB), and that the sample may have (256 MB).
 CELL_VALUES = 2_000_000
 MAX_SAMPLE_VALUES = 32_000_000
 MIN_CELL_ROWS = 2_000
 SAMPLE_PER_CELL = 64
+# Spare partitions keep two heavy groups from being hashed to the same task.
+PARTITIONS_PER_CELL = 3
 
 # Finds about 99 in 100 true neighbours in a fraction of the time of an exact search on wide points.
 APPROXIMATE_REACH = 0.6
@@ -58,12 +62,15 @@ def nearest_neighbours(
     site = F.array(F.xxhash64("coords"), F.xxhash64(F.lit(1), "coords"))
     points = vector_points(table, array_col, width, key).toDF("id", "coords").withColumn("site", site)
     search = NeighbourSearch(count + 1, decimals, reach)
-    cells = _cut_cells(points, width, cell_rows)
+    rows, cores = points.count(), table.sparkSession.sparkContext.defaultParallelism
+    cell_rows = cell_rows or max(MIN_CELL_ROWS, min(CELL_VALUES // width, math.ceil(rows / cores)))
+    cells = _cut_cells(points, width, rows, cell_rows)
 
     eligible = first_per_group(points, ["site"], [F.col("id")], search.count, "place")
     searched = written(_search_own_cells(eligible, cells, search), "neighbours")
     sites = searched.where("place = 1")
-    matches = sites.select("site", "matches").unionByName(_search_other_cells(sites, searched, search))
+    elsewhere = _search_other_cells(sites, searched, search, len(cells), cell_rows)
+    matches = sites.select("site", "matches").unionByName(elsewhere)
     best = matches.groupBy("site").agg(
         F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, search.count).alias("matches")
     )
@@ -81,11 +88,8 @@ def nearest_neighbours(
     )
 
 
-def _cut_cells(points: DataFrame, width: int, cell_rows: int | None) -> Regions:
+def _cut_cells(points: DataFrame, width: int, rows: int, cell_rows: int) -> Regions:
     """Cut space by a sample of bounded size. Tables too large for that bound get fuller cells."""
-    rows = points.count()
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    cell_rows = cell_rows or max(MIN_CELL_ROWS, min(CELL_VALUES // width, rows / cores))
     cells = min(rows / cell_rows, MAX_SAMPLE_VALUES // (width * SAMPLE_PER_CELL))
     if cells > 1:
         sample = points.select("coords").sample(min(1.0, cells * SAMPLE_PER_CELL / rows), seed=0).toArrow()
@@ -112,11 +116,17 @@ def _search_own_cells(eligible: DataFrame, cells: Regions, search: NeighbourSear
     placed = eligible.withColumn("cell", cell_of("coords"))
     added = StructType.fromDDL(f"matches {_matches_type(eligible)}, bound double, other_cells array<int>")
     schema = StructType([*placed.schema, *added])
-    return placed.repartition(_partitions(placed), "cell").groupBy("cell").applyInArrow(search_cell, schema)
+    return placed.repartitionById(len(cells), "cell").groupBy("cell").applyInArrow(search_cell, schema)
 
 
-def _search_other_cells(sites: DataFrame, searched: DataFrame, search: NeighbourSearch) -> DataFrame:
-    """``(site, matches)`` for every visit of a site to another cell that finds something."""
+def _search_other_cells(
+    sites: DataFrame, searched: DataFrame, search: NeighbourSearch, n_cells: int, cell_rows: int
+) -> DataFrame:
+    """``(site, matches)`` for every visit of a site to another cell that finds something.
+
+    Any number of sites may reach into one cell, so its visitors come in parties of about
+    ``cell_rows``, and each party meets a copy of the cell's residents.
+    """
 
     def search_cell(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         if not len(visitors) or not len(residents):
@@ -124,15 +134,19 @@ def _search_other_cells(sites: DataFrame, searched: DataFrame, search: Neighbour
         matches, _ = _matches(as_matrix(visitors["coords"]), visitors["bound"].to_numpy(), residents, search)
         return pa.table({"site": visitors["site"], "matches": matches})
 
-    def by_cell(rows: DataFrame):
-        return rows.repartition(_partitions(rows), "cell").groupBy("cell")
-
     visits = sites.select("site", "coords", "bound", F.explode("other_cells").alias("cell"))
-    residents = searched.select("id", "coords", "cell")
-    found = by_cell(visits).cogroup(by_cell(residents))
-    return found.applyInArrow(
-        search_cell, f"site array<bigint>, matches {_matches_type(sites)}"
-    ).where("size(matches) > 0")
+    per_cell = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("parties")))
+
+    def by_party(rows: DataFrame, party: Column) -> GroupedData:
+        placed = rows.join(per_cell, "cell").withColumn("party", party)
+        # Both sides come from one table, and a cogroup needs to tell their columns apart.
+        renewed = placed.toDF(*placed.columns)
+        return renewed.repartition(PARTITIONS_PER_CELL * n_cells, "cell", "party").groupBy("cell", "party")
+
+    visitors = by_party(visits, F.expr("pmod(site[0], parties)"))
+    residents = by_party(searched.select("id", "coords", "cell"), F.expr("explode(sequence(0, parties - 1))"))
+    schema = f"site array<bigint>, matches {_matches_type(sites)}"
+    return visitors.cogroup(residents).applyInArrow(search_cell, schema).where("size(matches) > 0")
 
 
 def _matches(
@@ -156,10 +170,5 @@ def _lists(owners: np.ndarray, rows: int, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(rows + 1)).astype(np.int32), values)
 
 
-def _partitions(rows: DataFrame) -> int:
-    """Several partitions per core, as cells are few and heavy and would otherwise collide."""
-    return 3 * task_count(rows.sparkSession)
-
-
 def _matches_type(rows: DataFrame) -> str:
     return f"array<struct<rank: double, id: {rows.schema['id'].dataType.simpleString()}, square: double>>"

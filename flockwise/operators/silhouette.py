@@ -33,7 +33,7 @@ from flockwise.operators.distances import distance_to_own_centre
 from flockwise.operators.features import fit_points
 from flockwise.operators.scans import Fits, distances_per_fit, nearest_per_fit
 from flockwise.operators.statistics import clustered
-from flockwise.runtime import collect_at_most, local_table, task_count
+from flockwise.runtime import collect_at_most, local_table
 
 SCORED_PER_CLUSTER = 8_000
 PARTNERS_PER_CLUSTER = 1_500
@@ -138,7 +138,7 @@ def euclidean_silhouette(
 
     measured = (
         members.where(F.rand(seed + (1 << 32)) < scored_per_cluster / F.col("__size"))
-        .repartition(task_count(spark))
+        .repartition(spark.sparkContext.defaultParallelism)
         .select(CLUSTER, "__size", "__own", mean_distances(F.array(columns(features))).alias("means"))
     )
     others = F.transform("means", lambda mean, place: F.when(place != F.col("__own"), mean))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flockwise.sources.folders import matching
 
-LINES_PER_PART = 2_000_000
+LINES_PER_PART = 250_000
 
 
 def write_line_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
