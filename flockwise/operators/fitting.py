@@ -78,8 +78,9 @@ def lloyd_kmeans(
 
     ``init`` names one of ``SEEDINGS`` or gives the starting centres. Farthest-first starts at the
     smallest key, or at a random one if ``seed`` is given. A cluster that loses all its points keeps
-    its centre. ``scale`` makes the same repeatable fit on features of unit deviation instead. Rows
-    with a null, NaN or infinite feature are refused, unless ``skip_unusable`` is set.
+    its centre. ``scale`` makes the same repeatable fit on features of unit deviation instead, and
+    given centres are then in those units. Rows with a null, NaN or infinite feature are refused,
+    unless ``skip_unusable`` is set.
     """
     check_features(table, features)
     if isinstance(init, Centres):

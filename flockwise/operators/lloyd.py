@@ -7,7 +7,7 @@ points share their scans, and a fit that has converged drops out of the later on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.centres import Centres
-from flockwise.functions.columns import CLUSTER, COORDS, DISTANCE, FIT, POSITION, column, coords_sql, quoted
+from flockwise.functions.columns import CLUSTER, DISTANCE, FIT, POSITION, column, coords_sql, quoted
 from flockwise.functions.kernels import nearest, split_by_fit, sums_by_position
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN, Metric, squared_distance
 from flockwise.operators.features import fit_points
 from flockwise.operators.scans import Fits, features_of, is_unrolled, nearest_per_fit, with_fit
-from flockwise.runtime import local_table
 
 DEFAULT_MAX_ITER = 100
 # Sums taken in another order differ in their last bits. A move this short counts as none.
@@ -30,7 +29,11 @@ DEFAULT_TOL = 1e-9
 
 @dataclass(frozen=True)
 class ClusterSums:
-    """What one scan found for each centre: its rows' number (or weight), coordinate sums and distance sum."""
+    """What one scan found for each centre.
+
+    ``sizes`` holds its rows' number or weight, ``totals`` their coordinate sums, ``costs`` the sum of
+    the metric's values, and ``tallies`` how many of them met an extra condition, if one was given.
+    """
 
     centres: Centres
     sizes: np.ndarray
@@ -60,9 +63,7 @@ def sum_assigned(
 
     ``weight`` is a SQL expression for a row's weight. ``tally`` is a SQL condition whose rows are counted.
     """
-    is_packed = COORDS in assigned.columns
-    names = features_of(fits)
-    features = [f"get({COORDS}, {axis})" if is_packed else quoted(name) for axis, name in enumerate(names)]
+    features = [quoted(name) for name in features_of(fits)]
     factor = f" * ({weight})" if weight else ""
     measures = [
         f"sum({weight})" if weight else "count(*)",
@@ -175,7 +176,7 @@ def update_centroids(table: DataFrame, centres: Centres) -> DataFrame:
     return sums.means().to_table(table.sparkSession, size=sums.sizes)
 
 
-def centroid_shift(old: DataFrame, new: DataFrame, features: list[str], tol: float = DEFAULT_TOL) -> DataFrame:
+def centroid_shift(old: DataFrame, new: DataFrame, features: Sequence[str], tol: float = DEFAULT_TOL) -> DataFrame:
     """Compare two tables of centres by cluster number: ``(cluster, shift, converged, all_converged)``.
 
     A cluster that only one table has gets a null shift and has not converged.
@@ -188,27 +189,3 @@ def centroid_shift(old: DataFrame, new: DataFrame, features: list[str], tol: flo
         .withColumn("converged", F.coalesce(F.col("shift") <= tol, F.lit(False)))
     )
     return shifts.withColumn("all_converged", shifts.select(F.bool_and("converged")).scalar())
-
-
-def pass_history(
-    points: DataFrame, start: Centres, max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL
-) -> DataFrame:
-    """Run k-means on the cached ``points`` and report ``(pass_no, cost, n_changed, max_shift)`` per pass.
-
-    Labels are never stored. A pass finds the points that changed cluster by labelling each under
-    the previous centres as well, within the same scan.
-    """
-    history = []
-    labelled_before = points.withColumn("__before", F.lit(-1))
-    centres = start
-    for pass_no in range(1, max_iter + 1):
-        fits = {0: centres}
-        sums = sum_assigned(nearest_per_fit(labelled_before, fits), fits, tally=f"{POSITION} != __before")[0]
-        moved = sums.means()
-        shift = centres.largest_shift(moved)
-        history.append((pass_no, sums.costs.sum(), sums.tallies.sum(), shift if shift > tol else 0.0))
-        if shift <= tol:
-            break
-        labelled_before = nearest_per_fit(points, fits).withColumnRenamed(POSITION, "__before").drop(FIT, DISTANCE)
-        centres = moved
-    return local_table(points.sparkSession, history, "pass_no int, cost double, n_changed bigint, max_shift double")

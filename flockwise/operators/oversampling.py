@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flockwise.centres import Centres
 from flockwise.errors import InvalidClusterCount
-from flockwise.functions.columns import DISTANCE, POSITION, columns, quoted
+from flockwise.functions.columns import DISTANCE, INFINITY, POSITION, columns, quoted
 from flockwise.functions.kernels import nearest, sums_by_position
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN
 from flockwise.operators.scans import nearest_per_fit
@@ -25,6 +26,8 @@ REDUCTION_PASSES = 20
 # A reduction is tried again until this many centres were placed. With few centres, one misplaced costs much.
 REDUCED_CENTRES = 60
 
+Point = tuple[float, ...]
+
 
 @dataclass(frozen=True)
 class Candidates:
@@ -83,38 +86,49 @@ def draw_candidates(
     go on past ``steps`` while there are fewer than ``k`` candidates and points left to draw.
     """
     generator = np.random.default_rng(seed or 0)
+    candidates: list[Point] = []
+    covered = points.selectExpr(*map(quoted, features), "0 AS __owner", f"{INFINITY} AS __cost")
+    fresh = [_uniform_draw(points, features, generator)]
+    with ExitStack() as held:
+        for step in count():
+            wider = _cover(covered, Centres.of(features, fresh), len(candidates))
+            # The previous step's cache is released once this one is filled.
+            with held.pop_all():
+                covered = held.enter_context(persisted(wider))
+                owners = covered.groupBy("__owner").agg(F.count("*"), F.sum("__cost")).collect()
+            candidates += fresh
+            numbers, sizes, costs = map(np.array, zip(*sorted(owners)))
+            if not costs.any() or (step >= steps and len(numbers) >= k):
+                return Candidates(tuple(features), np.array(candidates)[numbers], sizes.astype(float))
+            fresh = _weighted_draw(covered, features, float(costs.sum()) / (CANDIDATES_PER_CLUSTER * k), generator)
+
+
+def _uniform_draw(points: DataFrame, features: Sequence[str], generator: np.random.Generator) -> Point:
+    entries = points.select(F.struct(_chance(generator), *columns(features)).alias("entry"))
+    winner = entries.agg(F.min("entry")).collect()[0][0]
+    if winner is None:
+        raise InvalidClusterCount("there are no usable points")
+    return winner[1:]
 
-    def chance() -> Column:
-        return F.rand(int(generator.integers(1 << 62)))
 
-    drawn = points.select(columns(features)).orderBy(chance()).take(1)
-    if not drawn:
-        raise InvalidClusterCount("there are no usable points")
-    candidates: list[tuple[float, ...]] = []
-    covered = points.selectExpr(*map(quoted, features), "0 AS __owner", "double('inf') AS __cost")
-    with ExitStack() as held:
-        while True:
-            if drawn:
-                fresh = sorted(set(map(tuple, drawn)))
-                with held.pop_all():
-                    covered = held.enter_context(
-                        persisted(_cover(covered, Centres.of(features, fresh), len(candidates)))
-                    )
-                    owners = covered.groupBy("__owner").agg(F.count("*"), F.sum("__cost")).collect()
-                candidates += fresh
-            cost = math.fsum(row[2] for row in owners)
-            if not math.isfinite(cost):
-                raise ValueError("the squared distances between the points overflow")
-            if cost == 0 or (steps <= 0 and len(owners) >= k):
-                break
-            steps -= 1
-            wanted = chance() * cost < F.col("__cost") * (CANDIDATES_PER_CLUSTER * k)
-            drawn = covered.where(wanted).select(columns(features)).collect()
-    numbers, sizes, _ = zip(*sorted(owners))
-    return Candidates(tuple(features), np.array(candidates)[list(numbers)], np.array(sizes, dtype=float))
+def _weighted_draw(
+    covered: DataFrame, features: Sequence[str], cost_per_draw: float, generator: np.random.Generator
+) -> list[Point]:
+    """At least one distinct point, each drawn with the probability ``__cost / cost_per_draw``."""
+    if not math.isfinite(cost_per_draw):
+        raise ValueError("the squared distances between the points overflow")
+    drawn = []
+    while not drawn:
+        drawn = covered.where(_chance(generator) * cost_per_draw < F.col("__cost")).select(columns(features)).collect()
+    return sorted(set(map(tuple, drawn)))
+
+
+def _chance(generator: np.random.Generator) -> Column:
+    return F.rand(int(generator.integers(1 << 62)))
 
 
 def _cover(covered: DataFrame, fresh: Centres, first_number: int) -> DataFrame:
+    """Update each point's nearest candidate and its cost, given new candidates numbered from ``first_number``."""
     return nearest_per_fit(covered, {0: fresh}).selectExpr(
         *map(quoted, fresh.features),
         f"if({DISTANCE} < __cost, {POSITION} + {first_number}, __owner) AS __owner",

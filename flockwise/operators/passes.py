@@ -13,13 +13,21 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from flockwise.centres import Centres
-from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, ClusterSums, Fit, check_limits, cluster_sums
-from flockwise.operators.scans import near_a_border
-from flockwise.runtime import working_set
+from flockwise.functions.columns import DISTANCE, FIT, POSITION
+from flockwise.operators.lloyd import (
+    DEFAULT_MAX_ITER,
+    DEFAULT_TOL,
+    ClusterSums,
+    Fit,
+    check_limits,
+    cluster_sums,
+    sum_assigned,
+)
+from flockwise.operators.scans import near_a_border, nearest_per_fit
+from flockwise.runtime import DEFAULT_LEVEL, local_table, working_set
 
 # A pass over fewer points than this takes no longer than starting it.
 MIN_ROWS_TO_NARROW = 2_000_000
@@ -31,52 +39,89 @@ SETTLING_SHIFT = 0.015
 SLACK_IN_SHIFTS = 10
 
 
+@dataclass(frozen=True)
+class Pass:
+    """The fit after a pass, its cost before the centres moved, their longest move and the points that changed."""
+
+    fit: Fit
+    cost: float
+    shift: float
+    n_changed: int | None
+
+
 @dataclass(frozen=True)
 class _Border:
-    """The cached points that may still change cluster, and the sizes and totals of all the others."""
+    """The cached points that may still change cluster, and the sums of all the others."""
 
     points: DataFrame
-    anchor: Centres
+    settled: ClusterSums
     slack: float
-    settled_sizes: np.ndarray
-    settled_totals: np.ndarray
 
     def holds_for(self, centres: Centres) -> bool:
-        return self.anchor.largest_shift(centres) <= self.slack
+        return self.settled.centres.largest_shift(centres) <= self.slack
 
-    def means(self, centres: Centres) -> Centres:
-        sums = cluster_sums(self.points, centres)
-        return replace(sums, sizes=sums.sizes + self.settled_sizes, totals=sums.totals + self.settled_totals).means()
+    def completed(self, own: ClusterSums) -> ClusterSums:
+        """The sums of all points, from those of the border. The settled costs follow their centres' moves."""
+        sizes, anchors = self.settled.sizes, self.settled.centres.coords
+        moves, pulls = own.centres.coords - anchors, self.settled.totals - sizes[:, None] * anchors
+        costs = self.settled.costs + (moves * (sizes[:, None] * moves - 2 * pulls)).sum(axis=1)
+        return replace(own, sizes=own.sizes + sizes, totals=own.totals + self.settled.totals, costs=own.costs + costs)
 
 
 def lloyd_passes(
-    points: DataFrame, start: Centres, max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL
-) -> Iterator[Fit]:
-    """Run k-means on the cached ``points``, and yield the fit after every pass."""
+    points: DataFrame,
+    start: Centres,
+    max_iter: int = DEFAULT_MAX_ITER,
+    tol: float = DEFAULT_TOL,
+    count_changes: bool = False,
+) -> Iterator[Pass]:
+    """Run k-means on the cached ``points``, and yield every pass. ``n_changed`` needs ``count_changes``."""
     check_limits(max_iter, tol)
-    centres, border = start, None
+    centres, previous, border = start, None, None
     with ExitStack() as held:
         for n_iter in range(1, max_iter + 1):
             if border and not border.holds_for(centres):
                 held.close()
                 border = None
-            sums = None if border else cluster_sums(points, centres)
-            moved = border.means(centres) if border else sums.means()
+            scanned = _scan(border.points if border else points, centres, previous)
+            sums = border.completed(scanned) if border else scanned
+            moved = sums.means()
             shift = centres.largest_shift(moved)
-            yield Fit(moved, n_iter, shift <= tol)
+            n_changed = int((sums.tallies if previous else sums.sizes).sum()) if count_changes else None
+            yield Pass(Fit(moved, n_iter, shift <= tol), float(sums.costs.sum()), shift, n_changed)
             if shift <= tol:
                 return
-            if sums and max_iter - n_iter >= MIN_PASSES_LEFT and _is_settling(sums, shift):
+            if not border and max_iter - n_iter >= MIN_PASSES_LEFT and _is_settling(sums, shift):
                 border = held.enter_context(_border(points, sums, SLACK_IN_SHIFTS * shift))
-            centres = moved
+            centres, previous = moved, centres if count_changes else None
 
 
 def fit_centres(points: DataFrame, start: Centres, max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL) -> Fit:
     """Run k-means on the cached ``points`` to its end."""
-    last = Fit(start, 0, False)
-    for fit in lloyd_passes(points, start, max_iter, tol):
-        last = fit
-    return last
+    fit = Fit(start, 0, False)
+    for done in lloyd_passes(points, start, max_iter, tol):
+        fit = done.fit
+    return fit
+
+
+def pass_history(
+    points: DataFrame, start: Centres, max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL
+) -> DataFrame:
+    """Run k-means on the cached ``points`` and report ``(pass_no, cost, n_changed, max_shift)`` per pass."""
+    rows = [
+        (done.fit.n_iter, done.cost, done.n_changed, 0.0 if done.fit.converged else done.shift)
+        for done in lloyd_passes(points, start, max_iter, tol, count_changes=True)
+    ]
+    return local_table(points.sparkSession, rows, "pass_no int, cost double, n_changed bigint, max_shift double")
+
+
+def _scan(points: DataFrame, centres: Centres, previous: Centres | None) -> ClusterSums:
+    """The points' sums. Labels are never stored, so changes are tallied by labelling under ``previous`` too."""
+    if previous is None:
+        return cluster_sums(points, centres)
+    before = nearest_per_fit(points, {0: previous}).withColumnRenamed(POSITION, "__before").drop(FIT, DISTANCE)
+    assigned = nearest_per_fit(before, {0: centres}, filterable=False)
+    return sum_assigned(assigned, {0: centres}, tally=f"{POSITION} != __before")[0]
 
 
 def _is_settling(sums: ClusterSums, shift: float) -> bool:
@@ -88,6 +133,7 @@ def _is_settling(sums: ClusterSums, shift: float) -> bool:
 @contextmanager
 def _border(points: DataFrame, sums: ClusterSums, slack: float) -> Iterator[_Border]:
     """Cache the border under the centres of ``sums``. What is left of those sums belongs to settled points."""
-    with working_set(near_a_border(points, sums.centres, 2 * slack)) as (near, _):
+    with working_set(near_a_border(points, sums.centres, 2 * slack), level=DEFAULT_LEVEL) as (near, _):
         own = cluster_sums(near, sums.centres)
-        yield _Border(near, sums.centres, slack, sums.sizes - own.sizes, sums.totals - own.totals)
+        settled = ClusterSums(sums.centres, sums.sizes - own.sizes, sums.totals - own.totals, sums.costs - own.costs)
+        yield _Border(near, settled, slack)

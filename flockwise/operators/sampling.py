@@ -19,7 +19,7 @@ from flockwise.operators.features import fit_points
 from flockwise.operators.lloyd import DEFAULT_MAX_ITER, cluster_sums, fit_many
 from flockwise.operators.oversampling import oversampled
 from flockwise.operators.scans import nearest_per_fit
-from flockwise.runtime import local_table, working_set, written
+from flockwise.runtime import DEFAULT_LEVEL, local_table, working_set, written
 
 WEIGHT = "__weight"
 ROUGH_CENTRES = 12
@@ -84,7 +84,7 @@ def sampled_kmeans(
     The table is scanned three times, however many passes the fit takes, and is never cached.
     """
     points = fit_points(table, start.features)
-    with working_set(importance_sample(points, start, sample_rows, seed)) as (sample, _):
+    with working_set(importance_sample(points, start, sample_rows, seed), level=DEFAULT_LEVEL) as (sample, _):
         centres = fit_many(sample, {0: start}, max_iter, weight=WEIGHT)[0].centres
     sums = cluster_sums(points, centres)
     return centres.to_table(table.sparkSession, size=sums.sizes, cost=sums.costs)

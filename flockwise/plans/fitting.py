@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flockwise.operators import fitting
 from flockwise.operators.features import fit_points, usable_rows
-from flockwise.operators.lloyd import pass_history
+from flockwise.operators.passes import pass_history
 from flockwise.operators.seeding import farthest_first, seed_centres
 from flockwise.operators.statistics import cluster_statistics
 from flockwise.operators.vectors import assign_vectors, vector_kmeans

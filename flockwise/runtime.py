@@ -23,6 +23,7 @@ MIN_ROWS_PER_TASK = 100_000
 MAX_ROWS_PER_TASK = 20_000_000
 CONCURRENT_JOBS = 4
 STORAGE_LEVEL_SETTING = "spark.flockwise.storageLevel"
+DEFAULT_LEVEL = "MEMORY_AND_DISK_DESER"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -49,24 +50,24 @@ def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 @contextmanager
-def persisted(table: DataFrame) -> Iterator[DataFrame]:
+def persisted(table: DataFrame, level: str | None = None) -> Iterator[DataFrame]:
     """Cache a table for the length of a block. Lineage is kept, so lost partitions are rebuilt.
 
-    The session's ``STORAGE_LEVEL_SETTING`` names the level. ``NONE`` reads the source again in every
-    pass, for tables that outgrow the executors' disks. A table that the caller has cached stays cached.
+    ``level`` defaults to the session's ``STORAGE_LEVEL_SETTING``. ``NONE`` reads the source again in
+    every pass, for tables that outgrow the executors' disks. A table that the caller has cached stays so.
     """
-    level = getattr(StorageLevel, table.sparkSession.conf.get(STORAGE_LEVEL_SETTING, "MEMORY_AND_DISK_DESER"))
-    if level == StorageLevel.NONE or table.storageLevel != StorageLevel.NONE:
+    name = level or table.sparkSession.conf.get(STORAGE_LEVEL_SETTING, DEFAULT_LEVEL)
+    if name == "NONE" or table.storageLevel != StorageLevel.NONE:
         yield table
         return
     try:
-        yield table.persist(level)
+        yield table.persist(getattr(StorageLevel, name))
     finally:
         table.unpersist()
 
 
 @contextmanager
-def working_set(table: DataFrame, work_per_row: int = 1) -> Iterator[tuple[DataFrame, int]]:
+def working_set(table: DataFrame, work_per_row: int = 1, level: str | None = None) -> Iterator[tuple[DataFrame, int]]:
     """Cache a table for repeated passes, and yield it with its row count.
 
     A table that would leave most cores idle is spread out once. One whose partitions are tiny is
@@ -74,14 +75,15 @@ def working_set(table: DataFrame, work_per_row: int = 1) -> Iterator[tuple[DataF
     plain assignments one row costs in each pass.
     """
     with ExitStack() as stack:
-        held = stack.enter_context(persisted(table))
+        held = stack.enter_context(persisted(table, level))
+        is_cached = held.storageLevel != StorageLevel.NONE
         per_partition = held.groupBy(F.spark_partition_id()).count()
         rows, filled = per_partition.selectExpr("coalesce(sum(count), 0)", "count(*)").collect()[0]
         work, cores = rows * work_per_row, table.sparkSession.sparkContext.defaultParallelism
         wanted = max(1, min(cores, math.ceil(work / MIN_ROWS_PER_TASK)), work // MAX_ROWS_PER_TASK)
-        if 0 < 2 * filled <= min(wanted, cores):
-            held = stack.enter_context(persisted(held.repartition(wanted)))
-        elif wanted < cores or filled >= 4 * wanted:
+        if is_cached and 0 < 2 * filled <= min(wanted, cores):
+            held = stack.enter_context(persisted(held.repartition(wanted), level))
+        elif is_cached and (wanted < cores or filled >= 4 * wanted):
             held = held.coalesce(wanted)
         yield held, rows
 

@@ -27,10 +27,10 @@ def advance_fit(
     model = _saved_state(spark, state, start)
     if model.converged or model.n_iter >= max_iter:
         return model
-    done = model.n_iter
+    earlier = model.n_iter
     with working_set(fit_points(table, start.features)) as (points, _):
-        for fit in lloyd_passes(points, model.centres, max_iter - done, tol):
-            model = ClusterModel(fit.centres, done + fit.n_iter, fit.converged)
+        for done in lloyd_passes(points, model.centres, max_iter - earlier, tol):
+            model = ClusterModel(done.fit.centres, earlier + done.fit.n_iter, done.fit.converged)
             model.save(spark, state)
     return model
 

@@ -6,10 +6,10 @@ from flockwise import Centres, ClusterModel, cluster, cluster_statistics, lloyd_
 from flockwise.errors import InvalidClusterCount, InvalidFeatures, InvalidMethod, InvalidSeeding
 from flockwise.operators import passes
 from flockwise.operators.features import fit_points
-from flockwise.operators.lloyd import cluster_sums, iterate, pass_history, sums_per_fit
-from flockwise.operators.passes import fit_centres
+from flockwise.operators.lloyd import cluster_sums, iterate, sums_per_fit
+from flockwise.operators.passes import fit_centres, pass_history
 from flockwise.operators.relocation import with_centres_relocated
-from flockwise.runtime import persisted, working_set
+from flockwise.runtime import working_set
 from tests import brute_force
 from tests.support import INF, NAN, assert_same_rows, blobs, matrix_of, matrix_table, plane, session_settings
 
@@ -184,6 +184,15 @@ def test_reading_only_the_border_changes_neither_centres_nor_passes(spark, monke
     assert sum(rows < len(matrix) / 4 for rows in rows_read) >= 3
 
 
+def test_the_history_stays_exact_while_only_the_border_is_read(spark, monkeypatch):
+    matrix = np.random.default_rng(39).normal(size=(3000, 2)) * [6, 0.3]
+    table, features = matrix_table(spark, matrix)
+    with working_set(fit_points(table, features)) as (points, _):
+        from_all_points = pass_history(points, Centres.of(features, matrix[:3]))
+        monkeypatch.setattr(passes, "MIN_ROWS_TO_NARROW", 0)
+        assert_same_rows(pass_history(points, Centres.of(features, matrix[:3])), from_all_points)
+
+
 def test_a_fit_survives_the_loss_of_its_cache(spark):
     matrix = blobs(7, 200, 2, 2)
     table, features = matrix_table(spark, matrix)
@@ -199,8 +208,9 @@ def test_a_fit_survives_the_loss_of_its_cache(spark):
 
 def test_caching_can_be_turned_off(spark):
     with session_settings(spark, {"spark.flockwise.storageLevel": "NONE"}):
-        with persisted(plane(spark, SQUARES)) as table:
-            assert table.storageLevel == StorageLevel.NONE
+        table = plane(spark, SQUARES)
+        with working_set(table) as (held, rows):
+            assert held is table and rows == 8 and table.storageLevel == StorageLevel.NONE
         assert lloyd_kmeans(table, "id", XY, 2).centres.coords.tolist() == [[1, 1], [11, 11]]
 
 
