@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,10 @@ DISTANCES = "__distances"
 
 INFINITY = "double('inf')"
 
+# Spark walks expressions recursively, so longer chains of one operator are broken up.
+MAX_SUM_CHAIN = 72
+MAX_TESTED_COLUMNS = 24
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, whatever dots, spaces or backticks it holds."""
@@ -50,6 +55,12 @@ def double_sql(value: float) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
+def sum_sql(terms: Iterable[str]) -> str:
+    """SQL for a sum. Up to ``MAX_SUM_CHAIN`` terms are added strictly from left to right."""
+    chains = [f"({' + '.join(chain)})" for chain in batched(terms, MAX_SUM_CHAIN)]
+    return chains[0] if len(chains) == 1 else sum_sql(chains)
+
+
 def finite_sql(name: str) -> str:
     """SQL that is true for a usable number, and false for null, NaN and the infinities."""
     return f"({quoted(name)} IS NOT NULL AND abs(double({quoted(name)})) < {INFINITY})"
@@ -62,16 +73,21 @@ def is_finite(name: str) -> Column:
 
 def all_finite(names: Sequence[str]) -> Column:
     """True where every named column holds a usable number. Never null."""
+    if len(names) > MAX_TESTED_COLUMNS:
+        return _holds_finite_values(f"array({', '.join(f'double({quoted(name)})' for name in names)})", len(names))
     return F.expr(" AND ".join(map(finite_sql, names)))
 
 
 def is_finite_array(name: str, width: int) -> Column:
     """True for an array of exactly ``width`` usable numbers. Never null."""
-    values = quoted(name)
+    return _holds_finite_values(quoted(name), width)
+
+
+def _holds_finite_values(array: str, width: int) -> Column:
     # array_contains gives null, not false, for an array with a null element; NaN sorts above infinity.
     return F.expr(
-        f"coalesce(size({values}) = {width} AND NOT array_contains({values}, float('-inf'))"
-        f" AND array_max({values}) < {INFINITY}, false)"
+        f"coalesce(size({array}) = {width} AND NOT array_contains({array}, float('-inf'))"
+        f" AND array_max({array}) < {INFINITY}, false)"
     )
 
 

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flockwise.functions.columns import quoted
+from flockwise.functions.columns import quoted, sum_sql
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class Metric:
 
     def sql(self, point: Iterable[str], centre: Iterable[str]) -> str:
         """The measure between two points whose coordinates are SQL expressions."""
-        return "(" + " + ".join(self.term_sql.format(x=x, c=c) for x, c in zip(point, centre, strict=True)) + ")"
+        return sum_sql(self.term_sql.format(x=x, c=c) for x, c in zip(point, centre, strict=True))
 
     def between(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
         """The measure between two broadcastable arrays whose last axis holds the features."""

@@ -12,17 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flockwise.functions.columns import quoted
+from flockwise.functions.columns import quoted, sum_sql
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN
 
 MOMENTS_TYPE = "struct<n: bigint, mean: double, m2: double>"
 
 
 def row_moments(features: Sequence[str]) -> Column:
-    """The moments of one row's feature values."""
-    values = [f"double({quoted(name)})" for name in features]
-    mean = f"(({' + '.join(values)}) / {len(values)})"
-    return _moments(str(len(values)), mean, SQUARED_EUCLIDEAN.sql(values, [mean] * len(values)))
+    """The moments of one row's feature values. They are taken about the first, so a common offset cancels."""
+    first, *others = [f"double({quoted(name)})" for name in features]
+    gaps = sum_sql(f"({value} - {first})" for value in others)
+    squares = SQUARED_EUCLIDEAN.sql(others, [first] * len(others))
+    n = str(len(features))
+    return _moments(n, f"{first} + {gaps} / {n}", f"{squares} - {gaps} * {gaps} / {n}")
 
 
 def pool_rows(moments: str) -> Column:

@@ -19,6 +19,7 @@ from flockwise.functions.columns import (
     finite_sql,
     is_finite,
     quoted,
+    sum_sql,
 )
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN, SQUARED_WHERE_PRESENT, Metric
 from flockwise.operators.features import check_features, check_new_columns
@@ -49,7 +50,7 @@ def assign_incomplete(table: DataFrame, centres: Centres) -> DataFrame:
     """
     check_features(table, centres.features)
     check_new_columns(table, CLUSTER, "n_present")
-    counted = table.withColumn("n_present", F.expr(" + ".join(f"int({finite_sql(name)})" for name in centres.features)))
+    counted = table.withColumn("n_present", F.expr(sum_sql(f"int({finite_sql(name)})" for name in centres.features)))
     position = F.when(F.col("n_present") > 0, F.col(POSITION))
     filled = {}
     for name, values in zip(centres.features, centres.coords.T):

@@ -54,13 +54,11 @@ def distance_to_own_centre(labelled: DataFrame, centres: Centres, squared_col: s
 
 def centroid_distances(table: DataFrame, key: str, centres: Centres) -> DataFrame:
     """``(key, cluster, distance, nearness)`` for every usable point and centre, ranked within the row."""
-    entries = ", ".join(
-        f"named_struct('distance', sqrt({DISTANCES}[{position}]), 'cluster', {cluster})"
-        for position, cluster in enumerate(centres.clusters)
-    )
+    clusters = f"array({', '.join(map(str, centres.clusters))})"
+    entries = f"zip_with({DISTANCES}, {clusters}, (d, c) -> struct(sqrt(d) AS distance, c AS cluster))"
     return (
         distances_per_fit(fit_points(table, centres.features, key), {0: centres})
-        .selectExpr(KEY, f"posexplode(sort_array(array({entries})))")
+        .selectExpr(KEY, f"posexplode(sort_array({entries}))")
         .selectExpr(f"{KEY} AS {quoted(key)}", f"col.cluster AS {CLUSTER}", "col.distance", "pos + 1 AS nearness")
     )
 

@@ -21,6 +21,7 @@ from flockwise.functions.columns import (
     finite_sql,
     is_finite_array,
     quoted,
+    sum_sql,
 )
 
 MIN_FEATURES = 2
@@ -118,7 +119,7 @@ def feature_health(table: DataFrame, features: Sequence[str]) -> DataFrame:
     ``n_only_fault`` counts the rows that a fit would gain by leaving that feature out.
     """
     check_features(table, features)
-    faults = " + ".join(f"int(NOT {finite_sql(name)})" for name in features)
+    faults = sum_sql(f"int(NOT {finite_sql(name)})" for name in features)
     reports = []
     for name in features:
         value = f"double({quoted(name)})"
@@ -132,7 +133,9 @@ def feature_health(table: DataFrame, features: Sequence[str]) -> DataFrame:
             "max_value": f"max({finite})",
             "mean": f"avg({finite})",
             "deviation": f"stddev_samp({finite})",
-            "n_only_fault": f"count_if(NOT {finite_sql(name)} AND {faults} = 1)",
+            "n_only_fault": f"count_if(NOT {finite_sql(name)} AND __faults = 1)",
         }
         reports.append(F.struct(F.lit(name).alias("param"), *[F.expr(sql).alias(m) for m, sql in measures.items()]))
-    return table.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+    return table.withColumn("__faults", F.expr(faults)).agg(
+        F.array(*reports).alias("reports")
+    ).select(F.inline("reports"))

@@ -64,10 +64,12 @@ def kmeans_per_group(
         remaining = large.where(F.col(KEY) > wave[-1])
     small = points.join(F.broadcast(large) if n_large <= wave_size else large, KEY, "left_anti") if n_large else points
 
+    axes = [f"axis{axis}" for axis in range(len(features))]
+
     def fit_bucket(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(place, "ascending") for place in range(len(features) + 1)]).combine_chunks()
-        groups = rows[0].chunk(0).dictionary_encode()
-        coords = np.stack([rows[name].to_numpy() for name in features]).T
+        rows = rows.sort_by([(name, "ascending") for name in [KEY, *axes]])
+        groups = rows[KEY].combine_chunks().dictionary_encode()
+        coords = np.stack([rows[axis].to_numpy() for axis in axes]).T
         centres, counts = _fit_side_by_side(groups.indices.to_numpy(), coords, k, max_iter)
         owners, clusters = np.nonzero(np.isfinite(centres[..., 0]))
         values = [groups.dictionary.take(owners), clusters.astype(np.int32), counts[owners, clusters]]
@@ -76,7 +78,8 @@ def kmeans_per_group(
     full_tasks = math.ceil(n_points * len(features) / (TASK_VALUES * BUCKETS_PER_TASK))
     tasks = max(spark.sparkContext.defaultParallelism, full_tasks)
     buckets = tasks * BUCKETS_PER_TASK
-    bucketed = small.select(KEY, *columns(features), F.pmod(F.hash(KEY), F.lit(buckets)).alias("__bucket"))
+    renamed = small.select(columns([KEY, *features])).toDF(KEY, *axes)
+    bucketed = renamed.withColumn("__bucket", F.pmod(F.hash(KEY), F.lit(buckets)))
     results.append(bucketed.repartitionById(tasks, "__bucket").groupBy("__bucket").applyInArrow(fit_bucket, schema))
     return reduce(DataFrame.union, results).withColumnRenamed(KEY, group)
 

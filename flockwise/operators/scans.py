@@ -24,6 +24,7 @@ from flockwise.functions.columns import (
     DISTANCE,
     DISTANCES,
     FIT,
+    MAX_SUM_CHAIN,
     POSITION,
     columns,
     computed_once,
@@ -35,7 +36,7 @@ from flockwise.functions.kernels import as_lists, as_matrix, nearest, split_by_f
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN, Metric
 
 # Centres times features. Whole-stage code generation ends at 100 columns, and the JIT at 8 KB a method.
-MAX_UNROLLED_TERMS = 72
+MAX_UNROLLED_TERMS = MAX_SUM_CHAIN
 # Distances that are compared across passes get this much room, relatively, for floating-point error.
 DISTANCE_ALLOWANCE = 1e-12
 

@@ -27,6 +27,7 @@ from flockwise.functions.columns import (
     columns,
     computed_once,
     quoted,
+    sum_sql,
 )
 from flockwise.functions.kernels import as_lists, as_matrix, estimate_squared, row_blocks
 from flockwise.operators.distances import distance_to_own_centre
@@ -35,6 +36,7 @@ from flockwise.operators.scans import Fits, distances_per_fit, nearest_per_fit
 from flockwise.operators.statistics import clustered
 from flockwise.runtime import collect_at_most, local_table
 
+MAX_UNROLLED_CLUSTERS = 24
 SCORED_PER_CLUSTER = 8_000
 PARTNERS_PER_CLUSTER = 1_500
 
@@ -54,7 +56,7 @@ def cluster_shapes(points: DataFrame, features: Sequence[str]) -> dict[int, Shap
     summary = points.groupBy(F.col(FIT) if FIT in points.columns else F.lit(0).alias(FIT), CLUSTER).agg(
         F.expr(f"array({', '.join(f'avg({name})' for name in names)})"),
         F.count("*"),
-        F.expr(" + ".join(f"var_pop({name})" for name in names)),
+        F.expr(sum_sql(f"var_pop({name})" for name in names)),
     )
     shapes = {}
     for fit, rows in groupby(sorted(collect_at_most(summary, max_centres(features), "clusters")), lambda row: row[0]):
@@ -163,14 +165,16 @@ def _with_scores(points: DataFrame, shapes: dict[int, Shapes]) -> DataFrame:
         ],
         f"{FIT} int, __clusters array<int>, __sizes array<bigint>, __spreads array<double>",
     )
-    others = ", ".join(
-        f"if(__own = {j}, {INFINITY}, get({DISTANCES}, {j}) + get(__spreads, {j}))" for j in range(width)
-    )
+    to_other = f"if(__own = {{0}}, {INFINITY}, get({DISTANCES}, {{0}}) + get(__spreads, {{0}}))".format
+    if width <= MAX_UNROLLED_CLUSTERS:
+        others = f"array({', '.join(map(to_other, range(width)))})"
+    else:
+        others = f"transform({DISTANCES}, (square, place) -> {to_other('place')})"
     measured = (
         distances_per_fit(points, {fit: shape.means for fit, shape in shapes.items()})
         .join(F.broadcast(constants), FIT)
         .selectExpr("*", f"int(array_position(__clusters, {CLUSTER})) - 1 AS __own")
-        .selectExpr("*", f"{DISTANCES}[__own] + __spreads[__own] AS __within", f"array({others}) AS __others")
+        .selectExpr("*", f"{DISTANCES}[__own] + __spreads[__own] AS __within", f"{others} AS __others")
         .selectExpr("*", "array_min(__others) AS __between", "__sizes[__own] AS __size")
     )
     several = F.size("__clusters") > 1

@@ -22,7 +22,7 @@ def append_first_deliveries(table: AppendTable, number: int, batch: DataFrame, i
     The table serves as that memory instead, and is read only where its range of the first identity
     column overlaps the batch's.
     """
-    fresh = batch.distinct()
+    fresh = batch.dropDuplicates(list(identity))
     if table.commits():
         seen = table.read().where(within_range_of(batch, identity[0])).select(columns(identity))
         fresh = fresh.join(seen, list(identity), "left_anti")

@@ -1,6 +1,10 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from flockwise.cli import main
+from flockwise.plans.catalogue import all_jobs
 from flockwise.sources.stored import AppendTable, SnapshotTable
 from tests.support import assert_same_rows, write_files
 
@@ -42,6 +46,11 @@ def test_a_job_is_listed_and_runs_by_name(spark, tmp_path, data_root, capsys):
     assert stored(spark, tmp_path / "result").count() == 8
 
 
+def test_the_guide_describes_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^- \*\*(\w+)\*\*", guide, re.MULTILINE) == list(all_jobs())
+
+
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize(
     ("arguments", "reason"),

@@ -52,6 +52,18 @@ def test_the_fit_equals_the_plain_loop_however_the_input_is_split(spark, width,
     np.testing.assert_array_equal(labels, brute_force.squares(matrix, centres).argmin(axis=1))
 
 
+def test_hundreds_of_feature_columns_can_be_fitted_and_scored(spark):
+    matrix = blobs(42, 40, 300, 2)
+    table, features = matrix_table(spark, np.vstack([matrix, [NAN, *[0.0] * 299], [*[0.0] * 299, -INF]]))
+    labelled = lloyd_kmeans(table, "id", features, 2, skip_unusable=True).transform(table)
+    labels = brute_force.squares(matrix, brute_force.kmeans(matrix, 2)[0]).argmin(axis=1)
+    expected = [
+        (c, int((labels == c).sum()), matrix[labels == c].mean(), matrix[labels == c].std(ddof=1)) for c in (0, 1)
+    ]
+    assert_same_rows(cluster_statistics(labelled, features), expected)
+    assert_same_rows(silhouette(labelled, features), [(40, 2, brute_force.silhouettes(matrix, labels).mean())])
+
+
 @pytest.mark.parametrize("init", ["distance_weighted", "oversampled", Centres.of(XY, [(3, 3), (7, 7)])])
 def test_every_seeding_finds_the_two_squares(spark, init):
     model = lloyd_kmeans(plane(spark, SQUARES), "id", XY, 2, init=init, seed=1)
