@@ -20,7 +20,7 @@ from flockwise.operators.passes import fit_centres
 from flockwise.operators.scans import nearest_per_fit
 from flockwise.operators.seeding import farthest_first
 from flockwise.operators.silhouette import cluster_shapes
-from flockwise.runtime import persisted, working_set
+from flockwise.runtime import working_set
 
 ROOT = "r"
 
@@ -37,7 +37,7 @@ def bisecting_kmeans(table: DataFrame, key: str, features: Sequence[str], k: int
     check_new_columns(table, CLUSTER, "path")
     splits: dict[str, Centres] = {}
     looseness = {ROOT: 0.0}
-    with persisted(candidates) as points:
+    with working_set(candidates) as (points, _):
         while looseness and len(splits) < k - 1:
             path = min(looseness, key=lambda candidate: (-looseness[candidate], candidate))
             del looseness[path]

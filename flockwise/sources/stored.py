@@ -9,7 +9,7 @@ before is not stored again. Each table expects one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,7 +64,7 @@ class _VersionedFolder:
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}")
+        writer.parquet(f"{self.path}/{version:06d}-{kind}-{uuid.uuid4().hex[:12]}")
         self._schema = rows.schema
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
@@ -98,13 +98,14 @@ class AppendTable(_VersionedFolder):
         if self._is_next(batch):
             self._write(batch, DELTA, rows)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those numbered below ``before``."""
-        return self._read([commit for commit in self.commits() if before is None or commit.version < before])
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._read(self.commits())
 
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one batch added."""
-        return self._read([commit for commit in self.commits() if commit.version == batch])
+    def read_batches(self, batches: Iterable[int]) -> DataFrame:
+        """The rows that these batches added."""
+        wanted = set(batches)
+        return self._read([commit for commit in self.commits() if commit.version in wanted])
 
     def read_last_batch(self) -> DataFrame:
         """The rows that the newest batch added."""

@@ -55,7 +55,7 @@ def daily_statistics(
     def store(batch: DataFrame, number: int) -> None:
         append_first_deliveries(counted, number, batch, identity)
         added = (
-            counted.read_batch(number)
+            counted.read_batches([number])
             .groupBy(DAY_KEYS)
             .agg(
                 F.count("moments").alias("more_on_time"),

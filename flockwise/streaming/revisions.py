@@ -18,11 +18,12 @@ from flockwise.operators.statistics import clustered
 from flockwise.runtime import local_table
 from flockwise.sources.stored import AppendTable, KeyedTable, within_range_of
 
-STATISTICS_SCHEMA = f"{CLUSTER} int, moments {MOMENTS_TYPE}, peak_m2 double, batch_month date"
+STATISTICS_SCHEMA = f"{CLUSTER} int, moments {MOMENTS_TYPE}, peak_m2 double, batch_month date, batch bigint"
 # Members keep their moments as three plain columns, which Spark can aggregate without sorting.
 MEMBER_MOMENTS = "struct(n, mean, m2)"
 # Taking back values that made a sum of squares this many times larger leaves too few good digits.
 MAX_CANCELLATION = 1e4
+MAX_ROWS_PER_MONTH = 10**13
 
 
 @dataclass(frozen=True)
@@ -35,21 +36,26 @@ class RevisedRows:
     received: str
 
     def monthly_batches(self) -> Iterator[tuple[int, date, DataFrame]]:
-        """Each UTC month that occurs, oldest first: a number such as 202503, its first day and its rows."""
+        """Each UTC month that occurs, oldest first: a batch number, its first day and its rows.
+
+        The number ends in the month's row count. The newest month is thus a new batch whenever it has
+        grown, and its rows that were applied before change nothing. The stored tables refuse an
+        older month that has grown.
+        """
         received = column(self.received)
-        months = [row[0] for row in self.table.select(utc_month(received)).distinct().collect()]
-        if None in months:
+        sizes = dict(self.table.groupBy(utc_month(received)).count().collect())
+        if None in sizes:
             raise ValueError(f"every row needs a value in {self.received!r}")
-        for month in sorted(months):
-            yield month.year * 100 + month.month, month, self.table.where(in_utc_month(received, month))
+        for month in sorted(sizes):
+            number = (month.year * 12 + month.month) * MAX_ROWS_PER_MONTH + sizes[month]
+            yield number, month, self.table.where(in_utc_month(received, month))
 
 
 def upsert_labels(rows: RevisedRows, model: ClusterModel, output: str) -> DataFrame:
     """Merge the months not yet applied into the table ``labels`` under ``output``, and read it back.
 
     It holds each key's highest version, with ``cluster`` and ``distance`` in place of the features.
-    A spoiled correction has no cluster, and the version before it does not stand in. A month is
-    applied once, so pass complete months only.
+    A spoiled correction has no cluster, and the version before it does not stand in.
     """
 
     def labelled(batch: DataFrame) -> DataFrame:
@@ -85,14 +91,20 @@ def incremental_statistics(rows: RevisedRows, model: ClusterModel, output: str)
         if statistics.has(number):
             continue
         members.append(number, contributions(batch))
-        changes = _changes(members.read_batch(number), members.read(before=number), rows.key, rows.version)
+        counted = members.read_batches(commit.version for commit in statistics.commits())
+        changes = _changes(members.read_batches([number]), counted, rows.key, rows.version)
         state = _applied(statistics.read_last_batch(), changes).collect()
         if any(map(_has_lost_accuracy, state)):
             state = _computed_afresh(latest_per_key(members.read(), [rows.key], rows.version)).collect()
-        kept = [(*row, month) for row in state if row.moments.n]
-        statistics.append(number, local_table(spark, kept, STATISTICS_SCHEMA).coalesce(1))
+        dated = [(*row, month, number) for row in state]
+        statistics.append(number, local_table(spark, dated, STATISTICS_SCHEMA).coalesce(1))
     size = F.expr(f"moments.n DIV {len(model.features)} AS size")
-    return statistics.read().select("batch_month", CLUSTER, size, *mean_and_deviation("moments"))
+    return (
+        statistics.read()
+        .selectExpr("*", "max(batch) OVER (PARTITION BY batch_month) AS last_batch")
+        .where("batch = last_batch AND moments.n > 0")
+        .select("batch_month", CLUSTER, size, *mean_and_deviation("moments"))
+    )
 
 
 def _changes(offered: DataFrame, earlier: DataFrame, key: str, version: str) -> DataFrame:

@@ -33,7 +33,7 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     for batch in (0, 2, 2, 0):
         table.append(batch, spark.range(batch, batch + 1))
     assert_same_rows(table.read(), [(0,), (2,)])
-    assert_same_rows(table.read(before=2), [(0,)])
+    assert_same_rows(table.read_batches([0, 1]), [(0,)])
     with pytest.raises(ValueError, match="comes after"):
         table.append(1, spark.range(1))
 
@@ -62,7 +62,7 @@ def test_a_resumed_fit_redoes_no_pass_and_ignores_a_half_written_state(spark, tm
     centres, passes = brute_force.lloyd(matrix, matrix[:3])
     assert passes > 3 and advance_fit(table, start, str(tmp_path), max_iter=2).n_iter == 2
     # Made up for the test: what a crash in the middle of saving the third pass leaves behind.
-    write_files(tmp_path / "state" / "0000000002-full-000000000000", {"part-00000.parquet": ["PAR1"]})
+    write_files(tmp_path / "state" / "000002-full-000000000000", {"part-00000.parquet": ["PAR1"]})
 
     stored = finish_fit(table, start, str(tmp_path))
     np.testing.assert_allclose(stored.model.centres.coords, centres)

@@ -1,9 +1,11 @@
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 from itertools import count
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flockwise import Centres, ClusterModel
 from flockwise.sources.delimited import Layout
@@ -158,6 +160,26 @@ def test_the_highest_version_is_kept_across_a_stop_and_a_rerun(revised, output):
         assert_same_rows(labels.select(*IDENTITY, "cluster"), [(1, 3, None), (2, 2, 0), (3, 2, 0)])
 
 
+@pytest.mark.parametrize("update", [upsert_labels, incremental_statistics])
+def test_the_newest_month_may_grow_between_runs_but_an_older_one_may_not(revised, output, update):
+    def only(condition):
+        return replace(revised, table=revised.table.where(condition))
+
+    update(only((F.col("received") < at(3)) & ~F.expr("id = 3 AND version = 2")), MODEL, output)
+    assert_same_rows(update(revised, MODEL, output), update(revised, MODEL, f"{output}-at-once"))
+    update(only("x != -1e13"), MODEL, f"{output}-with-a-gap")
+    with pytest.raises(ValueError, match="comes after"):
+        update(revised, MODEL, f"{output}-with-a-gap")
+
+
+def test_a_month_that_was_cut_short_and_then_grew_is_counted_whole(revised, output):
+    first_part = replace(revised, table=revised.table.where((F.col("received") < at(2)) & (F.col("id") == 2)))
+    with crash_after(AppendTable, "append"):
+        incremental_statistics(first_part, MODEL, output)
+    at_once = incremental_statistics(revised, MODEL, f"{output}-at-once")
+    assert_same_rows(incremental_statistics(revised, MODEL, output), at_once)
+
+
 def test_corrections_are_taken_back_without_a_trace_even_when_wild(revised, output):
     for calls in (1, 2, 3):
         with crash_after(AppendTable, "append", calls):
