@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -30,6 +31,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A bad request, path or column name ends the program with its reason and exit status 2."""
     parser = _parser()
     args = parser.parse_args(argv)
+    if args.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("flockwise").setLevel(logging.INFO)
     try:
         args.run(args)
     except (InvalidRequest, FileNotFoundError, AnalysisException) as refusal:
@@ -110,6 +114,7 @@ def _show(table: DataFrame) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flockwise", description="Centroid clustering of large tables on Spark.")
+    parser.add_argument("-v", "--verbose", action="store_true", help="log every pass and every stored table")
     commands = parser.add_subparsers(required=True, metavar="command")
     fit, sweep, score, watch, job, _ = (
         _add_command(commands, run) for run in (_fit, _sweep, _score, _watch, _job, _jobs)

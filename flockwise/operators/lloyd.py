@@ -7,6 +7,7 @@ points share their scans, and a fit that has converged drops out of the later on
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from flockwise.functions.metrics import SQUARED_EUCLIDEAN, Metric, squared_dista
 from flockwise.operators.features import fit_points
 from flockwise.operators.scans import Fits, features_of, is_unrolled, nearest_per_fit, with_fit
 
+log = logging.getLogger(__name__)
+
 DEFAULT_MAX_ITER = 100
 # Sums taken in another order differ in their last bits. A move this short counts as none.
 DEFAULT_TOL = 1e-9
@@ -145,6 +148,7 @@ def iterate(move: Callable[[Fits], Fits], starts: Fits, max_iter: int, tol: floa
         moving = {number: fit.centres for number, fit in fits.items() if not fit.converged}
         if not moving:
             break
+        log.info("pass %d: %d of %d fits are still moving", n_iter, len(moving), len(fits))
         for number, moved in move(moving).items():
             fits[number] = Fit(moved, n_iter, moving[number].largest_shift(moved) <= tol)
     return fits

@@ -8,6 +8,7 @@ and later passes read only the few points near a border. The centres come out as
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -29,6 +30,8 @@ from flockwise.operators.lloyd import (
 from flockwise.operators.scans import near_a_border, nearest_per_fit
 from flockwise.runtime import DEFAULT_LEVEL, local_table, working_set
 
+log = logging.getLogger(__name__)
+
 # A pass over fewer points than this takes no longer than starting it.
 MIN_ROWS_TO_NARROW = 2_000_000
 # Finding the border costs about two passes, so more than that must be left.
@@ -88,7 +91,9 @@ def lloyd_passes(
             moved = sums.means()
             shift = centres.largest_shift(moved)
             n_changed = int((sums.tallies if previous else sums.sizes).sum()) if count_changes else None
-            yield Pass(Fit(moved, n_iter, shift <= tol), float(sums.costs.sum()), shift, n_changed)
+            cost = float(sums.costs.sum())
+            log.info("pass %d read %d points: cost %.6g, largest shift %.3g", n_iter, scanned.sizes.sum(), cost, shift)
+            yield Pass(Fit(moved, n_iter, shift <= tol), cost, shift, n_changed)
             if shift <= tol:
                 return
             if not border and max_iter - n_iter >= MIN_PASSES_LEFT and _is_settling(sums, shift):

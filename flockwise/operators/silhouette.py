@@ -32,7 +32,7 @@ from flockwise.functions.columns import (
 from flockwise.functions.kernels import as_lists, as_matrix, estimate_squared, row_blocks
 from flockwise.operators.distances import distance_to_own_centre
 from flockwise.operators.features import fit_points
-from flockwise.operators.scans import Fits, distances_per_fit, nearest_per_fit
+from flockwise.operators.scans import Fits, distances_per_fit, features_of, nearest_per_fit
 from flockwise.operators.statistics import clustered
 from flockwise.runtime import collect_at_most, local_table
 
@@ -40,6 +40,8 @@ MAX_UNROLLED_CLUSTERS = 24
 SCORED_PER_CLUSTER = 8_000
 PARTNERS_PER_CLUSTER = 1_500
 
+WeightedPoints = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Shapes:
@@ -88,7 +90,7 @@ def silhouette(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
 def silhouette_per_fit(points: DataFrame, fits: Fits) -> dict[int, float | None]:
     """The mean score of each fit over its cached ``points``. Two scans serve all fits."""
     labelled = nearest_per_fit(points, fits).withColumnRenamed(POSITION, CLUSTER)
-    shapes = cluster_shapes(labelled, next(iter(fits.values())).features)
+    shapes = cluster_shapes(labelled, features_of(fits))
     return dict(_with_scores(labelled, shapes).groupBy(FIT).avg("__score").collect())
 
 
@@ -117,35 +119,45 @@ def euclidean_silhouette(
         raise ValueError("too many partners to send to every task; lower partners_per_cluster")
 
     members = points.join(F.broadcast(clusters), CLUSTER)
+    partners = _draw_partners(members, shapes.means, partners_per_cluster, seed)
+    measured = (
+        members.where(F.rand(seed + (1 << 32)) < scored_per_cluster / F.col("__size"))
+        .repartition(spark.sparkContext.defaultParallelism)
+        .select(CLUSTER, "__size", "__own", _mean_distances(F.array(columns(features)), partners).alias("means"))
+    )
+    others = F.transform("means", lambda mean, place: F.when(place != F.col("__own"), mean))
+    score = _score(F.col("means")[F.col("__own")], F.col("__size"), F.array_min(others))
+    return sizes.join(measured.groupBy(CLUSTER).agg(F.avg(score).alias("silhouette")), CLUSTER, "left")
+
+
+def _draw_partners(members: DataFrame, means: Centres, per_cluster: int, seed: int) -> list[WeightedPoints]:
+    """For each cluster, about ``per_cluster`` uniform draws and as many by squared distance from its mean."""
     remoteness = F.coalesce(F.try_divide("__square", "__spread"), F.lit(0.0))
-    partners = (
-        distance_to_own_centre(members, shapes.means, "__square")
-        .withColumn("__chance", F.least(F.lit(1.0), partners_per_cluster * (1 + remoteness) / F.col("__size")))
+    drawn = (
+        distance_to_own_centre(members, means, "__square")
+        .withColumn("__chance", F.least(F.lit(1.0), per_cluster * (1 + remoteness) / F.col("__size")))
         .where(F.rand(seed) < F.col("__chance"))
-        .select("__own", "__chance", F.array(columns(features)))
+        .select("__own", "__chance", F.array(columns(means.features)))
         .toArrow()
     )
-    own, chances, coords = partners[0].to_numpy(), partners[1].to_numpy(), as_matrix(partners[2])
-    samples = [(coords[own == place], 1 / chances[own == place]) for place in range(len(shapes.means))]
+    own, chances, coords = drawn[0].to_numpy(), drawn[1].to_numpy(), as_matrix(drawn[2])
+    return [(coords[own == place], 1 / chances[own == place]) for place in range(len(means))]
+
+
+def _mean_distances(coords: Column, partners: Sequence[WeightedPoints]) -> Column:
+    """The array of a point's weighted mean Euclidean distances to each cluster's partners."""
 
     @F.arrow_udf("array<double>")
     def mean_distances(values: pa.Array) -> pa.Array:
         scored = as_matrix(values)
-        means = np.empty((len(scored), len(samples)))
-        for place, (others, weights) in enumerate(samples):
+        means = np.empty((len(scored), len(partners)))
+        for place, (others, weights) in enumerate(partners):
             for block in row_blocks(len(scored), len(others)):
                 squares = np.maximum(estimate_squared(scored[block], others)[0], 0.0)
                 means[block, place] = np.sqrt(squares, out=squares) @ weights / weights.sum()
         return as_lists(means)
 
-    measured = (
-        members.where(F.rand(seed + (1 << 32)) < scored_per_cluster / F.col("__size"))
-        .repartition(spark.sparkContext.defaultParallelism)
-        .select(CLUSTER, "__size", "__own", mean_distances(F.array(columns(features))).alias("means"))
-    )
-    others = F.transform("means", lambda mean, place: F.when(place != F.col("__own"), mean))
-    score = _score(F.col("means")[F.col("__own")], F.col("__size"), F.array_min(others))
-    return sizes.join(measured.groupBy(CLUSTER).agg(F.avg(score).alias("silhouette")), CLUSTER, "left")
+    return mean_distances(coords)
 
 
 def _with_scores(points: DataFrame, shapes: dict[int, Shapes]) -> DataFrame:
@@ -165,16 +177,11 @@ def _with_scores(points: DataFrame, shapes: dict[int, Shapes]) -> DataFrame:
         ],
         f"{FIT} int, __clusters array<int>, __sizes array<bigint>, __spreads array<double>",
     )
-    to_other = f"if(__own = {{0}}, {INFINITY}, get({DISTANCES}, {{0}}) + get(__spreads, {{0}}))".format
-    if width <= MAX_UNROLLED_CLUSTERS:
-        others = f"array({', '.join(map(to_other, range(width)))})"
-    else:
-        others = f"transform({DISTANCES}, (square, place) -> {to_other('place')})"
     measured = (
         distances_per_fit(points, {fit: shape.means for fit, shape in shapes.items()})
         .join(F.broadcast(constants), FIT)
         .selectExpr("*", f"int(array_position(__clusters, {CLUSTER})) - 1 AS __own")
-        .selectExpr("*", f"{DISTANCES}[__own] + __spreads[__own] AS __within", f"{others} AS __others")
+        .selectExpr("*", f"{DISTANCES}[__own] + __spreads[__own] AS __within", f"{_others_sql(width)} AS __others")
         .selectExpr("*", "array_min(__others) AS __between", "__sizes[__own] AS __size")
     )
     several = F.size("__clusters") > 1
@@ -185,6 +192,17 @@ def _with_scores(points: DataFrame, shapes: dict[int, Shapes]) -> DataFrame:
     return measured.select("*", computed_once(results))
 
 
+def _others_sql(width: int) -> str:
+    """SQL for the array of a point's mean squared distances to each cluster, with infinity for its own."""
+
+    def to_cluster(place: int | str) -> str:
+        return f"if(__own = {place}, {INFINITY}, get({DISTANCES}, {place}) + get(__spreads, {place}))"
+
+    if width <= MAX_UNROLLED_CLUSTERS:
+        return f"array({', '.join(map(to_cluster, range(width)))})"
+    return f"transform({DISTANCES}, (square, place) -> {to_cluster('place')})"
+
+
 def _score(within: Column, size: Column, between: Column) -> Column:
     """The score, where ``within`` is the mean distance to all points of the own cluster, itself included."""
     a = within * size / (size - 1)

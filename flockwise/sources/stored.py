@@ -8,6 +8,7 @@ before is not stored again. Each table expects one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from flockwise.operators.ordering import latest_per_key
 from flockwise.runtime import local_table
 from flockwise.sources.folders import matching, size_in_bytes
 
+log = logging.getLogger(__name__)
+
 FULL, DELTA = "full", "delta"
 MAX_DELTAS = 32
 
@@ -63,8 +66,9 @@ class _VersionedFolder:
         return version not in stored
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:06d}-{kind}-{uuid.uuid4().hex[:12]}")
+        location = f"{self.path}/{version:06d}-{kind}-{uuid.uuid4().hex[:12]}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(location)
+        log.info("stored %s", location)
         self._schema = rows.schema
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:

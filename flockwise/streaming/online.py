@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockwise.centres import Centres
-from flockwise.functions.columns import CLUSTER, column
-from flockwise.functions.periods import utc_month
+from flockwise.functions.columns import CLUSTER
 from flockwise.operators.features import check_features, fit_points
 from flockwise.operators.lloyd import ClusterSums, cluster_sums
 from flockwise.sources.stored import KeyedTable
+from flockwise.streaming.months import monthly_batches
 from flockwise.streaming.runner import run_available
 
 
@@ -53,26 +53,21 @@ def online_kmeans(stream: DataFrame, start: Centres, received_col: str, output:
     spark = stream.sparkSession
     check_features(stream, start.features)
     initial = _MonthState(date.min, start, np.zeros(len(start)), np.zeros(len(start), dtype=np.int64))
-    history = KeyedTable(
-        spark, f"{output}/centres", ["batch_month", CLUSTER], "batch", initial.to_table(spark, 0).schema
-    )
+    schema = initial.to_table(spark, 0).schema
+    history = KeyedTable(spark, f"{output}/centres", ["batch_month", CLUSTER], "batch", schema)
 
     def store(batch: DataFrame, number: int) -> None:
         if history.has(number):
             return
         before, current = [initial, initial, *_last_two_months(history, start)][-2:]
-        dated = batch.withColumn(
-            "__month", F.greatest(utc_month(column(received_col)), F.lit(str(current.month)).cast("date"))
-        )
-        updates = []
-        for (month,) in sorted(dated.select("__month").distinct().collect()):
-            if month > current.month:
-                before, current = current, current.carried_into(month, decay)
-            points = fit_points(dated.where(F.col("__month") == month), start.features)
-            current = current.with_rows(cluster_sums(points, before.centres))
-            updates.append(current.to_table(spark, number))
+        updates = {}
+        for part in monthly_batches(batch, received_col):
+            if part.month > current.month:
+                before, current = current, current.carried_into(part.month, decay)
+            current = current.with_rows(cluster_sums(fit_points(part.rows, start.features), before.centres))
+            updates[current.month] = current.to_table(spark, number)
         if updates:
-            history.upsert(number, reduce(DataFrame.union, updates).coalesce(1))
+            history.upsert(number, reduce(DataFrame.union, updates.values()).coalesce(1))
 
     run_available(stream, output, store)
     return history.read().drop("batch")

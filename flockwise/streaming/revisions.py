@@ -1,29 +1,29 @@
-"""Keeping labels and pooled statistics current while batches bring new rows, corrections and repeats."""
+"""Keeping labels and pooled statistics current while batches bring new rows, corrections and repeats.
+
+A row takes effect only if it outranks the stored version of its key, so applying it again changes nothing.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flockwise.functions.columns import CLUSTER, column, columns
 from flockwise.functions.moments import MOMENTS_TYPE, mean_and_deviation, merged, pool_rows, row_moments, taken_back
-from flockwise.functions.periods import in_utc_month, utc_month
 from flockwise.model import ClusterModel
 from flockwise.operators.ordering import latest_per_key
 from flockwise.operators.statistics import clustered
 from flockwise.runtime import local_table
 from flockwise.sources.stored import AppendTable, KeyedTable, within_range_of
+from flockwise.streaming.months import monthly_batches
 
 STATISTICS_SCHEMA = f"{CLUSTER} int, moments {MOMENTS_TYPE}, peak_m2 double, batch_month date, batch bigint"
 # Members keep their moments as three plain columns, which Spark can aggregate without sorting.
 MEMBER_MOMENTS = "struct(n, mean, m2)"
 # Taking back values that made a sum of squares this many times larger leaves too few good digits.
 MAX_CANCELLATION = 1e4
-MAX_ROWS_PER_MONTH = 10**13
 
 
 @dataclass(frozen=True)
@@ -35,21 +35,6 @@ class RevisedRows:
     version: str
     received: str
 
-    def monthly_batches(self) -> Iterator[tuple[int, date, DataFrame]]:
-        """Each UTC month that occurs, oldest first: a batch number, its first day and its rows.
-
-        The number ends in the month's row count. The newest month is thus a new batch whenever it has
-        grown, and its rows that were applied before change nothing. The stored tables refuse an
-        older month that has grown.
-        """
-        received = column(self.received)
-        sizes = dict(self.table.groupBy(utc_month(received)).count().collect())
-        if None in sizes:
-            raise ValueError(f"every row needs a value in {self.received!r}")
-        for month in sorted(sizes):
-            number = (month.year * 12 + month.month) * MAX_ROWS_PER_MONTH + sizes[month]
-            yield number, month, self.table.where(in_utc_month(received, month))
-
 
 def upsert_labels(rows: RevisedRows, model: ClusterModel, output: str) -> DataFrame:
     """Merge the months not yet applied into the table ``labels`` under ``output``, and read it back.
@@ -62,11 +47,10 @@ def upsert_labels(rows: RevisedRows, model: ClusterModel, output: str) -> DataFr
         scored = model.transform(batch, distance_col="distance").drop(*model.features, rows.received)
         return latest_per_key(scored, [rows.key], rows.version)
 
-    labels = KeyedTable(
-        rows.table.sparkSession, f"{output}/labels", [rows.key], rows.version, labelled(rows.table).schema
-    )
-    for number, _, batch in rows.monthly_batches():
-        labels.upsert(number, labelled(batch))
+    spark, schema = rows.table.sparkSession, labelled(rows.table).schema
+    labels = KeyedTable(spark, f"{output}/labels", [rows.key], rows.version, schema)
+    for batch in monthly_batches(rows.table, rows.received):
+        labels.upsert(batch.number, labelled(batch.rows))
     return labels.read()
 
 
@@ -87,17 +71,17 @@ def incremental_statistics(rows: RevisedRows, model: ClusterModel, output: str)
 
     members = AppendTable(spark, f"{output}/members", contributions(rows.table).schema)
     statistics = AppendTable(spark, f"{output}/statistics", STATISTICS_SCHEMA)
-    for number, month, batch in rows.monthly_batches():
-        if statistics.has(number):
+    for batch in monthly_batches(rows.table, rows.received):
+        if statistics.has(batch.number):
             continue
-        members.append(number, contributions(batch))
+        members.append(batch.number, contributions(batch.rows))
         counted = members.read_batches(commit.version for commit in statistics.commits())
-        changes = _changes(members.read_batches([number]), counted, rows.key, rows.version)
+        changes = _changes(members.read_batches([batch.number]), counted, rows.key, rows.version)
         state = _applied(statistics.read_last_batch(), changes).collect()
         if any(map(_has_lost_accuracy, state)):
             state = _computed_afresh(latest_per_key(members.read(), [rows.key], rows.version)).collect()
-        dated = [(*row, month, number) for row in state]
-        statistics.append(number, local_table(spark, dated, STATISTICS_SCHEMA).coalesce(1))
+        dated = [(*row, batch.month, batch.number) for row in state]
+        statistics.append(batch.number, local_table(spark, dated, STATISTICS_SCHEMA).coalesce(1))
     size = F.expr(f"moments.n DIV {len(model.features)} AS size")
     return (
         statistics.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -14,6 +15,8 @@ from flockwise.operators.fitting import check_method, cluster
 from flockwise.runtime import collect_at_most, local_table, side_by_side
 from flockwise.workflows.results import CENTRE_DISTANCE, store_clustering
 
+log = logging.getLogger(__name__)
+
 MAX_REQUESTS = 100_000
 # What a request may give as centroid_method for the method "own". All three mean farthest-first.
 CENTROID_METHODS = (None, "k-mean++", "farthest_first")
@@ -33,6 +36,7 @@ def run_requests(requests: DataFrame, table: DataFrame, key: str, offered: Seque
         try:
             model = _fit(request, table, key, offered)
         except InvalidRequest as refusal:
+            log.info("refused request %s: %s", request.request_id, refusal)
             return request.request_id, refusal.status, None, None, None
         labels = store_clustering(table, model, f"{output}/request_{request.request_id}").labels
         n_points, cost = labels.selectExpr(f"count({CLUSTER})", f"sum(pow({CENTRE_DISTANCE}, 2))").collect()[0]

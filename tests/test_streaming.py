@@ -141,6 +141,13 @@ def test_online_centres_do_not_depend_on_how_a_month_is_batched(deliver, output)
     assert_same_rows(history, expected)
 
 
+def test_a_row_of_a_closed_month_counts_for_the_open_one(deliver, output):
+    online_kmeans(deliver(reading(1, 1, received=at(2))), MODEL.centres, "received", output)
+    stream = deliver(reading(2, 2, received=at(1)), reading(3, 3, received=at(2)))
+    history = online_kmeans(stream, MODEL.centres, "received", output)
+    assert_same_rows(history.select("batch_month", "n_rows", "x"), [(FEBRUARY, 3, 2.0), (FEBRUARY, 0, 10.0)])
+
+
 @pytest.fixture
 def revised(spark):
     rows = [
