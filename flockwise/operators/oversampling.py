@@ -31,9 +31,9 @@ Point = tuple[float, ...]
 
 @dataclass(frozen=True)
 class Candidates:
-    """Distinct drawn points, each weighted by the number of points nearest to it.
+    """Distinct drawn points, each weighted by the number of points that it stands for.
 
-    How many there are depends on k and the number of steps alone, never on the size of the table.
+    How many there are is set by whoever draws them, and never grows with the table.
     """
 
     features: tuple[str, ...]
@@ -45,7 +45,11 @@ class Candidates:
         generator = np.random.default_rng(seed or 0)
         k = min(k, len(self.coords))
         tries = (self._refined(self._spread(k, generator)) for _ in range(math.ceil(REDUCED_CENTRES / k)))
-        return Centres.of(self.features, min(tries)[1])
+        return Centres.of(self.features, sorted(min(tries, key=self.cost).tolist()))
+
+    def cost(self, centres: np.ndarray) -> float:
+        """The candidates' weighted squared distances to their nearest centres."""
+        return float(self.weights @ nearest(self.coords, centres, SQUARED_EUCLIDEAN)[1].ravel())
 
     def _spread(self, k: int, generator: np.random.Generator) -> np.ndarray:
         """Choose ``k`` candidates: of a few distance-weighted draws, always the most useful."""
@@ -60,14 +64,16 @@ class Candidates:
             costs = outcomes[best]
         return self.coords[chosen]
 
-    def _refined(self, centres: np.ndarray) -> tuple[float, list[list[float]]]:
-        """The cost and the sorted centres after weighted k-means on the candidates."""
+    def _refined(self, centres: np.ndarray) -> np.ndarray:
+        """The centres after weighted k-means on the candidates."""
         weighted = np.column_stack([self.weights, self.coords * self.weights[:, None]])
         for _ in range(REDUCTION_PASSES):
-            owners, costs = nearest(self.coords, centres, SQUARED_EUCLIDEAN)
+            owners, _ = nearest(self.coords, centres, SQUARED_EUCLIDEAN)
             sums = sums_by_position(owners, weighted, len(centres))
-            np.divide(sums[:, 1:], sums[:, :1], out=centres, where=sums[:, :1] > 0)
-        return float(self.weights @ costs.ravel()), sorted(centres.tolist())
+            before, centres = centres, np.divide(sums[:, 1:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)
+            if np.array_equal(before, centres):
+                break
+        return centres
 
 
 def oversampled(

@@ -22,8 +22,9 @@ from flockwise.model import ClusterModel
 from flockwise.operators.features import fit_points
 from flockwise.operators.fitting import MIN_K, SCALED_TOL, check_k, check_method
 from flockwise.operators.lloyd import DEFAULT_TOL, Fit, final_centres, fit_many, sums_per_fit
-from flockwise.operators.oversampling import draw_candidates
+from flockwise.operators.oversampling import Candidates, draw_candidates
 from flockwise.operators.relocation import with_centres_relocated
+from flockwise.operators.sampling import coreset
 from flockwise.operators.scaling import Scaling
 from flockwise.operators.scans import Fits, nearest_per_fit
 from flockwise.operators.seeding import Seed, farthest_first, farthest_first_per_fit, seed_centres
@@ -97,6 +98,27 @@ def sweep_k(
     return local_table(table.sparkSession, rows, "k int, cost double, silhouette double, is_best boolean")
 
 
+def sweep_k_on_coreset(
+    table: DataFrame, features: Sequence[str], min_k: int = 2, max_k: int = 10, summary_rows: int = 10_000
+) -> DataFrame:
+    """``(k, estimated_cost, cost, silhouette, is_best)`` on raw features, for a table too large to fit many times.
+
+    Every k is fitted on a weighted summary, which gives ``estimated_cost``. The other measures are
+    exact, over all usable rows, and take three scans for all k together.
+    """
+    points = fit_points(table, features)
+    check_k(min_k, 1, max_k - 1)
+    summary = np.array(coreset(table, [], features, summary_rows).collect())
+    check_k(min_k, 1, len(summary))
+    weighted = Candidates(tuple(features), summary[:, :-1], summary[:, -1])
+    fits = {k: weighted.reduced_to(k) for k in range(min_k, min(max_k, len(summary) + 1))}
+    sums, scores = sums_per_fit(points, fits), silhouette_per_fit(points, fits)
+    best = _first_highest(scores, EQUAL_SCORES)
+    rows = [(k, weighted.cost(fits[k].coords), sums[k].costs.sum(), scores[k], k == best) for k in fits]
+    schema = "k int, estimated_cost double, cost double, silhouette double, is_best boolean"
+    return local_table(table.sparkSession, rows, schema)
+
+
 def compare_restarts(
     table: DataFrame, key: str, features: Sequence[str], k: int, seeds: Sequence[int], max_iter: int = SEARCH_MAX_ITER
 ) -> DataFrame:

@@ -88,7 +88,7 @@ def silhouette(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def silhouette_per_fit(points: DataFrame, fits: Fits) -> dict[int, float | None]:
-    """The mean score of each fit over its cached ``points``. Two scans serve all fits."""
+    """The mean score of each fit over its ``points``. Two scans serve all fits."""
     labelled = nearest_per_fit(points, fits).withColumnRenamed(POSITION, CLUSTER)
     shapes = cluster_shapes(labelled, features_of(fits))
     return dict(_with_scores(labelled, shapes).groupBy(FIT).avg("__score").collect())

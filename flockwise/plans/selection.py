@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flockwise.operators import selection
-from flockwise.plans.tables import CHART_FEATURES, FEATURES, profiles
+from flockwise.plans.tables import CHART_FEATURES, FEATURES, profiles, readings
 from flockwise.runtime import local_table
 
 
@@ -27,6 +27,11 @@ def lloyd_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.sweep_k(profiles(spark, data_dir), "person_id", CHART_FEATURES, method="own")
 
 
+def coreset_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose k for all readings cheaply: fit k from 2 to 9 on a weighted summary, and score each on every row."""
+    return selection.sweep_k_on_coreset(readings(spark, data_dir), FEATURES)
+
+
 def best_of_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit four clusters from eight random first seeds, and mark the cheapest run."""
     runs = selection.compare_restarts(profiles(spark, data_dir), "person_id", FEATURES, k=4, seeds=range(1, 9))

@@ -124,6 +124,17 @@ def test_scaled_k_sweep(spark, data_dir):
     assert_same_rows(result.select("k", "is_best").distinct(), [(k, k == max(scores, key=scores.get)) for k in scores])
 
 
+def test_coreset_k_sweep(spark, data_dir):
+    points = reading_points(data_dir)
+    curve = {row.k: row for row in selection.coreset_k_sweep(spark, data_dir).collect()}
+    assert sorted(curve) == list(range(2, 10)) and sum(row.is_best for row in curve.values()) == 1
+    assert [row.estimated_cost for row in curve.values()] == pytest.approx(
+        [row.cost for row in curve.values()], rel=0.05
+    )
+    for k in (3, 6):
+        assert curve[k].cost < 1.05 * brute_force.best_known_cost(points, k)
+
+
 def test_run_fit_requests(spark, data_dir):
     report = {row.request_id: row for row in stored.run_fit_requests(spark, data_dir).collect()}
     requests = rows_of(run_sql(data_dir, "SELECT request_id, method_name, k, features FROM fit_requests"))

@@ -3,7 +3,7 @@ import pytest
 
 from flockwise import lloyd_kmeans, sweep_k
 from flockwise.errors import InvalidClusterCount
-from flockwise.operators.selection import cluster_stability, compare_feature_pairs, compare_restarts
+from flockwise.operators.selection import cluster_stability, compare_feature_pairs, compare_restarts, sweep_k_on_coreset
 from tests import brute_force
 from tests.support import NAN, assert_same_rows, blobs, matrix_table, plane
 
@@ -39,6 +39,15 @@ def test_identical_points_have_no_score_and_no_best_k(spark, method):
     assert_same_rows(curve, [(2, 0.0, None, False), (3, 0.0, None, False)])
 
 
+def test_a_sweep_on_a_small_summary_is_scored_on_all_rows(spark):
+    matrix = three_groups(2400)
+    curve = sweep_k_on_coreset(plane(spark, [*matrix, (NAN, 0)]), XY, max_k=6, summary_rows=400).collect()
+    (best,) = [row for row in curve if row.is_best]
+    least = brute_force.cost(matrix, brute_force.kmeans(matrix, 3)[0])
+    assert best.k == 3 and least <= best.cost < 1.05 * least
+    assert best.silhouette == pytest.approx(brute_force.silhouettes(matrix, np.arange(2400) % 3).mean())
+
+
 def test_the_best_restart_can_be_fitted_again_from_its_seed(spark):
     table, features = matrix_table(spark, blobs(10, 150, 2, 7))
     runs = compare_restarts(table, "id", features, 4, seeds=[5, 1, 3, 2]).orderBy("seed").collect()
