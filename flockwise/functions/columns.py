@@ -29,6 +29,8 @@ INFINITY = "double('inf')"
 MAX_SUM_CHAIN = 72
 MAX_TESTED_COLUMNS = 24
 
+MERGE_BRANCHES = 256
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, whatever dots, spaces or backticks it holds."""
@@ -91,6 +93,11 @@ def _holds_finite_values(array: str, width: int) -> Column:
     )
 
 
+def merge_branch() -> Column:
+    """An extra grouping key, so that the sketches of very many tasks are merged in two steps and not in one task."""
+    return (F.spark_partition_id() % MERGE_BRANCHES).alias("__branch")
+
+
 def computed_once(values: Mapping[str, Column]) -> Column:
     """Select these named values so that a later filter reads them instead of repeating their work.
 

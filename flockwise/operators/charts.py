@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockwise.centres import Centres
-from flockwise.functions.columns import CLUSTER, column, columns, double_sql, quoted
+from flockwise.functions.columns import CLUSTER, column, columns, double_sql, merge_branch, quoted
 from flockwise.functions.draws import key_digest
 from flockwise.model import ClusterModel
-from flockwise.operators.features import fit_points, unpivot_features
+from flockwise.operators.features import check_features, fit_points, unpivot_features
 from flockwise.operators.ordering import first_per_group
 from flockwise.operators.statistics import clustered
 
 BAND_PERCENTS = (5, 25, 50, 75, 95)
-# A band's edge lies within one part in this many of its true rank.
-BAND_ACCURACY = 1_000
+# Sketches of this size put a band's edge within about 0.15% of its true rank.
+BAND_SKETCH_SIZE = 2_000
 
 
 def chart_table(
@@ -85,23 +85,30 @@ def scatter_density(
 def coordinate_bands(
     labelled: DataFrame, features: Sequence[str], percents: Sequence[int] = BAND_PERCENTS
 ) -> DataFrame:
-    """``(cluster, axis, param, size, p05, ...)``: approximate quantiles per cluster and feature axis."""
-    shares = F.lit([percent / 100 for percent in percents])
-    bands = [
+    """``(cluster, axis, param, size, p05, ...)``: approximate quantiles per cluster and feature axis.
+
+    They come from mergeable sketches (Karnin, Lang and Liberty, 2016), and each is a value that occurs.
+    """
+    check_features(labelled, features)
+    sketches = [
         F.struct(
             F.lit(axis).alias("axis"),
             F.lit(name).alias("param"),
-            F.percentile_approx(column(name).cast("double"), shares, BAND_ACCURACY).alias("edges"),
+            F.kll_sketch_agg_double(column(name).cast("double"), BAND_SKETCH_SIZE).alias("sketch"),
         )
         for axis, name in enumerate(features)
     ]
-    edges = [F.col("edges")[place].alias(f"p{percent:02d}") for place, percent in enumerate(percents)]
+    shares = F.lit([percent / 100 for percent in percents])
+    edges = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", BAND_SKETCH_SIZE), shares)
+    named_edges = [F.col("edges")[place].alias(f"p{percent:02d}") for place, percent in enumerate(percents)]
     return (
         clustered(labelled)
-        .groupBy(CLUSTER)
-        .agg(F.count("*").alias("size"), F.array(*bands).alias("bands"))
-        .select(CLUSTER, "size", F.inline("bands"))
-        .select(CLUSTER, "axis", "param", "size", *edges)
+        .groupBy(CLUSTER, merge_branch())
+        .agg(F.count("*").alias("rows"), F.array(*sketches).alias("sketches"))
+        .select(CLUSTER, "rows", F.inline("sketches"))
+        .groupBy(CLUSTER, "axis", "param")
+        .agg(F.sum("rows").alias("size"), edges.alias("edges"))
+        .select(CLUSTER, "axis", "param", "size", *named_edges)
     )
 
 

@@ -14,6 +14,8 @@ ROWS_PER_SALT = 100_000
 # Sampled rows that stand for one salt's worth of a key: enough to size it within a tenth or so.
 SAMPLE_PER_SALT = 100
 MAX_HOT_KEYS = 10_000
+# More salts than a job has tasks would spread nothing further.
+MAX_SALTS = 100_000
 
 
 def salted_join(
@@ -26,11 +28,12 @@ def salted_join(
     joined, never which. Neither table is assumed to fit in memory.
     """
     fraction = min(1.0, SAMPLE_PER_SALT / rows_per_salt)
+    needed = F.ceil(F.count("*") / (fraction * rows_per_salt))
     hottest = (
         facts.select(column(key).alias("__hot"))
         .sample(fraction, seed=0)
         .groupBy("__hot")
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).cast("int").alias("__salts"))
+        .agg(F.least(needed, F.lit(MAX_SALTS)).cast("int").alias("__salts"))
         .where("__salts > 1")
         .orderBy(F.desc("__salts"))
         .limit(MAX_HOT_KEYS)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockwise.centres import MAX_CENTRE_VALUES, Centres
-from flockwise.functions.columns import CLUSTER, column, columns
+from flockwise.functions.columns import CLUSTER, column, columns, merge_branch
 from flockwise.operators.assignment import assign_clusters
 from flockwise.operators.distances import distance_to_own_centre
 from flockwise.operators.features import fit_points
@@ -122,7 +122,7 @@ def reach(labelled: DataFrame, subject: str, period: Column) -> DataFrame:
         clustered(labelled)
         .select(CLUSTER, period.cast("string").alias("period"), column(subject).alias("subject"))
         .where("period IS NOT NULL AND subject IS NOT NULL")
-        .groupBy(CLUSTER, "period")
+        .groupBy(CLUSTER, "period", merge_branch())
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg(F.xxhash64("subject"), SKETCH_LOG_SIZE).alias("sketch"))
     )
     return (

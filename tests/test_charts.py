@@ -1,7 +1,7 @@
 import numpy as np
 
 from flockwise import Centres, ClusterModel, chart_table, scatter_table
-from flockwise.operators.charts import principal_axes_scatter, scatter_density
+from flockwise.operators.charts import coordinate_bands, principal_axes_scatter, scatter_density
 from flockwise.operators.scaling import Scaling
 from tests.support import NAN, assert_same_rows, blobs, plane
 
@@ -40,6 +40,13 @@ def test_wild_values_land_in_the_border_cells(spark):
     )
 
 
+def test_bands_stay_accurate_when_many_sketches_are_merged(spark):
+    labelled = spark.range(0, 300_000, 1, 300).selectExpr("id AS x", "int(id % 3 > 0) AS y", "0 AS cluster")
+    of_x, of_y = coordinate_bands(labelled, XY).orderBy("axis").collect()
+    np.testing.assert_allclose(of_x[3:], [300_000, 15_000, 75_000, 150_000, 225_000, 285_000], atol=1_500)
+    assert of_y[4:] == (0, 0, 1, 1, 1)
+
+
 def test_principal_axes_are_centred_and_signed(spark):
     labelled = plane(spark, [(3, -4), (6, -8), (9, -12)]).selectExpr("*", "0 AS cluster")
     rows = principal_axes_scatter(labelled, "id", XY).orderBy("id").collect()
