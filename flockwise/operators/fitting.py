@@ -31,6 +31,8 @@ MIN_K = {"own": 1, "lib": 2}
 DEFAULT_SEED = 42
 SCALED_MAX_ITER = 20
 SCALED_TOL = 1e-4
+# MLlib caches the points again as Java objects, and its passes start as many reducers as there are partitions.
+MAX_MLLIB_ROWS = 5_000_000
 
 Seeding = Callable[[DataFrame, Sequence[str], int, int | None], Centres]
 
@@ -125,6 +127,7 @@ def scaled_kmeans(
     """Divide each feature by its sample standard deviation, and fit MLlib's k-means in that space.
 
     The model's centres are in scaled units. Given ``k`` distinct points, all ``k`` clusters have points.
+    Beyond ``MAX_MLLIB_ROWS``, this library's own seeding and loop run the same algorithm.
     """
     check_features(table, features)
     check_k(k, MIN_K["lib"], max_centres(features))
@@ -135,10 +138,10 @@ def scaled_kmeans(
         scaling = Scaling.fit(points, features)
         scaled = fit_points(scaling.transform(points), features)
         seed = DEFAULT_SEED if seed is None else seed
-        estimator = KMeans(featuresCol="__vector", k=k, maxIter=max_iter, tol=tol, seed=seed, solver="row")
-        fitted = estimator.fit(assemble_vectors(scaled, features, "__vector").select("__vector"))
-        n_iter = fitted.summary.numIter
-        fit = Fit(Centres.of(features, fitted.clusterCenters()).padded_to(k), n_iter, n_iter < max_iter)
+        if n_points <= MAX_MLLIB_ROWS:
+            fit = _mllib_fit(scaled, features, k, seed, max_iter, tol)
+        else:
+            fit = fit_centres(scaled, oversampled(scaled, features, k, seed).padded_to(k), max_iter, tol)
         fit, _ = with_centres_relocated(scaled, fit, cluster_sums(scaled, fit.centres), max_iter, tol, seed)
     return ClusterModel(fit.centres, fit.n_iter, fit.converged, scaling)
 
@@ -163,6 +166,14 @@ def check_all_usable(table: DataFrame, features: Sequence[str]) -> None:
         )
 
 
+def _mllib_fit(points: DataFrame, features: Sequence[str], k: int, seed: int, max_iter: int, tol: float) -> Fit:
+    """MLlib's fit, filled up to ``k`` centres if it finds fewer."""
+    estimator = KMeans(featuresCol="__vector", k=k, maxIter=max_iter, tol=tol, seed=seed, solver="row")
+    fitted = estimator.fit(assemble_vectors(points, features, "__vector").select("__vector"))
+    n_iter = fitted.summary.numIter
+    return Fit(Centres.of(features, fitted.clusterCenters()).padded_to(k), n_iter, n_iter < max_iter)
+
+
 def _work_per_row(features: Sequence[str], k: int) -> int:
     """How many assignments of a typical model, five centres on five features, one row amounts to."""
     return max(1, len(features) * k // 25)
