@@ -11,11 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockwise.centres import Centres, max_centres
+from flockwise.centres import Centres, check_k, max_centres
 from flockwise.functions.columns import CLUSTER, POSITION, all_finite, columns, computed_once
 from flockwise.operators.assignment import assign_clusters
 from flockwise.operators.features import check_new_columns, fit_points
-from flockwise.operators.fitting import check_k
 from flockwise.operators.passes import fit_centres
 from flockwise.operators.scans import nearest_per_fit
 from flockwise.operators.seeding import farthest_first

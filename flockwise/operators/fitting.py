@@ -7,12 +7,11 @@ ordered or split. ``lib`` scales the features to unit deviation and runs MLlib's
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from numbers import Integral
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
-from flockwise.centres import Centres, max_centres
+from flockwise.centres import Centres, check_k, max_centres
 from flockwise.errors import InvalidClusterCount, InvalidFeatures, InvalidMethod, InvalidSeeding
 from flockwise.functions.columns import KEY, all_finite
 from flockwise.model import ClusterModel
@@ -152,12 +151,6 @@ def check_method(method: str) -> None:
         raise InvalidMethod(f"method must be one of {list(MIN_K)}, got {method!r}")
 
 
-def check_k(k: int, least: int, most: int) -> None:
-    """Refuse a number of clusters that is no integer or lies outside the range."""
-    if isinstance(k, bool) or not isinstance(k, Integral) or not least <= k <= most:
-        raise InvalidClusterCount(f"k must be an integer from {least} to {most}, got {k!r}")
-
-
 def check_all_usable(table: DataFrame, features: Sequence[str]) -> None:
     """Refuse a table in which a feature is null, NaN or infinite."""
     if unusable := table.where(~all_finite(features)).count():

@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flockwise.centres import max_centres
+from flockwise.centres import check_k, max_centres
 from flockwise.functions.columns import CLUSTER, FIT, KEY, columns
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN
 from flockwise.operators.features import fit_points
-from flockwise.operators.fitting import check_k
 from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, final_centres, fit_many, sums_per_fit
 from flockwise.operators.seeding import farthest_first_per_fit, seed_centres
 from flockwise.runtime import local_table, with_doubles, working_set
@@ -29,6 +28,7 @@ from flockwise.runtime import local_table, with_doubles, working_set
 # Coordinates of the largest group that one task fits, and about what a task is given at once: 16 MB.
 TASK_VALUES = 2_000_000
 BUCKETS_PER_TASK = 8
+MAX_GROUPS_PER_WAVE = 50_000
 
 
 def kmeans_per_group(
@@ -45,7 +45,6 @@ def kmeans_per_group(
     order. A group with fewer distinct points than ``k`` gets that many centres. Rows without a group
     are left out. ``task_rows`` is the size above which a group is fitted across the cluster.
     """
-    spark = table.sparkSession
     points = fit_points(table, features, group).where(F.col(KEY).isNotNull())
     check_k(k, 1, max_centres(features))
     task_rows = task_rows or TASK_VALUES // len(features)
@@ -57,13 +56,23 @@ def kmeans_per_group(
     n_points, n_large = sizes.selectExpr("coalesce(sum(count), 0)", f"count_if(count > {task_rows})").collect()[0]
 
     # Large groups are fitted in waves, so that the centres in flight stay within a model's bound.
-    results, remaining, wave_size = [], large, max_centres(features) // k
+    results, remaining, wave_size = [], large, min(MAX_GROUPS_PER_WAVE, max_centres(features) // k)
     for _ in range(math.ceil(n_large / wave_size)):
-        wave = [row[0] for row in remaining.orderBy(KEY).limit(min(wave_size, n_large)).collect()]
+        wave = [row[0] for row in remaining.orderBy(KEY).limit(wave_size).collect()]
         results.append(_fit_across_tasks(points, wave, features, k, max_iter, schema))
         remaining = large.where(F.col(KEY) > wave[-1])
-    small = points.join(F.broadcast(large) if n_large <= wave_size else large, KEY, "left_anti") if n_large else points
 
+    small = points
+    if n_large:
+        small = points.join(F.broadcast(large) if n_large <= wave_size else large, KEY, "left_anti")
+    results.append(_fit_within_tasks(small, n_points, features, k, max_iter, schema))
+    return reduce(DataFrame.union, results).withColumnRenamed(KEY, group)
+
+
+def _fit_within_tasks(
+    points: DataFrame, n_points: int, features: Sequence[str], k: int, max_iter: int, schema: StructType
+) -> DataFrame:
+    """Hash whole groups into buckets of about ``TASK_VALUES`` coordinates, and fit each bucket's groups at once."""
     axes = [f"axis{axis}" for axis in range(len(features))]
 
     def fit_bucket(rows: pa.Table) -> pa.Table:
@@ -76,17 +85,21 @@ def kmeans_per_group(
         return pa.table([*values, *centres[owners, clusters].T], names=schema.names)
 
     full_tasks = math.ceil(n_points * len(features) / (TASK_VALUES * BUCKETS_PER_TASK))
-    tasks = max(spark.sparkContext.defaultParallelism, full_tasks)
-    buckets = tasks * BUCKETS_PER_TASK
-    renamed = small.select(columns([KEY, *features])).toDF(KEY, *axes)
-    bucketed = renamed.withColumn("__bucket", F.pmod(F.hash(KEY), F.lit(buckets)))
-    results.append(bucketed.repartitionById(tasks, "__bucket").groupBy("__bucket").applyInArrow(fit_bucket, schema))
-    return reduce(DataFrame.union, results).withColumnRenamed(KEY, group)
+    tasks = max(points.sparkSession.sparkContext.defaultParallelism, full_tasks)
+    return (
+        points.select(columns([KEY, *features]))
+        .toDF(KEY, *axes)
+        .withColumn("bucket", F.pmod(F.hash(KEY), F.lit(tasks * BUCKETS_PER_TASK)))
+        .repartitionById(tasks, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(fit_bucket, schema)
+    )
 
 
 def _fit_across_tasks(
     points: DataFrame, groups: Sequence, features: Sequence[str], k: int, max_iter: int, schema: StructType
 ) -> DataFrame:
+    """Fit these groups by the distributed loop, each as one of several fits that share their scans."""
     spark = points.sparkSession
     numbers = local_table(spark, enumerate(groups), StructType().add(FIT, "integer").add(schema[KEY]))
     with working_set(points.join(F.broadcast(numbers), KEY).drop(KEY)) as (members, _):

@@ -13,10 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from flockwise.centres import Centres
+from flockwise.centres import Centres, check_k
 from flockwise.functions.columns import CLUSTER, quoted
 from flockwise.operators.features import check_new_columns, fit_points, usable_rows
-from flockwise.operators.fitting import check_k
 from flockwise.operators.lloyd import cluster_sums
 from flockwise.operators.passes import fit_centres
 from flockwise.operators.scaling import Scaling

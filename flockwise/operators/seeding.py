@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flockwise.centres import Centres, max_centres
+from flockwise.centres import Centres, check_k, max_centres
 from flockwise.functions.columns import CLUSTER, DISTANCE, FIT, KEY, POSITION, column, coords_sql, quoted
 from flockwise.functions.draws import key_digest, uniform_draw
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN, Metric
@@ -83,6 +83,7 @@ def distance_weighted(points: DataFrame, features: Sequence[str], k: int, seed:
     Each draw is an exponential race, won by the smallest ``-ln(u) / weight``, so it needs no running
     sum over the points. Drawing ends early once every point lies on a seed.
     """
+    # Each random seed has k draw numbers of its own.
     first_draw = 1 + (seed or 0) * k
     seeds: list[Seed] = []
     for draw in range(first_draw, first_draw + k):
@@ -119,7 +120,9 @@ def farthest_first_seeds(
 
     ``gap`` is the Euclidean distance to the nearest earlier seed.
     """
-    with working_set(fit_points(table, features, key)) as (points, _):
+    candidates = fit_points(table, features, key)
+    check_k(k, 1, max_centres(features))
+    with working_set(candidates) as (points, _):
         seeds = farthest_first(points, features, k, seed)
     gaps = [None if picked.distance is None else math.sqrt(picked.distance) for picked in seeds]
     return _seed_table(table, key, features, seeds, "gap", gaps)
@@ -129,7 +132,9 @@ def distance_weighted_seeds(
     table: DataFrame, key: str, features: Sequence[str], k: int, seed: int | None = None
 ) -> DataFrame:
     """Seeds drawn by squared distance, as ``(cluster, pick_no, key, *features, weight)``."""
-    with working_set(fit_points(table, features, key), work_per_row=10) as (points, _):
+    candidates = fit_points(table, features, key)
+    check_k(k, 1, max_centres(features))
+    with working_set(candidates, work_per_row=10) as (points, _):
         seeds = distance_weighted(points, features, k, seed)
     weights = [1.0 if picked.distance is None else picked.distance for picked in seeds]
     return _seed_table(table, key, features, seeds, "weight", weights)

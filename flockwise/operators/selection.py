@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flockwise.centres import max_centres
+from flockwise.centres import check_k, max_centres
 from flockwise.errors import InvalidClusterCount
 from flockwise.functions.columns import CLUSTER, DISTANCE, FIT, KEY, POSITION, quoted
 from flockwise.model import ClusterModel
 from flockwise.operators.features import fit_points
-from flockwise.operators.fitting import MIN_K, SCALED_TOL, check_k, check_method
+from flockwise.operators.fitting import MIN_K, SCALED_TOL, check_method
 from flockwise.operators.lloyd import DEFAULT_TOL, Fit, final_centres, fit_many, sums_per_fit
 from flockwise.operators.oversampling import Candidates, draw_candidates
 from flockwise.operators.relocation import with_centres_relocated

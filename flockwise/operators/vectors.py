@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockwise.centres import Centres, max_centres
+from flockwise.centres import Centres, check_k, max_centres
 from flockwise.functions.columns import (
     CLUSTER,
     COORDS,
@@ -28,7 +28,6 @@ from flockwise.functions.columns import (
 from flockwise.functions.metrics import NEGATIVE_DOT, SQUARED_EUCLIDEAN, Metric
 from flockwise.operators.assignment import cluster_at
 from flockwise.operators.features import check_new_columns, check_vectors, vector_points
-from flockwise.operators.fitting import check_k
 from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, Fit, cluster_sums, iterate
 from flockwise.operators.passes import fit_centres
 from flockwise.operators.scans import Fits, nearest_per_fit

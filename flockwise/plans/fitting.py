@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flockwise.centres import check_k
 from flockwise.operators import fitting
 from flockwise.operators.features import fit_points, usable_rows
 from flockwise.operators.passes import pass_history
@@ -75,7 +76,7 @@ def scaled_centroid_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def lloyd_pass_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a three-cluster fit of the profiles pass by pass."""
     with working_set(fit_points(profiles(spark, data_dir), FEATURES, "person_id")) as (points, n_points):
-        fitting.check_k(3, 1, n_points)
+        check_k(3, 1, n_points)
         return pass_history(points, seed_centres(farthest_first(points, FEATURES, k=3), FEATURES))
 
 

@@ -18,6 +18,12 @@ def test_seeds_are_picked_by_distance_and_numbered_by_key(spark):
     assert_same_rows(seeds, [(0, 1, 1, 0.0, 0.0, None), (2, 2, 4, 11.0, 0.0, 11.0), (1, 3, 3, 5.0, 0.0, 5.0)])
 
 
+@pytest.mark.parametrize("pick", [farthest_first_seeds, distance_weighted_seeds])
+def test_no_seeds_cannot_be_asked_for(spark, pick):
+    with pytest.raises(ValueError, match="k must be"):
+        pick(plane(spark, [(0, 0)]), "id", XY, 0)
+
+
 def test_ties_and_partitioning_do_not_change_the_seeds(spark):
     matrix = blobs(3, 200, 2, 2, decimals=0)
     table, features = matrix_table(spark, matrix)
