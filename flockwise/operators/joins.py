@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from flockwise.functions.columns import column, columns
 from flockwise.runtime import local_table
@@ -13,9 +14,9 @@ from flockwise.runtime import local_table
 ROWS_PER_SALT = 100_000
 # Sampled rows that stand for one salt's worth of a key: enough to size it within a tenth or so.
 SAMPLE_PER_SALT = 100
-MAX_HOT_KEYS = 10_000
-# More salts than a job has tasks would spread nothing further.
-MAX_SALTS = 100_000
+# A key with less than this share of the rows is not hot, as no job has tasks enough to notice it.
+# That also bounds the list of hot keys, to one over this share.
+HOT_SHARE = 1e-5
 
 
 def salted_join(
@@ -28,24 +29,21 @@ def salted_join(
     joined, never which. Neither table is assumed to fit in memory.
     """
     fraction = min(1.0, SAMPLE_PER_SALT / rows_per_salt)
-    needed = F.ceil(F.count("*") / (fraction * rows_per_salt))
-    hottest = (
-        facts.select(column(key).alias("__hot"))
-        .sample(fraction, seed=0)
-        .groupBy("__hot")
-        .agg(F.least(needed, F.lit(MAX_SALTS)).cast("int").alias("__salts"))
-        .where("__salts > 1")
-        .orderBy(F.desc("__salts"))
-        .limit(MAX_HOT_KEYS)
+    counts = facts.select(column(key).alias("__hot")).sample(fraction, seed=0).groupBy("__hot").count()
+    per_salt = F.greatest(F.lit(fraction * rows_per_salt), counts.select(F.sum("count") * HOT_SHARE).scalar())
+    hottest = counts.where(F.col("count") > per_salt).select(
+        "__hot", F.ceil(F.col("count") / per_salt).cast("int").alias("__salts")
     )
     rows = hottest.collect()
     if not rows:
         return facts.join(details, key, how)
     hot = F.broadcast(local_table(facts.sparkSession, rows, hottest.schema))
     is_hot, salts = column(key).eqNullSafe(F.col("__hot")), F.coalesce("__salts", F.lit(1))
-    # The partition number splits exact copies too, and is the same when a task runs again.
+    # A row's values split a key that lies in one partition, and the partition number splits exact
+    # copies. Both are the same when a task runs again.
+    values = columns(field.name for field in facts.schema if _can_be_hashed(field.dataType))
     spread = facts.join(hot, is_hot, "left").select(
-        *columns(facts.columns), (F.spark_partition_id() % salts).alias("__salt")
+        *columns(facts.columns), F.pmod(F.hash(*values, F.spark_partition_id()), salts).alias("__salt")
     )
     repeated = details.join(hot, is_hot, "left").select(
         *columns(details.columns), F.explode(F.sequence(F.lit(0), salts - 1)).alias("__salt")
@@ -53,6 +51,14 @@ def salted_join(
     return spread.join(repeated, [key, "__salt"], how).drop("__salt")
 
 
+def _can_be_hashed(kind: DataType) -> bool:
+    if isinstance(kind, ArrayType):
+        return _can_be_hashed(kind.elementType)
+    if isinstance(kind, StructType):
+        return all(_can_be_hashed(field.dataType) for field in kind)
+    return not isinstance(kind, (MapType, VariantType))
+
+
 def lookup_points(table: DataFrame, key: str, keys: DataFrame | Iterable) -> DataFrame:
     """The rows whose key is wanted, each as often as it stands in ``table``. A null key matches nothing.
 
