@@ -13,6 +13,11 @@ CAPITALISED = r"\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 # International calling codes: those of one digit, those of two, and the rest, which have three.
 CALLING_CODE = r"\+(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# How the numbers of the card schemes start, and how long they are.
+CARD_ISSUER = (
+    r"^(?:4(?=\d{12}$|\d{15}$|\d{18}$)|(?:5[1-5]|2[2-7]|35)(?=\d{14}$)|3[47](?=\d{13}$)|3[068](?=\d{12}$)"
+    r"|6011(?=\d{12})|6[245](?=\d{14}))"
+)
 
 # Forms of address in English, German, French and Spanish.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
@@ -93,7 +98,7 @@ def mention_pattern(names: Column) -> Column:
 def describe(mention: Column) -> Column:
     """A mention's ``kind``, its ``lead`` and ``body``, and the ``value`` that all its spellings share.
 
-    The kind is null for a card or account number whose check digits are wrong.
+    The kind is null for a card or account number whose check digits are wrong, or that no card scheme issues.
     """
 
     def described(kind: Kind) -> Column:
@@ -132,7 +137,7 @@ def iban_digits(country: Column, account: Column) -> Column:
 
 def _passes_check(kind: str, value: Column) -> Column:
     if kind == "card":
-        return value.endswith(luhn_digit(F.left(value, F.length(value) - 1)))
+        return value.rlike(CARD_ISSUER) & value.endswith(luhn_digit(F.left(value, F.length(value) - 1)))
     if kind == "iban":
         return F.substring(value, 3, 2) == iban_digits(F.substring(value, 1, 2), F.substr(value, F.lit(5)))
     return F.lit(True)

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flockwise.llm.entities import FAMILY_NAME, GIVEN_NAMES, KINDS, iban_digits, luhn_digit
+from flockwise.llm.entities import CARD_ISSUER, FAMILY_NAME, GIVEN_NAMES, KINDS, iban_digits, luhn_digit
 from flockwise.llm.expressions import let
 
 # For each class of characters, in lower case, the alphabet that stands in for it. The first class that fits counts.
@@ -74,7 +74,8 @@ def _draws(value: Column, seed: Column, stretch: int) -> dict[str, Column]:
         first = F.when(value.startswith("0"), "0").otherwise(_pick(F.lit(digits), seed, F.lit(-1)))
         return F.concat(first, _redrawn(F.substr(value, F.lit(2)), seed, stretch))
 
-    card = F.concat(F.substring(value, 1, 1), _redrawn(F.substring(value, 2, F.length(value) - 2), seed, stretch))
+    card_account = _redrawn(F.regexp_replace(value, f"{CARD_ISSUER}|.$", ""), seed, stretch)
+    card = F.concat(F.regexp_extract(value, CARD_ISSUER, 0), card_account)
     country, account = F.substring(value, 1, 2), _redrawn(F.substr(value, F.lit(5)), seed, stretch)
     octets = [1 + _number(seed, F.lit(place)) % top for place, top in enumerate((223, 254, 254, 254))]
     return {
