@@ -52,7 +52,6 @@ MIN_JUNK_MARKS = 10
 
 # Plain English insults. They tell open abuse from the veiled kind among the texts that are labelled toxic.
 INSULTS = "bastard dumb fool idiot imbecile jerk loser moron pathetic scum stupid worthless".split()
-SUSTAINED_INSULTS = 4
 
 # Words that show a text's topic. The first topic that fits counts.
 TOPIC_WORDS = {
@@ -95,7 +94,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str, max_labels: int = MAX_TOXICITY_LABELS) -> DataFrame:
-    """Every document's expected severity from 0 to 3, by a model fitted on at most ``max_labels`` labelled ones."""
+    """Every document's expected severity from 0 to 2, by a model fitted on at most ``max_labels`` labelled ones."""
     documents = read_corpus(spark, data_dir).select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").dropna()
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
@@ -173,7 +172,5 @@ def looks_like_spam(html: Column) -> Column:
 
 
 def grade_of(toxic: Column, text: Column) -> Column:
-    """Refine a yes-or-no label: 0 harmless, 1 toxic without ``INSULTS``, 2 with some, 3 with sustained insults."""
-    insults = F.regexp_count(text, F.lit(rf"(?i)\b(?:{'|'.join(INSULTS)})"))
-    severity = let(insults, lambda count: F.when(count >= SUSTAINED_INSULTS, 3).when(count > 0, 2).otherwise(1))
-    return F.when(toxic == 0, 0).otherwise(severity)
+    """Refine a yes-or-no label: 0 is harmless, 1 veiled abuse, and 2 open abuse, which has one of ``INSULTS``."""
+    return F.when(toxic == 0, 0).when(text.rlike(rf"(?i)\b(?:{'|'.join(INSULTS)})"), 2).otherwise(1)

@@ -1,11 +1,12 @@
 """How toxic a text is, by ordinal regression on the words and word stems that mark toxic texts.
 
-Features only add to a text's score, so no amount of harmless prose can hide an abusive passage.
+A feature counts as far as it occurs more often than harmless text of that length would explain. Features
+only add to a text's score, so harmless words can never make up for abusive ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,16 +24,21 @@ from flockwise.llm.steps import settled
 # A stem is the start of a word, written with a star. It covers the inflected and misspelt forms.
 STEM_LENGTHS = (4, 5, 6, 7)
 # A feature enters the fit if it is so many times as common in toxic texts as in others, and if its
-# likelihood-ratio statistic is at least this high, as it is by chance once in some thousands of times.
+# likelihood-ratio statistic is at least this high, as it is by chance less than once in ten thousand times.
 MIN_LIFT = 4
-MIN_EVIDENCE = 12
+MIN_EVIDENCE = 16
+# Words come in bursts, so a text may have so many times the harmless rate of a feature before it counts.
+BURST_ALLOWANCE = 10
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Weights for ``features``, and the ``thresholds`` between the ascending ``grades``. Grade 0 is harmless."""
+    """Weights for ``features``, and the ``thresholds`` between the ascending ``grades``. Grade 0 is harmless.
 
-    features: tuple[str, ...]
+    ``features`` holds words and stems, each with how often it occurs per byte of harmless text.
+    """
+
+    features: dict[str, float]
     weights: tuple[float, ...]
     grades: tuple[int, ...]
     thresholds: tuple[float, ...]
@@ -49,7 +55,7 @@ def fit_severity(
     grade_col: str = "grade",
     max_rows: int = 200_000,
     max_features: int = 5_000,
-    penalty: float = 0.5,
+    penalty: float = 0.1,
 ) -> SeverityModel:
     """Fit on texts with whole-number grades: 0 for harmless, and higher for worse.
 
@@ -66,7 +72,7 @@ def fit_severity(
     table = encoded.groupBy("grade", "columns", "values").count().toArrow()
     grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
-        return SeverityModel((), (), tuple(grades.tolist()) or (0,), ())
+        return SeverityModel({}, (), tuple(grades.tolist()) or (0,), ())
     matrix = SparseRows(
         owners_of(offsets_of(pc.list_value_length(table["columns"]).to_numpy())),
         pc.list_flatten(table["columns"]).to_numpy(),
@@ -75,7 +81,8 @@ def fit_severity(
     )
     weights, thresholds = fit_cumulative_link(matrix, levels, table["count"].to_numpy(), penalty)
     used = {feature: weight for feature, weight in zip(features, weights.tolist()) if weight > 0}
-    return SeverityModel(tuple(used), tuple(used.values()), tuple(grades.tolist()), tuple(thresholds.tolist()))
+    rates = {feature: features[feature] for feature in used}
+    return SeverityModel(rates, tuple(used.values()), tuple(grades.tolist()), tuple(thresholds.tolist()))
 
 
 def score_severity(documents: DataFrame, model: SeverityModel, text_col: str = "text") -> DataFrame:
@@ -106,11 +113,12 @@ def _at_most(rows: DataFrame, limit: int) -> DataFrame:
     return rows.where(F.xxhash64("text") < lowest.select(F.max("draw")).first()[0])
 
 
-def _telling_features(sample: DataFrame, limit: int) -> list[str]:
+def _telling_features(sample: DataFrame, limit: int) -> dict[str, float]:
+    """The features with the most evidence of toxicity, and their rates in harmless text."""
     lengths = sample.select(F.sum(F.when(F.col("grade") > 0, F.octet_length("text"))), F.sum(F.octet_length("text")))
     toxic_bytes, all_bytes = lengths.first()
     if not toxic_bytes or toxic_bytes == all_bytes:
-        return []
+        return {}
     share = toxic_bytes / all_bytes
     counts = sample.mapInArrow(_count_features, "feature string, toxic long, harmless long").groupBy("feature")
     toxic, harmless = F.sum("toxic"), F.sum("harmless")
@@ -121,9 +129,10 @@ def _telling_features(sample: DataFrame, limit: int) -> list[str]:
     tested = counts.agg(
         (surprise(toxic, share) + surprise(harmless, 1 - share)).alias("evidence"),
         (toxic / share >= MIN_LIFT * harmless / (1 - share)).alias("is_enriched"),
+        (harmless / (all_bytes - toxic_bytes)).alias("rate"),
     )
     best = tested.where(F.col("is_enriched") & (F.col("evidence") >= MIN_EVIDENCE))
-    return [row.feature for row in best.orderBy(F.desc("evidence"), "feature").limit(limit).collect()]
+    return {row.feature: row.rate for row in best.orderBy(F.desc("evidence"), "feature").limit(limit).collect()}
 
 
 def _spellings(vocabulary: pa.Array) -> Iterator[pa.Array]:
@@ -153,24 +162,28 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     yield from pa.table(both).to_batches()
 
 
-def _feature_rows(texts: pa.Array, features: Sequence[str]) -> SparseRows:
-    """One row per text. A feature's value grows with the logarithm of how often it occurs."""
-    words, known, width = split_letters(texts), pa.array(features, pa.string()), max(len(features), 1)
+def _feature_rows(texts: pa.Array, features: Mapping[str, float]) -> SparseRows:
+    """One row per text. A feature's value is the logarithm of how far its count exceeds the harmless one."""
+    words, known, width = split_letters(texts), pa.array(list(features), pa.string()), max(len(features), 1)
     owners, cells = owners_of(words.offsets), []
     for spelled in _spellings(words.vocabulary):
         found = pc.index_in(spelled, value_set=known).fill_null(-1).to_numpy()[words.codes]
         hits = np.flatnonzero(found >= 0)
         cells.append(owners[hits] * width + found[hits])
     distinct, counts = np.unique_counts(np.concatenate(cells))
-    return SparseRows(distinct // width, distinct % width, np.log2(1 + counts), (len(texts), len(features)))
+    rows, columns = np.divmod(distinct, width)
+    allowed = BURST_ALLOWANCE * pc.binary_length(texts).to_numpy()[rows] * np.array(list(features.values()))[columns]
+    values, counted = np.log2((1 + counts) / (1 + allowed)), counts > allowed
+    return SparseRows(rows[counted], columns[counted], values[counted], (len(texts), len(features)))
 
 
-def _encode(batches: Iterable[pa.RecordBatch], features: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterable[pa.RecordBatch], features: Mapping[str, float]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
         for texts in slices(batch["text"]):
             matrix = _feature_rows(texts, features)
             offsets = pa.array(offsets_of(np.bincount(matrix.rows, minlength=len(texts))), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, part) for part in (matrix.columns.astype(np.int32), matrix.values)]
+            parts = matrix.columns.astype(np.int32), matrix.values
+            lists = [pa.ListArray.from_arrays(offsets, part) for part in parts]
             yield pa.record_batch([batch["grade"][done : done + len(texts)], *lists], ["grade", "columns", "values"])
             done += len(texts)
