@@ -105,7 +105,7 @@ def format_conversations(
     which another task may render, and within a section each further ``part_turns`` rows start a new ``part``.
     Parts are rendered as conversations of their own. So the work stays linear, and no turn is lost.
 
-    Null roles and texts are empty, and long texts stay whole. Null turn numbers come last, in a null section.
+    Null roles and texts are empty, and long texts stay whole. Null turn numbers come last in section 0.
     Ties are ordered by role and text, and repeated rows are repeated turns. Rows with a null id form one
     conversation. Other columns are ignored, and an empty table gives an empty result.
     """
@@ -135,9 +135,9 @@ def format_conversations(
         column(turn_col).cast("long").alias("turn"),
         F.coalesce(column(role_col), F.lit("")).alias("role"),
         F.coalesce(column(text_col), F.lit("")).alias("text"),
-    ).withColumn("section", F.expr(f"turn div {int(part_turns)}"))
-    ordered = prepared.repartition("id", "section").sortWithinPartitions("id", F.asc_nulls_last("turn"), "role", "text")
-    return ordered.mapInArrow(format_partition, schema)
+    ).withColumn("section", F.expr(f"coalesce(turn, 0) div {int(part_turns)}"))
+    order = ["id", "section", F.asc_nulls_last("turn"), "role", "text"]
+    return prepared.repartition("id", "section").sortWithinPartitions(*order).mapInArrow(format_partition, schema)
 
 
 def _parts(batches: Iterable[pa.RecordBatch], part_turns: int) -> Iterator[tuple[tuple, int, list[Turn]]]:

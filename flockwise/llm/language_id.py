@@ -91,8 +91,9 @@ def fit_language_filters(
     compared = common.withColumn("highest", F.max("share").over(Window.partitionBy("ngram")))
     typical = compared.where(F.col("share") >= min_ratio * F.col("highest")).select("language", "ngram")
     masks, rates = np.zeros((slots, (len(languages) + 7) // 8), np.uint8), np.zeros(len(languages))
-    for language, packed in typical.groupBy("language").applyInArrow(build_filter, "language string, bits binary").collect():
-        bit, bits = languages.index(language), np.unpackbits(np.frombuffer(packed, np.uint8))
+    built = typical.groupBy("language").applyInArrow(build_filter, "language string, bits binary")
+    for language, packed in built.collect():
+        bit, bits = languages.index(language), np.unpackbits(np.frombuffer(packed, np.uint8), count=slots)
         masks[:, bit // 8] |= bits << bit % 8
         rates[bit] = bits.mean() ** PROBES
     return LanguageFilters(tuple(languages), masks, rates, max_length)

@@ -160,5 +160,6 @@ def _distinctive(branches: DataFrame, min_deviations: float) -> DataFrame:
     median = F.percentile(F.round(share, 2), 0.5)
     compared = with_group_values(branches.where("labelled > 0"), "template", "branch", {"typical": median})
     # On the arcsine scale a share's standard error depends only on the number of labels, even near 0 and 1.
-    deviations = 2 * F.sqrt("labelled") * F.abs(F.asin(F.sqrt(share)) - F.asin(F.sqrt("typical")))
+    # The typical sibling is taken to have as many labels as the branch.
+    deviations = F.sqrt(2 * F.col("labelled")) * F.abs(F.asin(F.sqrt(share)) - F.asin(F.sqrt("typical")))
     return compared.where(deviations >= min_deviations)
