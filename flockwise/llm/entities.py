@@ -120,7 +120,8 @@ def luhn_digit(digits: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).try_cast("int")
 
-    total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), weighted), F.lit(0), lambda left, right: left + right)
+    values = F.transform(F.split(F.reverse(digits), ""), weighted)
+    total = F.aggregate(values, F.lit(0), lambda earlier, value: earlier + value)
     return F.pmod(-total, F.lit(10)).cast("string")
 
 

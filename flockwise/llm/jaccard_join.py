@@ -71,7 +71,9 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _join(documents: DataFrame, id_col: str, text_col: str, width: int, similarity: float) -> tuple[DataFrame, DataFrame]:
+def _join(
+    documents: DataFrame, id_col: str, text_col: str, width: int, similarity: float
+) -> tuple[DataFrame, DataFrame]:
     """All sets, and ``(node, component)`` for those that are not the smallest of their class."""
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("width must be positive, and the threshold above 0 and at most 1")

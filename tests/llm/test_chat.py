@@ -31,7 +31,8 @@ def test_any_conversation_reads_back_and_its_spans_tile_the_output(turns):
     rendering = locate_turns(render, escaped)
     assert read_back(rendering.formatted) == turns and not rendering.rewrites_history
     assert rendering.formatted.count("</turn>") == rendering.formatted.count("###") == len(turns)
-    assert [rendering.formatted[span.start : span.end] for span in rendering.spans] == [render([one]) for one in escaped]
+    pieces = [rendering.formatted[span.start : span.end] for span in rendering.spans]
+    assert pieces == [render([turn]) for turn in escaped]
     assert list(map(unescape, texts_in(rendering))) == [turn.text for turn in turns]
 
 

@@ -80,5 +80,7 @@ def test_piece_digests_equal_those_of_the_sentencepiece_package(spark, folder, d
 
     package = sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], jobs.PIECE_MODEL_FILE))
     encoded = {document["doc_id"]: package.encode(document["text"]) for document in documents}
-    expected = [(key, len(ids), digest(",".join(map(str, ids))), digest(package.decode(ids))) for key, ids in encoded.items()]
+    expected = [
+        (key, len(ids), digest(",".join(map(str, ids))), digest(package.decode(ids))) for key, ids in encoded.items()
+    ]
     assert_same_rows(jobs.piece_round_trip(spark, folder), expected)

@@ -14,7 +14,8 @@ ADDRESS = "pat@example.org"
 CLEAN = [(at, f"{prose(at)} Write to {ADDRESS} now.", ["en", "de"][at % 2], f"s{at % 3}", None) for at in range(60)]
 ODD = [(None, prose(100), None, None, None), (101, prose(101, 1500), "xx", "s0", 5)]
 COPIES = [CLEAN[0], (102, CLEAN[1][1], "en", "s0", 0), (103, CLEAN[2][1] + " And more.", "en", "s0", 0)]
-JUNK = [(104, None, "en", "s0", 0), (105, "", "en", "s0", 0), (106, "!! ".join(prose(106).upper().split()), "en", "s0", 0)]
+SHOUTING = "!! ".join(prose(106).upper().split())
+JUNK = [(104, None, "en", "s0", 0), (105, "", "en", "s0", 0), (106, SHOUTING, "en", "s0", 0)]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +30,7 @@ def results(spark, folder):
     """Each stage's result, from its predecessor's with columns added that are named like working columns."""
     docs, results = spark.read.parquet(str(folder / "documents.parquet")), []
     for name, stage in corpus_pipeline.STAGES:
-        cluttered = docs.selectExpr("*", *[f"0 AS {extra}" for extra in ("kept", "node", "entities", "topic", "decoded")])
+        cluttered = docs.selectExpr("*", "0 AS kept", "0 AS node", "0 AS entities", "0 AS topic", "0 AS decoded")
         stage(spark, cluttered, str(folder)).write.parquet(str(folder / name))
         docs = spark.read.parquet(str(folder / name))
         results.append(docs)

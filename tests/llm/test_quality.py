@@ -35,7 +35,8 @@ def test_base_counts_equal_their_definitions(spark):
     texts = [None, "", " \n \n", "a b c d e", "a a a a a a", "x\n\nx\n x\nx", f"{long} {long[:9000]}"]
     texts += ["".join(generator.choices(parts, k=generator.randint(1, 300))) for _ in range(150)]
     measured = measure_texts(corpus(spark, texts))
-    assert_same_rows(measured.select("doc_id", *BASE_COUNTS), [(at, *base_counts(text)) for at, text in enumerate(texts)])
+    expected = [(number, *base_counts(text)) for number, text in enumerate(texts)]
+    assert_same_rows(measured.select("doc_id", *BASE_COUNTS), expected)
     assert "Exchange" not in physical_plan(measured)
     assert_runs_no_python(measured)
 
@@ -55,12 +56,12 @@ def test_accuracies_are_recovered_without_labels_and_beat_the_majority(spark):
 
 def test_junk_goes_but_a_single_objection_does_not_reject_prose(spark):
     without_full_stops = prose(1000).replace(".", "")
-    texts = [without_full_stops, None, "", "too short.", prose(1001) * 2, *map(junk, range(15)), *map(prose, range(150))]
+    texts = [without_full_stops, None, "", "too short.", prose(1001) * 2]
+    texts += [*map(junk, range(15)), *map(prose, range(150))]
     rows = by_id(judge_quality(corpus(spark, texts)))
     assert (rows[0].objections, rows[0].kept) == (["sentence_lines"], True)
-    assert [(row.base_failed, row.kept) for row in rows[1:]] == [(True, False)] * 4 + [(False, False)] * 15 + [
-        (False, True)
-    ] * 150
+    expected = [(True, False)] * 4 + [(False, False)] * 15 + [(False, True)] * 150
+    assert [(row.base_failed, row.kept) for row in rows[1:]] == expected
 
 
 def test_filtering_keeps_rows_whole_with_null_or_repeated_ids_and_clashing_columns(spark):

@@ -30,7 +30,8 @@ def documents(spark):
     sources = generator.choice(["web", "books", "news"], count, p=[0.7, 0.2, 0.1])
     languages = np.where(generator.random(count) < np.where(sources == "web", 0.8, 0.4), "en", "de")
     topics, tokens = generator.choice(["law", "sport"], count), generator.integers(1, 200, count)
-    return local_table(spark, zip(range(count), *[part.tolist() for part in (sources, languages, topics, tokens)]), SCHEMA)
+    values = [part.tolist() for part in (sources, languages, topics, tokens)]
+    return local_table(spark, zip(range(count), *values), SCHEMA)
 
 
 def test_all_three_margins_are_met_in_expectation_and_nearly_in_the_sample(documents):
