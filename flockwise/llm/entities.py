@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 GIVEN_NAME, FAMILY_NAME = "given_name", "family_name"
 WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# An ordinary word before a space starts no mention of any of the kinds. Passing over it spares trying each.
+ORDINARY_WORD = r"\p{Lu}?+\p{Ll}*+[.,]?+\s(?![=:])"
 CAPITALISED = r"\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 # International calling codes: those of one digit, those of two, and the rest, which have three.
@@ -92,7 +94,7 @@ def mention_pattern(names: Column) -> Column:
     """The regular expression for all mentions in a text that introduces these names."""
     fixed = "|".join(kind.pattern for kind in KINDS)
     named = F.when(F.size(names) > 0, F.concat(F.lit("|(?:"), F.array_join(names, "|"), F.lit(f"){WORD_END}")))
-    return F.concat_ws("", F.lit(f"{WORD_START}(?:{fixed}"), named, F.lit(")"))
+    return F.concat_ws("", F.lit(f"{WORD_START}(?:(?!{ORDINARY_WORD})(?:{fixed})"), named, F.lit(")"))
 
 
 def describe(mention: Column) -> Column:
