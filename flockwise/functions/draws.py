@@ -1,10 +1,14 @@
-"""Repeatable random draws that depend on a row's key only, never on partitioning or retries."""
+"""Repeatable random draws and digests that depend on the rows' values only, never on partitioning or retries."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flockwise.functions.columns import columns
+
 UNIFORM_DIGITS = 12
 
 
@@ -14,7 +18,17 @@ def key_digest(key: Column, seed: int | Column | None = None) -> Column:
     return F.md5(F.concat_ws(":", *[part.cast("string") for part in parts]))
 
 
+def digest_share(key: Column, seed: int | Column) -> Column:
+    """The leading digits of the key's digest, read as a fraction from 0 up to 1."""
+    return F.conv(F.substring(key_digest(key, seed), 1, UNIFORM_DIGITS), 16, 10).cast("long") / 16.0**UNIFORM_DIGITS
+
+
 def uniform_draw(key: Column, seed: int | Column) -> Column:
     """A number strictly between 0 and 1, from the leading digits of the key's digest."""
-    leading = F.conv(F.substring(key_digest(key, seed), 1, UNIFORM_DIGITS), 16, 10).cast("long")
-    return (leading + 0.5) / float(16**UNIFORM_DIGITS)
+    return digest_share(key, seed) + 0.5 / 16**UNIFORM_DIGITS
+
+
+def content_digest(names: Sequence[str]) -> Column:
+    """Aggregate: a hexadecimal digest of these columns of all rows, whatever their order."""
+    total = F.sum(F.xxhash64(*columns(names)).cast("decimal(20, 0)"))
+    return F.md5(F.concat_ws(":", F.count("*").cast("string"), total.cast("string")))

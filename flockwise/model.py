@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from flockwise.centres import Centres
@@ -25,12 +26,16 @@ STORED_SCHEMA = (
 
 @dataclass(frozen=True)
 class ClusterModel:
-    """Fitted centres. With a ``scaling`` they are in scaled units, and input is scaled to meet them."""
+    """Fitted centres. With a ``scaling`` they are in scaled units, and input is scaled to meet them.
+
+    ``sizes`` holds each cluster's points in the fitted table, if the fit counted them. They are not saved.
+    """
 
     centres: Centres
     n_iter: int = 0
     converged: bool = False
     scaling: Scaling | None = None
+    sizes: np.ndarray | None = field(default=None, compare=False)
 
     @property
     def features(self) -> list[str]:

@@ -1,27 +1,26 @@
 """The two clustering methods and the entry point that chooses between them.
 
 ``own`` runs Lloyd's iteration on the raw features, and gives the same result however the input is
-ordered or split. ``lib`` scales the features to unit deviation and runs MLlib's k-means there.
+ordered or split. ``lib`` scales the features to unit deviation and starts from oversampled seeds there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
 from flockwise.centres import Centres, check_k, max_centres
 from flockwise.errors import InvalidClusterCount, InvalidFeatures, InvalidMethod, InvalidSeeding
-from flockwise.functions.columns import KEY, all_finite
 from flockwise.model import ClusterModel
-from flockwise.operators.features import assemble_vectors, check_features, fit_points
-from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, Fit, cluster_sums
+from flockwise.operators.features import check_features, fit_points, usable_rows
+from flockwise.operators.joins import lookup_points
+from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, cluster_sums
 from flockwise.operators.oversampling import oversampled
 from flockwise.operators.passes import fit_centres
 from flockwise.operators.relocation import with_centres_relocated
 from flockwise.operators.scaling import Scaling
-from flockwise.operators.seeding import Seed, distance_weighted, farthest_first, seed_centres
+from flockwise.operators.seeding import Seed, distance_weighted, farthest_first, number_centroids, seed_centres
 from flockwise.runtime import working_set
 
 # The method names, each with the fewest clusters it can fit.
@@ -30,8 +29,6 @@ MIN_K = {"own": 1, "lib": 2}
 DEFAULT_SEED = 42
 SCALED_MAX_ITER = 20
 SCALED_TOL = 1e-4
-# MLlib caches the points again as Java objects, and its passes start as many reducers as there are partitions.
-MAX_MLLIB_ROWS = 5_000_000
 
 Seeding = Callable[[DataFrame, Sequence[str], int, int | None], Centres]
 
@@ -74,6 +71,7 @@ def lloyd_kmeans(
     tol: float = DEFAULT_TOL,
     scale: bool = False,
     skip_unusable: bool = False,
+    count_sizes: bool = False,
 ) -> ClusterModel:
     """Fit k-means on the raw features until no centre moves more than ``tol``, or for ``max_iter`` passes.
 
@@ -81,7 +79,8 @@ def lloyd_kmeans(
     smallest key, or at a random one if ``seed`` is given. A cluster that loses all its points keeps
     its centre. ``scale`` makes the same repeatable fit on features of unit deviation instead, and
     given centres are then in those units. Rows with a null, NaN or infinite feature are refused,
-    unless ``skip_unusable`` is set.
+    unless ``skip_unusable`` is set. ``count_sizes`` spends one more pass on the model's ``sizes``.
+    The table's columns are read once, into a cache.
     """
     check_features(table, features)
     if isinstance(init, Centres):
@@ -90,19 +89,18 @@ def lloyd_kmeans(
     elif init not in SEEDINGS:
         raise InvalidSeeding(f"init must be centres or one of {list(SEEDINGS)}, got {init!r}")
     check_k(k, MIN_K["own"], max_centres(features))
-    if not skip_unusable:
-        check_all_usable(table, features)
-    scaling = Scaling.fit(table, features) if scale else None
-    candidates = fit_points(table, features, key)
-    if scaling:
-        candidates = fit_points(scaling.transform(candidates), features, KEY)
-    with working_set(candidates, _work_per_row(features, k)) as (points, n_points):
+    with working_set(fit_points(table, features, key), _work_per_row(features, k)) as (raw, n_points):
+        if not skip_unusable:
+            _check_all_usable(table, n_points)
         check_k(k, MIN_K["own"], n_points)
+        scaling = Scaling.fit(raw, features) if scale else None
+        points = scaling.scale_points(raw) if scaling else raw
         start = init if isinstance(init, Centres) else SEEDINGS[init](points, features, k, seed)
         if len(start) < k:
             raise InvalidClusterCount(f"k is {k}, but the points give only {len(start)} different seeds")
         fit = fit_centres(points, start, max_iter, tol)
-    return ClusterModel(fit.centres, fit.n_iter, fit.converged, scaling)
+        sizes = cluster_sums(points, fit.centres).sizes if count_sizes else None
+    return ClusterModel(fit.centres, fit.n_iter, fit.converged, scaling, sizes)
 
 
 def refine(
@@ -114,6 +112,17 @@ def refine(
     return ClusterModel(fit.centres, fit.n_iter, fit.converged)
 
 
+def kmeans_from_keys(
+    table: DataFrame, key: str, features: Sequence[str], keys: Iterable, **options
+) -> tuple[Centres, ClusterModel]:
+    """Fit from the usable rows with these keys, numbered from 0 in key order. Returns that start and the model.
+
+    Unknown keys name nobody. ``options`` go to ``refine``.
+    """
+    start = number_centroids(lookup_points(usable_rows(table, features), key, keys), key, features)
+    return start, refine(table, start, **options)
+
+
 def scaled_kmeans(
     table: DataFrame,
     features: Sequence[str],
@@ -123,26 +132,22 @@ def scaled_kmeans(
     tol: float = SCALED_TOL,
     skip_unusable: bool = False,
 ) -> ClusterModel:
-    """Divide each feature by its sample standard deviation, and fit MLlib's k-means in that space.
+    """Divide each feature by its sample standard deviation, and fit k-means from oversampled seeds in that space.
 
     The model's centres are in scaled units. Given ``k`` distinct points, all ``k`` clusters have points.
-    Beyond ``MAX_MLLIB_ROWS``, this library's own seeding and loop run the same algorithm.
     """
     check_features(table, features)
     check_k(k, MIN_K["lib"], max_centres(features))
-    if not skip_unusable:
-        check_all_usable(table, features)
-    with working_set(fit_points(table, features), _work_per_row(features, k)) as (points, n_points):
+    seed = DEFAULT_SEED if seed is None else seed
+    with working_set(fit_points(table, features), _work_per_row(features, k)) as (raw, n_points):
+        if not skip_unusable:
+            _check_all_usable(table, n_points)
         check_k(k, MIN_K["lib"], n_points)
-        scaling = Scaling.fit(points, features)
-        scaled = fit_points(scaling.transform(points), features)
-        seed = DEFAULT_SEED if seed is None else seed
-        if n_points <= MAX_MLLIB_ROWS:
-            fit = _mllib_fit(scaled, features, k, seed, max_iter, tol)
-        else:
-            fit = fit_centres(scaled, oversampled(scaled, features, k, seed).padded_to(k), max_iter, tol)
-        fit, _ = with_centres_relocated(scaled, fit, cluster_sums(scaled, fit.centres), max_iter, tol, seed)
-    return ClusterModel(fit.centres, fit.n_iter, fit.converged, scaling)
+        scaling = Scaling.fit(raw, features)
+        points = scaling.scale_points(raw)
+        fit = fit_centres(points, oversampled(points, features, k, seed).padded_to(k), max_iter, tol)
+        fit, sums = with_centres_relocated(points, fit, cluster_sums(points, fit.centres), max_iter, tol, seed)
+    return ClusterModel(fit.centres, fit.n_iter, fit.converged, scaling, sums.sizes)
 
 
 def check_method(method: str) -> None:
@@ -151,22 +156,14 @@ def check_method(method: str) -> None:
         raise InvalidMethod(f"method must be one of {list(MIN_K)}, got {method!r}")
 
 
-def check_all_usable(table: DataFrame, features: Sequence[str]) -> None:
-    """Refuse a table in which a feature is null, NaN or infinite."""
-    if unusable := table.where(~all_finite(features)).count():
+def _check_all_usable(table: DataFrame, n_usable: int) -> None:
+    """Refuse a table with more rows than usable ones. Columnar files answer the count without reading a column."""
+    if unusable := table.count() - n_usable:
         raise InvalidFeatures(
             f"{unusable} rows have a null, NaN or infinite feature; pass skip_unusable=True to fit without them"
         )
 
 
-def _mllib_fit(points: DataFrame, features: Sequence[str], k: int, seed: int, max_iter: int, tol: float) -> Fit:
-    """MLlib's fit, filled up to ``k`` centres if it finds fewer."""
-    estimator = KMeans(featuresCol="__vector", k=k, maxIter=max_iter, tol=tol, seed=seed, solver="row")
-    fitted = estimator.fit(assemble_vectors(points, features, "__vector").select("__vector"))
-    n_iter = fitted.summary.numIter
-    return Fit(Centres.of(features, fitted.clusterCenters()).padded_to(k), n_iter, n_iter < max_iter)
-
-
 def _work_per_row(features: Sequence[str], k: int) -> int:
     """How many assignments of a typical model, five centres on five features, one row amounts to."""
     return max(1, len(features) * k // 25)

@@ -103,7 +103,7 @@ def _fit_across_tasks(
     spark = points.sparkSession
     numbers = local_table(spark, enumerate(groups), StructType().add(FIT, "integer").add(schema[KEY]))
     with working_set(points.join(F.broadcast(numbers), KEY).drop(KEY)) as (members, _):
-        seeds = farthest_first_per_fit(members, features, k)
+        seeds = farthest_first_per_fit(members, features, range(len(groups)), k)
         fits = fit_many(members, {fit: seed_centres(picked, features) for fit, picked in seeds.items()}, max_iter)
         sums = sums_per_fit(members, final_centres(fits))
     rows = [

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import count
 
@@ -14,11 +13,11 @@ from pyspark.sql import functions as F
 
 from flockwise.centres import Centres
 from flockwise.errors import InvalidClusterCount
-from flockwise.functions.columns import DISTANCE, INFINITY, POSITION, columns, quoted
+from flockwise.functions.columns import DISTANCE, columns
 from flockwise.functions.kernels import nearest, sums_by_position
 from flockwise.functions.metrics import SQUARED_EUCLIDEAN
+from flockwise.operators.lloyd import cluster_sums
 from flockwise.operators.scans import nearest_per_fit
-from flockwise.runtime import persisted
 
 DEFAULT_STEPS = 4
 CANDIDATES_PER_CLUSTER = 2
@@ -86,57 +85,37 @@ def oversampled(
 def draw_candidates(
     points: DataFrame, features: Sequence[str], k: int, seed: int | None = None, steps: int = DEFAULT_STEPS
 ) -> Candidates:
-    """Draw about ``2k`` points per step, in proportion to their squared distance from the earlier ones.
+    """Draw ``2k`` points per step, in proportion to their squared distance from the earlier ones.
 
-    Every point remembers its nearest candidate so far, so a step measures only the new ones. Steps
-    go on past ``steps`` while there are fewer than ``k`` candidates and points left to draw.
+    A step is one scan, and keeps nothing per point. Steps go on past ``steps`` while there are fewer
+    than ``k`` candidates and points left to draw. A last scan counts the points around each candidate.
     """
     generator = np.random.default_rng(seed or 0)
-    candidates: list[Point] = []
-    covered = points.selectExpr(*map(quoted, features), "0 AS __owner", f"{INFINITY} AS __cost")
-    fresh = [_uniform_draw(points, features, generator)]
-    with ExitStack() as held:
-        for step in count():
-            wider = _cover(covered, Centres.of(features, fresh), len(candidates))
-            # The previous step's cache is released once this one is filled.
-            with held.pop_all():
-                covered = held.enter_context(persisted(wider))
-                owners = covered.groupBy("__owner").agg(F.count("*"), F.sum("__cost")).collect()
-            candidates += fresh
-            numbers, sizes, costs = map(np.array, zip(*sorted(owners)))
-            if not costs.any() or (step >= steps and len(numbers) >= k):
-                return Candidates(tuple(features), np.array(candidates)[numbers], sizes.astype(float))
-            fresh = _weighted_draw(covered, features, float(costs.sum()) / (CANDIDATES_PER_CLUSTER * k), generator)
-
-
-def _uniform_draw(points: DataFrame, features: Sequence[str], generator: np.random.Generator) -> Point:
-    entries = points.select(F.struct(_chance(generator), *columns(features)).alias("entry"))
-    winner = entries.agg(F.min("entry")).collect()[0][0]
-    if winner is None:
+    candidates = _draw(points, features, F.lit(1.0), 1, generator)
+    if not candidates:
         raise InvalidClusterCount("there are no usable points")
-    return winner[1:]
-
-
-def _weighted_draw(
-    covered: DataFrame, features: Sequence[str], cost_per_draw: float, generator: np.random.Generator
+    for step in count():
+        if step >= steps and len(candidates) >= k:
+            break
+        uncovered = nearest_per_fit(points, {0: Centres.of(features, candidates)}).where(F.col(DISTANCE) > 0)
+        fresh = _draw(uncovered, features, F.col(DISTANCE), CANDIDATES_PER_CLUSTER * k, generator)
+        if not fresh:
+            break
+        candidates += fresh
+    sizes = cluster_sums(points, Centres.of(features, candidates)).sizes
+    return Candidates(tuple(features), np.array(candidates)[sizes > 0], sizes[sizes > 0].astype(float))
+
+
+def _draw(
+    points: DataFrame, features: Sequence[str], weight: Column, draws: int, generator: np.random.Generator
 ) -> list[Point]:
-    """At least one distinct point, each drawn with the probability ``__cost / cost_per_draw``."""
-    if not math.isfinite(cost_per_draw):
-        raise ValueError("the squared distances between the points overflow")
-    drawn = []
-    while not drawn:
-        drawn = covered.where(_chance(generator) * cost_per_draw < F.col("__cost")).select(columns(features)).collect()
-    return sorted(set(map(tuple, drawn)))
-
+    """The distinct points among so many weighted draws without replacement.
 
-def _chance(generator: np.random.Generator) -> Column:
-    return F.rand(int(generator.integers(1 << 62)))
-
-
-def _cover(covered: DataFrame, fresh: Centres, first_number: int) -> DataFrame:
-    """Update each point's nearest candidate and its cost, given new candidates numbered from ``first_number``."""
-    return nearest_per_fit(covered, {0: fresh}).selectExpr(
-        *map(quoted, fresh.features),
-        f"if({DISTANCE} < __cost, {POSITION} + {first_number}, __owner) AS __owner",
-        f"least({DISTANCE}, __cost) AS __cost",
-    )
+    They are the first in a race with exponential waiting times, which needs no total of the weights.
+    """
+    waiting_time = -F.log(1 - F.rand(int(generator.integers(1 << 62)))) / weight
+    entries = points.select(waiting_time.alias("time"), F.array(columns(features)).alias("coords"))
+    winners = entries.orderBy("time").limit(draws).groupBy("coords").min("time").collect()
+    if any(time == 0 for _, time in winners):
+        raise ValueError("the squared distances between the points overflow")
+    return sorted(tuple(coords) for coords, _ in winners)

@@ -43,6 +43,11 @@ class Scaling:
         """Scale the features in place, or into ``output_cols``."""
         return table.withColumns(dict(zip(output_cols or self.features, self.scaled_columns(), strict=True)))
 
+    def scale_points(self, points: DataFrame) -> DataFrame:
+        """Scale ``fit_points``, whose features stay declared non-null."""
+        scaled = [F.coalesce(feature, F.lit(0.0)) for feature in self.scaled_columns()]
+        return points.withColumns(dict(zip(self.features, scaled)))
+
     def to_input_units(self, centres: Centres) -> Centres:
         """Convert scaled centres back. A constant feature gets its value again."""
         deviations = np.array(self.deviations)

@@ -24,6 +24,7 @@ from flockwise.functions.columns import (
     DISTANCE,
     DISTANCES,
     FIT,
+    INFINITY,
     MAX_SUM_CHAIN,
     POSITION,
     columns,
@@ -68,18 +69,18 @@ def nearest_per_fit(
 def distances_per_fit(points: DataFrame, fits: Fits) -> DataFrame:
     """Add ``FIT`` and ``DISTANCES``: the array of squared distances to that fit's centres, in cluster order.
 
-    Smaller fits repeat their last centre to fill the array.
+    Smaller fits fill the array with infinity.
     """
     if is_unrolled(points, fits):
         measured, kept, distances = _with_centre_columns(points, fits, SQUARED_EUCLIDEAN)
         return measured.selectExpr(*kept, f"array({', '.join(distances)}) AS {DISTANCES}")
-    coords = _padded_coords(fits)
+    coords = {fit: centres.coords for fit, centres in fits.items()}
 
     @F.arrow_udf("array<double>")
     def centre_distances(fit: pa.Array, values: pa.Array) -> pa.Array:
-        squares = np.empty((len(fit), max(map(len, coords.values()))))
+        squares = np.full((len(fit), max(map(len, coords.values()))), np.inf)
         for number, rows, members in split_by_fit(fit, values):
-            squares[rows] = SQUARED_EUCLIDEAN.between(members[:, None], coords[number][None])
+            squares[rows, : len(coords[number])] = SQUARED_EUCLIDEAN.between(members[:, None], coords[number][None])
         return as_lists(squares)
 
     found = centre_distances(FIT, F.expr(coords_sql(points, features_of(fits))))
@@ -166,23 +167,23 @@ def features_of(fits: Fits) -> tuple[str, ...]:
 
 
 def _with_centre_columns(points: DataFrame, fits: Fits, metric: Metric) -> tuple[DataFrame, list[str], list[str]]:
-    """The points beside their centres' coordinates, the columns worth keeping, and SQL for each distance."""
-    features, coords = features_of(fits), _padded_coords(fits)
-    width = max(map(len, coords.values()))
+    """The points beside their centres' coordinates, the columns worth keeping, and SQL for each distance.
+
+    All fits get as many columns as the largest, but the distances that a fit lacks are not computed.
+    """
+    features, narrowest, width = features_of(fits), min(map(len, fits.values())), max(map(len, fits.values()))
     names = [[f"__c{position}_{axis}" for axis in range(len(features))] for position in range(width)]
-    values = {fit: matrix.ravel() for fit, matrix in coords.items()}
+    values = {fit: [len(centres), *centres.padded_to(width).coords.ravel()] for fit, centres in fits.items()}
+    distances = [metric.sql(map(quoted, features), centre) for centre in names]
+    for position in range(narrowest, width):
+        distances[position] = f"if(__n_centres > {position}, {distances[position]}, {INFINITY})"
     return (
-        with_parameters(points, [name for centre in names for name in centre], values),
+        with_parameters(points, ["__n_centres", *[name for centre in names for name in centre]], values),
         [*[quoted(name) for name in points.columns if name != FIT], FIT],
-        [metric.sql(map(quoted, features), centre) for centre in names],
+        distances,
     )
 
 
-def _padded_coords(fits: Fits) -> dict[int, np.ndarray]:
-    width = max(map(len, fits.values()))
-    return {fit: centres.padded_to(width).coords for fit, centres in fits.items()}
-
-
 def _check_size(values: int) -> None:
     if values > MAX_CENTRE_VALUES:
         raise ValueError(f"one scan can send {MAX_CENTRE_VALUES} coordinates to its tasks; run fewer fits at once")

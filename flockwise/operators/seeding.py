@@ -7,7 +7,7 @@ depend on keys and coordinates only, never on the order or the partitioning of t
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -23,6 +23,9 @@ from flockwise.operators.features import fit_points, select_features
 from flockwise.operators.scans import nearest_per_fit
 from flockwise.runtime import collect_at_most, local_table, with_doubles, working_set
 
+# Up to so many fits each get a minimum of their own in one ungrouped aggregate.
+MAX_FILTERED_MINIMA = 32
+
 
 @dataclass(frozen=True)
 class Seed:
@@ -46,25 +49,28 @@ def seed_centres(seeds: Sequence[Seed], features: Sequence[str]) -> Centres:
 def farthest_first_per_fit(
     points: DataFrame,
     features: Sequence[str],
+    fits: Collection[int],
     k: int,
     seed: int | Column | None = None,
     metric: Metric = SQUARED_EUCLIDEAN,
 ) -> dict[int, list[Seed]]:
-    """Farthest-first traversal (Gonzalez, 1985) of the cached points of every ``FIT``, in shared scans.
+    """Farthest-first traversal (Gonzalez, 1985) of the cached points of each of ``fits``, in shared scans.
 
     The first seed has the smallest key, or the smallest key digest under ``seed``. Each further seed
     is the point farthest from its nearest seed, and ties go to the smallest key and coordinates. A
     key is picked at most once. Points without a ``KEY`` are told apart by their coordinates. A fit
     gets fewer than ``k`` seeds if it runs out of them.
     """
-    first_order = F.lit(0) if seed is None else key_digest(F.col(KEY), seed)
-    latest = _first_points(points, features, first_order)
+    if seed is not None:
+        latest = _first_points(points, features, fits, uniform_draw(F.col(KEY), seed), key_digest(F.col(KEY), seed))
+    else:
+        latest = _first_points(points, features, fits, F.lit(0) if KEY in points.columns else column(features[0]))
     seeds = {fit: [picked] for fit, picked in latest.items()}
     for _ in range(k - 1):
         if not latest:
             break
         growing = {fit: seeds[fit] for fit in latest}
-        latest = _first_points(_unpicked(points, features, growing, metric), features, -F.col(DISTANCE))
+        latest = _first_points(_unpicked(points, features, growing, metric), features, growing, -F.col(DISTANCE))
         for fit, picked in latest.items():
             seeds[fit].append(picked)
     return seeds
@@ -74,7 +80,7 @@ def farthest_first(
     points: DataFrame, features: Sequence[str], k: int, seed: int | None = None, metric: Metric = SQUARED_EUCLIDEAN
 ) -> list[Seed]:
     """Up to ``k`` farthest-first seeds of the cached ``points``, in the order picked."""
-    return farthest_first_per_fit(points, features, k, seed, metric).get(0, [])
+    return farthest_first_per_fit(points, features, [0], k, seed, metric).get(0, [])
 
 
 def distance_weighted(points: DataFrame, features: Sequence[str], k: int, seed: int | None = None) -> list[Seed]:
@@ -90,9 +96,9 @@ def distance_weighted(points: DataFrame, features: Sequence[str], k: int, seed:
         waiting_time = -F.log(uniform_draw(F.col(KEY), draw))
         if seeds:
             weighted = _unpicked(points, features, {0: seeds}, SQUARED_EUCLIDEAN).where(F.col(DISTANCE) > 0)
-            winner = _first_points(weighted, features, waiting_time / F.col(DISTANCE))
+            winner = _first_points(weighted, features, [0], waiting_time / F.col(DISTANCE))
         else:
-            winner = _first_points(points, features, waiting_time)
+            winner = _first_points(points, features, [0], waiting_time)
         if not winner:
             break
         seeds.append(winner[0])
@@ -187,20 +193,31 @@ def _unpicked(
     return measured if FIT in points.columns else measured.drop(FIT)
 
 
-def _first_points(points: DataFrame, features: Sequence[str], order: Column) -> dict[int, Seed]:
-    """Each fit's first point by ``order``, key and coordinates. Tasks pass on one row per fit."""
+def _first_points(
+    points: DataFrame, features: Sequence[str], fits: Collection[int], order: Column, *tie_breaks: Column
+) -> dict[int, Seed]:
+    """Each fit's first point by the number ``order``, then by ``tie_breaks``, key and coordinates.
+
+    A grouped minimum of structs would sort all points. So a few fits share one ungrouped aggregate, and
+    many fits first find their least ``order`` by hashing, which leaves only the ties to be sorted.
+    """
     present = points.columns
     candidate = F.struct(
-        order,
+        order.alias("order"),
+        *tie_breaks,
         F.col(KEY) if KEY in present else F.lit(None),
         F.expr(coords_sql(points, features)),
         F.col(DISTANCE) if DISTANCE in present else F.lit(None),
     )
-    if FIT in present:
-        winners = points.groupBy(FIT).agg(F.min(candidate))
+    entries = points.select(F.col(FIT) if FIT in present else F.lit(0).alias(FIT), candidate.alias("entry"))
+    if len(fits) <= MAX_FILTERED_MINIMA:
+        minima = entries.selectExpr(*[f"min(entry) FILTER (WHERE {FIT} = {fit})" for fit in fits])
+        winners = zip(fits, minima.collect()[0])
     else:
-        winners = points.select(F.lit(0), F.min(candidate))
-    return {fit: Seed(best[1], tuple(best[2]), best[3]) for fit, best in winners.collect() if best is not None}
+        least = entries.groupBy(FIT).agg(F.min("entry.order").alias("least"))
+        leading = entries.join(F.broadcast(local_table(points.sparkSession, least.collect(), least.schema)), FIT)
+        winners = leading.where("entry.order = least").groupBy(FIT).agg(F.min("entry")).collect()
+    return {fit: Seed(best[-3], tuple(best[-2]), best[-1]) for fit, best in winners if best is not None}
 
 
 def _seed_table(

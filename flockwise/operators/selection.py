@@ -20,8 +20,8 @@ from flockwise.errors import InvalidClusterCount
 from flockwise.functions.columns import CLUSTER, DISTANCE, FIT, KEY, POSITION, quoted
 from flockwise.model import ClusterModel
 from flockwise.operators.features import fit_points
-from flockwise.operators.fitting import MIN_K, SCALED_TOL, check_method
-from flockwise.operators.lloyd import DEFAULT_TOL, Fit, final_centres, fit_many, sums_per_fit
+from flockwise.operators.fitting import DEFAULT_SEED, MIN_K, SCALED_TOL, check_method
+from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL, Fit, final_centres, fit_many, sums_per_fit
 from flockwise.operators.oversampling import Candidates, draw_candidates
 from flockwise.operators.relocation import with_centres_relocated
 from flockwise.operators.sampling import coreset
@@ -65,25 +65,24 @@ def try_each_k(
     """Fit and score the usable rows for every k from ``min_k`` up to, but not including, ``max_k``.
 
     A k above the number of points is left out. The best k has the highest silhouette, and on a tie
-    is the smallest. MLlib cannot share scans between fits, so ``'lib'`` runs its algorithm, with its
-    scaling, oversampled seeds and stopping rule, in this library's loop.
+    is the smallest. The fits have the seeding, the loop and the tolerance of ``cluster``.
     """
     check_method(method)
-    candidates = fit_points(table, features, key)
+    candidates = fit_points(table, features, key if method == "own" else None)
     check_k(min_k, MIN_K[method], max_k - 1)
-    scaling = Scaling.fit(table, features) if method == "lib" else None
-    if scaling:
-        candidates = fit_points(scaling.transform(candidates), features)
     with working_set(candidates, work_per_row=max_k - min_k) as (points, n_points):
+        scaling = Scaling.fit(points, features) if method == "lib" else None
+        if scaling:
+            points, seed = scaling.scale_points(points), DEFAULT_SEED if seed is None else seed
         starts = _starts_per_k(points, features, range(min_k, min(max_k, n_points + 1)), method, seed)
         if not starts:
             return []
-        fits = fit_many(points, starts, max_iter, SCALED_TOL if method == "lib" else DEFAULT_TOL)
+        fits = fit_many(points, starts, max_iter, SCALED_TOL if scaling else DEFAULT_TOL)
         sums = sums_per_fit(points, final_centres(fits))
-        if method == "lib":
+        if scaling:
             for k in starts:
-                fits[k], sums[k] = with_centres_relocated(points, fits[k], sums[k], max_iter, SCALED_TOL, seed or 0)
-        scores = silhouette_per_fit(points, final_centres(fits))
+                fits[k], sums[k] = with_centres_relocated(points, fits[k], sums[k], max_iter, SCALED_TOL, seed)
+        scores = silhouette_per_fit(points, sums)
     best = _first_highest(scores, EQUAL_SCORES)
     models = {k: ClusterModel(fit.centres, fit.n_iter, fit.converged, scaling) for k, fit in fits.items()}
     return [Trial(k, models[k], sums[k].sizes, sums[k].costs.sum(), scores[k], k == best) for k in fits]
@@ -101,10 +100,11 @@ def sweep_k(
 def sweep_k_on_coreset(
     table: DataFrame, features: Sequence[str], min_k: int = 2, max_k: int = 10, summary_rows: int = 10_000
 ) -> DataFrame:
-    """``(k, estimated_cost, cost, silhouette, is_best)`` on raw features, for a table too large to fit many times.
+    """``(k, estimated_cost, cost, silhouette, is_best, centres)`` for a table too large to fit many times.
 
-    Every k is fitted on a weighted summary, which gives ``estimated_cost``. The other measures are
-    exact, over all usable rows, and take three scans for all k together.
+    Every k is fitted on a weighted summary of the raw features, which gives ``estimated_cost``. The other
+    measures are exact, over all usable rows, and take two scans for all k together. ``Centres.of`` turns
+    a row's ``centres`` into a model.
     """
     points = fit_points(table, features)
     check_k(min_k, 1, max_k - 1)
@@ -112,11 +112,15 @@ def sweep_k_on_coreset(
     check_k(min_k, 1, len(summary))
     weighted = Candidates(tuple(features), summary[:, :-1], summary[:, -1])
     fits = {k: weighted.reduced_to(k) for k in range(min_k, min(max_k, len(summary) + 1))}
-    sums, scores = sums_per_fit(points, fits), silhouette_per_fit(points, fits)
+    sums = sums_per_fit(points, fits)
+    scores = silhouette_per_fit(points, sums)
     best = _first_highest(scores, EQUAL_SCORES)
-    rows = [(k, weighted.cost(fits[k].coords), sums[k].costs.sum(), scores[k], k == best) for k in fits]
-    schema = "k int, estimated_cost double, cost double, silhouette double, is_best boolean"
-    return local_table(table.sparkSession, rows, schema)
+    rows = [
+        (k, weighted.cost(centres.coords), sums[k].costs.sum(), scores[k], k == best, centres.coords.tolist())
+        for k, centres in fits.items()
+    ]
+    measures = "k int, estimated_cost double, cost double, silhouette double, is_best boolean"
+    return local_table(table.sparkSession, rows, f"{measures}, centres array<array<double>>")
 
 
 def compare_restarts(
@@ -130,7 +134,7 @@ def compare_restarts(
     check_k(k, 1, max_centres(features))
     with working_set(candidates, work_per_row=len(seeds)) as (points, _):
         runs = points.withColumn(FIT, F.explode(F.lit(sorted(set(seeds)))))
-        picked = farthest_first_per_fit(runs, features, k, seed=F.col(FIT))
+        picked = farthest_first_per_fit(runs, features, set(seeds), k, seed=F.col(FIT))
         sums = sums_per_fit(points, final_centres(_fit_from_seeds(points, features, k, picked, max_iter)))
     costs = {seed: sums[seed].costs.sum() for seed in sorted(sums)}
     best = _first_highest({seed: -cost for seed, cost in costs.items()}, EQUAL_COSTS)
@@ -151,8 +155,8 @@ def compare_feature_pairs(
     )
     with working_set(candidates, work_per_row=len(pairs)) as (points, _):
         views = points.selectExpr(KEY, f"inline(array({projections}))")
-        fits = _fit_from_seeds(views, axes, k, farthest_first_per_fit(views, axes, k), max_iter)
-        scores = silhouette_per_fit(views, final_centres(fits))
+        fits = _fit_from_seeds(views, axes, k, farthest_first_per_fit(views, axes, range(len(pairs)), k), max_iter)
+        scores = silhouette_per_fit(views, sums_per_fit(views, final_centres(fits)))
     best = _first_highest(scores, EQUAL_SCORES)
     rows = [(*pair, scores[view], view == best) for view, pair in enumerate(pairs)]
     return local_table(table.sparkSession, rows, "param_1 string, param_2 string, silhouette double, is_best boolean")
@@ -165,7 +169,7 @@ def cluster_stability(
     min_k: int = 2,
     max_k: int = 8,
     resamples: int = 20,
-    max_iter: int = SEARCH_MAX_ITER,
+    max_iter: int = DEFAULT_MAX_ITER,
 ) -> DataFrame:
     """How well each cluster comes back when the fit is repeated on random halves of the keys.
 
@@ -173,8 +177,8 @@ def cluster_stability(
     half from a random start of its own. Within a half, each cluster of the full fit is matched with
     the refitted cluster most like it by Jaccard similarity (Hennig, 2007). The result has one row
     per k and occupied cluster: its ``size``, its ``mean_jaccard`` and ``min_jaccard``, the shares of
-    halves in which it was recovered or dissolved, whether it ``is_stable`` on average, and its centre.
-    The full fits are those of ``lloyd_kmeans`` with ``seed=0``.
+    halves in which it was recovered or dissolved, whether it ``is_stable`` on average, whether all fits
+    of its k ``converged``, and its centre. The full fits are those of ``lloyd_kmeans`` with ``seed=0``.
     """
     candidates = fit_points(table, features, key)
     check_k(min_k, 1, max_k - 1)
@@ -183,7 +187,8 @@ def cluster_stability(
         drawn = points.selectExpr("*", f"explode(sequence(0, {resamples})) AS __resample").where(
             f"__resample = 0 OR xxhash64(__resample, {KEY}) < 0"
         )
-        seeds = farthest_first_per_fit(drawn.withColumnRenamed("__resample", FIT), features, max_k - 1, F.col(FIT))
+        runs = drawn.withColumnRenamed("__resample", FIT)
+        seeds = farthest_first_per_fit(runs, features, range(resamples + 1), max_k - 1, F.col(FIT))
         starts = {
             resample * max_k + k: seed_centres(picked[:k], features)
             for resample, picked in seeds.items()
@@ -193,14 +198,16 @@ def cluster_stability(
             raise InvalidClusterCount(f"the points give fewer than {min_k} different seeds")
         each_k = f"explode(sequence({min_k}, {max_k - 1})) AS __k"
         number = F.col("__resample") * max_k + F.col("__k")
-        fits = final_centres(fit_many(drawn.selectExpr("*", each_k).withColumn(FIT, number), starts, max_iter))
+        ends = fit_many(drawn.selectExpr("*", each_k).withColumn(FIT, number), starts, max_iter)
+        fits, unfinished = final_centres(ends), {fit % max_k for fit, end in ends.items() if not end.converged}
 
         full = nearest_per_fit(drawn, {k: centres for k, centres in fits.items() if k < max_k})
         labelled = full.withColumnsRenamed({FIT: "__k", POSITION: CLUSTER}).drop(DISTANCE).withColumn(FIT, number)
         overlaps = nearest_per_fit(labelled, fits).groupBy("__k", "__resample", CLUSTER, POSITION).count()
         report = _stability_report(overlaps.toDF("k", "resample", CLUSTER, "refitted", "shared"))
-        rows = [(*row, *fits[row.k].coords[row[CLUSTER]]) for row in sorted(report.collect())]
-    return local_table(table.sparkSession, rows, with_doubles(report.schema, features))
+        rows = [(*row, row.k not in unfinished, *fits[row.k].coords[row[CLUSTER]]) for row in sorted(report.collect())]
+    schema = StructType([*report.schema]).add("converged", "boolean")
+    return local_table(table.sparkSession, rows, with_doubles(schema, features))
 
 
 def _starts_per_k(points: DataFrame, features: Sequence[str], ks: range, method: str, seed: int | None) -> Fits:

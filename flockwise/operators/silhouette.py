@@ -7,7 +7,7 @@ scores 0, and with a single cluster there is no score.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -32,7 +32,8 @@ from flockwise.functions.columns import (
 from flockwise.functions.kernels import as_lists, as_matrix, estimate_squared, row_blocks
 from flockwise.operators.distances import distance_to_own_centre
 from flockwise.operators.features import fit_points
-from flockwise.operators.scans import Fits, distances_per_fit, features_of, nearest_per_fit
+from flockwise.operators.lloyd import ClusterSums
+from flockwise.operators.scans import distances_per_fit, nearest_per_fit
 from flockwise.operators.statistics import clustered
 from flockwise.runtime import collect_at_most, local_table
 
@@ -51,6 +52,15 @@ class Shapes:
     sizes: np.ndarray
     spreads: np.ndarray
 
+    @classmethod
+    def of_fit(cls, sums: ClusterSums) -> Shapes:
+        """The shapes behind a fit's sums. Its centres lie near the means, so little cancels in the spreads."""
+        occupied, centres, means = sums.sizes > 0, sums.centres, sums.means().coords
+        offsets = np.square(means - centres.coords).sum(axis=1)[occupied]
+        spreads = np.maximum(sums.costs[occupied] / sums.sizes[occupied] - offsets, 0)
+        numbers = np.array(centres.clusters)[occupied]
+        return cls(Centres.of(centres.features, means[occupied], numbers), sums.sizes[occupied], spreads)
+
 
 def cluster_shapes(points: DataFrame, features: Sequence[str]) -> dict[int, Shapes]:
     """Summarise labelled ``fit_points`` per ``FIT``, which is 0 if they have no such column."""
@@ -87,11 +97,12 @@ def silhouette(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def silhouette_per_fit(points: DataFrame, fits: Fits) -> dict[int, float | None]:
-    """The mean score of each fit over its ``points``. Two scans serve all fits."""
-    labelled = nearest_per_fit(points, fits).withColumnRenamed(POSITION, CLUSTER)
-    shapes = cluster_shapes(labelled, features_of(fits))
-    return dict(_with_scores(labelled, shapes).groupBy(FIT).avg("__score").collect())
+def silhouette_per_fit(points: DataFrame, sums: Mapping[int, ClusterSums]) -> dict[int, float | None]:
+    """The mean score of each fit over the ``points`` that its sums came from. One scan serves all fits."""
+    labelled = nearest_per_fit(points, {fit: found.centres for fit, found in sums.items()})
+    shapes = {fit: Shapes.of_fit(found) for fit, found in sums.items()}
+    scored = _with_scores(labelled.withColumnRenamed(POSITION, CLUSTER), shapes)
+    return dict(scored.groupBy(FIT).avg("__score").collect())
 
 
 def euclidean_silhouette(

@@ -60,9 +60,10 @@ def raw_versus_scaled_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def lineitem_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four repeatable clusters of order lines on scaled features, with their centres in input units."""
     lines = read_table(spark, data_dir, "lineitem")
-    model = lloyd_kmeans(lines, "l_orderkey", LINE_FEATURES, k=4, max_iter=20, scale=True, skip_unusable=True)
-    centres = model.centres_in("input").to_table(spark, size=model.measure(lines).sizes)
-    return centres.select("cluster", "size", *LINE_FEATURES)
+    model = lloyd_kmeans(
+        lines, "l_orderkey", LINE_FEATURES, k=4, max_iter=20, scale=True, skip_unusable=True, count_sizes=True
+    )
+    return model.centres_in("input").to_table(spark, size=model.sizes).select("cluster", "size", *LINE_FEATURES)
 
 
 def person_segments_from_readings(spark: SparkSession, data_dir: str) -> DataFrame:

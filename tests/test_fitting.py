@@ -4,7 +4,7 @@ from pyspark import StorageLevel
 
 from flockwise import Centres, ClusterModel, cluster, cluster_statistics, lloyd_kmeans, scaled_kmeans, silhouette
 from flockwise.errors import InvalidClusterCount, InvalidFeatures, InvalidMethod, InvalidSeeding
-from flockwise.operators import fitting, passes
+from flockwise.operators import passes
 from flockwise.operators.features import fit_points
 from flockwise.operators.lloyd import cluster_sums, iterate, sums_per_fit
 from flockwise.operators.passes import fit_centres, pass_history
@@ -108,13 +108,6 @@ def test_unusable_rows_are_refused_or_skipped_on_request(spark, method):
     assert_same_rows(labelled.groupBy("cluster").count(), [(0, 4), (1, 4), (None, 3)])
 
 
-@pytest.fixture(params=["mllib", "large table"])
-def either_scaled_solver(request, monkeypatch):
-    if request.param == "large table":
-        monkeypatch.setattr(fitting, "MAX_MLLIB_ROWS", 0)
-
-
-@pytest.mark.usefixtures("either_scaled_solver")
 def test_scaled_centres_convert_back_to_input_units(spark):
     table = plane(spark, SQUARES).selectExpr("*", "0.1D AS constant")
     model = scaled_kmeans(table, [*XY, "constant"], 2)
@@ -127,7 +120,6 @@ def test_scaled_centres_convert_back_to_input_units(spark):
         model.centroid_table(spark, "raw")
 
 
-@pytest.mark.usefixtures("either_scaled_solver")
 def test_scaling_lets_a_small_feature_decide(spark):
     table = plane(spark, [(side, size) for side in (0, 1) for size in (0, 400, 500, 500, 500, 500, 600, 1000)])
     labelled = cluster(table, "id", XY, 2, "lib").transform(table)
@@ -143,18 +135,30 @@ def test_the_repeatable_fit_can_work_on_scaled_features(spark):
     )
 
 
-@pytest.mark.usefixtures("either_scaled_solver")
 def test_the_scaled_method_fills_all_clusters_despite_dominant_outliers(spark):
     table = plane(spark, [(0, 0)] * 50 + [(10.0**power, 0) for power in (0, 2, 4, 6, 8)])
     assert sorted(scaled_kmeans(table, XY, 6).measure(table).sizes) == [1, 1, 1, 1, 1, 50]
 
 
-@pytest.mark.usefixtures("either_scaled_solver")
 def test_the_scaled_method_has_k_centres_even_with_fewer_distinct_points(spark):
     table = plane(spark, [(0, 0), (0, 0), (0, 0), (1, 1)])
     assert sorted(scaled_kmeans(table, XY, 4).measure(table).sizes) == [0, 0, 1, 3]
 
 
+@pytest.mark.parametrize("options", [{"method": "lib"}, {"method": "own", "scale": True, "count_sizes": True}])
+def test_a_scaled_fit_and_its_sizes_read_the_source_once(spark, options):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    table = plane(spark, [*SQUARES, (NAN, 0)])
+    model = cluster(table.mapInArrow(counted, table.schema), "id", XY, 2, skip_unusable=True, **options)
+    assert (model.sizes.tolist(), rows_read.value) == ([4, 4], 9)
+
+
 def test_a_wasted_centre_is_moved_to_where_two_groups_share_one(spark):
     points = fit_points(plane(spark, [(x, y) for x in (0, 100, 120) for y in (-1, 1)]), XY)
     stuck = fit_centres(points, Centres.of(XY, [(0, -1), (0, 1), (110, 0)]))
