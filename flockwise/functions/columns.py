@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ DISTANCES = "__distances"
 
 INFINITY = "double('inf')"
 
-# Spark walks expressions recursively, so longer chains of one operator are broken up.
+# Spark walks expressions recursively, so longer chains of one operator become loops over an array.
 MAX_SUM_CHAIN = 72
 MAX_TESTED_COLUMNS = 24
 
@@ -58,9 +57,11 @@ def double_sql(value: float) -> str:
 
 
 def sum_sql(terms: Iterable[str]) -> str:
-    """SQL for a sum. Up to ``MAX_SUM_CHAIN`` terms are added strictly from left to right."""
-    chains = [f"({' + '.join(chain)})" for chain in batched(terms, MAX_SUM_CHAIN)]
-    return chains[0] if len(chains) == 1 else sum_sql(chains)
+    """SQL for a sum whose terms are added strictly from left to right, however many they are."""
+    first, *others = terms
+    if len(others) < MAX_SUM_CHAIN:
+        return f"({' + '.join([first, *others])})"
+    return f"aggregate(array({', '.join(others)}), {first}, (total, term) -> total + term)"
 
 
 def finite_sql(name: str) -> str:

@@ -19,6 +19,13 @@ def test_row_wise_distance_from_columns_or_arrays(spark):
     assert euclidean_distance(table, "point", "short").where("distance IS NOT NULL").isEmpty()
 
 
+def test_distances_over_many_columns_have_the_bits_of_a_sum_from_left_to_right(spark):
+    matrix = blobs(48, 20, 200, 2, decimals=9)
+    table, features = matrix_table(spark, matrix)
+    found = matrix_of(euclidean_distance(table, features[:100], features[100:]), ["distance"], "id").ravel()
+    np.testing.assert_array_equal(found, np.sqrt(brute_force.squares(matrix[:, :100], matrix[:, 100:]).diagonal()))
+
+
 @pytest.mark.parametrize("rows", [4, 120], ids=["unrolled", "arrow"])
 def test_the_full_matrix_has_a_labelled_row_and_column_per_point(spark, rows):
     matrix = blobs(12, rows, 2, 2)
