@@ -24,6 +24,8 @@ INT_RANGE = (-(2**31), 2**31 - 1)
 
 OK = "ok"
 SPREADSHEET_ROWS = 1_000_000
+# Up to so many files are picked out by a list in the plan, which spares their lines a join.
+MAX_LISTED_FILES = 10_000
 
 
 def read_points(spark: SparkSession, path: str, sep: str = ",", schema: StructType | str | None = None) -> DataFrame:
@@ -55,14 +57,18 @@ class Layout:
     def of_files(
         cls, lines: DataFrame, sep: str = ",", keyed: bool = True, features: Sequence[str] | None = None
     ) -> Layout:
-        """Take the header from ``read_lines``. If ``features`` are declared, it has to name just these."""
-        first = lines.first()
-        if first is None and features is None:
-            raise FileNotFoundError("there is no file to take a header from")
-        layout = cls(first.line_text if first else sep.join(["key", *features] if keyed else features), sep, keyed)
-        if features is not None and layout.features != list(features):
-            raise ValueError(f"expected the features {list(features)!r}, but the header is {layout.header!r}")
-        return layout
+        """Take the header from the first of ``read_lines``, or from the first that names just the ``features``."""
+        filled = lines.where("line_text != ''")
+        if features is None:
+            first = filled.first()
+            if first is None:
+                raise FileNotFoundError("there is no file to take a header from")
+            return cls(first.line_text, sep, keyed)
+        assumed = cls(sep.join(["key", *features] if keyed else features), sep, keyed)
+        fitting = filled.where(assumed.is_header(F.col("line_text"))).first()
+        if fitting is None and not filled.isEmpty():
+            raise ValueError(f"no file has a header with the features {list(features)!r}")
+        return cls(fitting.line_text, sep, keyed) if fitting else assumed
 
     @property
     def names(self) -> list[str]:
@@ -79,30 +85,38 @@ class Layout:
         """The declared types: a long key and double features."""
         return with_doubles(StructType().add(self.names[0], "long") if self.keyed else StructType(), self.features)
 
+    def is_header(self, line: Column) -> Column:
+        """Whether a line names these features in this order. The key may have any title."""
+        titles = F.get(F.split(line, re.escape(self.sep), 2), 1) if self.keyed else line
+        return titles.eqNullSafe(self.sep.join(self.features))
+
+    def is_record(self, line: Column, required: Sequence[str] = ()) -> Column:
+        """Whether a line has the key, and a number or nothing for each feature. ``required`` ones need a number."""
+        values = [NUMBER if name in required else f"(?:{NUMBER})?" for name in self.features]
+        return _is(line, re.escape(self.sep).join([INTEGER, *values] if self.keyed else values))
+
     def parse(self, lines: DataFrame, required: Sequence[str] = ()) -> DataFrame:
-        """Turn a table or stream of lines into ``(file_name, status, *columns, rejected_text)``.
+        """Turn ``read_lines``, or a batch of their stream, into ``(file_name, status, *columns, rejected_text)``.
 
-        Empty lines and headers give no row. ``status`` is the first that applies of ``field_count``,
-        ``bad_key``, ``bad_value``, ``missing_value`` (a ``required`` feature is empty) and ``ok``.
-        Good lines have their columns, null where a feature is empty. The others have their text.
+        Empty lines and headers give no row. ``status`` is the first that applies of ``bad_header`` (the file
+        does not start with this layout's header), ``field_count``, ``bad_key``, ``bad_value``,
+        ``missing_value`` (a ``required`` feature is empty) and ``ok``. Good lines have their columns,
+        null where a feature is empty. The others have their text.
         """
         line, sep = F.col("line_text"), re.escape(self.sep)
-        key = [INTEGER] if self.keyed else []
-
-        def pattern(mandatory: Sequence[str]) -> str:
-            return sep.join(key + [NUMBER if name in mandatory else f"(?:{NUMBER})?" for name in self.features])
-
         fields = F.split(line, sep)
         status = (
-            F.when(_is(line, pattern(required)), OK)
+            F.when(F.col("is_foreign"), "bad_header")
+            .when(self.is_record(line, required), OK)
             .when(F.size(fields) != len(self.names), "field_count")
             .when(F.lit(self.keyed) & ~_is(fields[0], INTEGER), "bad_key")
-            .when(~_is(line, pattern(())), "bad_value")
+            .when(~self.is_record(line), "bad_value")
             .otherwise("missing_value")
         )
         is_ok = F.col("status") == OK
         return (
-            lines.where(~line.isin("", self.header))
+            self._mark_foreign_files(lines)
+            .where(~line.isin("", self.header))
             .withColumn("status", status)
             .withColumn("fields", F.when(is_ok, fields))
             .select(
@@ -116,6 +130,18 @@ class Layout:
             )
         )
 
+    def _mark_foreign_files(self, lines: DataFrame) -> DataFrame:
+        """Add ``is_foreign``: true in the files whose first line, not counting empty ones, is not the header."""
+        opening = lines.where("in_first_split AND line_text != ''").withColumn("place", F.monotonically_increasing_id())
+        line = F.col("line_text")
+        header_place = F.when(line.endswith(self.names[-1]) & self.is_header(line), F.col("place"))
+        files = opening.groupBy("file_path").agg((~F.min("place").eqNullSafe(F.min(header_place))).alias("is_foreign"))
+        foreign = files.where("is_foreign")
+        listed = [row.file_path for row in foreign.take(MAX_LISTED_FILES + 1)]
+        if len(listed) > MAX_LISTED_FILES:
+            return lines.join(foreign, "file_path", "left")
+        return lines.withColumn("is_foreign", F.col("file_path").isin(listed))
+
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The good rows of ``Layout.parse``, as ``(file_name, *columns)``."""

@@ -30,10 +30,18 @@ def write_line_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_
 
 
 def read_lines(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
-    """The lines of a folder of plain files, or of one that ``write_line_files`` made, as a table or a stream."""
+    """The lines of a folder of plain files, or of one that ``write_line_files`` made, as a table or a stream.
+
+    Besides ``file_name`` and ``line_text``, each has its ``file_path``, and tells if it is ``in_first_split``
+    of that file. Within a split the lines keep their order.
+    """
     reader = spark.readStream if stream else spark.read
     if matching(spark, folder, "file_name=*"):
-        return reader.schema("line_text string, file_name string").text(folder).select("file_name", "line_text")
-    # Spark reports file names percent-encoded, but leaves a plus sign as it is.
-    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-    return reader.schema("line_text string").text(folder).selectExpr(file_name, "line_text")
+        lines, file_name = reader.schema("line_text string, file_name string").text(folder), "file_name"
+    else:
+        # Spark reports file names percent-encoded, but leaves a plus sign as it is.
+        file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+        lines = reader.schema("line_text string").text(folder)
+    return lines.selectExpr(
+        file_name, "line_text", "_metadata.file_path AS file_path", "_metadata.file_block_start = 0 AS in_first_split"
+    )

@@ -11,7 +11,7 @@ from flockwise.errors import InvalidFeatures
 from flockwise.functions.columns import columns
 from flockwise.operators.fitting import check_method, cluster
 from flockwise.operators.ordering import number_rows
-from flockwise.runtime import persisted
+from flockwise.runtime import persisted, side_by_side
 from flockwise.sources.delimited import Layout, accepted_lines, rejected_lines, rename_key
 from flockwise.sources.line_files import read_lines
 from flockwise.sources.stored import SnapshotTable
@@ -84,8 +84,9 @@ def cluster_csv_folder(
 
 
 def _store(records: DataFrame, rejected: DataFrame, output: str) -> ImportedFiles:
-    spark = records.sparkSession
-    return ImportedFiles(
-        SnapshotTable(spark, f"{output}/records").replace(records),
-        SnapshotTable(spark, f"{output}/quarantine").replace(rejected),
-    )
+    spark, parts = records.sparkSession, {"records": records, "quarantine": rejected}
+
+    def store(name: str) -> DataFrame:
+        return SnapshotTable(spark, f"{output}/{name}").replace(parts[name])
+
+    return ImportedFiles(*side_by_side(spark, store, parts))

@@ -2,6 +2,7 @@ import pytest
 
 from flockwise import read_points, rename_key
 from flockwise.errors import InvalidFeatures
+from flockwise.sources import delimited
 from flockwise.sources.delimited import Layout, infer_column_types
 from flockwise.sources.line_files import read_lines, write_line_files
 from flockwise.workflows.exports import cluster_csv_folder, import_exports, import_point_files
@@ -55,13 +56,26 @@ def test_a_header_that_contradicts_the_declared_features_is_refused(spark, tmp_p
         Layout.of_files(read_lines(spark, write_files(tmp_path, {"a.csv": [HEADER]})), features=["y", "x"])
 
 
+@pytest.mark.parametrize("listed_files", [100, 0], ids=["few files", "many files"])
+def test_a_file_with_swapped_columns_or_no_header_is_quarantined_whole(spark, tmp_path, monkeypatch, listed_files):
+    monkeypatch.setattr(delimited, "MAX_LISTED_FILES", listed_files)
+    swapped = [f"{KEY_TITLE},y,x", *[f"{number},9,8" for number in range(200)]]
+    files = {"good.csv": ["", HEADER, *["1,2,3"] * 100], "swapped.csv": [*swapped, HEADER], "bare.csv": ["4,5,6"]}
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        imported = import_exports(spark, write_files(tmp_path / "in", files), "id", str(tmp_path / "out"), ["x", "y"])
+    assert_same_rows(imported.records, [("good.csv", 1, 2.0, 3.0)] * 100)
+    expected = [("bare.csv", "bad_header", "4,5,6"), *[("swapped.csv", "bad_header", line) for line in swapped]]
+    assert_same_rows(imported.quarantine, expected)
+
+
 def test_lines_come_back_as_one_ordered_file_each(spark, tmp_path):
     files = {"001": [HEADER, "", ' "a", б\t'], "a b=%.csv": [HEADER], "_c.csv": [HEADER, *map(str, range(50))]}
     rows = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)]
     write_line_files(spark.createDataFrame(rows[::-1], LINES), str(tmp_path / "files"))
     written = [path.read_text(encoding="utf-8").split("\n")[:-1] for path in (tmp_path / "files").glob("*/part-*")]
     assert sorted(written) == sorted(files.values())
-    assert_same_rows(read_lines(spark, str(tmp_path / "files")), [(name, line) for name, _, line in rows])
+    read_back = read_lines(spark, str(tmp_path / "files")).select("file_name", "line_text")
+    assert_same_rows(read_back, [(name, line) for name, _, line in rows])
 
 
 def test_a_very_long_file_continues_in_parts_that_each_have_the_header(spark, tmp_path):
