@@ -35,8 +35,8 @@ def stream_assign_clusters(spark: SparkSession, data_dir: str, output: str | Non
     """Label a stream of readings into a stored table, each version once however often it is delivered."""
     model, output = current_model(spark, data_dir), output or new_folder(spark, "stream_assign_clusters")
     for stream in _arriving(readings(spark, data_dir)):
-        labels = label_stream(stream, model, READING_VERSION, output)
-    return labels.select(*READING_VERSION, "person_id", "cluster", "distance")
+        labels = label_stream(stream, model, READING_VERSION, output, keep=["person_id"])
+    return labels
 
 
 def stream_csv_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -13,11 +13,9 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flockwise.functions.columns import column
 from flockwise.operators.ordering import latest_per_key
 from flockwise.runtime import local_table
 from flockwise.sources.folders import matching, size_in_bytes
@@ -27,14 +25,18 @@ log = logging.getLogger(__name__)
 FULL, DELTA = "full", "delta"
 MAX_DELTAS = 32
 
+# A stream numbers its batches, upwards. Other batches are named by a tag, and may come in any order.
+Batch = int | str
+
 
 @dataclass(frozen=True)
 class Commit:
-    """A completely written folder."""
+    """A completely written folder. A batch that is known by its content has a ``tag`` at the end of that name."""
 
     version: int
     kind: str
     location: str
+    tag: str = ""
 
 
 class _VersionedFolder:
@@ -50,23 +52,29 @@ class _VersionedFolder:
         found = {}
         for marker in matching(self.spark, self.path, f"[0-9]*-{{{FULL},{DELTA}}}-*/_SUCCESS"):
             location = marker.rpartition("/")[0]
-            version, kind, _ = location.rpartition("/")[2].split("-", 2)
-            found.setdefault(int(version), Commit(int(version), kind, location))
+            version, kind, _, *tag = location.rpartition("/")[2].split("-", 3)
+            found.setdefault(int(version), Commit(int(version), kind, location, *tag))
         return [found[version] for version in sorted(found)]
 
-    def has(self, version: int) -> bool:
-        """Whether this version was stored completely."""
-        return any(commit.version == version for commit in self.commits())
-
-    def _is_next(self, version: int) -> bool:
-        """False for a version that is stored already. One that was skipped and comes late is refused."""
-        stored = [commit.version for commit in self.commits()]
-        if stored and version < stored[-1] and version not in stored:
-            raise ValueError(f"batch {version} comes after batch {stored[-1]} in {self.path}")
-        return version not in stored
+    def has(self, batch: Batch) -> bool:
+        """Whether this batch was stored completely."""
+        return any(batch in (commit.version, commit.tag) for commit in self.commits())
 
-    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        location = f"{self.path}/{version:06d}-{kind}-{uuid.uuid4().hex[:12]}"
+    def _version_for(self, batch: Batch) -> int | None:
+        """None for a batch that is stored already. A number that was skipped and comes late is refused."""
+        commits = self.commits()
+        if any(batch in (commit.version, commit.tag) for commit in commits):
+            return None
+        latest = commits[-1].version if commits else -1
+        if isinstance(batch, str):
+            return latest + 1
+        if batch < latest:
+            raise ValueError(f"batch {batch} comes after batch {latest} in {self.path}")
+        return batch
+
+    def _write(self, version: int, kind: str, rows: DataFrame, batch: Batch | None = None) -> None:
+        tag = f"-{batch}" if isinstance(batch, str) else ""
+        location = f"{self.path}/{version:06d}-{kind}-{uuid.uuid4().hex[:12]}{tag}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(location)
         log.info("stored %s", location)
         self._schema = rows.schema
@@ -95,25 +103,21 @@ class SnapshotTable(_VersionedFolder):
 
 
 class AppendTable(_VersionedFolder):
-    """A table that grows by numbered batches."""
+    """A table that grows by batches."""
 
-    def append(self, batch: int, rows: DataFrame) -> None:
-        """Add the rows of a batch, unless that batch is there already. Batch numbers rise."""
-        if self._is_next(batch):
-            self._write(batch, DELTA, rows)
+    def append(self, batch: Batch, rows: DataFrame) -> None:
+        """Add the rows of a batch, unless that batch is there already."""
+        if (version := self._version_for(batch)) is not None:
+            self._write(version, DELTA, rows, batch)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self._read(self.commits())
 
-    def read_batches(self, batches: Iterable[int]) -> DataFrame:
+    def read_batches(self, batches: Iterable[Batch]) -> DataFrame:
         """The rows that these batches added."""
         wanted = set(batches)
-        return self._read([commit for commit in self.commits() if commit.version in wanted])
-
-    def read_last_batch(self) -> DataFrame:
-        """The rows that the newest batch added."""
-        return self._read(self.commits()[-1:])
+        return self._read([commit for commit in self.commits() if wanted & {commit.version, commit.tag}])
 
 
 class KeyedTable(_VersionedFolder):
@@ -136,17 +140,18 @@ class KeyedTable(_VersionedFolder):
         self.keys = list(keys)
         self.precedence = precedence
 
-    def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Insert new keys and replace outranked rows. ``rows`` has one row per key, and batch numbers rise."""
-        if not self._is_next(batch):
+    def upsert(self, batch: Batch, rows: DataFrame) -> None:
+        """Insert new keys and replace outranked rows, unless the batch is there. ``rows`` has one row per key."""
+        if (version := self._version_for(batch)) is None:
             return
         live = self._live()
         if not live:
-            self._write(batch, FULL, rows)
+            self._write(version, FULL, rows, batch)
         elif self._is_due_for_merging(live):
-            self._write(batch, FULL, latest_per_key(self._read(live).unionByName(rows), self.keys, self.precedence))
+            merged = latest_per_key(self._read(live).unionByName(rows), self.keys, self.precedence)
+            self._write(version, FULL, merged, batch)
         else:
-            self._write(batch, DELTA, rows)
+            self._write(version, DELTA, rows, batch)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -162,9 +167,3 @@ class KeyedTable(_VersionedFolder):
     def _is_due_for_merging(self, live: Sequence[Commit]) -> bool:
         full, *deltas = [size_in_bytes(self.spark, commit.location) for commit in live]
         return sum(deltas) > full or len(deltas) >= MAX_DELTAS
-
-
-def within_range_of(rows: DataFrame, name: str) -> Column:
-    """A filter for the range that a column spans in ``rows``, which Parquet statistics can prune by."""
-    low, high = rows.agg(F.min(column(name)), F.max(column(name))).collect()[0]
-    return column(name).between(F.lit(low), F.lit(high))

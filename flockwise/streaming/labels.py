@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flockwise.functions.columns import all_finite, columns
+from flockwise.functions.columns import CLUSTER, all_finite, columns
 from flockwise.model import ClusterModel
-from flockwise.runtime import persisted
+from flockwise.runtime import local_table, persisted, side_by_side
 from flockwise.sources.delimited import Layout, accepted_lines, rejected_lines, rename_key
+from flockwise.sources.key_ranges import in_key_ranges, near_keys_of
 from flockwise.sources.line_files import read_lines
-from flockwise.sources.stored import AppendTable, within_range_of
+from flockwise.sources.stored import AppendTable
 from flockwise.streaming.runner import run_available
 
 
@@ -19,35 +21,39 @@ def append_first_deliveries(table: AppendTable, number: int, batch: DataFrame, i
     """Append those rows of a batch, once each, whose ``identity`` the table does not hold yet.
 
     A copy may come any time later, so no watermark could ever clear a state store of the identities.
-    The table serves as that memory instead, and is read only where its range of the first identity
-    column overlaps the batch's.
+    The table serves as that memory instead. It is stored in ranges of the first identity column, and
+    only the ranges that the batch touches are read.
     """
     fresh = batch.dropDuplicates(list(identity))
     if table.commits():
-        seen = table.read().where(within_range_of(batch, identity[0])).select(columns(identity))
+        seen = table.read().where(near_keys_of(batch, identity[0])).select(columns(identity))
         fresh = fresh.join(seen, list(identity), "left_anti")
-    table.append(number, fresh.select(columns(batch.columns)))
+    table.append(number, in_key_ranges(fresh.select(columns(batch.columns)), identity[0]))
 
 
-def label_stream(stream: DataFrame, model: ClusterModel, identity: Sequence[str], output: str) -> DataFrame:
-    """Append what has arrived, with ``cluster`` and ``distance``, to ``labels`` under ``output``, and read that table.
+def label_stream(
+    stream: DataFrame, model: ClusterModel, identity: Sequence[str], output: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Append what has arrived to ``labels`` under ``output`` and read it: ``(*identity, *keep, cluster, distance)``.
 
     Rows with the same ``identity`` must be copies, and are stored once however late they come. Rows
-    with a null, NaN or infinite feature go to ``quarantine`` instead.
+    with a null, NaN or infinite feature go to ``quarantine`` instead, with all their columns.
     """
-    usable = all_finite(model.features)
-
-    def labelled(rows: DataFrame) -> DataFrame:
-        return model.transform(rows, distance_col="distance").where(usable)
-
-    labels = AppendTable(stream.sparkSession, f"{output}/labels", labelled(stream).schema)
-    quarantine = AppendTable(stream.sparkSession, f"{output}/quarantine", stream.schema)
+    spark, narrow = stream.sparkSession, columns([*identity, *keep, CLUSTER, "distance"])
+    rejected = F.when(~all_finite(model.features), F.struct(*columns(stream.columns))).alias("__rejected")
+    judged = model.transform(stream, distance_col="distance").select(*narrow, rejected)
+    labels = AppendTable(spark, f"{output}/labels", judged.select(narrow).schema)
+    quarantine = AppendTable(spark, f"{output}/quarantine", stream.schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        append_first_deliveries(labels, number, labelled(batch), identity)
-        append_first_deliveries(quarantine, number, batch.where(~usable), identity)
-
-    run_available(stream, output, store)
+        with persisted(batch) as rows:
+            parts = {
+                labels: rows.where("__rejected IS NULL").select(narrow),
+                quarantine: rows.where("__rejected IS NOT NULL").select("__rejected.*"),
+            }
+            side_by_side(spark, lambda table: append_first_deliveries(table, number, parts[table], identity), parts)
+
+    run_available(judged, output, store)
     return labels.read()
 
 
@@ -56,17 +62,22 @@ def label_arriving_exports(
 ) -> DataFrame:
     """Append the records of new files in ``folder``, with ``cluster``, to ``labels`` under ``output``, and read it.
 
-    Every file counts once, across restarts too. Malformed lines go to ``quarantine`` with their reason.
+    Every file counts once, across restarts too. Malformed lines, and files with another header, go to
+    ``quarantine`` with their reason.
     """
-    parsed = rename_key(layout.parse(read_lines(spark, folder, stream=True)), layout.names[0], key)
-    labelled = model.transform(parsed)
-    labels = AppendTable(spark, f"{output}/labels", accepted_lines(labelled).schema)
-    quarantine = AppendTable(spark, f"{output}/quarantine", rejected_lines(labelled).schema)
+
+    def labelled(lines: DataFrame) -> DataFrame:
+        return model.transform(rename_key(layout.parse(lines), layout.names[0], key))
+
+    stream = read_lines(spark, folder, stream=True)
+    nothing = labelled(local_table(spark, [], stream.schema))
+    labels = AppendTable(spark, f"{output}/labels", accepted_lines(nothing).schema)
+    quarantine = AppendTable(spark, f"{output}/quarantine", rejected_lines(nothing).schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        with persisted(batch) as lines:
+        with persisted(labelled(batch)) as lines:
             labels.append(number, accepted_lines(lines))
             quarantine.append(number, rejected_lines(lines))
 
-    run_available(labelled, output, store)
+    run_available(stream, output, store)
     return labels.read()

@@ -2,39 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from flockwise.functions.columns import column
+from flockwise.functions.draws import content_digest
 from flockwise.functions.periods import in_utc_month, utc_month
 
-MAX_ROWS_PER_MONTH = 10**13
-
 
 @dataclass(frozen=True)
 class MonthBatch:
-    """The rows of one UTC month, which is named by its first day."""
+    """The rows of one UTC month, which is named by its first day, and a digest of what they are."""
 
     month: date
     rows: DataFrame
-    n_rows: int
+    digest: str
 
     @property
-    def number(self) -> int:
-        """A batch number that rises with the month, and within a month with its row count.
+    def tag(self) -> str:
+        """A name that two batches share only if they have the same month and the same rows, in any order."""
+        return f"{self.month}_{self.digest}"
 
-        The newest month is thus a new batch whenever it has grown, and the stored tables refuse an
-        older month that has grown. Neither is skipped silently.
-        """
-        return (self.month.year * 12 + self.month.month) * MAX_ROWS_PER_MONTH + self.n_rows
 
+def monthly_batches(table: DataFrame, time_col: str, identity: Sequence[str] = ()) -> list[MonthBatch]:
+    """One batch for each month that occurs in a timestamp column, oldest first.
 
-def monthly_batches(table: DataFrame, time_col: str) -> list[MonthBatch]:
-    """One batch for each month that occurs in a timestamp column, oldest first."""
+    ``identity`` names the columns that tell rows apart. By default all do.
+    """
     instant = column(time_col)
-    sizes = dict(table.groupBy(utc_month(instant)).count().collect())
-    if None in sizes:
+    digests = dict(table.groupBy(utc_month(instant)).agg(content_digest(identity or table.columns)).collect())
+    if None in digests:
         raise ValueError(f"every row needs a value in {time_col!r}")
-    return [MonthBatch(month, table.where(in_utc_month(instant, month)), sizes[month]) for month in sorted(sizes)]
+    return [MonthBatch(month, table.where(in_utc_month(instant, month)), digests[month]) for month in sorted(digests)]

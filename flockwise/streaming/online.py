@@ -27,32 +27,36 @@ class _MonthState:
     centres: Centres
     weights: np.ndarray
     n_rows: np.ndarray
+    n_late: np.ndarray
 
     def carried_into(self, month: date, decay: float) -> _MonthState:
-        return _MonthState(month, self.centres, self.weights * decay, np.zeros_like(self.n_rows))
+        none = np.zeros_like(self.n_rows)
+        return _MonthState(month, self.centres, self.weights * decay, none, none)
 
-    def with_rows(self, sums: ClusterSums) -> _MonthState:
+    def with_rows(self, sums: ClusterSums, month: date) -> _MonthState:
         weights, coords = self.weights + sums.sizes, self.centres.coords
         totals = coords * self.weights[:, None] + sums.totals
         moved = np.divide(totals, weights[:, None], out=coords.copy(), where=sums.sizes[:, None] > 0)
-        return _MonthState(self.month, self.centres.moved_to(moved), weights, self.n_rows + sums.sizes)
+        own, late = (0, sums.sizes) if month < self.month else (sums.sizes, 0)
+        return _MonthState(self.month, self.centres.moved_to(moved), weights, self.n_rows + own, self.n_late + late)
 
     def to_table(self, spark: SparkSession, batch: int) -> DataFrame:
         return self.centres.to_table(
-            spark, batch_month=self.month, n_rows=self.n_rows, weight=self.weights, batch=batch
+            spark, batch_month=self.month, n_rows=self.n_rows, n_late=self.n_late, weight=self.weights, batch=batch
         )
 
 
 def online_kmeans(stream: DataFrame, start: Centres, received_col: str, output: str, decay: float = 0.5) -> DataFrame:
-    """Update the table ``centres`` under ``output``: ``(cluster, *features, batch_month, n_rows, weight)`` per month.
+    """Update the table ``centres`` under ``output``: ``(cluster, *features, batch_month, n_rows, n_late, weight)``.
 
     A UTC month's rows are assigned to the centres as they stood before it. Each centre then becomes
     the weighted mean of those rows and of itself, with its weight multiplied by ``decay``. A month
-    may come in any number of batches. Rows of a month that is already closed count for the open one.
+    may come in any number of batches. Rows of a month that is already closed still move the centres of the
+    open one, but are counted apart, in its ``n_late``.
     """
     spark = stream.sparkSession
     check_features(stream, start.features)
-    initial = _MonthState(date.min, start, np.zeros(len(start)), np.zeros(len(start), dtype=np.int64))
+    initial = _MonthState(date.min, start, np.zeros(len(start)), *np.zeros((2, len(start)), dtype=np.int64))
     schema = initial.to_table(spark, 0).schema
     history = KeyedTable(spark, f"{output}/centres", ["batch_month", CLUSTER], "batch", schema)
 
@@ -64,7 +68,8 @@ def online_kmeans(stream: DataFrame, start: Centres, received_col: str, output:
         for part in monthly_batches(batch, received_col):
             if part.month > current.month:
                 before, current = current, current.carried_into(part.month, decay)
-            current = current.with_rows(cluster_sums(fit_points(part.rows, start.features), before.centres))
+            sums = cluster_sums(fit_points(part.rows, start.features), before.centres)
+            current = current.with_rows(sums, part.month)
             updates[current.month] = current.to_table(spark, number)
         if updates:
             history.upsert(number, reduce(DataFrame.union, updates.values()).coalesce(1))
@@ -82,6 +87,7 @@ def _last_two_months(history: KeyedTable, start: Centres) -> list[_MonthState]:
             start.moved_to([[row[name] for name in start.features] for row in month]),
             np.array([row.weight for row in month]),
             np.array([row.n_rows for row in month]),
+            np.array([row.n_late for row in month]),
         )
         for month in (rows[:k], rows[k:])
         if month

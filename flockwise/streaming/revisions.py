@@ -1,11 +1,14 @@
 """Keeping labels and pooled statistics current while batches bring new rows, corrections and repeats.
 
 A row takes effect only if it outranks the stored version of its key, so applying it again changes nothing.
+A batch is known by its month and a digest of its keys and versions. Only an exact repeat is skipped, and
+batches may be cut anywhere and come in any order.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,10 +19,11 @@ from flockwise.model import ClusterModel
 from flockwise.operators.ordering import latest_per_key
 from flockwise.operators.statistics import clustered
 from flockwise.runtime import local_table
-from flockwise.sources.stored import AppendTable, KeyedTable, within_range_of
-from flockwise.streaming.months import monthly_batches
+from flockwise.sources.key_ranges import in_key_ranges, near_keys_of
+from flockwise.sources.stored import AppendTable, Commit, KeyedTable
+from flockwise.streaming.months import MonthBatch, monthly_batches
 
-STATISTICS_SCHEMA = f"{CLUSTER} int, moments {MOMENTS_TYPE}, peak_m2 double, batch_month date, batch bigint"
+STATISTICS_SCHEMA = f"{CLUSTER} int, moments {MOMENTS_TYPE}, peak_m2 double, batch_month date"
 # Members keep their moments as three plain columns, which Spark can aggregate without sorting.
 MEMBER_MOMENTS = "struct(n, mean, m2)"
 # Taking back values that made a sum of squares this many times larger leaves too few good digits.
@@ -35,9 +39,13 @@ class RevisedRows:
     version: str
     received: str
 
+    def batches(self) -> list[MonthBatch]:
+        """The rows by the month in which they were received."""
+        return monthly_batches(self.table, self.received, [self.key, self.version])
+
 
 def upsert_labels(rows: RevisedRows, model: ClusterModel, output: str) -> DataFrame:
-    """Merge the months not yet applied into the table ``labels`` under ``output``, and read it back.
+    """Merge the batches not yet applied into the table ``labels`` under ``output``, and read it back.
 
     It holds each key's highest version, with ``cluster`` and ``distance`` in place of the features.
     A spoiled correction has no cluster, and the version before it does not stand in.
@@ -49,18 +57,18 @@ def upsert_labels(rows: RevisedRows, model: ClusterModel, output: str) -> DataFr
 
     spark, schema = rows.table.sparkSession, labelled(rows.table).schema
     labels = KeyedTable(spark, f"{output}/labels", [rows.key], rows.version, schema)
-    for batch in monthly_batches(rows.table, rows.received):
-        labels.upsert(batch.number, labelled(batch.rows))
+    for batch in rows.batches():
+        labels.upsert(batch.tag, labelled(batch.rows))
     return labels.read()
 
 
 def incremental_statistics(rows: RevisedRows, model: ClusterModel, output: str) -> DataFrame:
-    """Extend the table ``statistics`` under ``output`` by the months not yet applied, and read it back.
+    """Extend the table ``statistics`` under ``output`` by the batches not yet applied, and read it back.
 
-    It holds ``(batch_month, cluster, size, mean, se)`` as of each month's end. A month starts from the
-    state before it, adds its new versions and takes back the ones they replace. The table ``members``
-    remembers what each version added. The statistics are stored last, so a month that was cut short
-    is finished by the next call.
+    It holds ``(batch_month, cluster, size, mean, se)`` as of each month's end. A batch adds its new
+    versions to the state of its month and of every later one, and takes back the versions they replace.
+    The table ``members`` remembers what each version added. The statistics are stored last, so a run that
+    was cut short is finished by the next call.
     """
     spark = rows.table.sparkSession
 
@@ -71,24 +79,46 @@ def incremental_statistics(rows: RevisedRows, model: ClusterModel, output: str)
 
     members = AppendTable(spark, f"{output}/members", contributions(rows.table).schema)
     statistics = AppendTable(spark, f"{output}/statistics", STATISTICS_SCHEMA)
-    for batch in monthly_batches(rows.table, rows.received):
-        if statistics.has(batch.number):
-            continue
-        members.append(batch.number, contributions(batch.rows))
-        counted = members.read_batches(commit.version for commit in statistics.commits())
-        changes = _changes(members.read_batches([batch.number]), counted, rows.key, rows.version)
-        state = _applied(statistics.read_last_batch(), changes).collect()
-        if any(map(_has_lost_accuracy, state)):
-            state = _computed_afresh(latest_per_key(members.read(), [rows.key], rows.version)).collect()
-        dated = [(*row, batch.month, batch.number) for row in state]
-        statistics.append(batch.number, local_table(spark, dated, STATISTICS_SCHEMA).coalesce(1))
+    for batch in rows.batches():
+        members.append(batch.tag, in_key_ranges(contributions(batch.rows), rows.key))
+    current = statistics.read_batches(_catch_up(statistics, members, rows.key, rows.version))
     size = F.expr(f"moments.n DIV {len(model.features)} AS size")
-    return (
-        statistics.read()
-        .selectExpr("*", "max(batch) OVER (PARTITION BY batch_month) AS last_batch")
-        .where("batch = last_batch AND moments.n > 0")
-        .select("batch_month", CLUSTER, size, *mean_and_deviation("moments"))
-    )
+    return current.where("moments.n > 0").select("batch_month", CLUSTER, size, *mean_and_deviation("moments"))
+
+
+def _catch_up(statistics: AppendTable, members: AppendTable, key: str, version: str) -> list[str]:
+    """Store a new state for every month that lacks a stored batch of that month or an earlier one.
+
+    A state is tagged with its month and the last such batch, and holds all of them up to that one.
+    Returns the tags of the current states.
+    """
+
+    def latest(batches: set[int]) -> DataFrame:
+        rows = members.read_batches(batches)
+        return rows if len(batches) == 1 else latest_per_key(rows, [key], version)
+
+    month_of = {commit.version: _tag_parts(commit)[0] for commit in members.commits()}
+    reached = {month: int(last) for month, last in map(_tag_parts, statistics.commits())}
+    previous = None
+    for month in sorted(set(month_of.values())):
+        base = month if month in reached else previous
+        counted = {batch for batch, own in month_of.items() if base and own <= base and batch <= reached[base]}
+        offered = {batch for batch, own in month_of.items() if own <= month} - counted
+        if offered:
+            changes = _changes(latest(offered), members.read_batches(counted), key, version)
+            state = _applied(statistics.read_batches([f"{base}_{reached.get(base)}"]), changes).collect()
+            if any(map(_has_lost_accuracy, state)):
+                state = _computed_afresh(latest(counted | offered)).collect()
+            reached[month] = max(counted | offered)
+            dated = local_table(members.spark, [(*row, month) for row in state], STATISTICS_SCHEMA)
+            statistics.append(f"{month}_{reached[month]}", dated.coalesce(1))
+        previous = month
+    return [f"{month}_{last}" for month, last in reached.items()]
+
+
+def _tag_parts(commit: Commit) -> tuple[date, str]:
+    month, _, rest = commit.tag.partition("_")
+    return date.fromisoformat(month), rest
 
 
 def _changes(offered: DataFrame, earlier: DataFrame, key: str, version: str) -> DataFrame:
@@ -98,7 +128,7 @@ def _changes(offered: DataFrame, earlier: DataFrame, key: str, version: str) ->
         change = F.expr(f"struct({CLUSTER}, {MEMBER_MOMENTS} AS part, {is_added} AS is_added) AS {name}")
         return members.select(column(key), column(version).alias(f"{name}_version"), change)
 
-    concerned = earlier.where(within_range_of(offered, key)).join(offered, key, "left_semi")
+    concerned = earlier.where(near_keys_of(offered, key)).join(offered, key, "left_semi")
     stored = latest_per_key(concerned, [key], version)
     pairs = side(offered, "offered", True).join(side(stored, "stored", False), key, "left")
     winners = pairs.where("stored_version IS NULL OR offered_version > stored_version")

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from flockwise.centres import Centres
 from flockwise.functions.columns import all_finite
+from flockwise.functions.draws import content_digest
 from flockwise.model import ClusterModel
 from flockwise.operators.features import fit_points, usable_rows
 from flockwise.operators.lloyd import DEFAULT_MAX_ITER, DEFAULT_TOL
 from flockwise.operators.passes import lloyd_passes
-from flockwise.runtime import working_set
+from flockwise.runtime import local_table, working_set
 from flockwise.sources.stored import SnapshotTable
 from flockwise.workflows.results import StoredClustering, store_clustering
 
+ORIGIN_SCHEMA = "features array<string>, clusters array<int>, coords array<array<double>>, points_digest string"
+
 
 def advance_fit(
     table: DataFrame, start: Centres, output: str, max_iter: int = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL
@@ -21,17 +24,17 @@ def advance_fit(
     """Run the fit kept under ``output`` until it converges or has made ``max_iter`` passes in all.
 
     The centres and the pass number are saved after every pass. A later call starts from the last
-    state that was saved completely, and ``start`` is used only if there is none.
+    state that was saved completely. It is refused unless it has the same ``start`` and the same points.
     """
     spark, state = table.sparkSession, f"{output}/state"
-    model = _saved_state(spark, state, start)
-    if model.converged or model.n_iter >= max_iter:
-        return model
-    earlier = model.n_iter
     with working_set(fit_points(table, start.features)) as (points, _):
-        for done in lloyd_passes(points, model.centres, max_iter - earlier, tol):
-            model = ClusterModel(done.fit.centres, earlier + done.fit.n_iter, done.fit.converged)
-            model.save(spark, state)
+        _claim(SnapshotTable(spark, f"{output}/origin"), points, start)
+        model = ClusterModel.load(spark, state) if SnapshotTable(spark, state).commits() else ClusterModel(start)
+        earlier = model.n_iter
+        if not model.converged:
+            for done in lloyd_passes(points, model.centres, max(max_iter - earlier, 0), tol):
+                model = ClusterModel(done.fit.centres, earlier + done.fit.n_iter, done.fit.converged)
+                model.save(spark, state)
     return model
 
 
@@ -44,11 +47,15 @@ def finish_fit(
     return store_clustering(usable_rows(table, start.features), model, output)
 
 
-def _saved_state(spark: SparkSession, state: str, start: Centres) -> ClusterModel:
-    try:
-        model = ClusterModel.load(spark, state)
-    except FileNotFoundError:
-        return ClusterModel(start)
-    if (model.centres.features, model.centres.clusters) != (start.features, start.clusters):
-        raise ValueError(f"{state} belongs to a fit with other features or clusters")
-    return model
+def _claim(origin: SnapshotTable, points: DataFrame, start: Centres) -> None:
+    """Note what a new fit starts from, or make sure that an earlier one started from the same."""
+    digest = points.agg(content_digest(start.features)).first()[0]
+    own = (list(start.features), list(start.clusters), start.coords.tolist(), digest)
+    if not origin.commits():
+        origin.replace(local_table(origin.spark, [own], ORIGIN_SCHEMA))
+        return
+    stored = origin.read().first()
+    if stored[:2] != own[:2]:
+        raise ValueError(f"{origin.path} belongs to a fit with other features or clusters")
+    if stored[2:] != own[2:]:
+        raise ValueError(f"{origin.path} belongs to a fit with other starting centres or other points")

@@ -6,12 +6,14 @@ from pyspark.errors import PySparkException
 
 from flockwise import Centres, ClusterModel
 from flockwise.sources.folders import shared_root
+from flockwise.sources.key_ranges import near_keys_of
 from flockwise.sources.stored import AppendTable, KeyedTable, SnapshotTable
+from flockwise.streaming.labels import append_first_deliveries
 from flockwise.workflows.requests import run_requests
 from flockwise.workflows.results import score_with_saved_model
 from flockwise.workflows.resumable import advance_fit, finish_fit
 from tests import brute_force
-from tests.support import NAN, assert_same_rows, blobs, plane, write_files
+from tests.support import NAN, assert_same_rows, blobs, plane, session_settings, write_files
 
 XY = ["x", "y"]
 
@@ -38,6 +40,26 @@ def test_a_batch_is_appended_once(spark, tmp_path):
         table.append(1, spark.range(1))
 
 
+def test_tagged_batches_come_in_any_order_and_count_once(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id long")
+    for number, tag in enumerate(["2025-02_b", "2025-01_a", "2025-02_b"]):
+        table.append(tag, spark.range(number, number + 1))
+    assert [(commit.version, commit.tag) for commit in table.commits()] == [(0, "2025-02_b"), (1, "2025-01_a")]
+    assert_same_rows(table.read_batches(["2025-01_a"]), [(1,)])
+
+
+def test_one_very_old_key_reads_only_its_own_range_of_stored_keys(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for batch in range(3):
+            append_first_deliveries(table, batch, spark.range(8000 * batch, 8000 * (batch + 1)).repartition(4), ["id"])
+        arriving = spark.range(24_000, 30_000).union(spark.range(5, 6))
+        near = table.read().where(near_keys_of(arriving, "id"))
+        assert near.collect() == [(5,)]
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 1500
+
+
 def test_upserts_keep_the_highest_version_and_merge_now_and_then(spark, tmp_path):
     generator, expected = np.random.default_rng(35), {}
     table = KeyedTable(spark, str(tmp_path), ["key"], "version")
@@ -74,6 +96,15 @@ def test_a_resumed_fit_redoes_no_pass_and_ignores_a_half_written_state(spark, tm
         advance_fit(table, Centres.of(XY, matrix[:2]), str(tmp_path))
 
 
+def test_a_saved_fit_is_resumed_only_on_its_own_points_and_start(spark, tmp_path):
+    table, start = plane(spark, [(0, 0), (1, 1), (9, 9)]), Centres.of(XY, [(0, 0), (8, 8)])
+    assert advance_fit(table, start, str(tmp_path)).converged
+    assert advance_fit(table.repartition(2), start, str(tmp_path)).centres.coords.tolist() == [[0.5, 0.5], [9, 9]]
+    for other in ((plane(spark, [(0, 0), (1, 2), (9, 9)]), start), (table, start.moved_to([(0, 0), (7, 7)]))):
+        with pytest.raises(ValueError, match="other starting centres or other points"):
+            advance_fit(*other, str(tmp_path))
+
+
 def test_scoring_again_replaces_the_stored_labels(spark, tmp_path):
     table = plane(spark, [(0, 3), (None, 0)])
     ClusterModel(Centres.of(XY, [(0, 0)])).save(spark, str(tmp_path / "model"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flockwise import Centres, ClusterModel
+from flockwise.runtime import local_table
 from flockwise.sources.delimited import Layout
 from flockwise.sources.stored import AppendTable, KeyedTable
 from flockwise.streaming.daily import daily_statistics
@@ -74,8 +75,8 @@ def test_each_version_is_labelled_once_despite_redelivery_and_a_crash(spark, del
     with crash_after(AppendTable, "append"):
         label_stream(stream, MODEL, IDENTITY, output)
     labels = label_stream(deliver(reading(1, 10, version=2), reading(0, -1)), MODEL, IDENTITY, output)
-    assert_same_rows(labels.select(*IDENTITY, "cluster", "distance"), [(0, 1, 0, 1.0), (1, 1, 0, 1.0), (1, 2, 1, 1.0)])
-    assert_same_rows(AppendTable(spark, f"{output}/quarantine").read().select("id"), [(2,), (3,)])
+    assert_same_rows(labels, [(0, 1, 0, 1.0), (1, 1, 0, 1.0), (1, 2, 1, 1.0)])
+    assert_same_rows(AppendTable(spark, f"{output}/quarantine").read().select("id", "subject"), [(2, "a"), (3, "a")])
 
 
 def test_each_file_is_scored_once_despite_a_crash(spark, tmp_path, output):
@@ -85,12 +86,13 @@ def test_each_file_is_scored_once_despite_a_crash(spark, tmp_path, output):
     # The lines are made up for the test, the broken one on purpose.
     write_files(tmp_path / "in", {"a.csv": ["ключ,x,y", "1,0,0", "1,0,0", "2,,9"]})
     score()
-    write_files(tmp_path / "in", {"b.csv": ["ключ,x,y", "1,9,9", "3,n/a,1"]})
+    write_files(tmp_path / "in", {"b.csv": ["ключ,x,y", "1,9,9", "3,n/a,1"], "c.csv": ["ключ,y,x", "4,0,9"]})
     with crash_after(AppendTable, "append"):
         score()
     expected = [("a.csv", 1, 0), ("a.csv", 1, 0), ("a.csv", 2, None), ("b.csv", 1, 1)]
     assert_same_rows(score().select("file_name", "id", "cluster"), expected)
-    assert_same_rows(AppendTable(spark, f"{output}/quarantine").read(), [("b.csv", "bad_value", "3,n/a,1")])
+    swapped = [("c.csv", "bad_header", line) for line in ("ключ,y,x", "4,0,9")]
+    assert_same_rows(AppendTable(spark, f"{output}/quarantine").read(), [("b.csv", "bad_value", "3,n/a,1"), *swapped])
 
 
 def test_daily_statistics_count_late_rows_apart_and_nothing_twice(deliver, output):
@@ -141,11 +143,12 @@ def test_online_centres_do_not_depend_on_how_a_month_is_batched(deliver, output)
     assert_same_rows(history, expected)
 
 
-def test_a_row_of_a_closed_month_counts_for_the_open_one(deliver, output):
+def test_a_row_of_a_closed_month_moves_the_open_one_but_is_counted_apart(deliver, output):
     online_kmeans(deliver(reading(1, 1, received=at(2))), MODEL.centres, "received", output)
     stream = deliver(reading(2, 2, received=at(1)), reading(3, 3, received=at(2)))
     history = online_kmeans(stream, MODEL.centres, "received", output)
-    assert_same_rows(history.select("batch_month", "n_rows", "x"), [(FEBRUARY, 3, 2.0), (FEBRUARY, 0, 10.0)])
+    expected = [(FEBRUARY, 2, 1, 2.0), (FEBRUARY, 0, 0, 10.0)]
+    assert_same_rows(history.select("batch_month", "n_rows", "n_late", "x"), expected)
 
 
 @pytest.fixture
@@ -167,16 +170,30 @@ def test_the_highest_version_is_kept_across_a_stop_and_a_rerun(revised, output):
         assert_same_rows(labels.select(*IDENTITY, "cluster"), [(1, 3, None), (2, 2, 0), (3, 2, 0)])
 
 
+FEBRUARY_ROWS = [reading(key, key, received=at(2)) for key in range(1, 7)]
+JANUARY_ROWS = [reading(1, 9, version=2), reading(2, 8, version=0), reading(7, 3)]
+DELIVERIES = {
+    "two batches of one size": [FEBRUARY_ROWS[:3], FEBRUARY_ROWS[3:]],
+    "a smaller second batch": [FEBRUARY_ROWS[:4], FEBRUARY_ROWS[4:]],
+    "months in reverse": [FEBRUARY_ROWS, JANUARY_ROWS],
+    "a late row in an old month": [JANUARY_ROWS[1:] + FEBRUARY_ROWS[1:], JANUARY_ROWS + FEBRUARY_ROWS],
+}
+
+
+@pytest.mark.parametrize("case", DELIVERIES)
 @pytest.mark.parametrize("update", [upsert_labels, incremental_statistics])
-def test_the_newest_month_may_grow_between_runs_but_an_older_one_may_not(revised, output, update):
-    def only(condition):
-        return replace(revised, table=revised.table.where(condition))
-
-    update(only((F.col("received") < at(3)) & ~F.expr("id = 3 AND version = 2")), MODEL, output)
-    assert_same_rows(update(revised, MODEL, output), update(revised, MODEL, f"{output}-at-once"))
-    update(only("x != -1e13"), MODEL, f"{output}-with-a-gap")
-    with pytest.raises(ValueError, match="comes after"):
-        update(revised, MODEL, f"{output}-with-a-gap")
+def test_any_batching_gives_the_result_of_one_run_and_a_repeat_changes_nothing(spark, tmp_path, update, case):
+    def apply(rows, name):
+        revised = RevisedRows(local_table(spark, rows, SCHEMA), "id", "version", "received")
+        return update(revised, MODEL, str(tmp_path / name)).collect()
+
+    first, second = DELIVERIES[case]
+    at_once = apply(first + second, "at once")
+    apply(first, "in two")
+    assert_same_rows(apply(second, "in two"), at_once)
+    stored = sorted(tmp_path.glob("in two/*/*"))
+    assert_same_rows(apply(first[::-1], "in two"), at_once)
+    assert sorted(tmp_path.glob("in two/*/*")) == stored
 
 
 def test_a_month_that_was_cut_short_and_then_grew_is_counted_whole(revised, output):
