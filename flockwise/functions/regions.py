@@ -60,6 +60,9 @@ class Regions:
             return
         axis = int(rotated.var(axis=0).argmax()) if len(rotated) else 0
         threshold = np.median(rotated[:, axis]) if len(rotated) else np.clip(0.0, low[axis], high[axis])
+        lower = rotated[rotated[:, axis] < threshold, axis]
+        if len(lower) and not (rotated[:, axis] > threshold).any():
+            threshold = lower.max()
         self.axes[node], self.thresholds[node] = axis, threshold
         self.lows[node], self.highs[node] = low[axis], high[axis]
         above, on_axis = rotated[:, axis] > threshold, np.arange(len(low)) == axis

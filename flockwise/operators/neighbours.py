@@ -2,7 +2,7 @@
 
 1. Points with equal coordinates form a site, known by a 128-bit digest. Only a site's smallest keys
    can be anyone's neighbours, so a crowd of copies shrinks to a few rows before the search.
-2. A sample cuts space into cells of about equal size, and each cell is searched in one task. That
+2. Space is cut into cells of bounded size, and each cell is searched in one task. That
    bounds how far away a site's neighbours can be.
 3. A site whose bound reaches into other cells is sent to those cells too. Most are not.
 4. The matches are merged per site and handed back to all its points.
@@ -10,28 +10,22 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flockwise.functions.kernels import as_matrix
-from flockwise.functions.regions import NeighbourSearch, Regions
+from flockwise.functions.regions import NeighbourSearch
+from flockwise.operators.cells import Cells, deal_into_cells
 from flockwise.operators.features import vector_points
 from flockwise.operators.joins import salted_join
 from flockwise.operators.ordering import first_per_group
 from flockwise.runtime import written
 
-# Coordinates that one task searches (16 MB), and that the sample may have (256 MB).
+# Coordinates that one task searches: 16 MB.
 CELL_VALUES = 2_000_000
-MAX_SAMPLE_VALUES = 32_000_000
-MIN_CELL_ROWS = 2_000
-SAMPLE_PER_CELL = 64
-# Spare partitions keep two heavy groups from being hashed to the same task.
-PARTITIONS_PER_CELL = 3
 
 # Finds about 99 in 100 true neighbours in a fraction of the time of an exact search on wide points.
 APPROXIMATE_REACH = 0.6
@@ -60,17 +54,19 @@ def nearest_neighbours(
     if count < 1 or not 0 < reach <= 1:
         raise ValueError("count must be positive, and reach above 0 and at most 1")
     site = F.array(F.xxhash64("coords"), F.xxhash64(F.lit(1), "coords"))
-    points = vector_points(table, array_col, width, key).toDF("id", "coords").withColumn("site", site)
+    usable = vector_points(table, array_col, width, key).toDF("id", "coords")
+    points = written(usable.withColumn("site", site), "points")
     search = NeighbourSearch(count + 1, decimals, reach)
-    rows, cores = points.count(), table.sparkSession.sparkContext.defaultParallelism
-    cell_rows = cell_rows or max(MIN_CELL_ROWS, min(CELL_VALUES // width, math.ceil(rows / cores)))
-    cells = _cut_cells(points, width, rows, cell_rows)
-
-    eligible = first_per_group(points, ["site"], [F.col("id")], search.count, "place")
-    searched = written(_search_own_cells(eligible, cells, search), "neighbours")
-    sites = searched.where("place = 1")
-    elsewhere = _search_other_cells(sites, searched, search, len(cells), cell_rows)
-    matches = sites.select("site", "matches").unionByName(elsewhere)
+    eligible = written(first_per_group(points, ["site"], [F.col("id")], search.count, "place"), "sites")
+    placed, cells = deal_into_cells(eligible, width, cell_rows or max(1, CELL_VALUES // width))
+
+    searched = _search_own_cells(placed, cells, search)
+    if len(cells.first) == 1:
+        matches = searched.where("place = 1")
+    else:
+        searched = written(searched, "neighbours")
+        elsewhere = _search_other_cells(searched, cells, search)
+        matches = searched.where("place = 1").select("site", "matches").unionByName(elsewhere)
     best = matches.groupBy("site").agg(
         F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, search.count).alias("matches")
     )
@@ -88,45 +84,31 @@ def nearest_neighbours(
     )
 
 
-def _cut_cells(points: DataFrame, width: int, rows: int, cell_rows: int) -> Regions:
-    """Cut space by a sample of bounded size. Tables too large for that bound get fuller cells."""
-    cells = min(rows / cell_rows, MAX_SAMPLE_VALUES // (width * SAMPLE_PER_CELL))
-    if cells > 1:
-        sample = points.select("coords").sample(min(1.0, cells * SAMPLE_PER_CELL / rows), seed=0).toArrow()
-        if len(sample):
-            return Regions.cut(np.unique(as_matrix(sample["coords"]), axis=0), cells)
-    return Regions.cut(np.zeros((1, width)), 1)
-
-
-def _search_own_cells(eligible: DataFrame, cells: Regions, search: NeighbourSearch) -> DataFrame:
-    """Add each row's ``cell``, its ``matches`` there, their squared ``bound`` and the ``other_cells`` within it."""
+def _search_own_cells(placed: DataFrame, cells: Cells, search: NeighbourSearch) -> DataFrame:
+    """Add each row's ``matches`` in its cell, their squared ``bound``, and the ``radius`` that is left to search.
 
-    @F.arrow_udf("int")
-    def cell_of(coords: pa.Array) -> pa.Array:
-        return pa.array(cells.home(cells.rotate(as_matrix(coords))))
+    ``reached`` lists the cells of the first cut that may hold another final cell within that radius.
+    """
+    regions, is_cut_further = cells.first, bool(cells.further)
 
     def search_cell(rows: pa.Table) -> pa.Table:
         points = as_matrix(rows["coords"])
         matches, bounds = _matches(points, np.full(len(rows), np.inf), rows, search)
-        visitors, others = cells.others_within(cells.rotate(points), search.reach * np.sqrt(search.widened(bounds)))
-        order = np.argsort(visitors)
-        other_cells = _lists(visitors[order], len(rows), pa.array(others[order]))
-        return pa.table([*rows.columns, matches, bounds, other_cells], names=schema.names)
-
-    placed = eligible.withColumn("cell", cell_of("coords"))
-    added = StructType.fromDDL(f"matches {_matches_type(eligible)}, bound double, other_cells array<int>")
+        rotated, radii = regions.rotate(points), search.reach * np.sqrt(search.widened(bounds))
+        visits = np.array(regions.others_within(rotated, radii))
+        if is_cut_further:
+            visits = np.hstack([visits, [np.arange(len(rows)), regions.home(rotated)]])
+        visitors, others = visits[:, np.argsort(visits[0])]
+        reached = _lists(visitors, len(rows), pa.array(others))
+        return pa.table([*rows.columns, matches, bounds, radii, reached], names=schema.names)
+
+    added = StructType.fromDDL(f"matches {_matches_type(placed)}, bound double, radius double, reached array<long>")
     schema = StructType([*placed.schema, *added])
-    return placed.repartitionById(len(cells), "cell").groupBy("cell").applyInArrow(search_cell, schema)
+    return placed.repartition(cells.partitions, "cell").groupBy("cell").applyInArrow(search_cell, schema)
 
 
-def _search_other_cells(
-    sites: DataFrame, searched: DataFrame, search: NeighbourSearch, n_cells: int, cell_rows: int
-) -> DataFrame:
-    """``(site, matches)`` for every visit of a site to another cell that finds something.
-
-    Any number of sites may reach into one cell, so its visitors come in parties of about
-    ``cell_rows``, and each party meets a copy of the cell's residents.
-    """
+def _search_other_cells(searched: DataFrame, cells: Cells, search: NeighbourSearch) -> DataFrame:
+    """``(site, matches)`` for every visit of a site to another cell that finds something."""
 
     def search_cell(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         if not len(visitors) or not len(residents):
@@ -134,19 +116,12 @@ def _search_other_cells(
         matches, _ = _matches(as_matrix(visitors["coords"]), visitors["bound"].to_numpy(), residents, search)
         return pa.table({"site": visitors["site"], "matches": matches})
 
-    visits = sites.select("site", "coords", "bound", F.explode("other_cells").alias("cell"))
-    per_cell = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("parties")))
-
-    def by_party(rows: DataFrame, party: Column) -> GroupedData:
-        placed = rows.join(per_cell, "cell").withColumn("party", party)
-        # Both sides come from one table, and a cogroup needs to tell their columns apart.
-        renewed = placed.toDF(*placed.columns)
-        return renewed.repartition(PARTITIONS_PER_CELL * n_cells, "cell", "party").groupBy("cell", "party")
-
-    visitors = by_party(visits, F.expr("pmod(site[0], parties)"))
-    residents = by_party(searched.select("id", "coords", "cell"), F.expr("explode(sequence(0, parties - 1))"))
-    schema = f"site array<bigint>, matches {_matches_type(sites)}"
-    return visitors.cogroup(residents).applyInArrow(search_cell, schema).where("size(matches) > 0")
+    setting_out = searched.where("place = 1").selectExpr(
+        "site", "coords", "bound", "radius", "cell AS home", "explode(reached) AS cell"
+    )
+    visits = cells.descend(setting_out).where("cell != home")
+    schema = f"site array<bigint>, matches {_matches_type(searched)}"
+    return cells.meet(visits, searched.select("id", "coords", "cell"), search_cell, schema).where("size(matches) > 0")
 
 
 def _matches(

@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 
 from flockwise import nearest_neighbours
 from flockwise.functions.regions import NeighbourSearch, Regions
+from flockwise.operators import cells, neighbours
 from flockwise.operators.neighbours import APPROXIMATE_REACH
 from tests import brute_force
 from tests.support import NAN, assert_same_rows, blobs, matrix_of
@@ -23,6 +24,32 @@ def test_neighbours_are_exact_across_cells_with_ties_copies_and_loners(spark):
     assert_same_rows(found, brute_force.neighbours(matrix, 3, decimals=6))
 
 
+def test_cells_stay_bounded_however_small_the_first_sample_is(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_SAMPLE_VALUES", 4 * 3 * cells.SAMPLE_PER_CELL)
+    dealt = []
+
+    def watched(*arguments):
+        dealt.extend(cells.deal_into_cells(*arguments))
+        return dealt
+
+    monkeypatch.setattr(neighbours, "deal_into_cells", watched)
+    matrix = blobs(43, 1500, 3, 4)
+    found = nearest_neighbours(vectors(spark, matrix.tolist()), "id", "coords", 3, count=3, cell_rows=30)
+    assert_same_rows(found, brute_force.neighbours(matrix, 3))
+    placed, cuts = dealt
+    assert len(cuts.first) == 4 and len(cuts.further) >= 2
+    assert max(size for _, size in placed.groupBy("cell").count().collect()) <= cells.OVERFULL * 30
+
+
+def test_the_approximate_search_does_not_depend_on_the_partitioning(spark):
+    table = vectors(spark, blobs(44, 1000, 10, 1).tolist())
+    first, second = (
+        nearest_neighbours(table.repartition(parts), "id", "coords", 10, 3, reach=0.2, cell_rows=250)
+        for parts in (1, 5)
+    )
+    assert_same_rows(first, second)
+
+
 def test_cells_with_fewer_points_than_wanted_borrow_from_the_others(spark):
     matrix = blobs(15, 30, 2, 3)
     found = nearest_neighbours(vectors(spark, matrix.tolist()), "id", "coords", 2, count=5, cell_rows=1)
@@ -76,3 +103,10 @@ def test_regions_hold_equal_shares_of_uneven_data():
     matrix = np.vstack([blobs(18, 3000, 5, 1, decimals=6) / 1000, blobs(19, 1000, 5, 4) * 100])
     regions = Regions.cut(matrix, 16)
     assert np.unique(regions.home(regions.rotate(matrix)), return_counts=True)[1].tolist() == [250] * 16
+
+
+def test_a_region_is_split_even_if_most_points_lie_at_its_upper_end():
+    for side in (1, -1):
+        matrix = np.array([(0.0, 0.0)] * 5 + [(side, 0.0)])
+        regions = Regions.cut(matrix, 2)
+        assert len(set(regions.home(regions.rotate(matrix)))) == 2
