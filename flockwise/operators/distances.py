@@ -12,6 +12,7 @@ from flockwise.functions.columns import CLUSTER, DISTANCES, KEY, all_finite, col
 from flockwise.functions.metrics import squared_distance
 from flockwise.operators.features import check_features, check_new_columns, fit_points
 from flockwise.operators.joins import salted_join
+from flockwise.operators.ordering import previous_keys
 from flockwise.operators.scans import distances_per_fit
 from flockwise.runtime import collect_at_most, task_count
 
@@ -26,12 +27,13 @@ def euclidean_distance(
 ) -> DataFrame:
     """Add the distance between two points of each row, given as two array columns or two lists of columns.
 
-    It is null if a coordinate is null, NaN or infinite, or if the arrays differ in length.
+    It is null if a coordinate is null, NaN or infinite, or if the arrays are empty or differ in length.
     """
     check_new_columns(table, output_col)
     if isinstance(left, str):
         gaps = F.zip_with(column(left), column(right), lambda x, y: x.cast("double") - y.cast("double"))
-        squared = F.aggregate(gaps, F.lit(0.0), lambda total, gap: F.when(F.abs(gap) < float("inf"), total + gap * gap))
+        start = F.when(F.size(column(left)) > 0, 0.0)
+        squared = F.aggregate(gaps, start, lambda total, gap: F.when(F.abs(gap) < float("inf"), total + gap * gap))
     else:
         squared = F.when(all_finite([*left, *right]), squared_distance(left, right))
     return table.withColumn(output_col, F.sqrt(squared))
@@ -45,6 +47,17 @@ def distance_by_key(table: DataFrame, baselines: DataFrame, key: str, features:
     return euclidean_distance(joined, features, theirs).drop(*theirs)
 
 
+def distance_to_previous(table: DataFrame, key: str, array_col: str, within: str) -> DataFrame:
+    """Add ``previous_id``, the next smaller key in the row's group, and the ``distance`` between the two arrays.
+
+    Keys are unique. Both are null for the first row of a group, and for rows without a group.
+    """
+    check_new_columns(table, "previous_id")
+    earlier = table.select(column(key).alias("previous_id"), column(array_col).alias("__previous"))
+    paired = table.join(previous_keys(table, within, key).join(earlier, "previous_id"), key, "left")
+    return euclidean_distance(paired, array_col, "__previous").drop("__previous")
+
+
 def distance_to_own_centre(labelled: DataFrame, centres: Centres, squared_col: str) -> DataFrame:
     """Add the squared distance from each row to the centre of its ``cluster``, nearest or not."""
     theirs = [f"__centre{axis}" for axis in range(len(centres.features))]

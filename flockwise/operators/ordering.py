@@ -72,3 +72,20 @@ def number_rows(table: DataFrame, group: str, order: Sequence[str], number_col:
     )
     joined = counted.join(offsets, column(group).eqNullSafe(F.col("__group")) & (F.col(SLICE) == F.col("__part")))
     return joined.select(*columns(table.columns), (F.col("__row") + F.col("__offset")).alias(number_col))
+
+
+def previous_keys(table: DataFrame, group: str, key: str) -> DataFrame:
+    """``(key, previous_id)`` for each row that has a smaller key in its group: the largest such. Keys are unique.
+
+    Rows look back within their slice, and only the last key of each slice is brought together per group.
+    """
+    rows = table.select(columns([group, key])).toDF("group", "key").where("group IS NOT NULL")
+    within = Window.partitionBy("group", SLICE).orderBy("key")
+    looked_back = in_slices(rows, ["group", "key"]).withColumn("previous_id", F.lag("key").over(within))
+    stepped = written(looked_back, "steps")
+    across = (
+        stepped.groupBy("group", SLICE)
+        .agg(F.min("key").alias("first"), F.max("key").alias("last"))
+        .select("first", F.lag("last").over(Window.partitionBy("group").orderBy(SLICE)))
+    )
+    return stepped.select("key", "previous_id").union(across).where("previous_id IS NOT NULL").toDF(key, "previous_id")

@@ -16,6 +16,12 @@ def distance_to_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.select(*READING_VERSION, "person_id", "distance")
 
 
+def successive_trace_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each trace lies from the same person's previous one, whatever length the two have in common."""
+    measured = distances.distance_to_previous(traces(spark, data_dir), "trace_id", "coords", within="person_id")
+    return measured.select("trace_id", "person_id", "previous_id", "distance")
+
+
 def study_pairwise_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full distance matrix of every study, in long form."""
     return distances.pairwise_distances(profiles(spark, data_dir), "person_id", FEATURES, within="study_id")

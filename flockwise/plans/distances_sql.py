@@ -9,6 +9,15 @@ DISTANCE_TO_PROFILE = f"""
            if(isfinite({distance("r", "p")}), sqrt({distance("r", "p")}), NULL) AS distance
     FROM pco2_readings r LEFT JOIN person_profiles p ON r.person_id = p.person_id"""
 
+SUCCESSIVE_TRACE_DISTANCES = """
+    SELECT trace_id, person_id, previous_id,
+           if(len(coords) = len(earlier) AND list_count(squares) = len(coords) AND isfinite(list_sum(squares)),
+              sqrt(list_sum(squares)), NULL) AS distance
+    FROM (SELECT *, [(pair[1] - pair[2]) * (pair[1] - pair[2]) FOR pair IN list_zip(coords, earlier)] AS squares
+          FROM (SELECT *, if(person_id IS NULL, NULL, lag(trace_id) OVER history) AS previous_id,
+                       if(person_id IS NULL, NULL, lag(coords) OVER history) AS earlier
+                FROM pco2_traces WINDOW history AS (PARTITION BY person_id ORDER BY trace_id)))"""
+
 STUDY_PAIRWISE_DISTANCES = f"""
     SELECT study_id, a.person_id AS left_id, b.person_id AS right_id, sqrt({distance("a", "b")}) AS distance
     FROM {_PERSONS} a JOIN {_PERSONS} b USING (study_id)"""

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flockwise.operators import quality, silhouette, statistics
+from flockwise.operators import quality, rules, silhouette, statistics
 from flockwise.plans.tables import (
     FEATURES,
     READING_VERSION,
     all_centre_sets,
+    centre_set,
     labelled_profiles,
     labelled_readings,
     profiles,
+    readings,
 )
 
 
@@ -59,3 +61,8 @@ def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of readings that lie beyond the 99th percentile of their cluster's distances."""
     versions = labelled_readings(spark, data_dir).select(*READING_VERSION, "cluster", "distance").distinct()
     return statistics.outliers(versions)
+
+
+def cluster_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the current clusters of the readings by up to 16 threshold rules, and count how often each is right."""
+    return rules.threshold_rules(readings(spark, data_dir), centre_set(spark, data_dir))

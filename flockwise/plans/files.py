@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flockwise.operators.charts import chart_table
+from flockwise.operators.features import usable_rows
+from flockwise.operators.fitting import cluster
 from flockwise.plans.tables import CHART_FEATURES, FEATURES, labelled_profiles, read_table
-from flockwise.sources.delimited import OK, infer_column_types, read_points, write_points
+from flockwise.sources.delimited import OK, Layout, infer_column_types, read_points, rename_key, write_points
 from flockwise.sources.folders import new_folder, scratch_folder
 from flockwise.sources.line_files import write_line_files
 from flockwise.workflows.exports import cluster_csv_folder, import_exports, import_point_files
+from flockwise.workflows.results import store_clustering
 
 POINT_COLUMNS = ["col1", "col2"]
 
@@ -29,6 +33,18 @@ def csv_to_cluster_scatter(spark: SparkSession, data_dir: str, output: str | Non
     return chart.withColumnsRenamed(dict(zip("xy", CHART_FEATURES)))
 
 
+def cluster_inferred_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Read sound CSV exports of undeclared types, store three clusters on two features, and list their centres."""
+    lines, folder = read_table(spark, data_dir, "profile_csv_lines"), f"{scratch_folder(spark, 'exports')}/files"
+    layout = Layout.of_files(lines.where("line_no = 1"))
+    write_line_files(lines.where((F.col("line_no") == 1) | layout.is_record(F.col("line_text"))), folder)
+    records = rename_key(read_points(spark, folder).drop("file_name"), layout.names[0], "person_id")
+    model = cluster(records, "person_id", CHART_FEATURES, k=3, method="own", skip_unusable=True, count_sizes=True)
+    store_clustering(usable_rows(records, CHART_FEATURES), model, output or new_folder(spark, "cluster_inferred_csv"))
+    types = F.lit([kind for _, kind in records.dtypes]).alias("column_types")
+    return model.centres.to_table(spark, size=model.sizes).select("cluster", "size", *CHART_FEATURES, types)
+
+
 def read_profile_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store keyed CSV exports as a typed table and a quarantine, and list the lines of both with their status."""
     folder = _laid_out(spark, data_dir, "profile_csv_lines")

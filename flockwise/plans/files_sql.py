@@ -1,7 +1,7 @@
 """The file jobs in DuckDB SQL, straight from the tables of lines."""
 
 from flockwise.plans.tables import CHART_FEATURES
-from flockwise.plans.tables_sql import COLUMNS, each, fitted, labelled
+from flockwise.plans.tables_sql import COLUMNS, MEASURED_CENTRES, each, fitted, labelled
 
 _INTEGER = "-?[0-9]{1,18}"
 _NUMBER = _INTEGER + "([.][0-9]+)?"
@@ -26,6 +26,18 @@ CSV_TO_CLUSTER_SCATTER = f"""
     SELECT 'point' AS kind, person_id, t32, t33, cluster FROM labels
     UNION ALL SELECT 'centroid', NULL, t32, t33, cluster FROM centres"""
 
+CLUSTER_INFERRED_CSV = f"""
+    {fitted(PROFILE_RECORDS, "person_id", CHART_FEATURES, 3)},
+    types AS (
+        SELECT place, CASE WHEN count(value) = 0 THEN 'string' WHEN bool_or(contains(value, '.')) THEN 'double'
+                           WHEN count(try_cast(value AS INT)) < count(value) THEN 'bigint' ELSE 'int' END AS name
+        FROM (SELECT place, nullif(split_part(line_text, ',', place), '') AS value
+              FROM (SELECT line_text, unnest(range(1, 7)) AS place FROM profile_csv_lines
+                    WHERE regexp_full_match(line_text, '{_INTEGER}(,({_NUMBER})?){{5}}')))
+        GROUP BY place)
+    SELECT cluster, size, t32, t33, (SELECT list(name ORDER BY place) FROM types) AS column_types
+    FROM {MEASURED_CENTRES}"""
+
 READ_POINT_FILES = f"""
     SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY col1, col2) AS point_no, col1, col2
     FROM (SELECT file_name, split_part(line_text, ' ', 1)::DOUBLE AS col1, split_part(line_text, ' ', 2)::DOUBLE AS col2

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockwise.centres import check_k
+from flockwise.model import UNITS
 from flockwise.operators import fitting
 from flockwise.operators.features import fit_points, usable_rows
 from flockwise.operators.passes import pass_history
 from flockwise.operators.seeding import farthest_first, seed_centres
 from flockwise.operators.statistics import cluster_statistics
 from flockwise.operators.vectors import assign_vectors, vector_kmeans
-from flockwise.plans.tables import CHART_FEATURES, FEATURES, TRACE_WIDTH, profiles, readings, traces
-from flockwise.runtime import working_set
+from flockwise.plans.tables import CHART_FEATURES, FEATURES, TRACE_WIDTH, profiles, read_table, readings, traces
+from flockwise.runtime import local_table, working_set
 from flockwise.sources.folders import new_folder
 from flockwise.sources.stored import SnapshotTable
 
@@ -44,6 +45,22 @@ def scaled_kmeans(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
+def kmeans_from_chosen_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Start a fit from the five persons most asked for, label everyone, and store the ``start`` and the ``centres``."""
+    persons = usable_rows(profiles(spark, data_dir), FEATURES)
+    requests = read_table(spark, data_dir, "lookup_keys").groupBy("person_id").count()
+    most_asked = requests.join(persons, "person_id", "left_semi").orderBy(F.desc("count"), "person_id").take(5)
+    keys = sorted(row.person_id for row in most_asked)
+    if not keys:
+        return local_table(spark, [], "person_id bigint, cluster int, seed_id bigint, distance double")
+    start, model = fitting.kmeans_from_keys(persons, "person_id", FEATURES, keys)
+    output = output or new_folder(spark, "kmeans_from_chosen_keys")
+    for name, centres in (("start", start), ("centres", model.centres)):
+        SnapshotTable(spark, f"{output}/{name}").replace(centres.to_table(spark).coalesce(1))
+    seed_id = F.lit(keys)[F.col("cluster")].cast("long").alias("seed_id")
+    return model.transform(persons, distance_col="distance").select("person_id", "cluster", seed_id, "distance")
+
+
 def lloyd_cluster_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit three clusters on two raw features, and summarise each by its pooled values."""
     points = usable_rows(profiles(spark, data_dir), CHART_FEATURES)
@@ -66,10 +83,8 @@ def scaled_cluster_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_centroid_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit five clusters on the scaled readings, and publish the centres in model and in input units."""
-    table = readings(spark, data_dir)
-    model = fitting.scaled_kmeans(table, FEATURES, k=5, skip_unusable=True)
-    sizes = model.measure(table).sizes
-    scaled, raw = (model.centres_in(units).to_table(spark, units=units, size=sizes) for units in ("model", "input"))
+    model = fitting.scaled_kmeans(readings(spark, data_dir), FEATURES, k=5, skip_unusable=True)
+    scaled, raw = (model.centres_in(units).to_table(spark, units=units, size=model.sizes) for units in UNITS)
     return scaled.union(raw).select("units", "cluster", "size", *FEATURES)
 
 

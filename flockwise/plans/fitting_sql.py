@@ -1,12 +1,22 @@
 """The raw-feature fitting jobs in DuckDB SQL. The scaled fits have a free start, so no statement fixes them."""
 
 from flockwise.plans.tables import CHART_FEATURES, FEATURES, TRACE_WIDTH
-from flockwise.plans.tables_sql import each, fitted, nearest, pooled, with_unusable
+from flockwise.plans.tables_sql import COLUMNS, each, fitted, lloyd, nearest, points_of, pooled, with_unusable
 
 LLOYD_KMEANS = f"""
     {fitted("person_profiles", "person_id", FEATURES, 5)}
     SELECT * EXCLUDE (fit, row_no, cost) FROM {with_unusable("labels", "person_profiles")}"""
 
+KMEANS_FROM_CHOSEN_KEYS = f"""
+    WITH RECURSIVE points AS MATERIALIZED {points_of("person_profiles")},
+    seeds AS MATERIALIZED (
+        SELECT fit, (row_number() OVER (ORDER BY person_id) - 1)::INT AS cluster, person_id AS seed_id, {COLUMNS}
+        FROM points WHERE person_id IN (
+            SELECT person_id FROM lookup_keys JOIN points USING (person_id)
+            GROUP BY person_id ORDER BY count(*) DESC, person_id LIMIT 5)),
+    {lloyd(FEATURES, "seeds", 100)}
+    SELECT person_id, cluster, seed_id, sqrt(cost) AS distance FROM labels JOIN seeds USING (cluster)"""
+
 LLOYD_CLUSTER_STATISTICS = f"""
     {fitted("person_profiles", "person_id", CHART_FEATURES, 3)}
     SELECT cluster, mean, se FROM {pooled("labels", CHART_FEATURES)} ORDER BY cluster"""

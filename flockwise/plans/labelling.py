@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockwise.operators import assignment, lloyd
+from flockwise.operators.capacity import assign_within_capacity
 from flockwise.operators.features import usable_rows
-from flockwise.plans.tables import FEATURES, READING_VERSION, centre_rows, centre_set, readings
+from flockwise.plans.tables import FEATURES, READING_VERSION, centre_rows, centre_set, profiles, readings
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +52,10 @@ def centroid_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return lloyd.centroid_shift(
         centre_rows(spark, data_dir, "current"), centre_rows(spark, data_dir, "proposed"), FEATURES
     )
+
+
+def capacity_limited_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share the usable profiles out among the proposed centres, so that none gets more than a sixth of them."""
+    persons = usable_rows(profiles(spark, data_dir), FEATURES)
+    capacity = math.ceil(persons.count() / 6)
+    return assign_within_capacity(persons, "person_id", centre_set(spark, data_dir, "proposed"), capacity)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flockwise.operators import selection
-from flockwise.plans.tables import CHART_FEATURES, FEATURES, profiles, readings
+from flockwise.operators import gap, hierarchy, selection
+from flockwise.plans.tables import CHART_FEATURES, FEATURES, centre_set, profiles, readings
 from flockwise.runtime import local_table
+from flockwise.sources.folders import new_folder
+from flockwise.sources.stored import SnapshotTable
 
 
 def scaled_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,19 @@ def coreset_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.sweep_k_on_coreset(readings(spark, data_dir), FEATURES)
 
 
+def gap_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the cost of one to nine clusters on two raw features with that of ten sets of uniform points."""
+    return gap.gap_statistic(profiles(spark, data_dir), "person_id", CHART_FEATURES)
+
+
+def merge_fine_clusters(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 8) -> DataFrame:
+    """Merge the readings' fine clusters step by step, and store the level with ``k`` left as ``coarse_clusters``."""
+    merges = hierarchy.merge_clusters(readings(spark, data_dir), centre_set(spark, data_dir, "fine"))
+    output = output or new_folder(spark, "merge_fine_clusters")
+    SnapshotTable(spark, f"{output}/coarse_clusters").replace(hierarchy.coarse_clusters(merges, k).coalesce(1))
+    return merges
+
+
 def best_of_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit four clusters from eight random first seeds, and mark the cheapest run."""
     runs = selection.compare_restarts(profiles(spark, data_dir), "person_id", FEATURES, k=4, seeds=range(1, 9))

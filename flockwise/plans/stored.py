@@ -6,9 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockwise.operators.fitting import lloyd_kmeans
-from flockwise.plans.tables import FEATURES, READING_VERSION, centre_set, current_model, profiles, read_table, readings
+from flockwise.plans.tables import (
+    FEATURES,
+    READING_VERSION,
+    centre_set,
+    current_model,
+    latest_readings,
+    profiles,
+    read_table,
+    readings,
+)
+from flockwise.runtime import written
 from flockwise.sources.folders import new_folder
 from flockwise.streaming.revisions import RevisedRows, incremental_statistics, upsert_labels
+from flockwise.workflows.promotion import refit_monthly
 from flockwise.workflows.requests import run_requests
 from flockwise.workflows.results import CENTRE_DISTANCE, score_with_saved_model
 from flockwise.workflows.resumable import advance_fit, finish_fit
@@ -57,6 +68,14 @@ def save_model_and_score(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
+def refit_and_promote_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Refit the current model month by month, and publish a candidate only if it does better on the next month."""
+    latest = latest_readings(spark, data_dir).select("measured_at", *FEATURES).where("measured_at IS NOT NULL")
+    by_time = written(latest.sortWithinPartitions("measured_at"), "readings")
+    output = output or new_folder(spark, "refit_and_promote_model")
+    return refit_monthly(by_time, "measured_at", centre_set(spark, data_dir), output)
+
+
 def _revised_readings(spark: SparkSession, data_dir: str) -> RevisedRows:
     table = readings(spark, data_dir).select(*READING_VERSION, "person_id", "received_at", *FEATURES)
     return RevisedRows(table, key="reading_id", version="revision", received="received_at")

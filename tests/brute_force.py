@@ -109,3 +109,45 @@ def mixture_from_shares(points, shares):
 
 def log_likelihood(points, *mixture):
     return np.log(weighted_densities(points, *mixture).sum(axis=1)).mean()
+
+
+def ward_merges(points, labels):
+    """Rows ``(left, right, size, *mean, added cost, groups left, cost)``."""
+    groups, merges = {int(label): points[labels == label] for label in np.unique(labels)}, []
+    means = {name: mean(members) for name, members in groups.items()}
+    costs = {name: np.square(members - means[name]).sum() for name, members in groups.items()}
+    while len(groups) > 1:
+        names, centres = list(groups), np.array(list(means.values()))
+        inverse = 1 / np.array([len(members) for members in groups.values()])
+        rises = squares(centres, centres) / (inverse + inverse[:, None]) + np.diag(np.full(len(names), np.inf))
+        left, right = (names[place] for place in np.argwhere(rises <= rises.min() * (1 + 1e-9))[0])
+        groups[left] = union = np.vstack([groups[left], groups.pop(right)])
+        means[left], costs[left] = mean(union), np.square(union - mean(union)).sum()
+        del means[right], costs[right]
+        merges.append((left, right, len(union), *means[left], rises.min(), len(groups), sum(costs.values())))
+    return merges
+
+
+def greedy_tree_agreement(points, labels, depth):
+    """How many rows a tree gets right that always takes the threshold of least Gini impurity."""
+    best, counts = None, np.bincount(labels)
+    for values in points.T if depth else []:
+        order = values.argsort()
+        below, sizes = np.eye(len(counts))[labels[order]].cumsum(axis=0)[:-1], np.arange(1, len(labels))
+        purity = np.square(below).sum(axis=1) / sizes + np.square(counts - below).sum(axis=1) / sizes[::-1]
+        purity[np.diff(values[order]) == 0] = 0
+        if purity.any() and (best is None or purity.max() > best[0]):
+            best = purity.max(), values <= values[order[purity.argmax()]]
+    if best is None:
+        return counts.max()
+    return sum(greedy_tree_agreement(points[side], labels[side], depth - 1) for side in (best[1], ~best[1]))
+
+
+def capacity_cost_bound(costs, capacity, steps=3000):
+    """A cost that no assignment within the capacity can beat: the best that some prices of the centres prove."""
+    prices, bound = np.zeros(costs.shape[1]), 0.0
+    for step_size in np.geomspace(np.median(costs), np.median(costs) / 1e5, steps):
+        bound = max(bound, (costs + prices).min(axis=1).sum() - capacity * prices.sum())
+        surplus = np.bincount((costs + prices).argmin(axis=1), minlength=len(prices)) - capacity
+        prices = np.maximum(prices + step_size * surplus / capacity, 0)
+    return bound

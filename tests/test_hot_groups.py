@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flockwise import lookup_points
 from flockwise.operators.joins import salted_join
 from flockwise.operators.monitoring import reach, transitions
-from flockwise.operators.ordering import first_per_group, in_slices, latest_per_key, number_rows
+from flockwise.operators.ordering import first_per_group, in_slices, latest_per_key, number_rows, previous_keys
 from flockwise.operators.quantiles import LOWER_MIDDLE, UPPER_MIDDLE, order_statistics, position_at
 from tests.support import INF, assert_same_rows, largest_partition_share, session_settings
 
@@ -35,6 +35,20 @@ def test_salting_spreads_hot_and_null_keys_without_changing_the_join(spark, how)
     assert largest_partition_share(salted) < 0.3 < 0.6 < largest_partition_share(plain)
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_spread_too(spark):
+    hot = spark.range(0, 9000, 1, 1).selectExpr("7L AS key", "id", "map('cannot', 'be hashed') AS extra")
+    facts = hot.union(hot.where("id < 1000").withColumn("key", hot["id"]))
+    details = spark.range(1000).toDF("key")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        salted = salted_join(facts, details, "key", "inner", rows_per_salt=150)
+        assert salted.count() == 10_000 and largest_partition_share(salted) < 0.3
+
+
+def test_previous_keys_are_found_across_the_slices_of_a_hot_group(spark):
+    table = spark.range(0, 900, 1, 3).selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS owner")
+    assert_same_rows(previous_keys(table, "owner", "id"), [(key, key - 3) for key in range(3, 900, 3)])
+
+
 def test_a_lookup_returns_rows_as_often_as_they_are_stored(spark):
     table = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("c", None)], "note string, key int")
     keys = spark.createDataFrame([(1,), (1,), (None,), (7,)], "key int")

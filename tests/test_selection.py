@@ -1,11 +1,17 @@
+import re
+
 import numpy as np
 import pytest
 
 from flockwise import lloyd_kmeans, sweep_k
 from flockwise.errors import InvalidClusterCount
+from flockwise.functions.columns import FIT
+from flockwise.operators import seeding
+from flockwise.operators.features import fit_points
+from flockwise.operators.gap import gap_statistic
 from flockwise.operators.selection import cluster_stability, compare_feature_pairs, compare_restarts, sweep_k_on_coreset
 from tests import brute_force
-from tests.support import NAN, assert_same_rows, blobs, matrix_table, plane
+from tests.support import NAN, assert_same_rows, blobs, matrix_of, matrix_table, physical_plan, plane
 
 XY = ["x", "y"]
 
@@ -72,3 +78,35 @@ def test_real_groups_are_stable_and_split_ones_are_not(spark):
     assert [(row.size, row.n_resamples, row.min_jaccard, row.is_stable) for row in by_k[3]] == [(200, 8, 1.0, True)] * 3
     assert not all(row.is_stable for row in by_k[6])
     assert all(sum(row.size for row in rows) == 600 for rows in by_k.values())
+
+
+def test_the_full_fits_of_the_stability_report_run_to_their_end(spark):
+    table = plane(spark, np.random.default_rng(45).normal(size=(3000, 2)) * [6, 0.1])
+    model = lloyd_kmeans(table, "id", XY, 5, seed=0)
+    report = cluster_stability(table, "id", XY, 5, 6, resamples=1)
+    assert model.n_iter > 20 and all(row.converged for row in report.collect())
+    np.testing.assert_allclose(matrix_of(report, XY, "cluster"), model.centres.coords)
+
+
+def test_a_few_fits_are_seeded_without_a_sort_and_many_get_the_same_seeds(spark, monkeypatch):
+    points = fit_points(plane(spark, blobs(46, 80, 2, 3, decimals=0)), XY, "id")
+    runs = points.selectExpr("*", f"explode(array(1, 2)) AS {FIT}")
+    plans, collect = [], type(runs).collect
+
+    def collect_and_note(table):
+        plans.append(physical_plan(table))
+        return collect(table)
+
+    monkeypatch.setattr(type(runs), "collect", collect_and_note)
+    seeds = seeding.farthest_first_per_fit(runs, XY, [1, 2], 3, runs[FIT])
+    assert len(plans) == 3 and not any(re.search(r"\bSort \[", plan) for plan in plans)
+    monkeypatch.setattr(seeding, "MAX_FILTERED_MINIMA", 1)
+    assert seeding.farthest_first_per_fit(runs, XY, [1, 2], 3, runs[FIT]) == seeds
+
+
+def test_the_gap_tells_groups_from_a_single_cloud(spark):
+    cloud = np.random.default_rng(47).normal(size=(200, 2))
+    for points, expected in ((cloud, 1), (np.vstack([cloud, cloud + 20]), 2)):
+        curve = gap_statistic(plane(spark, points), "id", XY, max_k=4, uniform_sets=5, max_iter=8)
+        assert_same_rows(curve.select("k", "is_best"), [(k, k == expected) for k in (1, 2, 3)])
+    assert_same_rows(gap_statistic(plane(spark, [(0, 0), (0, 0), (3, 0)]), "id", XY).select("k", "cost"), [(1, 6.0)])
