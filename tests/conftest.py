@@ -1,11 +1,16 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from flockwise.plans.catalogue import all_jobs
 from tests.odd_tables import write_odd_tables
 
+JOBS_AT_ONCE = 4
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
@@ -34,6 +40,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -45,3 +53,38 @@ def data_dir(request, data_root, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_odd_tables(data_root / "sf0.001", folder)
     return str(folder)
+
+
+@pytest.fixture(scope="module")
+def start_job(spark):
+    """Starts a ready-made job on a folder, once. Small jobs mostly wait for Spark, so several run at a time."""
+    started = {}
+
+    def run(name, folder):
+        result = all_jobs()[name](spark, folder)
+        return spark.createDataFrame(result.toArrow(), result.schema)
+
+    def start(name, folder):
+        if (name, folder) not in started:
+            started[name, folder] = pool.submit(run, name, folder)
+        return started[name, folder]
+
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def job(request, start_job, data_dir):
+    """The future result of the job that a test's ``name`` parameter, or else its own name, stands for.
+
+    The jobs of the tests that follow in the module are started too.
+    """
+    tests = request.session.items
+    following = takewhile(lambda test: test.module is request.module, tests[tests.index(request.node) :])
+    names = [
+        test.callspec.params.get("name", test.originalname.removeprefix("test_"))
+        for test in following
+        if "job" in test.fixturenames
+    ]
+    return [start_job(name, data_dir) for name in names][0]

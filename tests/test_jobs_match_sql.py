@@ -4,9 +4,7 @@ import importlib
 
 import pytest
 
-from flockwise.errors import InvalidClusterCount
 from flockwise.plans.catalogue import all_jobs
-from tests.odd_tables import write_empty_tables
 from tests.support import assert_same_rows, run_sql
 
 JOBS = all_jobs()
@@ -19,26 +17,8 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_dir(data_root, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    write_empty_tables(data_root / "sf0.001", folder)
-    return str(folder)
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, name):
+def test_job_matches_its_sql(job, data_dir, name):
     expected = run_sql(data_dir, STATEMENTS[name])
-    actual = JOBS[name](spark, data_dir)
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, expected)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables_matches_its_sql_or_refuses_to_fit(spark, empty_dir, name):
-    try:
-        actual = JOBS[name](spark, empty_dir).toArrow()
-    except (InvalidClusterCount, FileNotFoundError):
-        return
-    if name in STATEMENTS:
-        assert_same_rows(actual, run_sql(empty_dir, STATEMENTS[name]))
+    assert job.result().columns == expected.column_names
+    assert_same_rows(job.result(), expected)

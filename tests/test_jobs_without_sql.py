@@ -1,11 +1,15 @@
 """The jobs that no SQL statement fixes, checked by brute force or against what they promise."""
 
+import hashlib
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
-from flockwise.plans import charts, distances, evaluation, fitting, monitoring, seeding, selection, stored, variants
+from flockwise.plans.stored import refit_and_promote_model
 from flockwise.plans.tables import CHART_FEATURES, FEATURES
-from flockwise.plans.tables_sql import centre_set, finite, labelled
+from flockwise.plans.tables_sql import COLUMNS, LATEST_READINGS, centre_set, finite, labelled, utc_month
+from flockwise.sources.stored import AppendTable, SnapshotTable
 from tests import brute_force
 from tests.support import assert_same_rows, matrix_of, rows_of, run_sql
 
@@ -57,9 +61,9 @@ def assert_good_fit(points, centres, k):
     assert brute_force.cost(points, brute_force.step(points, centres)) > 0.98 * cost
 
 
-def test_scaled_kmeans(spark, data_dir):
+def test_scaled_kmeans(job, data_dir):
     keys, points = profile_points(data_dir)
-    result = fitting.scaled_kmeans(spark, data_dir)
+    result = job.result()
     values = matrix_of(result, result.columns, order_by="person_id")
     labels, own_centres = values[:, 6].astype(int), values[:, 7:]
     centres = np.unique(values[:, 6:], axis=0)[:, 1:]
@@ -70,9 +74,9 @@ def test_scaled_kmeans(spark, data_dir):
     assert_good_fit(scaled(points), centres, 5)
 
 
-def test_scaled_cluster_statistics(spark, data_dir):
+def test_scaled_cluster_statistics(job, data_dir):
     _, points = profile_points(data_dir, CHART_FEATURES)
-    rows = fitting.scaled_cluster_statistics(spark, data_dir).collect()
+    rows = job.result().collect()
     centres = np.array([(row.centre_t32, row.centre_t33) for row in rows])
     assert_good_fit(scaled(points), centres, 3)
     labels = brute_force.squares(scaled(points), centres).argmin(axis=1)
@@ -83,9 +87,9 @@ def test_scaled_cluster_statistics(spark, data_dir):
     np.testing.assert_allclose(rows, expected)
 
 
-def test_scaled_cluster_scatter(spark, data_dir):
+def test_scaled_cluster_scatter(job, data_dir):
     _, points = profile_points(data_dir, CHART_FEATURES)
-    chart = charts.scaled_cluster_scatter(spark, data_dir)
+    chart = job.result()
     centres = matrix_of(chart.where("kind = 'centroid'"), ["x", "y"], "cluster") / points.std(axis=0, ddof=1)
     assert_good_fit(scaled(points), centres, 3)
     expected = np.column_stack([points, brute_force.squares(scaled(points), centres).argmin(axis=1)])
@@ -94,16 +98,16 @@ def test_scaled_cluster_scatter(spark, data_dir):
     )
 
 
-def test_renumber_proposed_centres(spark, data_dir):
-    points, result = reading_points(data_dir), monitoring.renumber_proposed_centres(spark, data_dir)
+def test_renumber_proposed_centres(job, data_dir):
+    points, result = reading_points(data_dir), job.result()
     rows = matrix_of(result, ["cluster", "fitted_as", "n_unchanged", *FEATURES], "fitted_as")
     before, nearest = current_labels(data_dir, points), brute_force.squares(points, rows[:, 3:]).argmin(axis=1)
     np.testing.assert_array_equal(rows[:, 3:], supplied_centres(data_dir, "proposed"))
     assert rows[:, 2].sum() == (rows[nearest, 0] == before).sum() > (rows[nearest, 1] == before).sum()
 
 
-def test_scaled_centroid_table(spark, data_dir):
-    points, result = reading_points(data_dir), fitting.scaled_centroid_table(spark, data_dir)
+def test_scaled_centroid_table(job, data_dir):
+    points, result = reading_points(data_dir), job.result()
     model, raw = (
         matrix_of(result.where(f"units = '{units}'"), ["size", *FEATURES], "cluster") for units in ("model", "input")
     )
@@ -112,8 +116,8 @@ def test_scaled_centroid_table(spark, data_dir):
     np.testing.assert_allclose(raw, model * [1, *points.std(axis=0, ddof=1)])
 
 
-def test_scaled_k_sweep(spark, data_dir):
-    points, result = scaled(profile_points(data_dir)[1]), selection.scaled_k_sweep(spark, data_dir)
+def test_scaled_k_sweep(job, data_dir):
+    points, result = scaled(profile_points(data_dir)[1]), job.result()
     scores = {}
     for k in range(2, 10):
         fit = matrix_of(result.where(f"k = {k}"), ["size", "silhouette", *FEATURES], "cluster")
@@ -124,19 +128,21 @@ def test_scaled_k_sweep(spark, data_dir):
     assert_same_rows(result.select("k", "is_best").distinct(), [(k, k == max(scores, key=scores.get)) for k in scores])
 
 
-def test_coreset_k_sweep(spark, data_dir):
+def test_coreset_k_sweep(job, data_dir):
     points = reading_points(data_dir)
-    curve = {row.k: row for row in selection.coreset_k_sweep(spark, data_dir).collect()}
+    curve = {row.k: row for row in job.result().collect()}
     assert sorted(curve) == list(range(2, 10)) and sum(row.is_best for row in curve.values()) == 1
     assert [row.estimated_cost for row in curve.values()] == pytest.approx(
         [row.cost for row in curve.values()], rel=0.05
     )
+    for k, row in curve.items():
+        assert len(row.centres) == k and row.cost == pytest.approx(brute_force.cost(points, np.array(row.centres)))
     for k in (3, 6):
         assert curve[k].cost < 1.05 * brute_force.best_known_cost(points, k)
 
 
-def test_run_fit_requests(spark, data_dir):
-    report = {row.request_id: row for row in stored.run_fit_requests(spark, data_dir).collect()}
+def test_run_fit_requests(job, data_dir):
+    report = {row.request_id: row for row in job.result().collect()}
     requests = rows_of(run_sql(data_dir, "SELECT request_id, method_name, k, features FROM fit_requests"))
     assert len(report) == len(requests)
     assert {row.status for row in report.values()} == {
@@ -162,16 +168,16 @@ def test_run_fit_requests(spark, data_dir):
             assert raw_cost is None and scaled_cost < 2.5 * brute_force.best_known_cost(scaled(points), k)
 
 
-def test_bisecting_kmeans(spark, data_dir):
+def test_bisecting_kmeans(job, data_dir):
     keys, points = profile_points(data_dir)
     paths = brute_force.bisect(points, 6)
     leaves = sorted(set(paths))
     assert_same_rows(
-        variants.bisecting_kmeans(spark, data_dir), [(key, leaves.index(path), path) for key, path in zip(keys, paths)]
+        job.result(), [(key, leaves.index(path), path) for key, path in zip(keys, paths)]
     )
 
 
-def test_spherical_kmeans(spark, data_dir):
+def test_spherical_kmeans(job, data_dir):
     def unit(vectors):
         return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
@@ -180,20 +186,20 @@ def test_spherical_kmeans(spark, data_dir):
         unit(matrix), 10, 20, lambda a, b: -a @ b.T, lambda members: unit(members.sum(axis=0))
     )
     expected = [(int(key), int(row.argmax()), row.max()) for key, row in zip(keys, unit(matrix) @ centres.T)]
-    assert_same_rows(variants.spherical_kmeans(spark, data_dir), expected)
+    assert_same_rows(job.result(), expected)
 
 
-def test_sampled_kmeans(spark, data_dir):
+def test_sampled_kmeans(job, data_dir):
     points = reading_points(data_dir)
-    result = matrix_of(variants.sampled_kmeans(spark, data_dir), ["size", "cost", *FEATURES], "cluster")
+    result = matrix_of(job.result(), ["size", "cost", *FEATURES], "cluster")
     full_fit, _ = brute_force.lloyd(points, supplied_centres(data_dir, "start"))
     np.testing.assert_array_equal(result[:, 0], sizes_under(points, result[:, 2:]))
     assert result[:, 1].sum() == pytest.approx(brute_force.cost(points, result[:, 2:]))
     assert result[:, 1].sum() <= 1.05 * brute_force.cost(points, full_fit)
 
 
-def test_kmeans_coreset(spark, data_dir):
-    points, result = reading_points(data_dir), variants.kmeans_coreset(spark, data_dir)
+def test_kmeans_coreset(job, data_dir):
+    points, result = reading_points(data_dir), job.result()
     summary = matrix_of(result, ["weight", *FEATURES])
     assert result.select("reading_id", "revision").distinct().count() == len(summary) <= 10_000
     assert summary[:, 0].min() > 0 and summary[:, 0].sum() == pytest.approx(len(points), rel=0.01)
@@ -208,9 +214,9 @@ def test_kmeans_coreset(spark, data_dir):
         )
 
 
-def test_oversampled_seeds(spark, data_dir):
+def test_oversampled_seeds(job, data_dir):
     points = reading_points(data_dir)
-    result = matrix_of(seeding.oversampled_seeds(spark, data_dir), ["size", "cost", *FEATURES], "cluster")
+    result = matrix_of(job.result(), ["size", "cost", *FEATURES], "cluster")
     uniform = np.random.default_rng(0).choice(points, 200, replace=False)
     assert len(result) == 200
     np.testing.assert_array_equal(result[:, 0], sizes_under(points, result[:, 2:]))
@@ -218,9 +224,9 @@ def test_oversampled_seeds(spark, data_dir):
     assert result[:, 1].sum() < 0.7 * brute_force.cost(points, uniform)
 
 
-def test_soft_clusters(spark, data_dir):
+def test_soft_clusters(job, data_dir):
     _, points = profile_points(data_dir, CHART_FEATURES)
-    rows = variants.soft_clusters(spark, data_dir).orderBy("cluster").collect()
+    rows = job.result().orderBy("cluster").collect()
     mixture = (
         [row.weight for row in rows],
         np.array([(row.mean_t32, row.mean_t33) for row in rows]),
@@ -237,35 +243,35 @@ def test_soft_clusters(spark, data_dir):
     assert brute_force.log_likelihood(points, *next_step) < likelihood + 0.001
 
 
-def test_cluster_stability(spark, data_dir):
+def test_cluster_stability(job, data_dir):
     keys, _ = profile_points(data_dir)
-    report = selection.cluster_stability(spark, data_dir)
+    report = job.result()
     assert_same_rows(report.groupBy("k").sum("size"), [(k, len(keys)) for k in range(2, 8)])
     assert all(0 < row.min_jaccard <= row.mean_jaccard <= 1 for row in report.collect())
 
 
-def test_euclidean_silhouette_estimate(spark, data_dir):
+def test_euclidean_silhouette_estimate(job, data_dir):
     _, points = profile_points(data_dir)
     labels = current_labels(data_dir, points)
     scores = brute_force.silhouettes(points, labels, power=1)
     expected = [(int(c), int((labels == c).sum()), scores[labels == c].mean()) for c in np.unique(labels)]
-    assert_same_rows(evaluation.euclidean_silhouette_estimate(spark, data_dir), expected, tolerance=0.01)
+    assert_same_rows(job.result(), expected, tolerance=0.01)
 
 
-def test_cluster_reach_estimate(spark, data_dir):
+def test_cluster_reach_estimate(job, data_dir):
     statement = f"""
         SELECT cluster, period, count(*), count(DISTINCT person_id)
         FROM (SELECT *, unnest([strftime(measured_at, '%Y-%m'), 'all']) AS period FROM {labelled("pco2_readings")})
         WHERE person_id IS NOT NULL AND measured_at IS NOT NULL GROUP BY ALL"""
-    estimates = sorted(rows_of(monitoring.cluster_reach_estimate(spark, data_dir)))
+    estimates = sorted(rows_of(job.result()))
     for estimate, exact in zip(estimates, sorted(rows_of(run_sql(data_dir, statement))), strict=True):
         assert estimate[:3] == exact[:3] and estimate[3] == pytest.approx(exact[3], rel=0.03)
 
 
-def test_parallel_coordinate_bands(spark, data_dir):
+def test_parallel_coordinate_bands(job, data_dir):
     points = reading_points(data_dir)
     labels = current_labels(data_dir, points)
-    rows = charts.parallel_coordinate_bands(spark, data_dir).collect()
+    rows = job.result().collect()
     assert len(rows) == 5 * len(np.unique(labels))
     for cluster, axis, param, size, *edges in rows:
         values = points[labels == cluster, axis]
@@ -274,20 +280,84 @@ def test_parallel_coordinate_bands(spark, data_dir):
             assert edge in values and (values < edge).mean() <= share + 0.01 and (values <= edge).mean() >= share - 0.01
 
 
-def test_principal_axes_scatter(spark, data_dir):
+def test_principal_axes_scatter(job, data_dir):
     keys, points = profile_points(data_dir)
     centred = points - points.mean(axis=0)
     axes = [axis * np.sign(max(axis, key=abs)) for axis in np.linalg.svd(centred, full_matrices=False)[2][:2]]
     expected = zip(keys, centred @ axes[0], centred @ axes[1], current_labels(data_dir, points).tolist())
-    assert_same_rows(charts.principal_axes_scatter(spark, data_dir), expected)
+    assert_same_rows(job.result(), expected)
 
 
-def test_approximate_trace_neighbours(spark, data_dir):
+def test_approximate_trace_neighbours(job, data_dir):
     keys, matrix = whole_arrays(data_dir, "SELECT trace_id, coords FROM pco2_traces ORDER BY 1", 48)
-    result = distances.approximate_trace_neighbours(spark, data_dir)
+    result = job.result()
     found = matrix_of(result, result.columns, order_by=["trace_id", "nearness"]).reshape(len(keys), 5, 4)
     own, other = np.searchsorted(keys, found[..., 0]), np.searchsorted(keys, found[..., 2])
     gaps = np.sqrt(brute_force.squares(matrix, matrix))
     assert (own != other).all() and (found[..., 1] == np.arange(1, 6)).all() and (np.diff(found[..., 3]) >= 0).all()
     np.testing.assert_allclose(found[..., 3], gaps[own, other])
     assert (found[..., 3] <= np.sort(gaps, axis=1)[:, 5:6]).mean() > 0.95
+
+
+def test_gap_statistic(job, data_dir):
+    def share(*parts):
+        return int(hashlib.md5(":".join(map(str, parts)).encode()).hexdigest()[:12], 16) / 16**12
+
+    keys, points = profile_points(data_dir, CHART_FEATURES)
+    shares = [[[share(number, name, key) for name in CHART_FEATURES] for key in keys] for number in range(1, 11)]
+    sets = [points, *(points.min(axis=0) + np.ptp(points, axis=0) * np.array(shares))]
+    costs = np.array([[brute_force.cost(own, brute_force.kmeans(own, k, 20)[0]) for k in range(1, 10)] for own in sets])
+    gaps, errors = np.log(costs[1:]).mean(axis=0) - np.log(costs[0]), np.log(costs[1:]).std(axis=0) * 1.1**0.5
+    best = next((k for k in range(1, 9) if gaps[k - 1] >= gaps[k] - errors[k]), 9)
+    assert_same_rows(job.result(), [(k, *row, k == best) for k, row in enumerate(zip(costs[0], gaps, errors), 1)])
+
+
+def test_merge_fine_clusters(job, data_dir):
+    points = reading_points(data_dir)
+    merges = brute_force.ward_merges(points, brute_force.squares(points, supplied_centres(data_dir, "fine")).argmin(1))
+    assert_same_rows(job.result(), [(number, *merge) for number, merge in enumerate(merges, 1)], tolerance=1e-7)
+
+
+def test_cluster_rules(job, data_dir):
+    points, rules = reading_points(data_dir), job.result().collect()
+    labels, matches = current_labels(data_dir, points), []
+    for number in range(1, len(rules) // 5 + 1):
+        rule = {row.param: row for row in rules if row.rule_no == number}
+        lower, upper = np.array([rule[name][2:4] for name in FEATURES], float).T
+        matches.append(~((points <= lower) | (points > upper)).any(axis=1))
+        counts = np.bincount(labels[matches[-1]])
+        assert {row[4:] for row in rule.values()} == {(counts.argmax(), counts.sum(), counts.max())}
+        assert np.isfinite([lower, upper]).sum() <= 4
+    assert len(matches) <= 16 and (np.sum(matches, axis=0) == 1).all()
+    agreeing = sum(row.n_agree for row in rules) / 5
+    assert agreeing >= brute_force.greedy_tree_agreement(points, labels, 4) - 0.01 * len(points)
+
+
+def test_capacity_limited_clusters(job, data_dir):
+    keys, points = profile_points(data_dir)
+    costs, capacity = brute_force.squares(points, supplied_centres(data_dir, "proposed")), -(-len(keys) // 6)
+    numbers = matrix_from_sql(data_dir, f"SELECT cluster FROM {centre_set('proposed')} ORDER BY 1").ravel()
+    ids, clusters, distances, nearest = matrix_of(job.result(), job.result().columns, "person_id").T
+    given = np.searchsorted(numbers, clusters)
+    assert ids.tolist() == keys and np.bincount(given).max() <= capacity
+    np.testing.assert_array_equal(nearest, numbers[costs.argmin(axis=1)])
+    np.testing.assert_allclose(distances**2, costs[range(len(keys)), given])
+    assert np.square(distances).sum() <= 1.005 * brute_force.capacity_cost_bound(costs, capacity)
+
+
+def test_models_are_promoted_as_by_hand_and_a_rerun_changes_nothing(spark, data_dir, tmp_path):
+    statement = f"""
+        SELECT {utc_month("measured_at")}, list([{COLUMNS}]) FROM {LATEST_READINGS} WHERE {finite()} GROUP BY 1"""
+    months = sorted((month, np.array(rows)) for month, rows in rows_of(run_sql(data_dir, statement)) if month)
+    published, expected = [supplied_centres(data_dir, "current")], []
+    for (_, earlier), (month, tested) in pairwise(months):
+        candidate, _ = brute_force.lloyd(earlier, published[-1])
+        costs = [float(brute_force.cost(tested, centres)) for centres in (published[-1], candidate)]
+        if promoted := costs[1] < 0.99 * costs[0]:
+            published.append(candidate)
+        expected.append((month, len(tested), *costs, promoted, len(published) - 1))
+    for _ in range(2):
+        assert_same_rows(refit_and_promote_model(spark, data_dir, str(tmp_path)), expected)
+    versions, live = AppendTable(spark, f"{tmp_path}/versions").read(), SnapshotTable(spark, f"{tmp_path}/live").read()
+    np.testing.assert_allclose(matrix_of(versions, FEATURES, ["model_version", "cluster"]), np.vstack(published))
+    np.testing.assert_allclose(matrix_of(live, FEATURES, "cluster"), published[-1])
