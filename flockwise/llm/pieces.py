@@ -6,38 +6,37 @@ place, found by an Aho-Corasick automaton, and tries shorter ones while the piec
 neighbour. At a dead end it takes a piece back and notes the place in a bitfield, never to go there again.
 That keeps the time linear in the length of the text.
 
+Texts are first cut into words wherever no piece could span the cut. The distinct words of a batch then take
+their steps side by side, as array operations.
+
 The ``sentencepiece`` package only reads the model file, on the machine that starts the job.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.functions.columns import column
-from flockwise.llm.batches import slices
+from flockwise.llm.batches import offsets_of, slices
 from flockwise.llm.expressions import with_fields
 
 SPACE_MARK = "▁"
-# No piece has a space after another character, so no merge reaches from one of these parts into the next.
-WORD = re.compile(" +[^ ]*")
 UNDECODABLE_BYTE = re.compile("[\udc80-\udcff]")
 # Every built-in normalisation but the identity would change this text.
 NORMALISATION_PROBE = " A  ﬁ\tＡ é "
-CACHED_WORDS = 1 << 18
-CACHED_PAIRS = 1 << 17
-LONGEST_CACHED_WORD = 64
+MAX_KEPT_ANSWERS = 1 << 20
+# Stands for any character outside the vocabulary. No text can hold it, as it is half of a surrogate pair.
+UNKNOWN = "\ud800"
 
 
 @dataclass(frozen=True)
@@ -70,82 +69,128 @@ class PieceModel:
             raise ValueError(f"{path} does not fall back to bytes")
         if source.normalize(NORMALISATION_PROBE) != f" {NORMALISATION_PROBE}".replace(" ", SPACE_MARK):
             raise ValueError(f"{path} normalises its texts")
-        if not all(model._is_merge_within_word(piece) for piece in model.ids):
-            raise ValueError(f"{path} is not a model of ranked merges within words")
+        if not all(map(float.is_integer, model.scores.values())) or not set("".join(model.ids)) <= set(model.ids):
+            raise ValueError(f"{path} is not a model of ranked merges")
         return model
 
-    def _is_merge_within_word(self, piece: str) -> bool:
-        is_spelled = all(character in self.ids for character in piece)
-        return is_spelled and self.scores[piece].is_integer() and " " not in piece.lstrip(" ")
+
+class _OnArrays:
+    """A function of two numbers, extended to arrays. It runs once per distinct pair, as its answers are kept."""
+
+    def __init__(self, function: Callable[[int, int], int]) -> None:
+        self._function = function
+        self._forget()
+
+    def _forget(self) -> None:
+        # A last pair that no search can pass.
+        self._pairs, self._answers = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
+
+    def __call__(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        if len(self._pairs) > MAX_KEPT_ANSWERS:
+            self._forget()
+        encoded = pa.array(first.astype(np.int64) << 32 | second).dictionary_encode()
+        asked = encoded.dictionary.to_numpy()
+        places = self._pairs.searchsorted(asked)
+        if len(new := np.sort(asked[self._pairs[places] != asked])):
+            answers = [self._function(*divmod(pair, 1 << 32)) for pair in new.tolist()]
+            at = self._pairs.searchsorted(new)
+            self._pairs, self._answers = np.insert(self._pairs, at, new), np.insert(self._answers, at, answers)
+            places += new.searchsorted(asked)
+        return self._answers[places][encoded.indices.to_numpy()]
+
+
+class _Automaton:
+    """An Aho-Corasick automaton that reads backwards. A state is the longest end of a piece that starts here."""
+
+    def __init__(self, numbers: dict[str, int]) -> None:
+        self._ends = sorted({piece[start:] for piece in numbers for start in range(len(piece) + 1)}, key=len)
+        self._states = {end: state for state, end in enumerate(self._ends)}
+        self._fallbacks = [self._states[_longest_start(end[:-1], self._states)] for end in self._ends]
+        self._matches = np.array([numbers[_longest_start(end, numbers) or UNKNOWN] for end in self._ends], np.int32)
+        self._step = _OnArrays(self._next_state)
+
+    def longest_matches(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The longest piece that starts at each place of the words."""
+        longest = np.empty(len(points), np.int32)
+        places, starts, states = offsets[1:] - 1, offsets[:-1], np.zeros(len(offsets) - 1, np.int32)
+        while len(places):
+            states = self._step(states, points[places])
+            longest[places] = self._matches[states]
+            goes_on = places > starts
+            places, starts, states = places[goes_on] - 1, starts[goes_on], states[goes_on]
+        return longest
+
+    def _next_state(self, state: int, point: int) -> int:
+        while state and chr(point) + self._ends[state] not in self._states:
+            state = self._fallbacks[state]
+        return self._states.get(chr(point) + self._ends[state], 0)
 
 
 class PieceEncoder:
-    """Turns texts into ids. It remembers a bounded number of words and of pairs of pieces."""
+    """Turns texts into ids. Inside it, pieces are numbered from 2, after no piece and ``UNKNOWN``."""
 
     def __init__(self, model: PieceModel) -> None:
-        self._model = model
-        # Read backwards, a match that ends at a place is a piece that starts there.
-        self._automaton = ahocorasick.Automaton()
-        for piece in model.ids:
-            self._automaton.add_word(piece[::-1], piece)
-        self._automaton.make_automaton()
-        self._suits = lru_cache(CACHED_PAIRS)(self._stay_apart)
-        self._known_word = lru_cache(CACHED_WORDS)(self._encode_word)
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text, without begin and end ids."""
-        words = WORD.findall(" " + text.replace(SPACE_MARK, " ")) if text else []
-        known, fresh = self._known_word, self._encode_word
-        packed = [known(word) if len(word) <= LONGEST_CACHED_WORD else fresh(word) for word in words]
-        return np.frombuffer(b"".join(packed), np.int32)
-
-    def _encode_word(self, word: str) -> bytes:
-        ids, known = array("i"), self._model.ids
-        for piece in self._backtrack(word):
-            if piece in known:
-                ids.append(known[piece])
-            else:
-                ids.extend(self._model.byte_ids[value] for value in piece.encode())
-        return ids.tobytes()
-
-    def _backtrack(self, word: str) -> list[str]:
-        """The pieces of a word. A character outside the vocabulary stands for itself."""
-        longest, known, suits = self._longest_matches(word), self._model.ids, self._suits
-        failed = bytearray(len(word) // 8 + 1)
-        taken, place, piece = [""], 0, longest[0]
-        while place < len(word):
-            end = place + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and suits(taken[-1], piece):
-                taken.append(piece)
-                place, piece = end, longest[end]
-            elif len(piece) > 1:
-                piece = piece[:-1]
-                while piece not in known:
-                    piece = piece[:-1]
-            else:
-                failed[place >> 3] |= 1 << (place & 7)
-                piece = taken.pop()
-                place -= len(piece)
-        return taken[1:]
-
-    def _longest_matches(self, word: str) -> list[str]:
-        """The longest piece that starts at each place, and an empty one for the end."""
-        longest, last = [*word, ""], len(word) - 1
-        for end, piece in self._automaton.iter(word[::-1]):
-            if len(piece) > len(longest[last - end]):
-                longest[last - end] = piece
-        return longest
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both gives just these two pieces. ``left`` may be empty."""
-        parts, score_of, never = [*left, *right], self._model.scores.get, -np.inf
+        self._pieces, self._scores = ["", UNKNOWN, *model.ids], model.scores
+        self._ids, self._byte_ids = np.array([-1, -1, *model.ids.values()], np.int32), np.array(model.byte_ids)
+        numbers = {piece: number for number, piece in enumerate(self._pieces)}
+        self._lengths = np.array([len(piece) for piece in self._pieces], np.int32)
+        self._shorter = np.array([numbers[_longest_start(piece[:-1], numbers)] for piece in self._pieces], np.int32)
+        self._automaton = _Automaton(numbers)
+        neighbours = {pair for piece in self._pieces for pair in pairwise(map(ord, piece))}
+        self._never_join = _OnArrays(lambda *pair: pair not in neighbours)
+        self._suit = _OnArrays(self._stay_apart)
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each whole text, without begin and end ids."""
+        spaced = [" " + text.replace(SPACE_MARK, " ") if text else "" for text in texts]
+        points = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32)
+        text_offsets, is_cut = offsets_of([len(text) for text in spaced]), np.zeros(len(points) + 1, bool)
+        is_cut[1:-1] = self._never_join(points[:-1], points[1:])
+        is_cut[text_offsets] = True
+        word_offsets = np.flatnonzero(is_cut)
+        codes, *distinct = _distinct_words(points, word_offsets)
+        ids = self._encode_words(*distinct).take(codes)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[word_offsets.searchsorted(text_offsets[1:-1])])
+
+    def _encode_words(self, points: np.ndarray, offsets: np.ndarray) -> pa.LargeListArray:
+        """Each word's ids. A character outside the vocabulary is spelt by the ids of its bytes."""
+        taken = self._backtrack(self._automaton.longest_matches(points, offsets), offsets)
+        counts, is_unknown = np.minimum(taken, 1), taken == self._pieces.index(UNKNOWN)
+        spellings = [chr(point).encode() for point in points[is_unknown]]
+        counts[is_unknown] = [len(spelling) for spelling in spellings]
+        ids = np.repeat(self._ids[taken], counts)
+        ids[ids < 0] = self._byte_ids[np.frombuffer(b"".join(spellings), np.uint8)]
+        return pa.LargeListArray.from_arrays(offsets_of(counts)[offsets], ids)
+
+    def _backtrack(self, longest: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The piece of the encoding that starts at each place of the words, or 0 where none does."""
+        taken, ending_at = np.zeros((2, len(longest)), np.int32)
+        failed = np.zeros(len(longest) // 8 + 1, np.uint8)
+        place, limit, piece = offsets[:-1], offsets[1:], longest[offsets[:-1]]
+        while len(place):
+            left, shorter, end = ending_at[place], self._shorter[piece], place + self._lengths[piece]
+            fits = (self._suit(left, piece) > 0) & (failed[end >> 3] >> (end & 7) & 1 == 0)
+            advances, is_stuck = fits & (end < limit), ~fits & (shorter == 0)
+            taken[place], ending_at[end[advances]] = piece * fits, piece[advances]
+            np.bitwise_or.at(failed, place[is_stuck] >> 3, (1 << (place[is_stuck] & 7)).astype(np.uint8))
+            # A word goes on after a piece that fits. Else it tries a shorter one, or else takes one back.
+            place = np.where(fits, end, place - self._lengths[left] * is_stuck)
+            piece = np.where(fits, longest.take(end, mode="clip"), np.where(is_stuck, left, shorter))
+            is_open = place < limit
+            place, limit, piece = place[is_open], limit[is_open], piece[is_open]
+        return taken
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the characters of two pieces gives just these pieces. ``left`` may be no piece."""
+        pieces = [self._pieces[number] for number in (left, right) if number]
+        parts, score_of, never = list("".join(pieces)), self._scores.get, -np.inf
         while len(parts) > 1:
             scores = [score_of(first + second, never) for first, second in pairwise(parts)]
             if (best := max(scores)) == never:
                 break
             place = scores.index(best)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == ([left, right] if left else [right])
+        return parts == pieces
 
 
 class PieceDecoder:
@@ -182,7 +227,7 @@ def encode_texts(documents: DataFrame, model: PieceModel, text_col: str = "text"
         vocabulary = PieceModel(**shared.value)
         encoder, decoder = PieceEncoder(vocabulary), PieceDecoder(vocabulary)
         for texts in (part for batch in batches for part in slices(batch)):
-            encoded = [encoder.encode(text) for text in texts.to_pylist()]
+            encoded = encoder.encode(texts.to_pylist())
             fields = {"token_ids": pa.array(encoded, pa.list_(pa.int32()))}
             if decode:
                 fields["decoded"] = pa.array([decoder.decode(ids) for ids in encoded], pa.string())
@@ -202,11 +247,27 @@ def decode_ids(table: DataFrame, model: PieceModel, ids_col: str = "token_ids")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = PieceDecoder(PieceModel(**shared.value))
         for batch in batches:
-            yield pa.array([decoder.decode(ids.values.drop_null()) if ids.is_valid else "" for ids in batch], pa.string())
+            texts = [decoder.decode(ids.values.drop_null()) if ids.is_valid else "" for ids in batch]
+            yield pa.array(texts, pa.string())
 
     return table.withColumn("decoded", decode(column(ids_col)))
 
 
+def _distinct_words(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's number among the distinct ones, and the code points and offsets of those."""
+    buffers = [None, pa.py_buffer(offsets * points.itemsize), pa.py_buffer(points)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
+    spellings = words.dictionary.to_numpy(zero_copy_only=False)
+    lengths = pc.binary_length(words.dictionary).to_numpy() // points.itemsize
+    return words.indices.to_numpy(), np.frombuffer(b"".join(spellings), points.dtype), offsets_of(lengths)
+
+
+def _longest_start(text: str, known: Container[str]) -> str:
+    while text not in known:
+        text = text[:-1]
+    return text
+
+
 def _as_text(data: bytes) -> str:
     try:
         return data.decode()

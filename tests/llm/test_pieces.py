@@ -26,11 +26,11 @@ FRAGMENTS = st.one_of(
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(st.lists(FRAGMENTS, max_size=12).map("".join))
-def test_encoding_equals_the_sentencepiece_package(text):
-    ids = ENCODER.encode(text).tolist()
-    assert ids == LIBRARY.encode(text)
-    assert DECODER.decode(ids) == LIBRARY.decode(ids) == text.replace("▁", " ")
+@given(st.lists(st.lists(FRAGMENTS, max_size=12).map("".join), min_size=1, max_size=3))
+def test_encoding_equals_the_sentencepiece_package(texts):
+    for text, ids in zip(texts, ENCODER.encode(texts), strict=True):
+        assert ids.tolist() == LIBRARY.encode(text)
+        assert DECODER.decode(ids) == LIBRARY.decode(ids.tolist()) == text.replace("▁", " ")
 
 
 @settings(max_examples=1000, deadline=None, database=None)
@@ -42,7 +42,7 @@ def test_any_ids_decode_as_in_the_sentencepiece_package(ids):
 def test_the_longest_match_is_taken_back_when_the_merges_say_otherwise():
     scores = {"cd": -1.0, "ab": -2.0, "abc": -3.0, **dict.fromkeys(" abcd", -9.0)}
     model = PieceModel({piece: number for number, piece in enumerate(scores)}, scores, [], [])
-    pieces = [list(scores)[number] for number in PieceEncoder(model).encode("abc abcd")]
+    pieces = [list(scores)[number] for number in PieceEncoder(model).encode(["abc abcd"])[0]]
     assert pieces == [" ", "abc", " ", "ab", "cd"]
 
 
@@ -58,7 +58,8 @@ def test_tables_with_odd_rows_make_the_round_trip(spark):
     encoded = encode_texts(table, MODEL, decode=True)
     assert encoded.columns == ["doc_id", "text", "token_ids", "decoded"]
     assert [row[2:] for row in by_id(encoded)] == [(LIBRARY.encode(text or ""), text or "") for text in texts]
-    assert [row.decoded for row in by_id(decode_ids(encode_texts(table, MODEL), MODEL))] == [text or "" for text in texts]
+    in_two_steps = decode_ids(encode_texts(table, MODEL), MODEL)
+    assert [row.decoded for row in by_id(in_two_steps)] == [text or "" for text in texts]
 
 
 def test_null_ids_and_empty_tables(spark):
