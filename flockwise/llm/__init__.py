@@ -4,7 +4,7 @@ Nothing else in the library depends on this subpackage.
 """
 
 from flockwise.llm.chat import Turn, format_conversations
-from flockwise.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from flockwise.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from flockwise.llm.language_id import LanguageFilters, fit_language_filters, identify_languages
 from flockwise.llm.order_minhash import fingerprint_texts, likeness
 from flockwise.llm.pieces import PieceModel, decode_ids, encode_texts
@@ -45,4 +45,5 @@ __all__ = [
     "replace_personal_data",
     "sample_mixture",
     "score_severity",
+    "similar_pairs",
 ]

@@ -6,9 +6,10 @@
 3. Groups in different blocks meet on their prefix shingles. Where a pair passes the size and position
    filters, the two blocks go to a task, which expands the groups and verifies their members.
 
-Step 3 runs twice. First every group meets only the leading group of each prefix shingle, which connects
-a family of copies of any size in linear work. Then come all the remaining pairs that lie in different
-classes. So the classes are those of the full join, yet the pairs within a class are never listed.
+``similar_pairs`` lists what this finds. Where only the classes are wanted, step 3 runs twice. First every
+group meets only the leading group of each prefix shingle, which connects a family of copies of any size in
+linear work. Then come all the remaining pairs that lie in different classes. So the classes are those of
+the full join, yet the pairs within a class are never listed.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from flockwise.functions.columns import column, columns
 from flockwise.llm.components import connected_components
-from flockwise.llm.prefix_groups import BLOCKS, LINKS, link_blocks, pack_blocks
+from flockwise.llm.prefix_groups import BLOCKS, LINKS, PAIRS, link_blocks, pack_blocks, pair_blocks
 from flockwise.llm.shingles import ordered_sets
 from flockwise.llm.steps import settled, with_group_values
 from flockwise.operators.joins import salted_join
@@ -71,19 +72,51 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
+def similar_pairs(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, threshold: float = 0.8
+) -> DataFrame:
+    """The links of ``near_duplicate_classes`` themselves, as ``(left, right, similarity)`` with the smaller id left.
+
+    Documents with equal sets are stood for by their smallest id: each of the others has one link, to that one.
+    All links between different sets are listed, so a family of n near copies gives about n * n / 2 rows.
+    """
+    ratio = _exact_threshold(threshold)
+    candidates = _sets(documents, id_col, text_col, width, ratio).where("prefix IS NOT NULL")
+    # A set with a shingle of its own equals no other.
+    own = F.when(F.size("prefix") + F.size("suffix") < F.col("size"), F.col("node"))
+    keyed = candidates.select("node", F.md5(F.to_json(F.struct(own, "prefix", "suffix"))).alias("content"))
+    stood_for = with_group_values(keyed, "content", "node", {"left": F.min("node")}).where("left != node")
+    copies = settled(stood_for.selectExpr("left", "node AS right", "1D AS similarity").distinct(), "copies")
+    distinct = candidates.join(copies.selectExpr("right AS node"), "node", "left_anti").dropDuplicates(["node"])
+
+    blocks = settled(_blocks(distinct, None), "blocks")
+    across = _pairs_across_classes(_postings(_groups(blocks), ratio))
+    pairs = settled(across.union(blocks.select("block", "block")), "block-pairs")
+    found = _loaded(pairs, blocks).mapInArrow(lambda batches: pair_blocks(batches, ratio), from_arrow_schema(PAIRS))
+    return found.union(copies)
+
+
+def _exact_threshold(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _sets(documents: DataFrame, id_col: str, text_col: str, width: int, threshold: Fraction) -> DataFrame:
+    if width < 1:
+        raise ValueError("the width must be positive")
+    texts = documents.select(column(id_col).cast("long").alias("node"), column(text_col).alias("text"))
+    return settled(ordered_sets(texts.where("node IS NOT NULL"), width, threshold), "shingle-sets")
+
+
 def _join(
     documents: DataFrame, id_col: str, text_col: str, width: int, similarity: float
 ) -> tuple[DataFrame, DataFrame]:
     """All sets, and ``(node, component)`` for those that are not the smallest of their class."""
-    if width < 1 or not 0 < similarity <= 1:
-        raise ValueError("width must be positive, and the threshold above 0 and at most 1")
-    threshold = Fraction(similarity).limit_denominator(1_000_000)
-    texts = documents.select(column(id_col).cast("long").alias("node"), column(text_col).alias("text"))
-    sets = settled(ordered_sets(texts.where("node IS NOT NULL"), width, threshold), "shingle-sets")
+    threshold = _exact_threshold(similarity)
+    sets = _sets(documents, id_col, text_col, width, threshold)
     blocks = settled(_blocks(sets, threshold), "blocks")
-    groups = blocks.select("block", F.inline("groups")).select(
-        "block", "size", "prefix", F.explode(F.array_distinct("labels")).alias("component")
-    )
+    groups = _groups(blocks)
     members = blocks.select(F.inline(F.arrays_zip("nodes", "labels")).alias("node", "component"))
 
     first_pairs = settled(_pairs_with_leaders(_postings(groups, threshold)), "block-pairs")
@@ -97,7 +130,7 @@ def _join(
     return sets, members.where("node != component")
 
 
-def _blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _blocks(sets: DataFrame, threshold: Fraction | None) -> DataFrame:
     """Ranges that end in the node split even a group of exact copies over as many tasks as it needs."""
     anchored = sets.where("prefix IS NOT NULL").withColumn("anchor", F.array_min(F.concat("prefix", "suffix")))
     order = ["anchor", "size", F.xxhash64("prefix"), "node"]
@@ -105,6 +138,13 @@ def _blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return ordered.mapInArrow(lambda batches: pack_blocks(batches, threshold), from_arrow_schema(BLOCKS))
 
 
+def _groups(blocks: DataFrame) -> DataFrame:
+    """Each group, without its suffixes, once for every class among its members."""
+    return blocks.select("block", F.inline("groups")).select(
+        "block", "size", "prefix", F.explode(F.array_distinct("labels")).alias("component")
+    )
+
+
 def _postings(groups: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per group and prefix shingle. ``reach`` is the largest set that can match from that shingle on."""
     top, bottom = threshold.as_integer_ratio()
@@ -158,12 +198,16 @@ def _pairs_across_classes(postings: DataFrame) -> DataFrame:
 
 
 def _verified_links(pairs: DataFrame, blocks: DataFrame, threshold: Fraction) -> DataFrame:
+    return _loaded(pairs, blocks).mapInArrow(lambda batches: link_blocks(batches, threshold), from_arrow_schema(LINKS))
+
+
+def _loaded(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Put the groups of the blocks ``left`` and ``right`` in place of their numbers."""
     loaded = pairs
     for side in ("left", "right"):
         contents = blocks.select(F.col("block").alias(side), F.col("groups").alias(f"{side}_groups"))
         loaded = salted_join(loaded, contents, side, "inner", BLOCK_PAIRS_PER_SALT)
-    both = loaded.select(F.col("left_groups").alias("left"), F.col("right_groups").alias("right"))
-    return both.mapInArrow(lambda batches: link_blocks(batches, threshold), from_arrow_schema(LINKS))
+    return loaded.select(F.col("left_groups").alias("left"), F.col("right_groups").alias("right"))
 
 
 def _renamed(table: DataFrame, merged: DataFrame) -> DataFrame:

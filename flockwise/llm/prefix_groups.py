@@ -7,10 +7,11 @@ pairs that pass are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from fractions import Fraction
 from itertools import pairwise, product
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ IDS = pa.list_(pa.int64())
 GROUP = pa.struct({"size": pa.int64(), "prefix": IDS, "labels": IDS, "suffixes": pa.list_(IDS)})
 BLOCKS = pa.schema({"block": pa.int64(), "nodes": IDS, "labels": IDS, "groups": pa.list_(GROUP)})
 LINKS = pa.schema({"left": pa.int64(), "right": pa.int64()})
+PAIRS = LINKS.append(pa.field("similarity", pa.float64()))
 
 
 @dataclass
@@ -57,33 +59,51 @@ class Classes:
             self.parents[label] = top
         return top
 
+    def are_apart(self, first: int, second: int) -> bool:
+        """Whether two labels are in different sets."""
+        return self.root(first) != self.root(second)
+
     def merge(self, first: int, second: int) -> None:
-        """Unite the sets of two different roots."""
-        self.parents[max(first, second)] = min(first, second)
+        """Unite the sets of two labels that are apart."""
+        low, high = sorted([self.root(first), self.root(second)])
+        self.parents[high] = low
 
 
-def join_groups(left: list[Group], right: list[Group], threshold: Fraction) -> Classes:
-    """Connect the labels of all similar members. A pair that is connected already is not compared."""
+def similar_members(
+    left: list[Group], right: list[Group], threshold: Fraction, is_wanted: Callable[[int, int], bool]
+) -> Iterator[tuple[int, int, float]]:
+    """Filter the group pairs, expand those that pass, and yield the labels and similarity of similar members.
+
+    Members are compared only if ``is_wanted`` holds for their labels at that moment.
+    """
     alphabet = np.unique_counts(np.concatenate([part for group in left for part in (group.prefix, *group.suffixes)]))[0]
     left_masks, right_masks = ([_masks(group, alphabet) for group in side] for side in (left, right))
     numerator, denominator = threshold.as_integer_ratio()
-    classes = Classes()
     for one, other in _candidate_pairs(left, right, alphabet, threshold):
         both_sizes = left[one].size + right[other].size
         for (label, mask), (other_label, other_mask) in product(left_masks[one], right_masks[other]):
-            roots = classes.root(label), classes.root(other_label)
-            if roots[0] != roots[1]:
+            if is_wanted(label, other_label):
                 common = (mask & other_mask).bit_count()
                 if denominator * common >= numerator * (both_sizes - common):
-                    classes.merge(*roots)
+                    yield label, other_label, common / (both_sizes - common)
+
+
+def join_groups(left: list[Group], right: list[Group], threshold: Fraction) -> Classes:
+    """Connect the labels of all similar members. A pair that is connected already is not compared."""
+    classes = Classes()
+    for one, other, _ in similar_members(left, right, threshold, classes.are_apart):
+        classes.merge(one, other)
     return classes
 
 
-def pack_blocks(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    """Cut ``(anchor, node, size, prefix, suffix)``, sorted by anchor, into blocks, and join each with itself."""
+def pack_blocks(batches: Iterable[pa.RecordBatch], threshold: Fraction | None) -> Iterator[pa.RecordBatch]:
+    """Cut ``(anchor, node, size, prefix, suffix)``, sorted by anchor, into blocks.
+
+    With a threshold, members are labelled by their class within the block. Without one, each by its own node.
+    """
     rows, weight = [], 0
     for groups in _blocks(batches):
-        rows.append(_block_row(groups, join_groups(groups, groups, threshold)))
+        rows.append(_block_row(groups, join_groups(groups, groups, threshold) if threshold else Classes()))
         weight += sum(group.size * len(group.labels) for group in groups)
         if weight >= BLOCK_SHINGLES:
             yield pa.RecordBatch.from_pylist(rows, BLOCKS)
@@ -101,6 +121,15 @@ def link_blocks(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Itera
         yield pa.RecordBatch.from_pylist([dict(zip(LINKS.names, link)) for link in links], LINKS)
 
 
+def pair_blocks(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    """For rows of two blocks' groups, ``left`` and ``right``, every pair of similar members, once."""
+    for batch in batches:
+        for left, right in zip(batch["left"], batch["right"]):
+            found = similar_members(_read_groups(left.values), _read_groups(right.values), threshold, ne)
+            pairs = {(*sorted(labels), similarity) for *labels, similarity in found}
+            yield pa.RecordBatch.from_pylist([dict(zip(PAIRS.names, pair)) for pair in pairs], PAIRS)
+
+
 def _candidate_pairs(
     left: list[Group], right: list[Group], alphabet: np.ndarray, threshold: Fraction
 ) -> Iterator[tuple[int, int]]:

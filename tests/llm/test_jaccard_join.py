@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from flockwise.llm import drop_near_duplicates, jaccard_join, near_duplicate_classes, prefix_groups
+from flockwise.llm import drop_near_duplicates, jaccard_join, near_duplicate_classes, prefix_groups, similar_pairs
 from flockwise.llm.components import connected_components
 from flockwise.llm.prefix_groups import Group, join_groups
 from flockwise.llm.shingles import ordered_sets
@@ -64,6 +64,20 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch, width, p
     assert_same_rows(near_duplicate_classes(corpus(spark, texts), width=width, threshold=percent / 100), expected)
 
 
+def test_every_link_between_different_sets_is_listed_and_copies_hang_on_their_first(spark, monkeypatch):
+    monkeypatch.setattr(prefix_groups, "BLOCK_SETS", 7)
+    texts = [*drifting_copies(12, 300), None, ""]
+    sets = [shingles(text, 5) for text in texts[:300]]
+    firsts = [sets.index(own) for own in sets]
+    alike = {
+        (one, other): len(sets[one] & sets[other]) / len(sets[one] | sets[other])
+        for one, other in combinations(sorted(set(firsts)), 2)
+    }
+    expected = [(first, number, 1.0) for number, first in enumerate(firsts) if first != number]
+    expected += [(*pair, similarity) for pair, similarity in alike.items() if similarity >= 0.8]
+    assert_same_rows(similar_pairs(corpus(spark, texts).union(corpus(spark, texts[:20]))), expected)
+
+
 def test_odd_texts_and_a_similarity_of_exactly_the_threshold(spark):
     words, long = invented_words(1, 14), invented_words(2, 150_000)
     texts = [
