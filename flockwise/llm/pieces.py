@@ -7,7 +7,7 @@ neighbour. At a dead end it takes a piece back and notes the place in a bitfield
 That keeps the time linear in the length of the text.
 
 Texts are first cut into words wherever no piece could span the cut. The distinct words of a batch then take
-their steps side by side, as array operations.
+their steps side by side, as array operations. A very long word would hold all others up, and goes alone.
 
 The ``sentencepiece`` package only reads the model file, on the machine that starts the job.
 """
@@ -17,7 +17,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Container, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import lru_cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ SPACE_MARK = "▁"
 UNDECODABLE_BYTE = re.compile("[\udc80-\udcff]")
 # Every built-in normalisation but the identity would change this text.
 NORMALISATION_PROBE = " A  ﬁ\tＡ é "
-MAX_KEPT_ANSWERS = 1 << 20
+MAX_KEPT_ANSWERS = 1 << 19
+LONG_WORD = 256
 # Stands for any character outside the vocabulary. No text can hold it, as it is half of a surrogate pair.
 UNKNOWN = "\ud800"
 
@@ -78,7 +80,7 @@ class _OnArrays:
     """A function of two numbers, extended to arrays. It runs once per distinct pair, as its answers are kept."""
 
     def __init__(self, function: Callable[[int, int], int]) -> None:
-        self._function = function
+        self._function, self.single = function, lru_cache(MAX_KEPT_ANSWERS)(function)
         self._forget()
 
     def _forget(self) -> None:
@@ -109,10 +111,14 @@ class _Automaton:
         self._matches = np.array([numbers[_longest_start(end, numbers) or UNKNOWN] for end in self._ends], np.int32)
         self._step = _OnArrays(self._next_state)
 
-    def longest_matches(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The longest piece that starts at each place of the words."""
-        longest = np.empty(len(points), np.int32)
-        places, starts, states = offsets[1:] - 1, offsets[:-1], np.zeros(len(offsets) - 1, np.int32)
+    def longest_in_word(self, points: np.ndarray) -> list[int]:
+        """The longest piece that starts at each place of one word."""
+        return self._matches[list(accumulate(points[::-1].tolist(), self._step.single, initial=0))[:0:-1]].tolist()
+
+    def longest_in_words(self, points: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """The same for many words side by side, with 0 at the places outside them."""
+        longest = np.zeros(len(points), np.int32)
+        places, states = limits - 1, np.zeros(len(starts), np.int32)
         while len(places):
             states = self._step(states, points[places])
             longest[places] = self._matches[states]
@@ -154,7 +160,11 @@ class PieceEncoder:
 
     def _encode_words(self, points: np.ndarray, offsets: np.ndarray) -> pa.LargeListArray:
         """Each word's ids. A character outside the vocabulary is spelt by the ids of its bytes."""
-        taken = self._backtrack(self._automaton.longest_matches(points, offsets), offsets)
+        spans, is_long = np.stack([offsets[:-1], offsets[1:]]), np.diff(offsets) > LONG_WORD
+        short = spans[:, ~is_long]
+        taken = self._backtrack_words(self._automaton.longest_in_words(points, *short), *short)
+        for start, limit in spans.T[is_long]:
+            taken[start:limit] = self._backtrack_word(self._automaton.longest_in_word(points[start:limit]))
         counts, is_unknown = np.minimum(taken, 1), taken == self._pieces.index(UNKNOWN)
         spellings = [chr(point).encode() for point in points[is_unknown]]
         counts[is_unknown] = [len(spelling) for spelling in spellings]
@@ -162,18 +172,36 @@ class PieceEncoder:
         ids[ids < 0] = self._byte_ids[np.frombuffer(b"".join(spellings), np.uint8)]
         return pa.LargeListArray.from_arrays(offsets_of(counts)[offsets], ids)
 
-    def _backtrack(self, longest: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The piece of the encoding that starts at each place of the words, or 0 where none does."""
+    def _backtrack_word(self, longest: list[int]) -> np.ndarray:
+        """The piece of the encoding that starts at each place of one word, or 0 where none does."""
+        failed, pieces = bytearray(len(longest) // 8 + 1), [0]
+        place, piece = 0, longest[0]
+        while place < len(longest):
+            end = place + len(self._pieces[piece])
+            if not failed[end >> 3] >> (end & 7) & 1 and self._suit.single(pieces[-1], piece):
+                pieces.append(piece)
+                place, piece = end, longest[end % len(longest)]
+            elif shorter := self._shorter.item(piece):
+                piece = shorter
+            else:
+                failed[place >> 3] |= 1 << (place & 7)
+                piece = pieces.pop()
+                place -= len(self._pieces[piece])
+        taken = np.zeros(len(longest), np.int32)
+        taken[self._lengths[pieces[:-1]].cumsum()] = pieces[1:]
+        return taken
+
+    def _backtrack_words(self, longest: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """The same for many words side by side."""
         taken, ending_at = np.zeros((2, len(longest)), np.int32)
         failed = np.zeros(len(longest) // 8 + 1, np.uint8)
-        place, limit, piece = offsets[:-1], offsets[1:], longest[offsets[:-1]]
+        place, limit, piece = starts, limits, longest[starts]
         while len(place):
             left, shorter, end = ending_at[place], self._shorter[piece], place + self._lengths[piece]
             fits = (self._suit(left, piece) > 0) & (failed[end >> 3] >> (end & 7) & 1 == 0)
             advances, is_stuck = fits & (end < limit), ~fits & (shorter == 0)
             taken[place], ending_at[end[advances]] = piece * fits, piece[advances]
             np.bitwise_or.at(failed, place[is_stuck] >> 3, (1 << (place[is_stuck] & 7)).astype(np.uint8))
-            # A word goes on after a piece that fits. Else it tries a shorter one, or else takes one back.
             place = np.where(fits, end, place - self._lengths[left] * is_stuck)
             piece = np.where(fits, longest.take(end, mode="clip"), np.where(is_stuck, left, shorter))
             is_open = place < limit

@@ -15,8 +15,8 @@ def sample(language, seed, words):
     return " ".join(invented_words(seed, words, LETTERS[language]))
 
 
-def fit(spark, rows):
-    return fit_language_filters(local_table(spark, rows, "lang string, text string"))
+def fit(spark, rows, **options):
+    return fit_language_filters(local_table(spark, rows, "lang string, text string"), **options)
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +42,8 @@ def test_a_few_wrong_labels_stay_out_of_the_filter(filters):
 
 def test_false_positives_are_taken_off(spark, monkeypatch):
     monkeypatch.setattr(language_id, "SLOTS_PER_NGRAM", 2)
-    crowded = fit(spark, [("large", " ".join(invented_words(1, 20_000))), ("small", sample("cyrillic", 2, 3))])
+    rows = [("large", " ".join(invented_words(1, 20_000))), ("small", sample("cyrillic", 2, 3))]
+    crowded = fit(spark, rows, min_share=1e-7)
     assert crowded.false_positive_rates[0] > 0.4
     large, small = crowded.shares(pa.array([" ".join(invented_words(3, 3000, "абвгдежзиклмнопрстуф"))]))[0]
     assert large < 0.06 and large < small < crowded.false_positive_rates[0]

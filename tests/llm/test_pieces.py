@@ -1,4 +1,5 @@
 import os
+from unittest.mock import patch
 
 import pytest
 import sentencepiece
@@ -6,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from flockwise.llm import PieceModel, decode_ids, encode_texts
+from flockwise.llm import PieceModel, decode_ids, encode_texts, pieces
 from flockwise.llm.jobs import PIECE_MODEL_FILE
 from flockwise.llm.pieces import PieceDecoder, PieceEncoder
 from flockwise.runtime import local_table
@@ -25,10 +26,13 @@ FRAGMENTS = st.one_of(
 )
 
 
-@settings(max_examples=1000, deadline=None, database=None)
+@pytest.mark.parametrize("long_word", [256, 2], ids=["side by side", "word by word"])
+@settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.lists(FRAGMENTS, max_size=12).map("".join), min_size=1, max_size=3))
-def test_encoding_equals_the_sentencepiece_package(texts):
-    for text, ids in zip(texts, ENCODER.encode(texts), strict=True):
+def test_encoding_equals_the_sentencepiece_package(long_word, texts):
+    with patch.object(pieces, "LONG_WORD", long_word):
+        encoded = ENCODER.encode(texts)
+    for text, ids in zip(texts, encoded, strict=True):
         assert ids.tolist() == LIBRARY.encode(text)
         assert DECODER.decode(ids) == LIBRARY.decode(ids.tolist()) == text.replace("▁", " ")
 
@@ -42,8 +46,8 @@ def test_any_ids_decode_as_in_the_sentencepiece_package(ids):
 def test_the_longest_match_is_taken_back_when_the_merges_say_otherwise():
     scores = {"cd": -1.0, "ab": -2.0, "abc": -3.0, **dict.fromkeys(" abcd", -9.0)}
     model = PieceModel({piece: number for number, piece in enumerate(scores)}, scores, [], [])
-    pieces = [list(scores)[number] for number in PieceEncoder(model).encode(["abc abcd"])[0]]
-    assert pieces == [" ", "abc", " ", "ab", "cd"]
+    found = [list(scores)[number] for number in PieceEncoder(model).encode(["abc abcd"])[0]]
+    assert found == [" ", "abc", " ", "ab", "cd"]
 
 
 def test_ids_outside_the_model_are_refused():
