@@ -13,6 +13,10 @@ WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 ORDINARY_WORD = r"\p{Lu}?+\p{Ll}*+[.,]?+\s(?![=:])"
 CAPITALISED = r"\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+HEXTET = "[0-9a-fA-F]{1,4}+"
+SECRET_LABEL = "(?i:passw(?:or)?d|pwd|secret|token|(?:api|access)[_-]?key)"
+# A colon is also plain punctuation, so it assigns only a value that is quoted or has a digit.
+ASSIGNMENT = r"""(?:=|:(?= ?(?:["']|[^\s"']{0,64}\d)))"""
 # International calling codes: those of one digit, those of two, and the rest, which have three.
 CALLING_CODE = r"\+(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # How the numbers of the card schemes start, and how long they are.
@@ -65,7 +69,7 @@ class Kind:
 KINDS = (
     Kind(
         "secret",
-        lead=r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access)[_-]?key)["']? ?(?:=|:(?= ?\S{0,64}\d)) ?["']?""",
+        lead=rf"""{SECRET_LABEL}["']? ?{ASSIGNMENT} ?["']?""",
         body=r"""[^\s"']{5,}[\p{L}\p{N}]""",
     ),
     Kind("email", body=r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"),
@@ -73,6 +77,7 @@ KINDS = (
     Kind("iban", body=rf"[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{0,2}}\d)?{WORD_END}", grouped=True),
     Kind("card", body=rf"\d{{4}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{5}}){WORD_END}", grouped=True),
     Kind("ip_address", body=rf"(?=\d)(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"),
+    Kind("ipv6_address", body=rf"(?:{HEXTET}:){{2,7}}(?:(?::{HEXTET}){{1,5}}|(?:{HEXTET}:){{5}}{HEXTET}){WORD_END}"),
     Kind("social_security_number", body=r"\d{3}-\d\d-\d{4}(?!-?\d)", grouped=True),
     Kind("phone", lead=r"\+1[ .-]?|", body=r"(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}(?!\d)", grouped=True),
     Kind("phone", lead=f"{CALLING_CODE}[ .-]?", body=r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}(?!\d)", grouped=True),

@@ -30,6 +30,9 @@ ALPHABETS = {
 }
 # Endings of Slavic and Greek family names that tell the bearer's gender.
 GENDERED_ENDING = "(?:[оеё]ва?|ина?|ск(?:ий|ая)|[oe]va|ová|[oe]v|sk[aiy]|ος|ης|ας|ου)$"
+# The parts at the start and at the end of a value that are not drawn character by character.
+HEADS = {"card": CARD_ISSUER, "iban": "^.{4}", "phone": "^.", "social_security_number": "^."}
+TAILS = {"card": ".$", "email": r"\.[^.]+$", FAMILY_NAME: f"(?<=..){GENDERED_ENDING}"}
 LAYOUT_CHARACTER = "[^A-Z0-9]"
 
 
@@ -47,7 +50,16 @@ def given_name_swaps(key: str) -> dict[str, str]:
 
 def lookalike(kind: Column, value: Column, seed: Column, stretch: int = 0) -> Column:
     """A value of this kind, drawn from ``seed``. ``stretch`` lengthens it, for formats that have run out of values."""
-    return let(seed, lambda bound: _by_kind(kind, _draws(value, bound, stretch), _redrawn(value, bound, stretch)))
+    head, tail = (
+        _by_kind(kind, {name: F.regexp_extract(value, pattern, 0) for name, pattern in patterns.items()}, F.lit(""))
+        for patterns in (HEADS, TAILS)
+    )
+
+    def draw(head: Column, tail: Column, seed: Column) -> Column:
+        middle = F.substring(value, F.length(head) + 1, F.length(value) - F.length(head) - F.length(tail))
+        return let(_redrawn(middle, seed, stretch), lambda drawn: _completed(kind, head, drawn, tail, seed))
+
+    return let([head, tail, seed], draw)
 
 
 def in_layout_of(kind: Column, body: Column, value: Column) -> Column:
@@ -63,30 +75,22 @@ def in_layout_of(kind: Column, body: Column, value: Column) -> Column:
     return _by_kind(kind, {**layouts, "email": F.when(body == F.upper(body), F.upper(value))}, value)
 
 
-def _draws(value: Column, seed: Column, stretch: int) -> dict[str, Column]:
-    """The kinds that keep a part of their value, or have to obey a rule."""
-
-    def before(ending: str) -> Column:
-        kept = F.regexp_extract(value, f"(?<=..){ending}", 0)
-        return F.concat(_redrawn(F.left(value, F.length(value) - F.length(kept)), seed, stretch), kept)
+def _completed(kind: Column, head: Column, drawn: Column, tail: Column, seed: Column) -> Column:
+    """Put a value together. Most kinds keep their head and tail, but numbers have to obey their rules."""
 
     def led_by(digits: str) -> Column:
-        first = F.when(value.startswith("0"), "0").otherwise(_pick(F.lit(digits), seed, F.lit(-1)))
-        return F.concat(first, _redrawn(F.substr(value, F.lit(2)), seed, stretch))
+        return F.concat(F.when(head == "0", head).otherwise(_pick(F.lit(digits), seed, F.lit(-1))), drawn)
 
-    card_account = _redrawn(F.regexp_replace(value, f"{CARD_ISSUER}|.$", ""), seed, stretch)
-    card = F.concat(F.regexp_extract(value, CARD_ISSUER, 0), card_account)
-    country, account = F.substring(value, 1, 2), _redrawn(F.substr(value, F.lit(5)), seed, stretch)
+    country = F.substring(head, 1, 2)
     octets = [1 + _number(seed, F.lit(place)) % top for place, top in enumerate((223, 254, 254, 254))]
-    return {
-        "email": before(r"\.[^.]+$"),
-        "card": let(card, lambda digits: F.concat(digits, luhn_digit(digits))),
-        "iban": let(account, lambda drawn: F.concat(country, iban_digits(country, drawn), drawn)),
+    numbers = {
+        "card": F.concat(head, drawn, luhn_digit(F.concat(head, drawn))),
+        "iban": F.concat(country, iban_digits(country, drawn), drawn),
         "ip_address": F.concat_ws(".", *[octet.cast("string") for octet in octets]),
         "social_security_number": led_by("1234578"),
         "phone": led_by("23456789"),
-        FAMILY_NAME: before(GENDERED_ENDING),
     }
+    return _by_kind(kind, numbers, F.concat(head, drawn, tail))
 
 
 def _redrawn(text: Column, seed: Column, stretch: int) -> Column:
@@ -103,7 +107,7 @@ def _redrawn(text: Column, seed: Column, stretch: int) -> Column:
         return F.array_join(F.transform(characters, swap), "")
 
     longer = F.concat(text, F.repeat(F.right(text, F.lit(1)), stretch))
-    return let([F.regexp_extract_all(longer, F.lit("(?s)."), 0), text.rlike(r"(?i)^(?=.*\d)[0-9a-f]+$")], swapped)
+    return let([F.regexp_extract_all(longer, F.lit("(?s)."), 0), text.rlike(r"(?i)^(?=.*\d)[0-9a-f:]+$")], swapped)
 
 
 def _by_kind(kind: Column, choices: Mapping[str, Column], otherwise: Column) -> Column:
