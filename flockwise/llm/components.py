@@ -11,8 +11,8 @@ from flockwise.llm.steps import settled, with_group_values
 def connected_components(links: DataFrame) -> DataFrame:
     """For links ``(left, right)``, give ``(node, component)``: the smallest node that each node can reach.
 
-    That smallest node gets no row. Rounds of large and small stars flatten the graph in a number of
-    rounds that grows with the logarithm of its size (Kiveris and others, "Connected components in
+    That smallest node gets no row. Large and small stars in turn flatten the graph in a number of
+    steps that grows with the logarithm of its size (Kiveris and others, "Connected components in
     MapReduce and beyond", 2014).
     """
     downward = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("other"))

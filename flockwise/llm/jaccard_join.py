@@ -14,6 +14,7 @@ the full join, yet the pairs within a class are never listed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -126,7 +127,9 @@ def _join(
     remaining = _pairs_across_classes(_postings(groups, threshold)).join(first_pairs, ["left", "right"], "left_anti")
     other_pairs = settled(remaining, "block-pairs")
     if not other_pairs.isEmpty():
-        members = _renamed(members, connected_components(_verified_links(other_pairs, blocks, threshold)))
+        merged = connected_components(_verified_links(other_pairs, blocks, threshold))
+        # A class no longer ends at the border of a block, and may be of any size.
+        members = _renamed(members, merged, salted_join)
     return sets, members.where("node != component")
 
 
@@ -210,7 +213,7 @@ def _loaded(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
     return loaded.select(F.col("left_groups").alias("left"), F.col("right_groups").alias("right"))
 
 
-def _renamed(table: DataFrame, merged: DataFrame) -> DataFrame:
+def _renamed(table: DataFrame, merged: DataFrame, join: Callable[..., DataFrame] = DataFrame.join) -> DataFrame:
     """Replace each ``component`` by the one that it has been merged into."""
-    joined = table.join(merged.toDF("component", "merged_into"), "component", "left")
+    joined = join(table, merged.toDF("component", "merged_into"), "component", "left")
     return joined.withColumn("component", F.coalesce("merged_into", "component")).drop("merged_into")

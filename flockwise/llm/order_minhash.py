@@ -5,8 +5,8 @@ fingerprint ranks the numbered k-mers in its own random order, takes the first f
 text order and hashes that tuple (Marçais and others, "Locality-sensitive hashing for the edit distance",
 2019). Two texts agree in a slot only if they share those k-mers and have them in the same order.
 
-A slot's order is that of one common hash, read round from the slot's own starting value. A text is so
-sorted once and not once per slot. Slots start to repeat each other when there are fewer k-mers than slots.
+A slot's order is that of one common hash, read in a circle from the slot's own starting value. So a text
+is not sorted again for every slot. Slots start to repeat each other when there are fewer k-mers than slots.
 """
 
 from __future__ import annotations
