@@ -56,15 +56,19 @@ class Rule:
         return [bad, 1 - bad - good, good]
 
 
+# In a shorter text, one number or one missing full stop would tip a share.
+IS_LONG = "n_words >= 50"
 PROSE_RULES = (
     Rule("symbols", bad="n_symbols > 0.1 * n_words"),
     Rule("mark_runs", bad="n_mark_runs > 0.1 * n_words"),
     Rule("capitals", bad="n_capitals > 0.5 * n_letters"),
-    Rule("letterless_words", bad="n_letterless_words > 0.2 * n_words"),
-    Rule("letters", bad="n_letters < 0.8 * word_chars", good="n_letters > 0.9 * word_chars"),
+    Rule("letterless_words", bad="n_letterless_words > 0.2 * n_words AND n_letterless_words > 5"),
+    Rule("letters", bad=f"n_letters < 0.8 * word_chars AND {IS_LONG}", good="n_letters > 0.9 * word_chars"),
     Rule("word_length", bad="word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
-    Rule("function_words", bad="n_function_words < 2 AND n_words >= 50", good="n_function_words >= 4"),
-    Rule("sentence_lines", bad="n_sentence_lines < 0.3 * n_lines", good="n_sentence_lines > 0.7 * n_lines"),
+    Rule("function_words", bad=f"n_function_words < 2 AND {IS_LONG}", good="n_function_words >= 4"),
+    Rule(
+        "sentence_lines", bad=f"n_sentence_lines < 0.3 * n_lines AND {IS_LONG}", good="n_sentence_lines > 0.7 * n_lines"
+    ),
     Rule("duplicate_lines", bad="n_dup_lines > 0.3 * n_lines"),
     Rule("repeats", bad="n_repeat_words > 0.15 * n_words"),
     Rule("vocabulary", bad="n_distinct_words < 2 * sqrt(n_words) AND n_words >= 20"),
@@ -92,7 +96,7 @@ class VoteModel:
 
     def probability(self) -> Column:
         """The posterior probability that a measured row is good."""
-        weights = np.log(self.on_good / self.on_bad).tolist()
+        weights = np.log(_likelihood_ratios(self.on_bad, self.on_good)).tolist()
         evidence = [F.lit(by_vote)[rule.vote() + 1] for rule, by_vote in zip(self.rules, weights)]
         return 1 / (1 + F.exp(-sum(evidence, F.lit(math.log(self.good_share / (1 - self.good_share))))))
 
@@ -124,7 +128,8 @@ def fit_vote_model(measured: DataFrame, rules: Sequence[Rule] = PROSE_RULES) ->
     for _ in range(MAX_ITERATIONS):
         on_bad, on_good = vote_chances(counts * (1 - good), -1), vote_chances(counts * good, 1)
         good_share = (counts @ good + ASSUMED_DOCUMENTS) / (counts.sum() + 2 * ASSUMED_DOCUMENTS)
-        odds = good_share / (1 - good_share) * (on_good / on_bad)[np.arange(len(rules)), votes + 1].prod(axis=1)
+        ratios = _likelihood_ratios(on_bad, on_good)[np.arange(len(rules)), votes + 1]
+        odds = good_share / (1 - good_share) * ratios.prod(axis=1)
         previous, good = good, odds / (1 + odds)
         if np.allclose(good, previous, rtol=0, atol=TOLERANCE):
             break
@@ -136,12 +141,13 @@ def judge_quality(
 ) -> DataFrame:
     """Every row with its text replaced by the counts of ``measure_texts`` and the verdict of ``VoteModel.judge``.
 
-    The texts are read once. Rules may also use the other columns, and abstain where those are null. Null
-    and empty texts fail the base test, a probability equal to ``min_probability`` passes, and repeated
-    rows are judged alike. Columns named like a result are replaced. An empty table gives an empty result.
+    The texts are read once, and the model is fitted on all that pass the base test. Rules may also use the
+    other columns, and abstain where those are null. Null and empty texts fail the base test, a probability
+    equal to ``min_probability`` passes, and repeated rows are judged alike. Columns named like a result are
+    replaced. An empty table gives an empty result.
     """
     measured = settled(measure_texts(documents, text_col).drop(text_col), "text-counts")
-    return fit_vote_model(measured, rules).judge(measured, min_probability)
+    return fit_vote_model(measured.where(~F.expr(BASE_FAILURE)), rules).judge(measured, min_probability)
 
 
 def drop_low_quality(
@@ -159,3 +165,8 @@ def drop_low_quality(
     verdicts = judge_quality(documents.select(key, column(text_col).alias("text")), "text", rules, min_probability)
     rows = documents.select(key, F.struct(*columns(documents.columns)).alias("row"))
     return rows.join(verdicts.where("NOT kept").select("key"), "key", "left_anti").select("row.*")
+
+
+def _likelihood_ratios(on_bad: np.ndarray, on_good: np.ndarray) -> np.ndarray:
+    """How much each vote speaks for a document. Rules abstain on short texts, so that never counts against one."""
+    return np.maximum(on_good / on_bad, [0, 1, 0])

@@ -64,6 +64,12 @@ def test_junk_goes_but_a_single_objection_does_not_reject_prose(spark):
     assert [(row.base_failed, row.kept) for row in rows[1:]] == expected
 
 
+def test_a_short_text_on_which_all_rules_abstain_is_kept(spark):
+    terse = f"{' '.join(invented_words(4, 11))} 20250107"
+    first = by_id(judge_quality(corpus(spark, [terse, *map(junk, range(60)), *map(prose, range(600))])))[0]
+    assert (first.objections, first.kept) == ([], True)
+
+
 def test_filtering_keeps_rows_whole_with_null_or_repeated_ids_and_clashing_columns(spark):
     kept = [(number, prose(number), "x", None) for number in range(30)] + [(None, prose(31), None, 1)] * 2
     dropped = [(1, junk(0), "y", 2), (None, junk(1), "y", 3), (40, None, "y", 4)]
