@@ -90,7 +90,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL: by ``URL_RULES``, or else by what the pages of its template are like."""
     pages = read_corpus(spark, data_dir, "pages")
     labelled = pages.select("page_id", "url", looks_like_spam(F.col("html")).alias("is_spam"))
-    return filter_urls(labelled, "is_spam", rules=URL_RULES).drop("url", "is_spam")
+    return filter_urls(labelled, "is_spam", rules=URL_RULES).drop("url")
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str, max_labels: int = MAX_TOXICITY_LABELS) -> DataFrame:

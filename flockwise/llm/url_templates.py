@@ -74,7 +74,7 @@ def filter_urls(
     rules: Sequence[UrlRule] = (),
     settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict``, ``template`` and the template's smoothed ``bad_share``.
+    """Put ``host``, ``path``, ``rule``, ``verdict``, ``template`` and its smoothed ``bad_share`` in place of the label.
 
     ``label_col`` is true for bad pages, false for good ones and null for the rest. The longest fitting
     rule overrides the tree, the first of equally long ones. The host is what follows the first ``://`` up
@@ -86,8 +86,9 @@ def filter_urls(
     """
     url = F.coalesce(column(url_col), F.lit(""))
     host = F.translate(F.regexp_extract(url, HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
+    others = [name for name in pages.columns if name != label_col and name.lower() not in RESULTS]
     located = pages.select(
-        F.struct(*columns(name for name in pages.columns if name.lower() not in RESULTS)).alias("row"),
+        F.struct(*columns(others)).alias("row"),
         column(label_col).cast("boolean").alias("label"),
         host.alias("host"),
         F.regexp_extract(url, HOST_AND_PATH, 2).alias("path"),

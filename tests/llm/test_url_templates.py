@@ -65,8 +65,8 @@ def test_shares_are_smoothed_towards_the_host_and_then_the_corpus(spark):
 def test_clashing_columns_an_empty_table_and_a_bad_rule(spark):
     table = local_table(spark, [("x://a", 1, 2, 3)], "shape string, label int, host int, row int")
     result = filter_urls(table, "label", "shape")
-    assert result.columns == ["shape", "label", "row", "host", "path", "rule", "verdict", "template", "bad_share"]
-    assert_same_rows(result, [("x://a", 1, 3, "a", "", None, "block", "a", 1.0)])
+    assert result.columns == ["shape", "row", "host", "path", "rule", "verdict", "template", "bad_share"]
+    assert_same_rows(result, [("x://a", 3, "a", "", None, "block", "a", 1.0)])
     assert judged(spark, []).collect() == []
     with pytest.raises(ValueError, match="verdict"):
         UrlRule("deny", "net")
