@@ -24,7 +24,7 @@ from flockwise.operators.seeding import farthest_first, seed_centres
 from flockwise.runtime import working_set
 
 START_PASSES = 5
-# The least variance of a component in any direction, with the features scaled to unit deviation.
+# The least variance of a component in any direction, relative to that of the features within clusters.
 VARIANCE_FLOOR = 1e-9
 
 
@@ -62,26 +62,35 @@ def gaussian_mixture(
     """Fit ``k`` components until a pass raises the mean log-likelihood by less than ``tol``.
 
     A component can shrink onto a repeated point or a line, where the likelihood has no bound. Such a
-    fit is dropped for one with a component less, as is a fit worse than a single Gaussian. The
-    result then repeats a component, so that it always has ``k``.
+    fit is dropped, as is a fit worse than a single Gaussian. Another start is then tried, and after that
+    a component less. The result repeats a component in that case, so that it always has ``k``.
     """
     with working_set(fit_points(table, features, key), work_per_row=4) as (points, n_points):
         check_k(k, 1, n_points)
         units = np.array([deviation or 1.0 for deviation in Scaling.fit(points, features).deviations])
         seeds = farthest_first(points, features, k)
 
-        def fit(components: int) -> tuple[Mixture, float, bool]:
-            start = _from_kmeans(points, seed_centres(seeds[:components], features), units)
-            return _maximise(points, start, units, max_iter, tol)
-
-        single, least_likelihood, _ = fit(1)
-        for components in range(len(seeds), 1, -1):
-            mixture, likelihood, collapsed = fit(components)
-            if not collapsed and likelihood >= least_likelihood:
-                return mixture.padded_to(k)
+        def start_with(components: int) -> Mixture:
+            return _from_kmeans(points, seed_centres(seeds[:components], features), units)
+
+        single, least_likelihood, _ = _maximise(points, start_with(1), units, max_iter, tol)
+        for spread_out in map(start_with, range(len(seeds), 1, -1)):
+            # Beside the deviation that one wild value causes, a sound component would look collapsed.
+            within = np.minimum(units, np.sqrt(spread_out.covariances[0].diagonal()))
+            for start in (spread_out, _nested(spread_out, units)):
+                mixture, likelihood, collapsed = _maximise(points, start, within, max_iter, tol)
+                if not collapsed and likelihood >= least_likelihood:
+                    return mixture.padded_to(k)
     return single.padded_to(k)
 
 
+def _nested(start: Mixture, units: np.ndarray) -> Mixture:
+    """Ever wider components around the heaviest one. The widest takes all wild values, so none gets its own."""
+    k, core = len(start.weights), start.weights.argmax()
+    variances = np.geomspace(start.covariances[core].diagonal(), units**2, k)
+    return Mixture(start.features, np.full(k, 1 / k), start.means[[core] * k], np.array(list(map(np.diag, variances))))
+
+
 def _from_kmeans(points: DataFrame, seeds: Centres, units: np.ndarray) -> Mixture:
     """Spherical components of one common width on the centres of a short k-means fit."""
     sums = cluster_sums(points, fit_centres(points, seeds, START_PASSES).centres)
