@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from flockwise.functions.columns import column, columns
 from flockwise.llm.components import connected_components
 from flockwise.llm.prefix_groups import BLOCKS, LINKS, PAIRS, link_blocks, pack_blocks, pair_blocks
-from flockwise.llm.shingles import ordered_sets
+from flockwise.llm.shingles import ordered_sets, with_digests
 from flockwise.llm.steps import settled, with_group_values
 from flockwise.operators.joins import salted_join
 
@@ -41,12 +41,20 @@ def near_duplicate_classes(
     as one shingle if it has fewer. Shingles are compared by 64-bit hashes. Two documents are linked if
     their sets' Jaccard similarity is at least ``threshold``, which is tested in whole numbers.
 
-    Null and empty texts have no shingles and no links, and long texts are read whole. Ids are integers
-    that name one text each. Rows with a null id are left out, a repeated row is repeated in the
-    result, other columns are ignored, and an empty table gives an empty result.
+    Null and empty texts have no shingles and no links, and long texts are read whole. Ids are integers. Rows
+    that share one each keep their own ``n_shingles``, and are in one class with whatever any of them links to.
+    Rows with a null id are left out, a repeated row is repeated in the result, other columns are ignored,
+    and an empty table gives an empty result.
     """
-    sets, copies = _join(documents, id_col, text_col, width, threshold)
-    return sets.join(copies, "node", "left").select(
+    texts = _texts(documents, id_col, text_col)
+    repeated = _repeated_ids(texts)
+    sets, copies = _join(texts, repeated, width, threshold)
+    classes = sets.join(copies, "node", "left")
+    if repeated is not None:
+        version = F.struct("node", "digest").alias("version")
+        rows = with_digests(texts).select(version)
+        classes = salted_join(rows, classes.select(version, "node", "size", "component"), "version", "inner")
+    return classes.select(
         F.col("node").alias(id_col),
         F.col("size").alias("n_shingles"),
         F.coalesce("component", "node").alias("component_id"),
@@ -58,19 +66,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each of the ``near_duplicate_classes``.
 
-    A repeated row stays once. Rows with a null id or without words are linked with nothing and all stay.
+    Rows that share an id stay or go together. Of those that also share their text one stays, the same on every
+    run. Rows with a null id, and documents without words, are linked with nothing and stay.
     """
-    sets, copies = _join(documents, id_col, text_col, width, threshold)
-    repeated = sets.where("prefix IS NOT NULL").groupBy("node").count().where("count > 1")
-    fates = copies.join(repeated, "node", "full").select(
-        F.col("node").alias("id"), F.col("component").isNull().alias("stays_once")
-    )
-    fates = settled(fates, "fates")
-    rows = documents.select(column(id_col).alias("id"), F.struct(*columns(documents.columns)).alias("row"))
-    kept, once = rows.join(fates, "id", "left_anti"), fates.where("stays_once")
-    if not once.isEmpty():
-        kept = kept.union(rows.join(once, "id", "left_semi").dropDuplicates(["id"]))
-    return kept.select("row.*")
+    texts = _texts(documents, id_col, text_col)
+    repeated = _repeated_ids(texts)
+    _, copies = _join(texts, repeated, width, threshold)
+    rows = documents.select(*_node_and_text(id_col, text_col), F.struct(*columns(documents.columns)).alias("row"))
+    kept = rows.join(copies, "node", "left_anti")
+    return _once(kept, repeated, F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row.*")
 
 
 def similar_pairs(
@@ -80,21 +84,24 @@ def similar_pairs(
 
     Documents with equal sets are stood for by their smallest id: each of the others has one link, to that one.
     All links between different sets are listed, so a family of n near copies gives about n * n / 2 rows.
+    Repeated rows count once, and an id with several texts has the links of them all.
     """
-    ratio = _exact_threshold(threshold)
-    candidates = _sets(documents, id_col, text_col, width, ratio).where("prefix IS NOT NULL")
+    ratio, texts = _exact_threshold(threshold), _texts(documents, id_col, text_col)
+    repeated = _repeated_ids(texts)
+    candidates = _sets(_once(texts, repeated), width, ratio).where("prefix IS NOT NULL")
     # A set with a shingle of its own equals no other.
     own = F.when(F.size("prefix") + F.size("suffix") < F.col("size"), F.col("node"))
-    keyed = candidates.select("node", F.md5(F.to_json(F.struct(own, "prefix", "suffix"))).alias("content"))
-    stood_for = with_group_values(keyed, "content", "node", {"left": F.min("node")}).where("left != node")
-    copies = settled(stood_for.selectExpr("left", "node AS right", "1D AS similarity").distinct(), "copies")
-    distinct = candidates.join(copies.selectExpr("right AS node"), "node", "left_anti").dropDuplicates(["node"])
+    keyed = candidates.select("node", "digest", F.md5(F.to_json(F.struct(own, "prefix", "suffix"))).alias("content"))
+    stood_for = with_group_values(keyed, "content", "digest", {"left": F.min("node")}).where("left != node")
+    copies = settled(stood_for.drop("content"), "copies")
+    distinct = candidates.join(copies, ["node", "digest"], "left_anti")
 
-    blocks = settled(_blocks(distinct, None), "blocks")
+    blocks = _blocks(distinct, None)
     across = _pairs_across_classes(_postings(_groups(blocks), ratio))
     pairs = settled(across.union(blocks.select("block", "block")), "block-pairs")
     found = _loaded(pairs, blocks).mapInArrow(lambda batches: pair_blocks(batches, ratio), from_arrow_schema(PAIRS))
-    return found.union(copies)
+    links = found.union(copies.selectExpr("left", "node AS right", "1D AS similarity"))
+    return links if repeated is None else links.distinct()
 
 
 def _exact_threshold(threshold: float) -> Fraction:
@@ -103,34 +110,67 @@ def _exact_threshold(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
-def _sets(documents: DataFrame, id_col: str, text_col: str, width: int, threshold: Fraction) -> DataFrame:
+def _node_and_text(id_col: str, text_col: str) -> list[Column]:
+    return [column(id_col).cast("long").alias("node"), column(text_col).alias("text")]
+
+
+def _texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return documents.select(_node_and_text(id_col, text_col)).where("node IS NOT NULL")
+
+
+def _repeated_ids(texts: DataFrame) -> DataFrame | None:
+    """The nodes that have several rows, or None if there is none. Only the ids are read."""
+    repeated = texts.groupBy("node").count().where("count > 1").select("node")
+    return None if repeated.isEmpty() else settled(repeated, "repeated-ids")
+
+
+def _once(rows: DataFrame, repeated: DataFrame | None, *others: Column) -> DataFrame:
+    """One row per node and text, with these aggregates for its other columns. Only repeated ids are grouped."""
+    if repeated is None:
+        return rows
+    merged = rows.join(repeated, "node", "left_semi").groupBy("node", "text").agg(F.count("*"), *others)
+    return rows.join(repeated, "node", "left_anti").union(merged.select(rows.columns))
+
+
+def _sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     if width < 1:
         raise ValueError("the width must be positive")
-    texts = documents.select(column(id_col).cast("long").alias("node"), column(text_col).alias("text"))
-    return settled(ordered_sets(texts.where("node IS NOT NULL"), width, threshold), "shingle-sets")
+    return settled(ordered_sets(texts, width, threshold), "shingle-sets")
 
 
-def _join(
-    documents: DataFrame, id_col: str, text_col: str, width: int, similarity: float
-) -> tuple[DataFrame, DataFrame]:
-    """All sets, and ``(node, component)`` for those that are not the smallest of their class."""
+def _join(texts: DataFrame, repeated: DataFrame | None, width: int, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """The sets of all distinct rows, and ``(node, component)`` for nodes that are not the smallest of their class."""
     threshold = _exact_threshold(similarity)
-    sets = _sets(documents, id_col, text_col, width, threshold)
-    blocks = settled(_blocks(sets, threshold), "blocks")
+    sets = _sets(_once(texts, repeated), width, threshold)
+    blocks = _blocks(sets, threshold)
     groups = _groups(blocks)
     members = blocks.select(F.inline(F.arrays_zip("nodes", "labels")).alias("node", "component"))
+    # A label is used by one block only, and so is never hot, unless its id has several texts.
+    join = DataFrame.join if repeated is None else salted_join
 
+    merged = None
+    if repeated is not None:
+        merged = connected_components(members.join(repeated, "node", "left_semi").toDF("left", "right"))
     first_pairs = settled(_pairs_with_leaders(_postings(groups, threshold)), "block-pairs")
-    if not first_pairs.isEmpty():
-        merged = connected_components(_verified_links(first_pairs, blocks, threshold))
-        groups, members = _renamed(groups, merged), _renamed(members, merged)
-    remaining = _pairs_across_classes(_postings(groups, threshold)).join(first_pairs, ["left", "right"], "left_anti")
-    other_pairs = settled(remaining, "block-pairs")
-    if not other_pairs.isEmpty():
-        merged = connected_components(_verified_links(other_pairs, blocks, threshold))
-        # A class no longer ends at the border of a block, and may be of any size.
-        members = _renamed(members, merged, salted_join)
-    return sets, members.where("node != component")
+    merged = _merged_further(merged, first_pairs, blocks, threshold)
+    open_pairs = _pairs_across_classes(_postings(_renamed(groups, merged, join), threshold))
+    other_pairs = settled(open_pairs.join(first_pairs, ["left", "right"], "left_anti"), "block-pairs")
+    merged = _merged_further(merged, other_pairs, blocks, threshold)
+    copies = _renamed(members, merged, join).where("node != component")
+    return sets, settled(copies if repeated is None else copies.distinct(), "copies")
+
+
+def _merged_further(
+    merged: DataFrame | None, pairs: DataFrame, blocks: DataFrame, threshold: Fraction
+) -> DataFrame | None:
+    """Verify block pairs, and add their links to the classes of labels that have been ``merged`` so far, if any.
+
+    Links name the labels as the blocks store them, so earlier merges count as links too.
+    """
+    if pairs.isEmpty():
+        return merged
+    links = _verified_links(pairs, blocks, threshold)
+    return connected_components(links if merged is None else links.union(merged))
 
 
 def _blocks(sets: DataFrame, threshold: Fraction | None) -> DataFrame:
@@ -138,7 +178,8 @@ def _blocks(sets: DataFrame, threshold: Fraction | None) -> DataFrame:
     anchored = sets.where("prefix IS NOT NULL").withColumn("anchor", F.array_min(F.concat("prefix", "suffix")))
     order = ["anchor", "size", F.xxhash64("prefix"), "node"]
     ordered = anchored.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.mapInArrow(lambda batches: pack_blocks(batches, threshold), from_arrow_schema(BLOCKS))
+    packed = ordered.mapInArrow(lambda batches: pack_blocks(batches, threshold), from_arrow_schema(BLOCKS))
+    return settled(packed.withColumn("block", F.monotonically_increasing_id()), "blocks")
 
 
 def _groups(blocks: DataFrame) -> DataFrame:
@@ -213,7 +254,9 @@ def _loaded(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
     return loaded.select(F.col("left_groups").alias("left"), F.col("right_groups").alias("right"))
 
 
-def _renamed(table: DataFrame, merged: DataFrame, join: Callable[..., DataFrame] = DataFrame.join) -> DataFrame:
+def _renamed(table: DataFrame, merged: DataFrame | None, join: Callable[..., DataFrame]) -> DataFrame:
     """Replace each ``component`` by the one that it has been merged into."""
+    if merged is None:
+        return table
     joined = join(table, merged.toDF("component", "merged_into"), "component", "left")
     return joined.withColumn("component", F.coalesce("merged_into", "component")).drop("merged_into")

@@ -24,7 +24,7 @@ BLOCK_SHINGLES = 1 << 17
 
 IDS = pa.list_(pa.int64())
 GROUP = pa.struct({"size": pa.int64(), "prefix": IDS, "labels": IDS, "suffixes": pa.list_(IDS)})
-BLOCKS = pa.schema({"block": pa.int64(), "nodes": IDS, "labels": IDS, "groups": pa.list_(GROUP)})
+BLOCKS = pa.schema({"nodes": IDS, "labels": IDS, "groups": pa.list_(GROUP)})
 LINKS = pa.schema({"left": pa.int64(), "right": pa.int64()})
 PAIRS = LINKS.append(pa.field("similarity", pa.float64()))
 
@@ -186,7 +186,7 @@ def _block_row(groups: list[Group], classes: Classes) -> dict:
     for group in groups:
         members = {(classes.root(node), suffix.tobytes()): suffix for node, suffix in zip(group.labels, group.suffixes)}
         stored.append(vars(Group(group.size, group.prefix, [label for label, _ in members], list(members.values()))))
-    return {"block": min(nodes), "nodes": nodes, "labels": [classes.root(node) for node in nodes], "groups": stored}
+    return {"nodes": nodes, "labels": [classes.root(node) for node in nodes], "groups": stored}
 
 
 def _read_groups(groups: pa.StructArray) -> list[Group]:

@@ -27,9 +27,8 @@ from flockwise.runtime import task_count
 # one key pool their counts, which changes their place in the order but never a result.
 TAIL_BITS = np.uint64(32)
 COUNTS = pa.schema({"chunk": pa.int64(), "bucket": pa.int64(), "tails": pa.binary(), "counts": pa.binary()})
-SETS = pa.schema(
-    {"node": pa.int64(), "size": pa.int64(), "prefix": pa.list_(pa.int64()), "suffix": pa.list_(pa.int64())}
-)
+HASHES = pa.list_(pa.int64())
+SETS = pa.schema({"node": pa.int64(), "digest": pa.int64(), "size": pa.int64(), "prefix": HASHES, "suffix": HASHES})
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -51,8 +50,13 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [_distinct(hashes[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
 
 
+def with_digests(texts: DataFrame) -> DataFrame:
+    """Add a ``digest`` to ``(node, text)``, which tells a node's texts apart and spreads a text's copies."""
+    return texts.withColumn("digest", F.xxhash64("node", "text"))
+
+
 def ordered_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Turn ``(node, text)`` into ``(node, size, prefix, suffix)``, one row for each.
+    """Turn distinct rows ``(node, text)`` into ``(node, digest, size, prefix, suffix)``, one row for each.
 
     Two sets that are at least ``threshold`` alike share a shingle of their prefixes. Shingles that no
     other text has are left out of both parts, since they match nothing. A text whose prefix would
@@ -70,9 +74,9 @@ def ordered_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame
         sizes = [len(hashes) for hashes in sets]
         counts = np.split(_look_up(_keys(np.concatenate(sets), parts), replies), offsets_of(sizes)[1:-1])
         prefixes, suffixes = zip(*(_cut(hashes, found, threshold) for hashes, found in zip(sets, counts)))
-        return pa.table([chunk["node"], sizes, prefixes, suffixes], schema=SETS)
+        return pa.table([chunk["node"], chunk["digest"], sizes, prefixes, suffixes], schema=SETS)
 
-    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("node", "text"), F.lit(parts))).groupBy("chunk")
+    chunks = with_digests(texts).withColumn("chunk", F.pmod("digest", F.lit(parts))).groupBy("chunk")
     packed = from_arrow_schema(COUNTS)
     shared = chunks.applyInArrow(count_chunk, packed).groupBy("bucket").applyInArrow(_total_counts, packed)
     return chunks.cogroup(shared.groupBy("chunk")).applyInArrow(order_chunk, from_arrow_schema(SETS))

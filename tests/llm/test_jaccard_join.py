@@ -64,6 +64,16 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch, width, p
     assert_same_rows(near_duplicate_classes(corpus(spark, texts), width=width, threshold=percent / 100), expected)
 
 
+def test_links_that_the_leaders_miss_extend_the_classes_found_before(spark, monkeypatch):
+    monkeypatch.setattr(prefix_groups, "BLOCK_SETS", 3)
+    with_leaders = jaccard_join._pairs_with_leaders
+    monkeypatch.setattr(
+        jaccard_join, "_pairs_with_leaders", lambda postings: with_leaders(postings).where("hash(left, right) % 5 = 0")
+    )
+    texts = drifting_copies(14, 200)
+    assert_same_rows(near_duplicate_classes(corpus(spark, texts)), classes_from_all_pairs(texts))
+
+
 def test_every_link_between_different_sets_is_listed_and_copies_hang_on_their_first(spark, monkeypatch):
     monkeypatch.setattr(prefix_groups, "BLOCK_SETS", 7)
     texts = [*drifting_copies(12, 300), None, ""]
@@ -141,3 +151,35 @@ def test_components_of_a_long_path_a_hub_and_repeated_links(spark):
     links = [*zip(path, path[1:]), *[(150, leaf) for leaf in range(60, 150)], (151, 152), (152, 151), (153, 153)]
     expected = [(node, label) for node, label in enumerate(smallest_reachable(154, links)) if node != label]
     assert_same_rows(connected_components(local_table(spark, links, "left long, right long")), expected)
+
+
+def test_repeated_rows_are_not_multiplied_and_hide_no_links(spark, monkeypatch):
+    monkeypatch.setattr(prefix_groups, "BLOCK_SETS", 3)
+    texts = drifting_copies(13, 200)
+    table = corpus(spark, texts)
+    assert_same_rows(near_duplicate_classes(table.union(table)), classes_from_all_pairs(texts) * 2)
+
+
+def test_an_id_with_several_texts_has_the_links_of_them_all(spark, monkeypatch):
+    monkeypatch.setattr(prefix_groups, "BLOCK_SETS", 2)
+    first, second, third, lone = (" ".join(invented_words(seed, 10 + seed)) for seed in (20, 21, 22, 23))
+    kept = [(1, first), (1, lone), (1, None), (4, third)]
+    rows = [*kept, (5, first), (5, second), (2, second), (3, f"{second} more"), (6, third), (6, third), (1, lone)]
+    table = local_table(spark, rows, "doc_id long, text string")
+    classes = [(node, len(shingles(text, 5)), 4 if text == third else 1) for node, text in rows]
+    assert_same_rows(near_duplicate_classes(table), classes)
+    assert_same_rows(drop_near_duplicates(table), kept)
+    assert_same_rows(similar_pairs(table), [(1, 5, 1.0), (2, 5, 1.0), (2, 3, 27 / 28), (4, 6, 1.0)])
+
+
+def test_a_much_repeated_row_is_shingled_once(spark, monkeypatch):
+    shingled = []
+
+    def counted(texts, *arguments):
+        shingled.append(texts.count())
+        return ordered_sets(texts, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "ordered_sets", counted)
+    table = spark.range(30_000).selectExpr("least(id, 9) AS doc_id", "concat('text ', least(id, 9)) AS text")
+    assert_same_rows(drop_near_duplicates(table), table.distinct())
+    assert shingled == [10]
