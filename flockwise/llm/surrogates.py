@@ -57,10 +57,12 @@ def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id"
         F.first("names", ignorenulls=True).alias("names"),
         F.sort_array(F.collect_set(F.struct("place", "kind", spelled.alias("surrogate")))).alias("edits"),
     )
+    # Written edits have a known size, so Spark shuffles no texts where the edits are few.
+    edits = settled(edits, "edits")
     rewritten = F.when(F.col("edits").isNull(), text).otherwise(_apply(text, F.col("names"), F.col("edits")))
     replaced = F.filter("edits", lambda edit: edit["kind"].isNotNull())
     entities = F.coalesce(F.transform(replaced, lambda edit: edit.dropFields("place")), F.array())
-    return rows.join(edits, "document", "left").select(
+    return salted_join(rows, edits, "document", "left").select(
         *[(rewritten if name == text_col else F.col("row")[name]).alias(name) for name in others],
         entities.alias("entities"),
     )
