@@ -22,7 +22,7 @@ HOT_SHARE = 1e-5
 def salted_join(
     facts: DataFrame, details: DataFrame, key: str, how: str, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """Join ``facts`` to ``details``, which has one row per key. ``how`` is inner, left or left_semi.
+    """Join ``facts`` to ``details``, which has one row per key. ``how`` is inner, left, left_semi or left_anti.
 
     A sample of the key column finds the hot keys, null among them. Their rows are spread over
     several salts, and only their ``details`` rows are repeated. The sample decides where rows are

@@ -44,6 +44,15 @@ def test_a_hot_key_that_lies_in_one_partition_is_spread_too(spark):
         assert salted.count() == 10_000 and largest_partition_share(salted) < 0.3
 
 
+def test_an_anti_join_spreads_the_null_keys_that_it_keeps(spark):
+    facts = spark.range(0, 6000, 1, 2).selectExpr("CASE id % 6 WHEN 0 THEN id WHEN 1 THEN 12 END AS key", "id")
+    details = spark.range(0, 6000, 12).toDF("key")
+    salted = salted_join(facts, details, "key", "left_anti", rows_per_salt=150)
+    plain = facts.join(details, "key", "left_anti")
+    assert_same_rows(salted, plain)
+    assert largest_partition_share(salted) < 0.3 < 0.6 < largest_partition_share(plain)
+
+
 def test_previous_keys_are_found_across_the_slices_of_a_hot_group(spark):
     table = spark.range(0, 900, 1, 3).selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS owner")
     assert_same_rows(previous_keys(table, "owner", "id"), [(key, key - 3) for key in range(3, 900, 3)])
