@@ -49,7 +49,7 @@ def near_duplicate_classes(
     texts = _texts(documents, id_col, text_col)
     repeated = _repeated_ids(texts)
     sets, copies = _join(texts, repeated, width, threshold)
-    classes = sets.join(copies, "node", "left")
+    classes = _join_by_node(repeated)(sets.select("node", "digest", "size"), copies, "node", "left")
     if repeated is not None:
         version = F.struct("node", "digest").alias("version")
         rows = with_digests(texts).select(version)
@@ -73,7 +73,7 @@ def drop_near_duplicates(
     repeated = _repeated_ids(texts)
     _, copies = _join(texts, repeated, width, threshold)
     rows = documents.select(*_node_and_text(id_col, text_col), F.struct(*columns(documents.columns)).alias("row"))
-    kept = rows.join(copies, "node", "left_anti")
+    kept = salted_join(rows, copies, "node", "left_anti")
     return _once(kept, repeated, F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row.*")
 
 
@@ -124,12 +124,17 @@ def _repeated_ids(texts: DataFrame) -> DataFrame | None:
     return None if repeated.isEmpty() else settled(repeated, "repeated-ids")
 
 
+def _join_by_node(repeated: DataFrame | None) -> Callable[..., DataFrame]:
+    """A node has one set, and labels the members of one block at most. So it can be hot only if ids are repeated."""
+    return DataFrame.join if repeated is None else salted_join
+
+
 def _once(rows: DataFrame, repeated: DataFrame | None, *others: Column) -> DataFrame:
     """One row per node and text, with these aggregates for its other columns. Only repeated ids are grouped."""
     if repeated is None:
         return rows
-    merged = rows.join(repeated, "node", "left_semi").groupBy("node", "text").agg(F.count("*"), *others)
-    return rows.join(repeated, "node", "left_anti").union(merged.select(rows.columns))
+    merged = salted_join(rows, repeated, "node", "left_semi").groupBy("node", "text").agg(F.count("*"), *others)
+    return salted_join(rows, repeated, "node", "left_anti").union(merged.select(rows.columns))
 
 
 def _sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -145,12 +150,10 @@ def _join(texts: DataFrame, repeated: DataFrame | None, width: int, similarity:
     blocks = _blocks(sets, threshold)
     groups = _groups(blocks)
     members = blocks.select(F.inline(F.arrays_zip("nodes", "labels")).alias("node", "component"))
-    # A label is used by one block only, and so is never hot, unless its id has several texts.
-    join = DataFrame.join if repeated is None else salted_join
 
-    merged = None
+    join, merged = _join_by_node(repeated), None
     if repeated is not None:
-        merged = connected_components(members.join(repeated, "node", "left_semi").toDF("left", "right"))
+        merged = connected_components(join(members, repeated, "node", "left_semi").toDF("left", "right"))
     first_pairs = settled(_pairs_with_leaders(_postings(groups, threshold)), "block-pairs")
     merged = _merged_further(merged, first_pairs, blocks, threshold)
     open_pairs = _pairs_across_classes(_postings(_renamed(groups, merged, join), threshold))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from flockwise.functions.columns import column, columns
 from flockwise.llm.quality_signals import measure_texts
 from flockwise.llm.steps import settled
+from flockwise.operators.joins import salted_join
 from flockwise.runtime import collect_at_most
 
 NEVER = "false"
@@ -164,7 +165,8 @@ def drop_low_quality(
     key = F.struct(column(id_col).alias("id"), F.xxhash64(column(text_col)).alias("digest")).alias("key")
     verdicts = judge_quality(documents.select(key, column(text_col).alias("text")), "text", rules, min_probability)
     rows = documents.select(key, F.struct(*columns(documents.columns)).alias("row"))
-    return rows.join(verdicts.where("NOT kept").select("key"), "key", "left_anti").select("row.*")
+    rejected = verdicts.where("NOT kept").select("key").distinct()
+    return salted_join(rows, rejected, "key", "left_anti").select("row.*")
 
 
 def _likelihood_ratios(on_bad: np.ndarray, on_good: np.ndarray) -> np.ndarray:
