@@ -14,18 +14,23 @@ from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from flockwise.functions.columns import column
 from flockwise.llm.batches import SLICE_BYTES
+from flockwise.llm.steps import settled
+from flockwise.operators.joins import salted_join
+from flockwise.operators.ordering import number_rows
 
 # Characters for private use, which no template treats specially.
 PROBE_START, PROBE_END = "\ue000", "\ue001"
+# Spark samples sort keys to cut ranges, so a key holds only so many characters of a text, and then its hash.
+KEY_CHARS = 64
 RESULTS = """
-    section long, part long, n_turns long, formatted string, rewrites_history boolean,
+    part long, n_turns long, formatted string, rewrites_history boolean,
     spans array<struct<role: string, start: long, end: long, text_start: long, text_end: long, in_loss: boolean>>
 """
 
@@ -96,19 +101,22 @@ def format_conversations(
     role_col: str = "role",
     text_col: str = "text",
 ) -> DataFrame:
-    """Turn one row per turn into ``(id_col, section, part, n_turns, formatted, rewrites_history, spans)``.
+    """Turn one row per turn into ``(id_col, part, n_turns, formatted, rewrites_history, spans)``.
 
     ``escape`` is applied to every text before ``render`` sees it. The loss mask is the text spans with
     ``in_loss``, which are those of ``loss_roles``.
 
-    A conversation is normally one row. Each further ``part_turns`` turn numbers start a new ``section``,
-    which another task may render, and within a section each further ``part_turns`` rows start a new ``part``.
-    Parts are rendered as conversations of their own. So the work stays linear, and no turn is lost.
+    A conversation of up to ``part_turns`` turns is one row, with ``part`` 0. A longer one is cut after every
+    ``part_turns`` turns. Its parts go to different tasks, and are rendered as conversations of their own. So
+    the work stays linear, and no turn is lost.
 
-    Null roles and texts are empty, and long texts stay whole. Null turn numbers come last in section 0.
-    Ties are ordered by role and text, and repeated rows are repeated turns. Rows with a null id form one
+    ``turn_col`` may be of any type that sorts, such as a timestamp, and its nulls come last. Null roles and
+    texts are empty, and long texts stay whole. Ties are ordered by role, then by the text's first ``KEY_CHARS``
+    characters, then by a hash of all of it. Repeated rows are repeated turns, and rows with a null id form one
     conversation. Other columns are ignored, and an empty table gives an empty result.
     """
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
     schema = StructType([StructField(id_col, turns.schema[id_col].dataType), *StructType.fromDDL(RESULTS)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -122,8 +130,8 @@ def format_conversations(
 
     def format_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for (conversation, section), part, said in _parts(batches, part_turns):
-            rows.append({id_col: conversation, "section": section, "part": part, **format_part(said)})
+        for (conversation, part), said in _parts(batches):
+            rows.append({id_col: conversation, "part": part, **format_part(said)})
             size += len(rows[-1]["formatted"])
             if size >= SLICE_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
@@ -131,19 +139,37 @@ def format_conversations(
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     prepared = turns.select(
-        column(id_col).alias("id"),
-        column(turn_col).cast("long").alias("turn"),
+        # Inside a struct, a null id joins like any other.
+        F.struct(column(id_col).alias("id")).alias("conversation"),
+        column(turn_col).alias("turn"),
         F.coalesce(column(role_col), F.lit("")).alias("role"),
         F.coalesce(column(text_col), F.lit("")).alias("text"),
-    ).withColumn("section", F.expr(f"coalesce(turn, 0) div {int(part_turns)}"))
-    order = ["id", "section", F.asc_nulls_last("turn"), "role", "text"]
-    return prepared.repartition("id", "section").sortWithinPartitions(*order).mapInArrow(format_partition, schema)
+    )
+    parts = _with_parts(prepared, part_turns).select("conversation.id", "part", "turn", "role", "text")
+    in_order = parts.repartition("id", "part").sortWithinPartitions("id", "part", *_turn_order())
+    return in_order.drop("turn").mapInArrow(format_partition, schema)
 
 
-def _parts(batches: Iterable[pa.RecordBatch], part_turns: int) -> Iterator[tuple[tuple, int, list[Turn]]]:
-    """Sorted rows as ``((id, section), part, turns)``. Only one part is held at a time."""
-    names = ("id", "section", "role", "text")
+def _turn_order() -> list[Column]:
+    return [F.isnull("turn"), F.col("turn"), F.col("role"), F.substring("text", 1, KEY_CHARS), F.xxhash64("text")]
+
+
+def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add each turn's ``part``. Only long conversations need their turns numbered, which many tasks share."""
+    first_part = F.lit(0).cast("long")
+    too_long = turns.groupBy("conversation").count().where(F.col("count") > part_turns).select("conversation")
+    if too_long.isEmpty():
+        return turns.withColumn("part", first_part)
+    listed = settled(too_long, "long-conversations")
+    short, long = (salted_join(turns, listed, "conversation", how) for how in ("left_anti", "left_semi"))
+    numbered = number_rows(long.withColumn("order", F.struct(*_turn_order())), "conversation", ["order"], "number")
+    cut = numbered.select(*turns.columns, F.expr(f"(number - 1) div {int(part_turns)}").alias("part"))
+    return short.withColumn("part", first_part).unionByName(cut)
+
+
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, list[Turn]]]:
+    """Sorted rows as ``((id, part), turns)``. Only one part is held at a time."""
+    names = ("id", "part", "role", "text")
     rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in names)))
-    for key, section in groupby(rows, lambda row: row[:2]):
-        for part, numbered in groupby(enumerate(section), lambda pair: pair[0] // part_turns):
-            yield key, part, [Turn(*row[2:]) for _, row in numbered]
+    for key, part in groupby(rows, lambda row: row[:2]):
+        yield key, [Turn(*row[2:]) for row in part]

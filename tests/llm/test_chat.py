@@ -1,7 +1,9 @@
 """All chat turns are made up for the tests."""
 
 import re
+from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -9,6 +11,7 @@ from flockwise.llm import Turn, format_conversations
 from flockwise.llm.chat import PROBE_END, PROBE_START, locate_turns
 from flockwise.llm.chat_template import escape, read_back, render, unescape
 from flockwise.runtime import local_table
+from tests.support import session_settings
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 FRAGMENTS = ["\\", "#", "### ", "Assistant", ":", " ", "</turn>", "<", "/turn>", "\n", "é", PROBE_START + PROBE_END]
@@ -63,7 +66,7 @@ def test_odd_rows_have_a_defined_order_and_only_assistant_texts_are_in_the_loss(
     long = "word " * 300_000
     rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "assistant", long), (1, -1, None, None)]
     rows += [(None, 0, "assistant", "##"), (None, 0, "assistant", "##")]
-    table = local_table(spark, rows, SCHEMA).selectExpr("*", "1 AS section", "2 AS formatted")
+    table = local_table(spark, rows, SCHEMA).selectExpr("*", "1 AS part", "2 AS formatted")
     found = {row.conv_id: row for row in format_conversations(table, render, escape).collect()}
     assert read_back(found[1].formatted) == [("", ""), ("assistant", long), ("user", "b"), ("user", "last")]
     for row, expected in ((found[1], [long]), (found[None], [r"#\#"] * 2)):
@@ -74,6 +77,27 @@ def test_odd_rows_have_a_defined_order_and_only_assistant_texts_are_in_the_loss(
 def test_a_huge_conversation_is_cut_into_bounded_parts_that_lose_nothing(spark):
     numbers = [*range(95), *[95] * 25]
     table = local_table(spark, [(7, turn, "user", str(turn)) for turn in numbers], SCHEMA)
-    parts = format_conversations(table, render, escape, part_turns=10).orderBy("section", "part").collect()
+    parts = format_conversations(table, render, escape, part_turns=10).orderBy("part").collect()
     assert [part.n_turns for part in parts] == [10] * 12
     assert [int(turn.text) for part in parts for turn in read_back(part.formatted)] == numbers
+
+
+@pytest.mark.parametrize("turn", ["id * 1000", "id + 510", "id / 8", "timestamp_seconds(id * 3600)"])
+def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark, turn):
+    table = spark.range(4).selectExpr("1 AS conv_id", f"{turn} AS turn", "'user' AS role", "string(9 - id) AS text")
+    [row] = format_conversations(table, render, escape).collect()
+    assert (row.part, [said.text for said in read_back(row.formatted)]) == (0, ["9", "8", "7", "6"])
+
+
+def test_a_huge_conversation_without_id_or_turn_numbers_is_rendered_by_several_tasks(spark):
+    table = spark.range(0, 4010, 1, 4).selectExpr(
+        "if(id < 4000, NULL, id) AS conv_id", "int(NULL) AS turn", "'user' AS role", "string(id % 2) AS text"
+    )
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        formatted = format_conversations(table, render, escape, part_turns=16)
+        rows = formatted.selectExpr("*", "spark_partition_id() AS task").collect()
+    huge = sorted((row for row in rows if row.conv_id is None), key=lambda row: row.part)
+    assert [(row.part, row.n_turns) for row in huge] == [(part, 16) for part in range(250)]
+    assert [said.text for row in huge for said in read_back(row.formatted)] == ["0"] * 2000 + ["1"] * 2000
+    assert max(Counter(row.task for row in huge).values()) < 0.3 * len(huge)
+    assert [(row.part, row.n_turns) for row in rows if row.conv_id is not None] == [(0, 1)] * 10
