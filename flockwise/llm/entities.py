@@ -11,12 +11,15 @@ GIVEN_NAME, FAMILY_NAME = "given_name", "family_name"
 WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 # An ordinary word before a space starts no mention of any of the kinds. Passing over it spares trying each.
 ORDINARY_WORD = r"\p{Lu}?+\p{Ll}*+[.,]?+\s(?![=:])"
-CAPITALISED = r"\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
+CAPITALISED = r"(?:[OD]['’])?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
+INITIALS = r"(?:\p{Lu}\. ?){0,3}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 HEXTET = "[0-9a-fA-F]{1,4}+"
 SECRET_LABEL = "(?i:passw(?:or)?d|pwd|secret|token|(?:api|access)[_-]?key)"
 # A colon is also plain punctuation, so it assigns only a value that is quoted or has a digit.
 ASSIGNMENT = r"""(?:=|:(?= ?(?:["']|[^\s"']{0,64}\d)))"""
+# What follows BEGIN and END in the lines that enclose a private key in PEM format.
+KEY_FENCE = " [A-Z ]{0,12}PRIVATE KEY-----"
 # International calling codes: those of one digit, those of two, and the rest, which have three.
 CALLING_CODE = r"\+(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # How the numbers of the card schemes start, and how long they are.
@@ -27,6 +30,10 @@ CARD_ISSUER = (
 
 # Forms of address in English, German, French and Spanish.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
+# Small words that may stand before a family name.
+PARTICLES = ["da", "de", "de la", "del", "di", "du", "van", "van den", "van der", "von", "von der"]
+# Words that end the name of a street in English.
+STREET_WORDS = "Avenue Boulevard Drive Lane Road Street".split()
 # Common given names by script and by the gender that they are usually given to.
 GIVEN_NAMES = {
     ("latin", "female"): """
@@ -74,10 +81,14 @@ KINDS = (
     ),
     Kind("email", body=r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"),
     Kind("access_key", lead="AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-", body="[A-Za-z0-9]{16,}"),
+    Kind("web_token", lead="eyJ", body=r"[\w-]{8,2048}+\.[\w-]{8,}+\.[\w-]{8,}+"),
+    Kind("private_key", lead=f"-----BEGIN{KEY_FENCE}", body=rf"[A-Za-z0-9+/=\s]{{16,}}+-----END{KEY_FENCE}"),
     Kind("iban", body=rf"[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{0,2}}\d)?{WORD_END}", grouped=True),
     Kind("card", body=rf"\d{{4}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{5}}){WORD_END}", grouped=True),
     Kind("ip_address", body=rf"(?=\d)(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"),
     Kind("ipv6_address", body=rf"(?:{HEXTET}:){{2,7}}(?:(?::{HEXTET}){{1,5}}|(?:{HEXTET}:){{5}}{HEXTET}){WORD_END}"),
+    Kind("mac_address", body=rf"(?:[0-9a-fA-F]{{2}}:){{5}}[0-9a-fA-F]{{2}}{WORD_END}"),
+    Kind("street_address", body=rf"[1-9]\d{{0,4}}+ (?:{CAPITALISED} ){{1,3}}(?:{'|'.join(STREET_WORDS)}){WORD_END}"),
     Kind("social_security_number", body=r"\d{3}-\d\d-\d{4}(?!-?\d)", grouped=True),
     Kind("phone", lead=r"\+1[ .-]?|", body=r"(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}(?!\d)", grouped=True),
     Kind("phone", lead=f"{CALLING_CODE}[ .-]?", body=r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}(?!\d)", grouped=True),
@@ -85,20 +96,26 @@ KINDS = (
 
 
 def names_in(text: Column) -> Column:
-    """The parts of all names that a text introduces: a known given name or a title, and a capitalised word.
+    """The parts of all names that a text introduces: known given names or titles, and one or two capitalised words.
 
-    A given name alone is too often an ordinary word to count.
+    A given name alone is too often an ordinary word to count. Titles, initials and ``PARTICLES`` are no parts.
+    The order is descending, which puts a double name before its own first half.
     """
-    given, title = "|".join(ALL_GIVEN_NAMES), "|".join(TITLES)
-    full_name = rf"(?=\p{{Lu}}){WORD_START}(?=\p{{L}}++\.? \p{{Lu}})(?:(?:{given}|(?:{title})\.?) ){{1,4}}{CAPITALISED}"
-    introduced = F.array_join(F.regexp_extract_all(text, F.lit(full_name + WORD_END), 0), " ")
-    return F.array_except(F.split(introduced, r"\.? "), F.lit(["", *TITLES]))
+    given, title, particle = "|".join(ALL_GIVEN_NAMES), "|".join(TITLES), f"(?:(?:{'|'.join(PARTICLES)}) )?"
+    # Looking for the second capital first spares trying every given name at the start of every sentence.
+    start = rf"(?=\p{{Lu}}){WORD_START}(?=\p{{L}}++\.? {particle}\p{{Lu}})"
+    word = f"(?!(?:{title}){WORD_END}){CAPITALISED}{WORD_END}"
+    full_name = rf"{start}(?:(?:{given}|(?:{title})\.?) ){{1,4}}{INITIALS}{particle}{word}"
+    further_word = f"(?: {INITIALS}(?!(?:{given}) \\p{{Lu}}){word})?"
+    introduced = F.array_join(F.regexp_extract_all(text, F.lit(full_name + further_word), 0), " ")
+    return F.sort_array(F.array_except(F.regexp_extract_all(introduced, F.lit(CAPITALISED), 0), F.lit(TITLES)), False)
 
 
 def mention_pattern(names: Column) -> Column:
     """The regular expression for all mentions in a text that introduces these names."""
     fixed = "|".join(kind.pattern for kind in KINDS)
-    named = F.when(F.size(names) > 0, F.concat(F.lit("|(?:"), F.array_join(names, "|"), F.lit(f"){WORD_END}")))
+    any_name = F.concat(F.lit(r"|(?=\p{Lu})(?:"), F.array_join(names, "|"), F.lit(f"){WORD_END}"))
+    named = F.when(F.size(names) > 0, any_name)
     return F.concat_ws("", F.lit(f"{WORD_START}(?:(?!{ORDINARY_WORD})(?:{fixed})"), named, F.lit(")"))
 
 

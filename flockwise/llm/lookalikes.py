@@ -31,8 +31,14 @@ ALPHABETS = {
 # Endings of Slavic and Greek family names that tell the bearer's gender.
 GENDERED_ENDING = "(?:[оеё]ва?|ина?|ск(?:ий|ая)|[oe]va|ová|[oe]v|sk[aiy]|ος|ης|ας|ου)$"
 # The parts at the start and at the end of a value that are not drawn character by character.
-HEADS = {"card": CARD_ISSUER, "iban": "^.{4}", "phone": "^.", "social_security_number": "^."}
-TAILS = {"card": ".$", "email": r"\.[^.]+$", FAMILY_NAME: f"(?<=..){GENDERED_ENDING}"}
+HEADS = {"card": CARD_ISSUER, "iban": "^.{4}", "phone": "^.", "social_security_number": "^.", "street_address": "^."}
+TAILS = {
+    "card": ".$",
+    "email": r"\.[^.]+$",
+    "private_key": "-----END.*",
+    "street_address": r" \S+$",
+    FAMILY_NAME: f"(?<=..){GENDERED_ENDING}",
+}
 LAYOUT_CHARACTER = "[^A-Z0-9]"
 
 
@@ -79,7 +85,7 @@ def _completed(kind: Column, head: Column, drawn: Column, tail: Column, seed: Co
     """Put a value together. Most kinds keep their head and tail, but numbers have to obey their rules."""
 
     def led_by(digits: str) -> Column:
-        return F.concat(F.when(head == "0", head).otherwise(_pick(F.lit(digits), seed, F.lit(-1))), drawn)
+        return F.concat(F.when(head == "0", head).otherwise(_pick(F.lit(digits), seed, F.lit(-1))), drawn, tail)
 
     country = F.substring(head, 1, 2)
     octets = [1 + _number(seed, F.lit(place)) % top for place, top in enumerate((223, 254, 254, 254))]
@@ -89,6 +95,7 @@ def _completed(kind: Column, head: Column, drawn: Column, tail: Column, seed: Co
         "ip_address": F.concat_ws(".", *[octet.cast("string") for octet in octets]),
         "social_security_number": led_by("1234578"),
         "phone": led_by("23456789"),
+        "street_address": led_by("123456789"),
     }
     return _by_kind(kind, numbers, F.concat(head, drawn, tail))
 
