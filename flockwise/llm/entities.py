@@ -93,6 +93,22 @@ KINDS = (
     Kind("phone", lead=r"\+1[ .-]?|", body=r"(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}(?!\d)", grouped=True),
     Kind("phone", lead=f"{CALLING_CODE}[ .-]?", body=r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}(?!\d)", grouped=True),
 )
+ANY_KIND = f"(?!{ORDINARY_WORD})(?:{'|'.join(kind.pattern for kind in KINDS)})"
+
+GIVEN, TITLE, PARTICLE = (f"(?:{'|'.join(words)})" for words in (ALL_GIVEN_NAMES, TITLES, PARTICLES))
+NAME_WORD = f"(?!{TITLE}{WORD_END}){CAPITALISED}{WORD_END}"
+FULL_NAME = (
+    # Looking for the second capital first spares trying every given name at the start of every sentence.
+    rf"(?=\p{{Lu}}\p{{L}}*+\.? (?:{PARTICLE} )?\p{{Lu}})"
+    rf"(?:(?:{GIVEN}|{TITLE}\.?) ){{1,4}}{INITIALS}(?:{PARTICLE} )?{NAME_WORD}"
+    rf"(?: {INITIALS}(?!{GIVEN} \p{{Lu}}){NAME_WORD})?"
+)
+
+
+def has_mentions(text: Column) -> Column:
+    """Whether ``mention_pattern`` finds anything, by one search that stops at its first match. False for null."""
+    # Matching the character before a word is much faster than looking behind at every place.
+    return F.concat_ws("", F.lit(" "), text).rlike(rf"[^\p{{L}}\p{{N}}](?:{ANY_KIND}|{FULL_NAME})")
 
 
 def names_in(text: Column) -> Column:
@@ -101,22 +117,15 @@ def names_in(text: Column) -> Column:
     A given name alone is too often an ordinary word to count. Titles, initials and ``PARTICLES`` are no parts.
     The order is descending, which puts a double name before its own first half.
     """
-    given, title, particle = "|".join(ALL_GIVEN_NAMES), "|".join(TITLES), f"(?:(?:{'|'.join(PARTICLES)}) )?"
-    # Looking for the second capital first spares trying every given name at the start of every sentence.
-    start = rf"(?=\p{{Lu}}){WORD_START}(?=\p{{L}}++\.? {particle}\p{{Lu}})"
-    word = f"(?!(?:{title}){WORD_END}){CAPITALISED}{WORD_END}"
-    full_name = rf"{start}(?:(?:{given}|(?:{title})\.?) ){{1,4}}{INITIALS}{particle}{word}"
-    further_word = f"(?: {INITIALS}(?!(?:{given}) \\p{{Lu}}){word})?"
-    introduced = F.array_join(F.regexp_extract_all(text, F.lit(full_name + further_word), 0), " ")
-    return F.sort_array(F.array_except(F.regexp_extract_all(introduced, F.lit(CAPITALISED), 0), F.lit(TITLES)), False)
+    introduced = F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}){WORD_START}{FULL_NAME}"), 0)
+    parts = F.regexp_extract_all(F.array_join(introduced, " "), F.lit(CAPITALISED), 0)
+    return F.sort_array(F.array_except(parts, F.lit(TITLES)), asc=False)
 
 
 def mention_pattern(names: Column) -> Column:
     """The regular expression for all mentions in a text that introduces these names."""
-    fixed = "|".join(kind.pattern for kind in KINDS)
     any_name = F.concat(F.lit(r"|(?=\p{Lu})(?:"), F.array_join(names, "|"), F.lit(f"){WORD_END}"))
-    named = F.when(F.size(names) > 0, any_name)
-    return F.concat_ws("", F.lit(f"{WORD_START}(?:(?!{ORDINARY_WORD})(?:{fixed})"), named, F.lit(")"))
+    return F.concat_ws("", F.lit(f"{WORD_START}(?:{ANY_KIND}"), F.when(F.size(names) > 0, any_name), F.lit(")"))
 
 
 def describe(mention: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockwise.functions.columns import column, columns, computed_once
-from flockwise.llm.entities import GIVEN_NAME, describe, mention_pattern, names_in
+from flockwise.llm.entities import GIVEN_NAME, describe, has_mentions, mention_pattern, names_in
 from flockwise.llm.expressions import with_fields
 from flockwise.llm.lookalikes import given_name_swaps, in_layout_of, lookalike
 from flockwise.llm.steps import settled
@@ -32,20 +32,22 @@ def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id"
     ``entities.KINDS`` lists what is found, besides names. A name that a text introduces is also replaced
     where that text gives only one part of it. Given names are swapped among those of their script and gender.
 
-    Texts without a finding stay as they are, null and empty ones too, and long texts are read whole. All rows
-    stay. Ids only spread the work, and may be null or repeated. A column called ``entities`` is replaced.
+    Texts without a finding stay as they are, null and empty ones too, and are neither shuffled nor copied. Long
+    texts are read whole. All rows stay. Ids only spread the work, and may be null or repeated. A column called
+    ``entities`` is replaced, and an empty table gives an empty result.
 
     Guard the key, and also the query plans and the shared working folder, which hold a digest of the key and
-    the values found. With the key, a guess at the value behind a surrogate can be tested.
+    the rows with findings. With the key, a guess at the value behind a surrogate can be tested.
     """
     if not key:
         raise ValueError("the key must not be empty")
     others = [name for name in documents.columns if name.lower() != "entities"]
-    rows = documents.select(
+    is_affected = has_mentions(column(text_col))
+    affected = documents.where(is_affected).select(
         F.struct(column(id_col).alias("id"), F.xxhash64(column(text_col)).alias("digest")).alias("document"),
         F.struct(*columns(others)).alias("row"),
     )
-    text = F.col("row")[text_col]
+    rows, text = settled(affected, "affected-rows"), F.col("row")[text_col]
     mentions = settled(_mentions(rows.select("document", text.alias("text"))), "mentions")
     surrogates = assign_surrogates(mentions.select("kind", "value"), key)
 
@@ -57,15 +59,14 @@ def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id"
         F.first("names", ignorenulls=True).alias("names"),
         F.sort_array(F.collect_set(F.struct("place", "kind", spelled.alias("surrogate")))).alias("edits"),
     )
-    # Written edits have a known size, so Spark shuffles no texts where the edits are few.
-    edits = settled(edits, "edits")
     rewritten = F.when(F.col("edits").isNull(), text).otherwise(_apply(text, F.col("names"), F.col("edits")))
     replaced = F.filter("edits", lambda edit: edit["kind"].isNotNull())
     entities = F.coalesce(F.transform(replaced, lambda edit: edit.dropFields("place")), F.array())
-    return salted_join(rows, edits, "document", "left").select(
+    changed = salted_join(rows, edits, "document", "left").select(
         *[(rewritten if name == text_col else F.col("row")[name]).alias(name) for name in others],
         entities.alias("entities"),
     )
+    return changed.union(documents.where(~is_affected).select(*columns(others), F.array()))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
