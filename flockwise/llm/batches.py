@@ -32,14 +32,27 @@ class Words:
         return np.diff(offsets_of(per_word[self.codes])[self.offsets])
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """A batch in consecutive parts of about ``SLICE_BYTES``, with nulls as empty texts. No text is cut."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """A batch in consecutive parts of about ``size`` bytes, with nulls as empty texts. No text is cut."""
     filled = texts.fill_null("")
-    part = offsets_of(pc.binary_length(filled).to_numpy())[:-1] // SLICE_BYTES
+    part = offsets_of(pc.binary_length(filled).to_numpy())[:-1] // size
     for start, end in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), len(filled)]):
         yield filled[start:end]
 
 
+def release_memory() -> None:
+    """Give freed arrays back to the system. Python workers outlive their tasks, and would each keep their peak."""
+    # NumPy allocates from the heap that Arrow knows as its system pool.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def keeping_only(result: pa.Table) -> pa.Table:
+    """Pass on a group's result, after releasing the memory that it took to compute it."""
+    release_memory()
+    return result
+
+
 def split_words(texts: pa.Array) -> Words:
     """The runs of characters between ASCII white space."""
     lists = pc.ascii_split_whitespace(texts)

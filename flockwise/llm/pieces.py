@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.functions.columns import column
-from flockwise.llm.batches import offsets_of, slices
+from flockwise.llm.batches import offsets_of, release_memory, slices
 from flockwise.llm.expressions import with_fields
 
 SPACE_MARK = "▁"
@@ -37,6 +37,8 @@ UNDECODABLE_BYTE = re.compile("[\udc80-\udcff]")
 NORMALISATION_PROBE = " A  ﬁ\tＡ é "
 MAX_KEPT_ANSWERS = 1 << 19
 LONG_WORD = 256
+# The encoder holds several 8-byte numbers for every character, so it takes little text at a time.
+BYTES_AT_ONCE = 1 << 20
 # Stands for any character outside the vocabulary. No text can hold it, as it is half of a surrogate pair.
 UNKNOWN = "\ud800"
 
@@ -254,12 +256,13 @@ def encode_texts(documents: DataFrame, model: PieceModel, text_col: str = "text"
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = PieceModel(**shared.value)
         encoder, decoder = PieceEncoder(vocabulary), PieceDecoder(vocabulary)
-        for texts in (part for batch in batches for part in slices(batch)):
+        for texts in (part for batch in batches for part in slices(batch, BYTES_AT_ONCE)):
             encoded = encoder.encode(texts.to_pylist())
             fields = {"token_ids": pa.array(encoded, pa.list_(pa.int32()))}
             if decode:
                 fields["decoded"] = pa.array([decoder.decode(ids) for ids in encoded], pa.string())
             yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
+            release_memory()
 
     return with_fields(documents, encode(column(text_col)))
 

@@ -16,7 +16,7 @@ from operator import ne
 import numpy as np
 import pyarrow as pa
 
-from flockwise.llm.batches import offsets_of, owners_of
+from flockwise.llm.batches import offsets_of, owners_of, release_memory
 
 # A block is closed when it reaches either limit, so that comparing two blocks is a small piece of work.
 BLOCK_SETS = 256
@@ -109,6 +109,7 @@ def pack_blocks(batches: Iterable[pa.RecordBatch], threshold: Fraction | None) -
             yield pa.RecordBatch.from_pylist(rows, BLOCKS)
             rows, weight = [], 0
     yield pa.RecordBatch.from_pylist(rows, BLOCKS)
+    release_memory()
 
 
 def link_blocks(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
@@ -119,6 +120,7 @@ def link_blocks(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Itera
             classes = join_groups(_read_groups(left.values), _read_groups(right.values), threshold)
             links.update((label, classes.root(label)) for label in list(classes.parents))
         yield pa.RecordBatch.from_pylist([dict(zip(LINKS.names, link)) for link in links], LINKS)
+    release_memory()
 
 
 def pair_blocks(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:

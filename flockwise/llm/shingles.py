@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from flockwise.llm.batches import SLICE_BYTES, extend_hashes, offsets_of, split_words
+from flockwise.llm.batches import SLICE_BYTES, extend_hashes, keeping_only, offsets_of, split_words
 from flockwise.runtime import task_count
 
 # A shingle is counted under a key: its bucket, then the low bits of its hash, the tail. Shingles with
@@ -78,8 +78,11 @@ def ordered_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame
 
     chunks = with_digests(texts).withColumn("chunk", F.pmod("digest", F.lit(parts))).groupBy("chunk")
     packed = from_arrow_schema(COUNTS)
-    shared = chunks.applyInArrow(count_chunk, packed).groupBy("bucket").applyInArrow(_total_counts, packed)
-    return chunks.cogroup(shared.groupBy("chunk")).applyInArrow(order_chunk, from_arrow_schema(SETS))
+    counted = chunks.applyInArrow(lambda chunk: keeping_only(count_chunk(chunk)), packed)
+    shared = counted.groupBy("bucket").applyInArrow(lambda bucket: keeping_only(_total_counts(bucket)), packed)
+    return chunks.cogroup(shared.groupBy("chunk")).applyInArrow(
+        lambda chunk, replies: keeping_only(order_chunk(chunk, replies)), from_arrow_schema(SETS)
+    )
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
