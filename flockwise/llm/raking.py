@@ -8,9 +8,8 @@ at 1, so no document is repeated, and the cells that still have room make up the
 
 from __future__ import annotations
 
-import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,12 +18,14 @@ from pyspark.sql import functions as F
 
 from flockwise.functions.columns import column, columns
 from flockwise.functions.draws import uniform_draw
-from flockwise.llm.steps import settled
-from flockwise.runtime import collect_at_most
+from flockwise.llm.steps import settled, with_group_values
+from flockwise.operators.joins import salted_join
+from flockwise.runtime import local_table
 
 logger = logging.getLogger(__name__)
 
-MAX_CELLS = 1_000_000
+# Up to so many cells are raked in memory and broadcast. More are raked and joined as a table, to the same result.
+MAX_LOCAL_CELLS = 250_000
 MAX_SWEEPS = 1000
 # The largest gap between a margin and its target that counts as met, as a share of the token budget.
 TOLERANCE = 1e-9
@@ -36,27 +37,37 @@ MAX_SCALE = 1e9
 class Tempered:
     """Targets in proportion to each value's tokens to the power ``exponent``: 1 keeps the mix, 0 levels it.
 
-    Only values with ``min_share`` of all tokens get a target, which bounds their number.
+    Every value gets a target, however small it is and however many there are. What a value is too small to
+    supply goes to the others by weight. Set ``min_share`` to leave the values below that share as they are.
     """
 
     exponent: float
-    min_share: float = 1e-3
+    min_share: float = 0.0
 
 
 Targets = Mapping[str, Mapping[str, float] | Tempered]
+# A dimension's weights by value, or the tempering that gives every value its weight.
+Weights = dict[str, float] | Tempered
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """For each dimension, the values that have a target, and for each cell its probability.
+    """For each dimension, the values that have a target, and the table ``(cell, chance)`` of all ``n_cells``.
 
-    A cell is a tuple of places in those lists, counted from 1. Place 0 holds all other values, and null.
+    A cell has a place in each of those lists, counted from 1. Place 0 holds all other values, and null.
+    Where every value has a target, the list is None and the cell has the value itself.
     """
 
-    values: dict[str, list[str]]
-    probabilities: dict[tuple[int, ...], float]
+    values: dict[str, list[str] | None]
+    chances: DataFrame
+    n_cells: int
     converged: bool
 
+    @property
+    def probabilities(self) -> dict[tuple, float]:
+        """Each cell's probability, collected."""
+        return {tuple(cell): chance for cell, chance in self.chances.collect()}
+
 
 def fit_mixture(documents: DataFrame, targets: Targets, tokens_col: str = "n_tokens", keep: float = 0.5) -> Mixture:
     """Calibrate probabilities that keep the share ``keep`` of all tokens, with the wanted margins.
@@ -66,7 +77,7 @@ def fit_mixture(documents: DataFrame, targets: Targets, tokens_col: str = "n_tok
     values that do not occur are ignored. Null and negative token counts are 0. If some target needs more
     tokens than there are, it gets all it can, and ``converged`` is false.
 
-    The documents are read once. Only the cells are collected, whose number the targets bound.
+    The documents are read once. There may be any number of cells, as they are only collected if they are few.
     """
     if not targets or not 0 < keep <= 1:
         raise ValueError("give at least one dimension, and a share to keep above 0 and at most 1")
@@ -76,72 +87,159 @@ def fit_mixture(documents: DataFrame, targets: Targets, tokens_col: str = "n_tok
     totals = settled(counted.agg(F.sum("tokens").alias("tokens")), "token-totals")
 
     weights = [_weights(totals, axis, target) for axis, target in enumerate(targets.values())]
-    places = [_place(F.col("combination")[axis], list(named)) for axis, named in enumerate(weights)]
-    rows = sorted(collect_at_most(totals.groupBy(F.array(*places)).agg(F.sum("tokens")), MAX_CELLS, "cells"))
-    cells = np.array([cell for cell, _ in rows], int).reshape(len(rows), len(targets))
-    sizes = np.array([size for _, size in rows], float)
-    probabilities, converged = _rake(cells, sizes, [np.array(list(named.values())) for named in weights], keep)
+    values = {name: None if isinstance(named, Tempered) else list(named) for name, named in zip(targets, weights)}
+    cell = _cell([F.col("combination")[axis] for axis in range(len(targets))], values.values())
+    cells = totals.groupBy(cell.alias("cell")).agg(F.sum("tokens").cast("double").alias("tokens"))
+    n_cells = cells.count()
+    chances, converged = (_rake_in_memory if n_cells <= MAX_LOCAL_CELLS else _rake_as_table)(cells, weights, keep)
     if not converged:
         logger.warning("the targets cannot all be met while keeping %g of the tokens", keep)
-    values = {name: list(named) for name, named in zip(targets, weights)}
-    return Mixture(values, dict(zip(map(tuple, cells.tolist()), probabilities.tolist())), converged)
+    return Mixture(values, chances, n_cells, converged)
 
 
 def sample_mixture(documents: DataFrame, mixture: Mixture, id_col: str = "doc_id", seed: int = 0) -> DataFrame:
     """Add each row's ``probability``, and whether it is ``sampled``, in place of any columns of those names.
 
     The draw depends only on the seed and the id, so it is the same on every run, and rows with the same id,
-    or with none, get the same draw. A cell that the fit never saw has probability 0. Nothing is shuffled.
+    or with none, get the same draw. A cell that the fit never saw has probability 0. The rows are shuffled
+    only if there are more than ``MAX_LOCAL_CELLS`` cells.
     """
-    listed = json.dumps([{"cell": cell, "chance": chance} for cell, chance in mixture.probabilities.items()])
-    parsed = F.from_json(F.lit(listed), "array<struct<cell: array<long>, chance: double>>")
-    chances = documents.sparkSession.range(0, 1, 1, 1).select(F.inline(parsed))
     others = [name for name in documents.columns if name.lower() not in ("probability", "sampled")]
     rows = documents.select(
-        F.array(*[_place(column(name).cast("string"), named) for name, named in mixture.values.items()]).alias("cell"),
+        _cell([value.cast("string") for value in columns(mixture.values)], mixture.values.values()).alias("cell"),
         uniform_draw(column(id_col), seed).alias("draw"),
         F.struct(*columns(others)).alias("row"),
     )
+    if mixture.n_cells <= MAX_LOCAL_CELLS:
+        joined = rows.join(F.broadcast(mixture.chances), "cell", "left")
+    else:
+        joined = salted_join(rows, mixture.chances, "cell", "left")
     probability = F.coalesce("chance", F.lit(0.0))
-    return rows.join(F.broadcast(chances), "cell", "left").select(
-        "row.*", probability.alias("probability"), (F.col("draw") < probability).alias("sampled")
-    )
+    return joined.select("row.*", probability.alias("probability"), (F.col("draw") < probability).alias("sampled"))
 
 
-def _weights(totals: DataFrame, axis: int, target: Mapping[str, float] | Tempered) -> dict[str, float]:
+def _weights(totals: DataFrame, axis: int, target: Mapping[str, float] | Tempered) -> Weights:
     if not isinstance(target, Tempered):
         if any(weight < 0 for weight in target.values()):
             raise ValueError("target weights must not be negative")
         return {str(value): float(weight) for value, weight in target.items()}
+    if target.min_share <= 0:
+        return target
     margin = totals.groupBy(F.col("combination")[axis].alias("value")).agg(F.sum("tokens").alias("size")).dropna()
     least = totals.select(F.greatest(F.sum("tokens") * target.min_share, F.lit(1))).scalar()
     return {value: size**target.exponent for value, size in sorted(margin.where(F.col("size") >= least).collect())}
 
 
+def _cell(values: Sequence[Column], lists: Iterable[list[str] | None]) -> Column:
+    parts = [value if named is None else _place(value, named) for value, named in zip(values, lists)]
+    return F.struct(*[part.alias(f"axis{axis}") for axis, part in enumerate(parts)])
+
+
 def _place(value: Column, named: list[str]) -> Column:
     return F.coalesce(F.array_position(F.lit(named).cast("array<string>"), value), F.lit(0))
 
 
-def _rake(cells: np.ndarray, sizes: np.ndarray, weights: list[np.ndarray], keep: float) -> tuple[np.ndarray, bool]:
-    """Each cell's probability, and whether all margins were met."""
-    scales = np.full(len(sizes), float(keep))
-    if not sizes.sum():
-        return scales, True
-    margins = [keep * _wanted_margin(places, sizes, named) for places, named in zip(cells.T, weights)]
+def _tokens_per_weight(budget: float, split_at: Callable[[float], Sequence[float]], named: Weights) -> float:
+    """The rate at which weights use up ``budget``. For tempered ones it rises until it makes up for exhausted values.
+
+    ``split_at`` gives the tokens of the values that a rate exhausts, and the weight of the others.
+    """
+    rate, before = 0.0, None
+    while True:
+        exhausted, weight = split_at(rate)
+        if not weight or exhausted == before:
+            return rate
+        rate, before = max(rate, (budget - exhausted) / weight), exhausted
+        if not isinstance(named, Tempered):
+            return rate
+
+
+def _rake_in_memory(cells: DataFrame, weights: Sequence[Weights], keep: float) -> tuple[DataFrame, bool]:
+    """``(cell, chance)``, and whether all margins were met."""
+    rows = sorted(cells.collect(), key=lambda row: [(part is not None, part) for part in row.cell])
+    sizes = np.array([row.tokens for row in rows], float)
+    scales, allowed = np.full(len(rows), float(keep)), TOLERANCE * keep * sizes.sum()
+    margins = [_margin([row.cell[axis] for row in rows], sizes, named, keep) for axis, named in enumerate(weights)]
     for _ in range(MAX_SWEEPS):
-        largest_gap = 0.0
-        for places, wanted in zip(cells.T, margins):
+        largest_gap = closable_gap = 0.0
+        for places, present, wanted in margins:
             drawn = np.bincount(places, sizes * np.minimum(scales, 1), len(wanted))
             largest_gap = max(largest_gap, np.abs(drawn - wanted).max())
+            closable_gap = max(closable_gap, np.abs(drawn - np.minimum(wanted, present)).max())
             factors = np.divide(wanted, drawn, out=np.ones(len(wanted)), where=drawn > 0)
             scales = np.minimum(scales * factors[places], MAX_SCALE)
-        if largest_gap <= TOLERANCE * keep * sizes.sum():
-            return np.minimum(scales, 1), True
-    return np.minimum(scales, 1), False
-
-
-def _wanted_margin(places: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The tokens of each place if the whole corpus had the wanted mix."""
-    present = np.bincount(places, sizes, len(weights) + 1)
-    usable = weights * (present[1:] > 0)
-    return np.concatenate([present[:1], present[1:].sum() * usable / (usable.sum() or 1)])
+        if closable_gap <= allowed:
+            break
+    chances = zip([tuple(row.cell) for row in rows], np.minimum(scales, 1).tolist())
+    return local_table(cells.sparkSession, chances, cells.schema).toDF("cell", "chance"), bool(largest_gap <= allowed)
+
+
+def _margin(parts: list, sizes: np.ndarray, named: Weights, keep: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each cell's place in one dimension, and the tokens that each place has and that it should give."""
+    if isinstance(named, Tempered):
+        numbers = {None: 0}
+        places = np.array([numbers.setdefault(value, len(numbers)) for value in parts], int)
+        present = np.bincount(places, sizes, len(numbers))
+        weights = np.where(present[1:] > 0, present[1:], 1.0) ** named.exponent
+    else:
+        places = np.array(parts, int)
+        present, weights = np.bincount(places, sizes, len(named) + 1), np.array(list(named.values()))
+    supply = present[1:]
+    usable = weights * (supply > 0)
+
+    def split_at(rate: float) -> tuple[float, float]:
+        is_exhausted = rate * usable > supply
+        return supply[is_exhausted].sum(), usable[~is_exhausted].sum()
+
+    wanted = usable * _tokens_per_weight(keep * supply.sum(), split_at, named)
+    return places, present, np.concatenate([keep * present[:1], wanted])
+
+
+def _rake_as_table(cells: DataFrame, weights: Sequence[Weights], keep: float) -> tuple[DataFrame, bool]:
+    """The sweeps of ``_rake_in_memory`` in Spark. Neither cells nor margins are collected."""
+    # Inside a struct, a null value groups and joins like any other.
+    keys = {f"key{axis}": F.struct(F.col(f"cell.axis{axis}")) for axis in range(len(weights))}
+    table = cells.withColumns({**keys, "scale": F.lit(float(keep))})
+    for axis, named in enumerate(weights):
+        table = _with_margin(table, axis, named, keep)
+    allowed = TOLERANCE * keep * table.select(F.sum("tokens")).first()[0]
+    chance, drawn = F.least("scale", F.lit(1.0)), F.col("drawn")
+    for _ in range(MAX_SWEEPS):
+        table = table.withColumns({"gap": F.lit(0.0), "closable_gap": F.lit(0.0)})
+        for axis, key in enumerate(keys):
+            present, wanted = F.col(f"present{axis}"), F.col(f"wanted{axis}")
+            step = {
+                "gap": F.greatest("gap", F.abs(drawn - wanted)),
+                "closable_gap": F.greatest("closable_gap", F.abs(drawn - F.least(wanted, present))),
+                "scale": F.least(F.col("scale") * F.when(drawn > 0, wanted / drawn).otherwise(1.0), F.lit(MAX_SCALE)),
+            }
+            summed = with_group_values(table, key, "cell", {"drawn": F.sum(F.col("tokens") * chance)})
+            table = settled(summed.withColumns(step).drop("drawn"), "raked-cells")
+        largest_gap, closable_gap = table.select(F.max("gap"), F.max("closable_gap")).first()
+        if closable_gap <= allowed:
+            break
+    return table.select("cell", chance.alias("chance")), largest_gap <= allowed
+
+
+def _with_margin(table: DataFrame, axis: int, named: Weights, keep: float) -> DataFrame:
+    """Add the tokens that each cell's value in one dimension has, and those that it should give."""
+    key, present = f"key{axis}", F.col(f"present{axis}")
+    part, tokens = F.col(f"{key}.axis{axis}"), F.sum("tokens")
+    if isinstance(named, Tempered):
+        has_target, weight = part.isNotNull(), F.pow(present, float(named.exponent))
+    else:
+        has_target, weight = part > 0, F.get(F.lit([0.0, *named.values()]), part.cast("int"))
+    usable = F.when(present > 0, weight).otherwise(0.0)
+    margin = table.where(has_target).groupBy(key).agg(tokens.alias(f"present{axis}"))
+
+    def sums(*values: Column) -> list[float]:
+        return [total or 0.0 for total in margin.select(*map(F.sum, values)).first()]
+
+    def split_at(rate: float) -> list[float]:
+        is_exhausted = rate * usable > present
+        return sums(F.when(is_exhausted, present), F.when(~is_exhausted, usable))
+
+    rate = _tokens_per_weight(keep * sums(present)[0], split_at, named)
+    wanted = F.when(has_target, usable * rate).otherwise(keep * present)
+    supplied = with_group_values(table, key, "cell", {f"present{axis}": tokens})
+    return settled(supplied.withColumn(f"wanted{axis}", wanted), "raked-cells")

@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from flockwise.llm import Tempered, fit_mixture, sample_mixture
+from flockwise.llm import Tempered, fit_mixture, raking, sample_mixture
 from flockwise.runtime import local_table
 from tests.llm.support import assert_runs_no_python
 from tests.support import assert_same_rows
@@ -60,6 +60,41 @@ def test_tempering_levels_the_large_values_and_leaves_the_small_ones_their_share
     assert margin(rows, "source") == pytest.approx({"news": news, "web": (1 - news) / 2, "books": (1 - news) / 2})
 
 
+def test_tempering_lifts_a_long_tail_of_small_sources(spark):
+    rows = [(0, "hot", "en", "law", 50_000)] + [(n, f"small{n}", "en", "law", 100) for n in range(1, 1001)]
+    mixture, result = mixed(local_table(spark, rows, SCHEMA), {"source": Tempered(0.5)}, keep=0.5)
+    total = sum(row[-1] ** 0.5 for row in rows)
+    shares = margin(result.collect(), "source")
+    assert shares["hot"] == pytest.approx(0.0219, abs=1e-4) and mixture.converged
+    assert shares == pytest.approx({row[1]: row[-1] ** 0.5 / total for row in rows})
+
+
+def test_sources_too_small_for_their_tempered_target_stay_whole_and_the_other_targets_hold(spark):
+    sizes = {"web": 90_000, "books": 40_000} | {f"tiny{n}": 10 for n in range(200)}
+    rows = [(0, source, lang, "law", size) for source, size in sizes.items() for lang in ("en", "de")]
+    targets = {"source": Tempered(0.5), "lang": {"en": 0.6, "de": 0.4}}
+    mixture, result = mixed(local_table(spark, rows, SCHEMA), targets, keep=0.5)
+    found = result.collect()
+    assert {row.probability for row in found if row.n_tokens == 10} == {1} and not mixture.converged
+    assert sum(row.n_tokens * row.probability for row in found) == pytest.approx(sum(sizes.values()))
+    assert margin(found, "lang") == pytest.approx(targets["lang"])
+    assert margin(found, "source")["web"] == pytest.approx(1.5 * margin(found, "source")["books"])
+
+
+def test_cells_that_are_too_many_to_collect_are_raked_to_the_same_result(spark, monkeypatch):
+    sizes = {"web": 9000, "books": 4000, "tiny": 1, "empty": 0, None: 500}
+    rows = [(0, source, lang, "law", size) for source, size in sizes.items() for lang in ("en", "de", "xx")]
+    table = local_table(spark, [*rows, (1, "web", "en", "law", 900)], SCHEMA)
+    targets = {"source": Tempered(0.5), "lang": {"en": 3, "de": 2, "absent": 1}}
+    in_memory, expected = mixed(table, targets, keep=0.3)
+    monkeypatch.setattr(raking, "MAX_LOCAL_CELLS", 2)
+    monkeypatch.delattr(raking, "_rake_in_memory")
+    mixture, result = mixed(table, targets, keep=0.3)
+    assert mixture.converged == in_memory.converged
+    assert_same_rows(result, expected.collect())
+    assert_runs_no_python(result)
+
+
 def test_a_target_beyond_the_supply_gets_all_there_is_and_says_so(documents):
     mixture = fit_mixture(documents, {"source": {"news": 0.9, "web": 0.1, "books": 0, "absent": 5}})
     assert not mixture.converged
