@@ -67,6 +67,15 @@ class Rendering:
     rewrites_history: bool
 
 
+def renders_turns_alone(render: Render) -> Render:
+    """Mark a template function for which ``render(a + b)`` always equals ``render(a) + render(b)``.
+
+    Only such a template can render a conversation in parts. No probe could prove this of a black box.
+    """
+    render.renders_turns_alone = render
+    return render
+
+
 def locate_turns(render: Render, turns: Sequence[Turn]) -> Rendering:
     """Render a conversation and find its turns in the output, knowing nothing about the template."""
     whole, probe = render(turns), PROBE_START + PROBE_END
@@ -106,9 +115,10 @@ def format_conversations(
     ``escape`` is applied to every text before ``render`` sees it. The loss mask is the text spans with
     ``in_loss``, which are those of ``loss_roles``.
 
-    A conversation of up to ``part_turns`` turns is one row, with ``part`` 0. A longer one is cut after every
-    ``part_turns`` turns. Its parts go to different tasks, and are rendered as conversations of their own. So
-    the work stays linear, and no turn is lost.
+    A conversation is one row, with ``part`` 0. Any turn may depend on or rewrite any earlier one, so one task
+    compares all its prefixes, in time that grows with the square of its turns. Only if ``render`` is marked with
+    ``renders_turns_alone`` is a conversation cut after every ``part_turns`` turns. Its parts then go to different
+    tasks, which keeps the work linear, and laid end to end they equal the whole.
 
     ``turn_col`` may be of any type that sorts, such as a timestamp, and its nulls come last. Null roles and
     texts are empty, and long texts stay whole. Ties are ordered by role, then by the text's first ``KEY_CHARS``
@@ -145,7 +155,7 @@ def format_conversations(
         F.coalesce(column(role_col), F.lit("")).alias("role"),
         F.coalesce(column(text_col), F.lit("")).alias("text"),
     )
-    parts = _with_parts(prepared, part_turns).select("conversation.id", "part", "turn", "role", "text")
+    parts = _with_parts(prepared, render, part_turns).select("conversation.id", "part", "turn", "role", "text")
     in_order = parts.repartition("id", "part").sortWithinPartitions("id", "part", *_turn_order())
     return in_order.drop("turn").mapInArrow(format_partition, schema)
 
@@ -154,9 +164,12 @@ def _turn_order() -> list[Column]:
     return [F.isnull("turn"), F.col("turn"), F.col("role"), F.substring("text", 1, KEY_CHARS), F.xxhash64("text")]
 
 
-def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+def _with_parts(turns: DataFrame, render: Render, part_turns: int) -> DataFrame:
     """Add each turn's ``part``. Only long conversations need their turns numbered, which many tasks share."""
     first_part = F.lit(0).cast("long")
+    # The mark names its function, so a wrapper that copies a template's attributes does not inherit it.
+    if getattr(render, "renders_turns_alone", None) is not render:
+        return turns.withColumn("part", first_part)
     too_long = turns.groupBy("conversation").count().where(F.col("count") > part_turns).select("conversation")
     if too_long.isEmpty():
         return turns.withColumn("part", first_part)

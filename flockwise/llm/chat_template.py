@@ -9,7 +9,7 @@ import re
 from collections.abc import Sequence
 from urllib.parse import quote, unquote
 
-from flockwise.llm.chat import Turn
+from flockwise.llm.chat import Turn, renders_turns_alone
 
 TITLES = {"system": "System", "user": "User", "assistant": "Assistant", "tool": "Tool"}
 ROLES = {title: role for role, title in TITLES.items()}
@@ -29,6 +29,7 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(r"\1", text)
 
 
+@renders_turns_alone
 def render(turns: Sequence[Turn]) -> str:
     """Write turns whose texts are already escaped. Roles without a title are percent-encoded."""
     return "".join([f"### {TITLES.get(role) or OTHER_ROLE + quote(role)}: {text}</turn>\n" for role, text in turns])

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from functools import wraps
 
 import pytest
 from hypothesis import given, settings
@@ -82,6 +83,28 @@ def test_a_huge_conversation_is_cut_into_bounded_parts_that_lose_nothing(spark):
     assert [int(turn.text) for part in parts for turn in read_back(part.formatted)] == numbers
 
 
+def test_a_preamble_and_turn_numbers_do_not_restart_in_a_long_conversation(spark):
+    def numbered(turns):
+        return "Log\n" + "".join(f"[{number}] {text};" for number, (_, text) in enumerate(turns))
+
+    turns = [Turn("user", f"text {number}") for number in range(520)]
+    table = local_table(spark, [(7, number, *turn) for number, turn in enumerate(turns)], SCHEMA)
+    parts = format_conversations(table, numbered).orderBy("part").collect()
+    assert "".join(part.formatted for part in parts) == numbered(turns)
+    assert [text for part in parts for text in texts_in(part)] == [turn.text for turn in turns]
+
+
+def test_a_rewrite_that_only_a_late_turn_causes_is_detected(spark):
+    @wraps(render)
+    def windowed(turns):
+        return render(turns[-515:])
+
+    table = local_table(spark, [(7, turn, "user", str(turn)) for turn in range(520)], SCHEMA)
+    parts = format_conversations(table, windowed).orderBy("part").collect()
+    assert all(part.rewrites_history for part in parts)
+    assert [text for part in parts for text in texts_in(part)] == [None] * 5 + list(map(str, range(5, 520)))
+
+
 @pytest.mark.parametrize("turn", ["id * 1000", "id + 510", "id / 8", "timestamp_seconds(id * 3600)"])
 def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark, turn):
     table = spark.range(4).selectExpr("1 AS conv_id", f"{turn} AS turn", "'user' AS role", "string(9 - id) AS text")
