@@ -54,13 +54,13 @@ class UrlRule:
 class TreeSettings:
     """How templates are learned and judged.
 
-    A template describes the first ``depth`` segments, and covers everything below them. A segment with
+    A template describes the whole path, or only its first ``depth`` segments if that is set. A segment with
     fewer than ``min_pages`` is variable. A branch differs from its siblings from ``min_deviations`` standard
     errors on. A template starts with ``prior_pages`` imagined pages at its host's share of bad ones, as a
     host does at the overall share, and is rejected from the share ``reject_from`` on.
     """
 
-    depth: int = 6
+    depth: int | None = None
     min_pages: int = 5
     min_deviations: float = 3.0
     prior_pages: float = 4.0
@@ -104,9 +104,10 @@ def filter_urls(
     return decided.select("row.*", *RESULTS)
 
 
-def _segments(path: Column, depth: int) -> Column:
+def _segments(path: Column, depth: int | None) -> Column:
     general = F.regexp_replace(F.regexp_replace(path, HEXADECIMAL_ID, "{id}"), "[0-9]+", "{n}")
-    return F.slice(F.array_remove(F.split(general, "/"), ""), 1, depth)
+    segments = F.array_remove(F.split(general, "/"), "")
+    return segments if depth is None else F.slice(segments, 1, depth)
 
 
 def _longest_rule(rules: Sequence[UrlRule], host: Column, path: Column) -> Column:
@@ -123,8 +124,10 @@ def _judge_shapes(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     deepest, overall = placed.select(
         F.max(F.size(F.split("shape", "/")) - 1), F.try_divide(F.sum("bad"), F.sum("labelled"))
     ).first()
-    for level in range(1, (deepest or 0) + 1):
-        placed = settled(_descend(placed, level, settings), "url-shapes")
+    level, deepest = 0, deepest or 0
+    while level < deepest and (level := _next_split(placed, level, settings)):
+        placed = settled(_descend(_with_wildcards(placed, level - 1), level, settings), "url-shapes")
+    placed = _with_wildcards(placed, deepest)
 
     def smoothed(prior: Column) -> Column:
         return (F.sum("bad") + settings.prior_pages * prior) / (F.sum("labelled") + settings.prior_pages)
@@ -134,13 +137,40 @@ def _judge_shapes(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     return templates.select("shape", "template", "bad_share")
 
 
+def _next_split(placed: DataFrame, done: int, settings: TreeSettings) -> int | None:
+    """The first level after ``done`` at which a branch stands out, if there is one.
+
+    Until then all segments become wildcards and no node divides. So all levels can be tested at once, and a
+    path of thousands of segments costs no more steps than a short one.
+    """
+    segments = placed.select("template", *COUNTS, F.posexplode(F.split("shape", "/")).alias("level", "segment"))
+    nodes = segments.where(F.col("level") > done).withColumn("template", F.concat_ws("/", "level", "template"))
+    named = _named_branches(nodes.withColumn("branch", _below(F.col("segment"))), settings)
+    return named.select(F.min(F.substring_index("template", "/", 1).cast("int"))).first()[0]
+
+
+def _with_wildcards(placed: DataFrame, level: int) -> DataFrame:
+    """Extend every template by wildcards down to this level, or to the end of its shape."""
+    missing = F.least(F.size(F.split("shape", "/")), F.lit(level + 1)) - F.size(F.split("template", "/"))
+    return placed.withColumn("template", F.concat("template", F.repeat(F.lit(f"/{WILDCARD}"), missing)))
+
+
+def _below(segment: Column) -> Column:
+    return F.concat("template", F.lit("/"), segment)
+
+
 def _descend(placed: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     """Extend the template of every shape that has a segment at this level, by that segment or the wildcard."""
-    own, wildcard = (
-        F.concat("template", F.lit("/"), segment) for segment in (F.get(F.split("shape", "/"), level), F.lit(WILDCARD))
-    )
+    own, wildcard = _below(F.get(F.split("shape", "/"), level)), _below(F.lit(WILDCARD))
     stepped = placed.withColumn("branch", own)
-    sums = [F.sum(name).alias(name) for name in COUNTS]
+    named = _named_branches(stepped, settings).select("branch", F.col("branch").alias("named"))
+    extended = F.when(F.col("branch").isNull(), F.col("template")).otherwise(F.coalesce("named", wildcard))
+    return salted_join(stepped, named, "branch", "left").withColumn("template", extended).select(placed.columns)
+
+
+def _named_branches(stepped: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The branches that keep their name, once those with few pages have been pooled in the wildcard."""
+    sums, wildcard = [F.sum(name).alias(name) for name in COUNTS], _below(F.lit(WILDCARD))
     branches = (
         stepped.where("branch IS NOT NULL")
         .groupBy("template", "branch")
@@ -149,9 +179,7 @@ def _descend(placed: DataFrame, level: int, settings: TreeSettings) -> DataFrame
         .groupBy("template", "branch")
         .agg(*sums)
     )
-    named = _distinctive(branches, settings.min_deviations).select("branch", F.col("branch").alias("named"))
-    extended = F.when(F.col("branch").isNull(), F.col("template")).otherwise(F.coalesce("named", wildcard))
-    return salted_join(stepped, named, "branch", "left").withColumn("template", extended).select(placed.columns)
+    return _distinctive(branches, settings.min_deviations)
 
 
 def _distinctive(branches: DataFrame, min_deviations: float) -> DataFrame:

@@ -54,6 +54,15 @@ def test_templates_generalise_merge_and_reject(spark):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("shared", [6, 3000])
+def test_pages_that_differ_only_deep_in_their_path_get_their_own_verdicts(spark, shared):
+    start = "http://site.test" + "/a" * shared
+    rows = [(f"{start}/{name}/{page}", name == "casino") for name in ("news", "help", "casino") for page in range(20)]
+    above = "site.test" + "/*" * shared
+    expected = [(f"{above}/*/*", "allow", 40), (f"{above}/casino/*", "block", 20)]
+    assert_same_rows(judged(spark, rows).groupBy("template", "verdict").count(), expected)
+
+
 def test_shares_are_smoothed_towards_the_host_and_then_the_corpus(spark):
     rows = [("x://a/1", True)] * 3 + [("x://a", False), ("x://b/" + "deep/" * 5000, False), ("x://b/deep", False)]
     result = judged(spark, rows, settings=TreeSettings(depth=1, prior_pages=2))
