@@ -6,6 +6,7 @@ the probability of a grade above the j-th is the logistic function of ``score -
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,8 @@ FIRST_STEP_SIZE = 0.5
 # How long the optimiser remembers the mean and the mean square of the gradient.
 MEAN_DECAY, SQUARE_DECAY = 0.9, 0.95
 MIN_THRESHOLD_GAP = 1e-3
+# Beside held weights most others rest at 0, so their columns are looked at only once in so many steps.
+RESTING_STEPS = 20
 
 
 @dataclass(frozen=True)
@@ -34,38 +37,61 @@ class SparseRows:
         """The product of the transposed matrix and a vector."""
         return np.bincount(self.columns, self.values * per_row[self.rows], self.shape[1])
 
+    def only(self, is_kept: np.ndarray) -> SparseRows:
+        """The matrix with zeros in the columns that are not kept."""
+        kept = np.flatnonzero(is_kept[self.columns])
+        return SparseRows(self.rows[kept], self.columns[kept], self.values[kept], self.shape)
+
 
 def chances_above(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """For each score and threshold, the probability of a grade above that threshold."""
     return _logistic(scores[:, None] - thresholds)
 
 
+def score_pulls(scores: np.ndarray, levels: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """For each row, how fast the log-likelihood of its level grows with its score."""
+    cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
+    return _logistic(cuts[levels] - scores) - _logistic(scores - cuts[levels + 1])
+
+
 def fit_cumulative_link(
-    features: SparseRows, levels: np.ndarray, repeats: np.ndarray, penalty: float
+    features: SparseRows,
+    levels: np.ndarray,
+    repeats: np.ndarray,
+    penalty: float,
+    held: tuple[Sequence[float], Sequence[float]] | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of the highest likelihood, less ``penalty`` for every unit of weight.
 
     ``levels`` number the grades from 0 without gaps, and ``repeats`` tells how many documents a row stands
     for. Weights are never negative. The problem is convex, and is solved by projected Adam steps.
+    ``held`` fixes the weights of the first columns and the thresholds, so that only the other weights are fitted.
     """
     width = features.shape[1]
     up_to = np.cumsum(np.bincount(levels, repeats))[:-1] / repeats.sum()
     # Holding the first threshold and the gaps to the next ones turns their order into plain lower bounds.
     point = np.concatenate([np.zeros(width), np.diff(np.log(up_to / (1 - up_to)), prepend=0)])
     floor = np.concatenate([np.zeros(width), [-np.inf], np.full(len(up_to) - 1, MIN_THRESHOLD_GAP)])
+    is_free = np.ones(len(point), bool)
+    if held:
+        is_free[: len(held[0])] = is_free[width:] = False
+        point[~is_free] = np.concatenate(held)
 
-    def gradient(weights: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-        scores, cuts = features.times(weights), np.concatenate([[-np.inf], np.cumsum(gaps), [np.inf]])
+    def gradient(matrix: SparseRows, weights: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        scores, cuts = matrix.times(weights), np.concatenate([[-np.inf], np.cumsum(gaps), [np.inf]])
         lower, upper = cuts[levels], cuts[levels + 1]
         too_high, too_low = repeats * _logistic(scores - upper), repeats * _logistic(lower - scores)
         squeeze = repeats * np.exp(lower - upper) / -np.expm1(lower - upper)
         by_cut = np.bincount(levels, too_low + squeeze, len(cuts)) - np.bincount(levels + 1, too_high + squeeze)
         by_gap = np.cumsum(by_cut[1:-1][::-1])[::-1]
-        return np.concatenate([features.transposed_times(too_high - too_low) + penalty, by_gap])
+        return np.concatenate([matrix.transposed_times(too_high - too_low) + penalty, by_gap])
 
-    mean, square = np.zeros_like(point), np.zeros_like(point)
+    mean, square, moving = np.zeros_like(point), np.zeros_like(point), features
     for step in range(STEPS):
-        slope = gradient(point[:width], point[width:])
+        sees_all = step % RESTING_STEPS == 0
+        slope = is_free * gradient(features if sees_all else moving, point[:width], point[width:])
+        if held and sees_all:
+            moving = features.only(((point > 0) | (slope < 0) | (mean < 0))[:width])
         mean = MEAN_DECAY * mean + (1 - MEAN_DECAY) * slope
         square = SQUARE_DECAY * square + (1 - SQUARE_DECAY) * slope**2
         point = np.maximum(point - FIRST_STEP_SIZE * (1 - step / STEPS) * mean / (np.sqrt(square) + 1e-9), floor)

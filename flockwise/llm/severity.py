@@ -16,19 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.functions.columns import column
-from flockwise.llm.batches import offsets_of, owners_of, slices, split_letters
+from flockwise.llm.batches import offsets_of, owners_of, release_memory, slices, split_letters
 from flockwise.llm.expressions import with_fields
-from flockwise.llm.ordinal import SparseRows, chances_above, fit_cumulative_link
+from flockwise.llm.ordinal import SparseRows, chances_above, fit_cumulative_link, score_pulls
 from flockwise.llm.steps import settled
 
 # A stem is the start of a word, written with a star. It covers the inflected and misspelt forms.
 STEM_LENGTHS = (4, 5, 6, 7)
-# A feature enters the fit if it is so many times as common in toxic texts as in others, and if its
+# A feature is fitted first if it is so many times as common in toxic texts as in others, and if its
 # likelihood-ratio statistic is at least this high, as it is by chance less than once in ten thousand times.
 MIN_LIFT = 4
 MIN_EVIDENCE = 16
 # Words come in bursts, so a text may have so many times the harmless rate of a feature before it counts.
 BURST_ALLOWANCE = 10
+# The fit also tests common words and stems, whose many hits need more memory per text than scoring does.
+FIT_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -54,18 +56,44 @@ def fit_severity(
     text_col: str = "text",
     grade_col: str = "grade",
     max_rows: int = 200_000,
-    max_features: int = 5_000,
+    features_per_step: int = 5_000,
     penalty: float = 0.1,
 ) -> SeverityModel:
     """Fit on texts with whole-number grades: 0 for harmless, and higher for worse.
 
-    At most ``max_rows`` rows are used, chosen by a hash of their text. Spark screens all their words and
-    stems for the ``max_features`` most telling ones, and only those columns are collected. Rows with a null
-    text or grade are left out. With fewer than two grades the model always gives that grade, or else 0.
+    At most ``max_rows`` rows are used, chosen by a hash of their text. All their words and stems take part. The
+    well-attested ones are fitted first, with the thresholds, and then held, as words that a few toxic texts have
+    by chance would otherwise take their weight. All others are fitted to what is left unexplained, and the L1
+    ``penalty`` selects among them. Only the columns of a working set are collected: Spark tests all features
+    outside it and adds up to ``features_per_step``, until none is worth its penalty.
+
+    Rows with a null text or grade are left out. With fewer than two grades the model always gives that grade,
+    or else 0.
     """
     rows = graded.select(column(text_col).alias("text"), column(grade_col).cast("int").alias("grade")).dropna()
     sample = _at_most(settled(rows, "graded-texts"), max_rows)
-    features = _telling_features(sample, max_features)
+    candidates = _candidate_features(sample)
+    if candidates is None:
+        return _fit_features(sample, {}, penalty)
+    telling = candidates.where(F.col("is_enriched") & (F.col("evidence") >= MIN_EVIDENCE))
+    best = telling.orderBy(F.desc("evidence"), "feature").limit(features_per_step)
+    model = attested = _fit_features(sample, {row.feature: row.rate for row in best.collect()}, penalty)
+    features = dict(attested.features)
+    while len(model.grades) > 1:
+        suspects = _suspects(sample, candidates, model, penalty)
+        untried = {feature: rate for feature, rate in suspects.items() if feature not in features}
+        wanted = _wanted_features(sample, untried, model, penalty)
+        if not wanted:
+            break
+        features |= {feature: untried[feature] for feature in wanted[:features_per_step]}
+        model = _fit_features(sample, features, penalty, attested)
+    return model
+
+
+def _fit_features(
+    sample: DataFrame, features: Mapping[str, float], penalty: float, base: SeverityModel | None = None
+) -> SeverityModel:
+    """The best model on these features. It keeps the weights and thresholds of ``base``, whose features come first."""
     encoded = sample.mapInArrow(
         lambda batches: _encode(batches, features), "grade int, columns array<int>, values array<double>"
     )
@@ -79,7 +107,8 @@ def fit_severity(
         pc.list_flatten(table["values"]).to_numpy(),
         (len(table), len(features)),
     )
-    weights, thresholds = fit_cumulative_link(matrix, levels, table["count"].to_numpy(), penalty)
+    held = (base.weights, base.thresholds) if base else None
+    weights, thresholds = fit_cumulative_link(matrix, levels, table["count"].to_numpy(), penalty, held)
     used = {feature: weight for feature, weight in zip(features, weights.tolist()) if weight > 0}
     rates = {feature: features[feature] for feature in used}
     return SeverityModel(rates, tuple(used.values()), tuple(grades.tolist()), tuple(thresholds.tolist()))
@@ -113,12 +142,15 @@ def _at_most(rows: DataFrame, limit: int) -> DataFrame:
     return rows.where(F.xxhash64("text") < lowest.select(F.max("draw")).first()[0])
 
 
-def _telling_features(sample: DataFrame, limit: int) -> dict[str, float]:
-    """The features with the most evidence of toxicity, and their rates in harmless text."""
+def _candidate_features(sample: DataFrame) -> DataFrame | None:
+    """All features of toxic texts, with their evidence and harmless rate, or None without both kinds of text.
+
+    Weights are never negative, so a feature that only harmless texts have could get none.
+    """
     lengths = sample.select(F.sum(F.when(F.col("grade") > 0, F.octet_length("text"))), F.sum(F.octet_length("text")))
     toxic_bytes, all_bytes = lengths.first()
     if not toxic_bytes or toxic_bytes == all_bytes:
-        return {}
+        return None
     share = toxic_bytes / all_bytes
     counts = sample.mapInArrow(_count_features, "feature string, toxic long, harmless long").groupBy("feature")
     toxic, harmless = F.sum("toxic"), F.sum("harmless")
@@ -130,9 +162,70 @@ def _telling_features(sample: DataFrame, limit: int) -> dict[str, float]:
         (surprise(toxic, share) + surprise(harmless, 1 - share)).alias("evidence"),
         (toxic / share >= MIN_LIFT * harmless / (1 - share)).alias("is_enriched"),
         (harmless / (all_bytes - toxic_bytes)).alias("rate"),
+        toxic.alias("n_toxic"),
     )
-    best = tested.where(F.col("is_enriched") & (F.col("evidence") >= MIN_EVIDENCE))
-    return {row.feature: row.rate for row in best.orderBy(F.desc("evidence"), "feature").limit(limit).collect()}
+    return settled(tested.where("n_toxic > 0"), "toxic-features")
+
+
+def _suspects(sample: DataFrame, candidates: DataFrame, model: SeverityModel, penalty: float) -> dict[str, float]:
+    """The features whose pull may exceed the penalty, with their rates, by a bound from the toxic texts alone.
+
+    A feature's pull is how fast the log-likelihood grows with its weight. The bound ignores the texts that pull
+    it down and the harmless allowance, so it misses none.
+    """
+
+    def bound(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, grades in _graded_slices(batches):
+            scores = _feature_rows(texts, model.features).times(np.array(model.weights))
+            upwards, words = np.maximum(_pulls(model, scores, grades), 0), split_letters(texts)
+            cells, counts = np.unique_counts(words.codes * np.int64(len(texts)) + owners_of(words.offsets))
+            per_word = np.bincount(cells // len(texts), upwards[cells % len(texts)] * np.log2(1 + counts))
+            for spelled in _spellings(words.vocabulary):
+                listed = pa.table({"feature": spelled, "pull": per_word.astype(float)}).drop_null()
+                summed = listed.group_by("feature", use_threads=False).aggregate([("pull", "sum")])
+                yield from pa.table({"feature": summed["feature"], "pull": summed["pull_sum"]}).to_batches()
+        release_memory()
+
+    bounds = sample.where("grade > 0").mapInArrow(bound, "feature string, pull double").groupBy("feature")
+    possible = bounds.agg(F.sum("pull").alias("pull")).where(F.col("pull") > penalty)
+    found = candidates.join(possible.hint("shuffle_hash"), "feature").select("feature", "rate").toArrow()
+    return dict(sorted(zip(found["feature"].to_pylist(), found["rate"].to_pylist())))
+
+
+def _wanted_features(sample: DataFrame, untried: dict[str, float], model: SeverityModel, penalty: float) -> list[str]:
+    """The features to add, by falling pull, or none if no pull exceeds the penalty.
+
+    Those above half the penalty come along, as they would often exceed it after the next fit.
+    """
+    if not untried:
+        return []
+    features, weights = untried | model.features, np.concatenate([np.zeros(len(untried)), model.weights])
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(features))
+        for texts, grades in _graded_slices(batches):
+            matrix = _feature_rows(texts, features)
+            total += matrix.transposed_times(_pulls(model, matrix.times(weights), grades))
+        places = np.flatnonzero(total[: len(features) - len(model.features)])
+        yield pa.record_batch([places, total[places]], ["place", "pull"])
+        release_memory()
+
+    pulls = sample.mapInArrow(add_up, "place long, pull double").groupBy("place").agg(F.sum("pull").alias("pull"))
+    strong = sorted(pulls.where(F.col("pull") > penalty / 2).collect(), key=lambda row: (-row.pull, row.place))
+    names = list(untried)
+    return [names[row.place] for row in strong] if strong and strong[0].pull > penalty else []
+
+
+def _pulls(model: SeverityModel, scores: np.ndarray, grades: pa.Array) -> np.ndarray:
+    return score_pulls(scores, np.searchsorted(model.grades, grades.to_numpy()), np.array(model.thresholds))
+
+
+def _graded_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    for batch in batches:
+        done = 0
+        for texts in slices(batch["text"], FIT_SLICE_BYTES):
+            yield texts, batch["grade"][done : done + len(texts)]
+            done += len(texts)
 
 
 def _spellings(vocabulary: pa.Array) -> Iterator[pa.Array]:
@@ -178,12 +271,9 @@ def _feature_rows(texts: pa.Array, features: Mapping[str, float]) -> SparseRows:
 
 
 def _encode(batches: Iterable[pa.RecordBatch], features: Mapping[str, float]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        done = 0
-        for texts in slices(batch["text"]):
-            matrix = _feature_rows(texts, features)
-            offsets = pa.array(offsets_of(np.bincount(matrix.rows, minlength=len(texts))), pa.int32())
-            parts = matrix.columns.astype(np.int32), matrix.values
-            lists = [pa.ListArray.from_arrays(offsets, part) for part in parts]
-            yield pa.record_batch([batch["grade"][done : done + len(texts)], *lists], ["grade", "columns", "values"])
-            done += len(texts)
+    for texts, grades in _graded_slices(batches):
+        matrix = _feature_rows(texts, features)
+        offsets = pa.array(offsets_of(np.bincount(matrix.rows, minlength=len(texts))), pa.int32())
+        parts = matrix.columns.astype(np.int32), matrix.values
+        lists = [pa.ListArray.from_arrays(offsets, part) for part in parts]
+        yield pa.record_batch([grades, *lists], ["grade", "columns", "values"])

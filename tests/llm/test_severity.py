@@ -52,6 +52,15 @@ def test_held_out_texts_get_their_grade_from_stems_alone(spark, model):
     assert [row.severity for row in rows] == pytest.approx(grades, abs=0.3)
 
 
+def test_a_marker_that_only_two_toxic_texts_have_is_learned(spark):
+    # Made up for the test: a common and a rare nonsense insult, behind the same few harmless texts.
+    endings = [("", 0)] * 200 + [("zxgrumb", 1)] * 40 + [("vvrarix", 1)] * 2
+    rows = [(f"{prose(number % 5, 2)} {ending}", grade) for number, (ending, grade) in enumerate(endings)]
+    unseen = corpus(spark, [f"{prose(99, 2)} {ending}" for ending in ("", "zxgrumb", "vvrarix")])
+    scored = score_severity(unseen, fit_severity(graded(spark, rows)))
+    assert [row.toxic for row in by_id(scored)] == [False, True, True]
+
+
 def test_odd_rows_and_abuse_at_the_end_of_a_long_text(spark, model):
     long = prose(1, 10_000)
     texts = [None, "", "?!", long, f"{long} {text_of_grade(3, 7).upper()}", *[text_of_grade(2, 8)] * 2]
