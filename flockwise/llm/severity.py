@@ -6,6 +6,7 @@ only add to a text's score, so harmless words can never make up for abusive ones
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from flockwise.functions.columns import column
 from flockwise.llm.batches import offsets_of, owners_of, release_memory, slices, split_letters
 from flockwise.llm.expressions import with_fields
-from flockwise.llm.ordinal import SparseRows, chances_above, fit_cumulative_link, score_pulls
+from flockwise.llm.ordinal import SparseRows, chances_above, fit_graded_rows, score_pulls
 from flockwise.llm.steps import settled
 
 # A stem is the start of a word, written with a star. It covers the inflected and misspelt forms.
@@ -31,6 +32,8 @@ MIN_EVIDENCE = 16
 BURST_ALLOWANCE = 10
 # The fit also tests common words and stems, whose many hits need more memory per text than scoring does.
 FIT_SLICE_BYTES = 2 << 20
+# Features that one pass over the texts tests. Every task holds their list, so more of them take more passes.
+SUSPECTS_PER_PASS = 250_000
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,13 @@ class SeverityModel:
         return -np.diff(chances_above(scores, np.array(self.thresholds)), prepend=1, append=0)
 
 
+@dataclass(frozen=True)
+class _TestedFeature:
+    feature: str
+    rate: float
+    pull: float
+
+
 def fit_severity(
     graded: DataFrame,
     text_col: str = "text",
@@ -64,7 +74,7 @@ def fit_severity(
     At most ``max_rows`` rows are used, chosen by a hash of their text. All their words and stems take part. The
     well-attested ones are fitted first, with the thresholds, and then held, as words that a few toxic texts have
     by chance would otherwise take their weight. All others are fitted to what is left unexplained, and the L1
-    ``penalty`` selects among them. Only the columns of a working set are collected: Spark tests all features
+    ``penalty`` selects among them. Each fit takes the columns of a working set: Spark tests all features
     outside it and adds up to ``features_per_step``, until none is worth its penalty.
 
     Rows with a null text or grade are left out. With fewer than two grades the model always gives that grade,
@@ -80,12 +90,15 @@ def fit_severity(
     model = attested = _fit_features(sample, {row.feature: row.rate for row in best.collect()}, penalty)
     features = dict(attested.features)
     while len(model.grades) > 1:
-        suspects = _suspects(sample, candidates, model, penalty)
-        untried = {feature: rate for feature, rate in suspects.items() if feature not in features}
-        wanted = _wanted_features(sample, untried, model, penalty)
-        if not wanted:
+        wanted = []
+        for suspects in _suspects(sample, candidates, model, penalty):
+            untried = {feature: rate for feature, rate in suspects.items() if feature not in features}
+            # Those above half the penalty come along, as they would often exceed it after the next fit.
+            wanted += _strongest(sample, untried, model, penalty / 2, features_per_step)
+            wanted = sorted(wanted, key=lambda found: (-found.pull, found.feature))[:features_per_step]
+        if not wanted or wanted[0].pull <= penalty:
             break
-        features |= {feature: untried[feature] for feature in wanted[:features_per_step]}
+        features |= {found.feature: found.rate for found in wanted}
         model = _fit_features(sample, features, penalty, attested)
     return model
 
@@ -97,21 +110,11 @@ def _fit_features(
     encoded = sample.mapInArrow(
         lambda batches: _encode(batches, features), "grade int, columns array<int>, values array<double>"
     )
-    table = encoded.groupBy("grade", "columns", "values").count().toArrow()
-    grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
-    if len(grades) < 2:
-        return SeverityModel({}, (), tuple(grades.tolist()) or (0,), ())
-    matrix = SparseRows(
-        owners_of(offsets_of(pc.list_value_length(table["columns"]).to_numpy())),
-        pc.list_flatten(table["columns"]).to_numpy(),
-        pc.list_flatten(table["values"]).to_numpy(),
-        (len(table), len(features)),
-    )
     held = (base.weights, base.thresholds) if base else None
-    weights, thresholds = fit_cumulative_link(matrix, levels, table["count"].to_numpy(), penalty, held)
+    grades, weights, thresholds = fit_graded_rows(encoded, len(features), penalty, held)
     used = {feature: weight for feature, weight in zip(features, weights.tolist()) if weight > 0}
     rates = {feature: features[feature] for feature in used}
-    return SeverityModel(rates, tuple(used.values()), tuple(grades.tolist()), tuple(thresholds.tolist()))
+    return SeverityModel(rates, tuple(used.values()), tuple(grades) or (0,), tuple(thresholds.tolist()))
 
 
 def score_severity(documents: DataFrame, model: SeverityModel, text_col: str = "text") -> DataFrame:
@@ -167,11 +170,13 @@ def _candidate_features(sample: DataFrame) -> DataFrame | None:
     return settled(tested.where("n_toxic > 0"), "toxic-features")
 
 
-def _suspects(sample: DataFrame, candidates: DataFrame, model: SeverityModel, penalty: float) -> dict[str, float]:
+def _suspects(
+    sample: DataFrame, candidates: DataFrame, model: SeverityModel, penalty: float
+) -> Iterator[dict[str, float]]:
     """The features whose pull may exceed the penalty, with their rates, by a bound from the toxic texts alone.
 
     A feature's pull is how fast the log-likelihood grows with its weight. The bound ignores the texts that pull
-    it down and the harmless allowance, so it misses none.
+    it down and the harmless allowance, so it misses none. The features come in lots of about ``SUSPECTS_PER_PASS``.
     """
 
     def bound(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,15 +193,17 @@ def _suspects(sample: DataFrame, candidates: DataFrame, model: SeverityModel, pe
 
     bounds = sample.where("grade > 0").mapInArrow(bound, "feature string, pull double").groupBy("feature")
     possible = bounds.agg(F.sum("pull").alias("pull")).where(F.col("pull") > penalty)
-    found = candidates.join(possible.hint("shuffle_hash"), "feature").select("feature", "rate").toArrow()
-    return dict(sorted(zip(found["feature"].to_pylist(), found["rate"].to_pylist())))
-
+    found = settled(candidates.join(possible.hint("shuffle_hash"), "feature").select("feature", "rate"), "suspects")
+    lots = math.ceil(found.count() / SUSPECTS_PER_PASS)
+    for number in range(lots):
+        lot = found.where(F.pmod(F.xxhash64("feature"), F.lit(lots)) == number).toArrow()
+        yield dict(sorted(zip(lot["feature"].to_pylist(), lot["rate"].to_pylist())))
 
-def _wanted_features(sample: DataFrame, untried: dict[str, float], model: SeverityModel, penalty: float) -> list[str]:
-    """The features to add, by falling pull, or none if no pull exceeds the penalty.
 
-    Those above half the penalty come along, as they would often exceed it after the next fit.
-    """
+def _strongest(
+    sample: DataFrame, untried: dict[str, float], model: SeverityModel, least_pull: float, count: int
+) -> list[_TestedFeature]:
+    """The ``count`` untried features with the highest pulls over all texts, as far as they exceed ``least_pull``."""
     if not untried:
         return []
     features, weights = untried | model.features, np.concatenate([np.zeros(len(untried)), model.weights])
@@ -211,9 +218,9 @@ def _wanted_features(sample: DataFrame, untried: dict[str, float], model: Severi
         release_memory()
 
     pulls = sample.mapInArrow(add_up, "place long, pull double").groupBy("place").agg(F.sum("pull").alias("pull"))
-    strong = sorted(pulls.where(F.col("pull") > penalty / 2).collect(), key=lambda row: (-row.pull, row.place))
+    strong = pulls.where(F.col("pull") > least_pull).orderBy(F.desc("pull"), "place").limit(count).collect()
     names = list(untried)
-    return [names[row.place] for row in strong] if strong and strong[0].pull > penalty else []
+    return [_TestedFeature(names[row.place], untried[names[row.place]], row.pull) for row in strong]
 
 
 def _pulls(model: SeverityModel, scores: np.ndarray, grades: pa.Array) -> np.ndarray:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flockwise.llm import fit_severity, score_severity, severity
+from flockwise.llm import fit_severity, ordinal, score_severity, severity
 from flockwise.llm.ordinal import SparseRows, fit_cumulative_link
 from flockwise.runtime import local_table
 from tests.llm.support import by_id, corpus, invented_words, prose
@@ -43,6 +43,59 @@ def test_planted_weights_and_thresholds_are_recovered():
     np.testing.assert_allclose(found_thresholds, thresholds, atol=0.1)
 
 
+def test_held_weights_and_thresholds_come_back_unchanged():
+    rows = SparseRows(np.array([1, 2, 3]), np.array([0, 0, 1]), np.array([1.0, 2.0, 1.0]), (4, 2))
+    weights, thresholds = fit_cumulative_link(rows, np.arange(4), np.full(4, 10), 0.1, held=([3.0], [2.0, 5.0, 9.0]))
+    assert weights[0] == 3 and weights[1] > 9
+    assert thresholds.tolist() == [2, 5, 9]
+
+
+@pytest.fixture
+def collected(spark, monkeypatch):
+    """The Arrow tables that are brought to the driver during a test."""
+    tables, kind = [], type(spark.range(0))
+    to_arrow = kind.toArrow
+
+    def watched(table):
+        tables.append(to_arrow(table))
+        return tables[-1]
+
+    monkeypatch.setattr(kind, "toArrow", watched)
+    return tables
+
+
+@pytest.mark.parametrize("held", [None, ([0.5], [1.0, 3.0])])
+def test_a_large_fit_leaves_its_rows_on_the_executors_and_takes_the_same_steps(spark, monkeypatch, collected, held):
+    generator = np.random.default_rng(2)
+    matrix = generator.poisson(0.5, (300, 5)).astype(float)
+    levels = ((matrix @ [0.5, 0, 1.5, 3, -1] + generator.logistic(size=300))[:, None] > [1, 3]).sum(axis=1)
+    rows = [(2 * int(level), row.nonzero()[0].tolist(), row[row > 0].tolist()) for level, row in zip(levels, matrix)]
+    table = local_table(spark, rows, "grade int, columns array<int>, values array<double>")
+    monkeypatch.setattr(ordinal, "STEPS", ordinal.RESTING_STEPS + 5)
+    _, *expected = ordinal.fit_graded_rows(table, 5, 0.1, held)
+    collected.clear()
+    monkeypatch.setattr(ordinal, "MAX_DRIVER_ENTRIES", 100)
+    monkeypatch.setattr(ordinal, "BLOCK_ENTRIES", 20)
+    grades, *found = ordinal.fit_graded_rows(table, 5, 0.1, held)
+    assert grades == [0, 2, 4] and not collected
+    # Sums over blocks round differently, which the first step magnifies to about the sixth digit.
+    np.testing.assert_allclose(np.concatenate(found), np.concatenate(expected), rtol=1e-5)
+
+
+def test_many_suspects_are_tested_in_lots_and_none_is_lost(spark, monkeypatch, collected):
+    # Made up for the test: twenty nonsense insults, too short for stems, that only two toxic texts have each.
+    rare = [f"zq{letter}" for letter in "abcdefghijklmnopqrst"]
+    rows = [("all is well", 0)] * 20 + [("all is zxg", 1)] * 200 + [(f"all is {word}", 1) for word in rare * 2]
+    table = graded(spark, rows + [("all is", 0)] * 400)
+    expected = fit_severity(table)
+    collected.clear()
+    monkeypatch.setattr(severity, "SUSPECTS_PER_PASS", 8)
+    found = fit_severity(table)
+    assert set(rare) <= set(found.features)
+    assert dict(zip(found.features, found.weights)) == pytest.approx(dict(zip(expected.features, expected.weights)))
+    assert max(len(lot) for lot in collected if "feature" in lot.column_names) <= 2 * 8
+
+
 def test_held_out_texts_get_their_grade_from_stems_alone(spark, model):
     grades = [0, 1, 2, 3] * 25
     texts = [text_of_grade(grade, 1000 + seed) for seed, grade in enumerate(grades)]
