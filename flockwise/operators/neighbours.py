@@ -26,6 +26,10 @@ from flockwise.runtime import written
 
 # Coordinates that one task searches: 16 MB.
 CELL_VALUES = 2_000_000
+# Matches that one task finds. For narrow points they take far more memory than the coordinates.
+CELL_MATCHES = 250_000
+# A site that finds too few neighbours in its own cell visits all others, so a cell has several times as many.
+MIN_SITES_PER_NEIGHBOUR = 8
 
 # Finds about 99 in 100 true neighbours in a fraction of the time of an exact search on wide points.
 APPROXIMATE_REACH = 0.6
@@ -58,7 +62,7 @@ def nearest_neighbours(
     points = written(usable.withColumn("site", site), "points")
     search = NeighbourSearch(count + 1, decimals, reach)
     eligible = written(first_per_group(points, ["site"], [F.col("id")], search.count, "place"), "sites")
-    placed, cells = deal_into_cells(eligible, width, cell_rows or max(1, CELL_VALUES // width))
+    placed, cells = deal_into_cells(eligible, width, cell_rows or _sites_per_cell(width, search.count))
 
     searched = _search_own_cells(placed, cells, search)
     if len(cells.first) == 1:
@@ -84,6 +88,12 @@ def nearest_neighbours(
     )
 
 
+def _sites_per_cell(width: int, count: int) -> int:
+    """As many sites as one task has room for, both by their coordinates and by their ``count`` matches each."""
+    by_matches = max(CELL_MATCHES // count, MIN_SITES_PER_NEIGHBOUR * count)
+    return max(1, min(CELL_VALUES // width, by_matches))
+
+
 def _search_own_cells(placed: DataFrame, cells: Cells, search: NeighbourSearch) -> DataFrame:
     """Add each row's ``matches`` in its cell, their squared ``bound``, and the ``radius`` that is left to search.
 

@@ -41,6 +41,22 @@ def test_cells_stay_bounded_however_small_the_first_sample_is(spark, monkeypatch
     assert max(size for _, size in placed.groupBy("cell").count().collect()) <= cells.OVERFULL * 30
 
 
+def test_narrow_points_are_cut_into_cells_by_the_number_of_their_matches(spark, monkeypatch):
+    dealt = []
+
+    def watched(*arguments):
+        dealt.extend(cells.deal_into_cells(*arguments))
+        return dealt
+
+    monkeypatch.setattr(neighbours, "deal_into_cells", watched)
+    matrix, count = np.random.default_rng(45).normal(size=(12_000, 2)), 49
+    found = nearest_neighbours(vectors(spark, matrix.tolist()), "id", "coords", 2, count)
+    assert max(size for _, size in dealt[0].groupBy("cell").count().collect()) * (count + 1) <= 500_000
+    asked = found.where("id % 100 = 0").orderBy("id", "nearness").collect()
+    expected = brute_force.squares(matrix[::100], matrix).argsort(axis=1, kind="stable")[:, 1 : count + 1]
+    assert [row.neighbour_id for row in asked] == expected.ravel().tolist()
+
+
 def test_the_approximate_search_does_not_depend_on_the_partitioning(spark):
     table = vectors(spark, blobs(44, 1000, 10, 1).tolist())
     first, second = (
