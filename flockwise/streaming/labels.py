@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockwise.functions.columns import CLUSTER, all_finite, columns
@@ -17,18 +17,22 @@ from flockwise.sources.stored import AppendTable
 from flockwise.streaming.runner import run_available
 
 
-def append_first_deliveries(table: AppendTable, number: int, batch: DataFrame, identity: Sequence[str]) -> None:
+def append_first_deliveries(
+    table: AppendTable, number: int, batch: DataFrame, identity: Sequence[str], near: Column | None = None
+) -> None:
     """Append those rows of a batch, once each, whose ``identity`` the table does not hold yet.
 
     A copy may come any time later, so no watermark could ever clear a state store of the identities.
     The table serves as that memory instead. It is stored in ranges of the first identity column, and
-    only the ranges that the batch touches are read.
+    only the ranges that the batch touches are read. A caller who has their filter already passes it as ``near``.
     """
     fresh = batch.dropDuplicates(list(identity))
     if table.commits():
-        seen = table.read().where(near_keys_of(batch, identity[0])).select(columns(identity))
-        fresh = fresh.join(seen, list(identity), "left_anti")
-    table.append(number, in_key_ranges(fresh.select(columns(batch.columns)), identity[0]))
+        seen = table.read().where(near_keys_of(batch, identity[0]) if near is None else near)
+        fresh = fresh.join(seen.select(columns(identity)), list(identity), "left_anti")
+    # Spark passes over the rows once to find the ranges and once to fill them, and would remove the copies twice.
+    with persisted(fresh.select(columns(batch.columns)), "DISK_ONLY") as rows:
+        table.append(number, in_key_ranges(rows, identity[0]))
 
 
 def label_stream(
@@ -51,7 +55,9 @@ def label_stream(
                 labels: rows.where("__rejected IS NULL").select(narrow),
                 quarantine: rows.where("__rejected IS NOT NULL").select("__rejected.*"),
             }
-            side_by_side(spark, lambda table: append_first_deliveries(table, number, parts[table], identity), parts)
+            # This also fills the cache. Two writers that found it empty would each read and label the batch.
+            near = near_keys_of(rows, identity[0])
+            side_by_side(spark, lambda to: append_first_deliveries(to, number, parts[to], identity, near), parts)
 
     run_available(judged, output, store)
     return labels.read()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flockwise import Centres, ClusterModel
 from flockwise.runtime import local_table
 from flockwise.sources.delimited import Layout
+from flockwise.sources.key_ranges import in_key_ranges, near_keys_of
 from flockwise.sources.stored import AppendTable, KeyedTable
 from flockwise.streaming.daily import daily_statistics
 from flockwise.streaming.labels import label_arriving_exports, label_stream
@@ -79,6 +80,32 @@ def test_each_version_is_labelled_once_despite_redelivery_and_a_crash(spark, del
     assert_same_rows(AppendTable(spark, f"{output}/quarantine").read().select("id", "subject"), [(2, "a"), (3, "a")])
 
 
+def test_a_batch_is_searched_for_its_keys_once_and_loses_its_copies_once(deliver, output, monkeypatch):
+    label_stream(deliver(reading(1, 0), reading(2, NAN)), MODEL, IDENTITY, output)
+    steps = []
+
+    def searched(rows, key):
+        steps.append("key search")
+        return near_keys_of(rows, key)
+
+    def arranged(rows, key):
+        steps.append(rows.select("*")._jdf.queryExecution().optimizedPlan().nodeName())
+        return in_key_ranges(rows, key)
+
+    monkeypatch.setattr("flockwise.streaming.labels.near_keys_of", searched)
+    monkeypatch.setattr("flockwise.streaming.labels.in_key_ranges", arranged)
+    labels = label_stream(deliver(reading(1, 0), reading(2, NAN), reading(3, 10)), MODEL, IDENTITY, output)
+    assert steps == ["key search", "InMemoryRelation", "InMemoryRelation"]
+    assert_same_rows(labels, [(1, 1, 0, 1.0), (3, 1, 1, 1.0)])
+
+
+def test_a_null_key_is_stored_once_per_batch_and_an_empty_batch_adds_nothing(spark, deliver, output):
+    for rows in ([reading(None, 0)] * 2, [], [reading(None, 0), reading(4, NAN)], [reading(4, NAN)]):
+        labels = label_stream(deliver(*rows), MODEL, IDENTITY, output)
+    assert_same_rows(labels, [(None, 1, 0, 1.0)] * 2)
+    assert_same_rows(AppendTable(spark, f"{output}/quarantine").read().select("id"), [(4,)])
+
+
 def test_each_file_is_scored_once_despite_a_crash(spark, tmp_path, output):
     def score():
         return label_arriving_exports(spark, str(tmp_path / "in"), Layout("ключ,x,y"), "id", MODEL, output)
