cluster_transitions: shuffle each person's history only once

Symptom: Counting transitions in 0.08 GB of readings wrote 198 MB of shuffle data and read 269 MB.
Evidence: The rows were range-partitioned (54 MB) only to number their slices, and then shuffled again for the window (57 MB). Every person's counts (17 MB) went on to the step that joins slices, though few persons span more than one.
Fix: Rows get their slice number in place, from a broadcast list of at most 100,000 cut points, so much-measured persons are still split. Histories in one piece are added up where they are.
Effect: at 1 GB of input CPU 357 -> 414 s, shuffle 1.95 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 1343 -> 1352 s, shuffle 11.73 -> 7.64 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.57 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 873 -> 537 MB; with hot keys, at 1 GB of input CPU 427 -> 411 s, shuffle 1.89 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -87,28 +87,32 @@ def transitions(labelled: DataFrame, subject: str, order: Sequence[str]) -> Data
 
     A much-measured subject's history is spread over several slices. Steps within a slice are counted
     there, and only each slice's first and last row are brought together to find the steps between.
+    Subjects whose history is in one piece are added up on the spot, and go on together as a null subject.
     """
     times = [f"time{place}" for place in range(len(order))]
     rows = clustered(labelled).select(columns([subject, *order, CLUSTER])).toDF("subject", *times, "to_cluster")
     run = Window.partitionBy("subject", SLICE).orderBy(*times)
+    is_cut, is_last = F.col(SLICE).isNotNull(), F.lead("to_cluster").over(run).isNull()
     within_slices = (
-        in_slices(rows.where("subject IS NOT NULL"), ["subject", *times])
-        .withColumns(
-            {"from_cluster": F.lag("to_cluster").over(run), "is_last": F.lead("to_cluster").over(run).isNull()}
-        )
+        in_slices(rows.where("subject IS NOT NULL"), ["subject", *times], as_partitions=False)
+        .withColumns({"from_cluster": F.lag("to_cluster").over(run), "is_last": is_cut & is_last})
+        .where(is_cut | F.col("from_cluster").isNotNull())
         .withColumn("edge_of", F.when(F.col("from_cluster").isNull() | F.col("is_last"), F.col(SLICE)))
         .groupBy("subject", SLICE, "edge_of", "is_last", "from_cluster", "to_cluster")
         .count()
+        .groupBy(F.when(is_cut, F.col("subject")).alias("subject"), "edge_of", "is_last", "from_cluster", "to_cluster")
+        .agg(F.sum("count").alias("steps"), F.count("*").alias("subjects"))
     )
     # Edge rows sort in time order, and a slice's first row follows the last row of the slice before.
     edges = Window.partitionBy("subject").orderBy(F.asc_nulls_last("edge_of"), "is_last")
+    subjects = F.when(F.col("subject").isNull(), F.sum("subjects")).otherwise(1)
     steps = (
         within_slices.withColumn("from_cluster", F.coalesce("from_cluster", F.lag("to_cluster").over(edges)))
         .where("from_cluster IS NOT NULL")
         .groupBy("subject", "from_cluster", "to_cluster")
-        .agg(F.sum("count").alias("steps"))
+        .agg(F.sum("steps").alias("steps"), subjects.alias("subjects"))
         .groupBy("from_cluster", "to_cluster")
-        .agg(F.sum("steps").alias("n_steps"), F.count("*").alias("n_subjects"))
+        .agg(F.sum("steps").alias("n_steps"), F.sum("subjects").alias("n_subjects"))
     )
     return steps.select("*", _share("n_steps", ["from_cluster"]))
 

@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockwise.functions.columns import column, columns
-from flockwise.runtime import written
+from flockwise.runtime import task_count, written
 
 SLICE = "__slice"
+# Slices between drawn rows vary in size. With so many for each task, even the largest is a fraction of its rows.
+CUTS_PER_TASK = 32
+# Keeps the broadcast cuts to a few megabytes, however many tasks there are.
+MAX_CUTS = 100_000
 
 
 def latest_per_key(table: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -40,12 +44,33 @@ def first_per_group(
     return first(table, group)
 
 
-def in_slices(table: DataFrame, order: Sequence[str]) -> DataFrame:
+def in_slices(table: DataFrame, order: Sequence[str], as_partitions: bool = True) -> DataFrame:
     """Cut a table into ranges of ``order`` of about equal size, numbered upwards in ``SLICE``.
 
     A large group then spans several slices, and a window over group and slice stays small.
+
+    Such a window shuffles the rows anyway, so without ``as_partitions`` they are only numbered and not moved.
+    The numbers then count within each group, which is the first column of ``order``, and are null for an uncut one.
     """
-    return table.repartitionByRange(*columns(order)).withColumn(SLICE, F.spark_partition_id())
+    if as_partitions:
+        return table.repartitionByRange(*columns(order)).withColumn(SLICE, F.spark_partition_id())
+    count, place = min(CUTS_PER_TASK * task_count(table.sparkSession), MAX_CUTS), F.struct(*columns(order[1:]))
+    drawn = _drawn_rows(table.select(columns(order)), count)
+    cuts = drawn.groupBy(column(order[0]).alias("__group")).agg(F.sort_array(F.collect_list(place)).alias("__cuts"))
+    joined = table.join(F.broadcast(cuts), column(order[0]) == F.col("__group"), "left")
+    # A binary search for the number of the group's cuts that come before the row.
+    sliced = joined.withColumn(SLICE, F.when(F.col("__cuts").isNotNull(), 0))
+    for power in reversed(range(count.bit_length())):
+        further = F.col(SLICE) + 2**power
+        sliced = sliced.withColumn(SLICE, F.when(F.get("__cuts", further - 1) < place, further).otherwise(F.col(SLICE)))
+    return sliced.drop("__group", "__cuts")
+
+
+def _drawn_rows(table: DataFrame, count: int) -> DataFrame:
+    """Up to ``count`` distinct rows, drawn evenly: of so many lots, each gives its row with the lowest hash."""
+    lots = table.withColumn("__draw", F.xxhash64(*columns(table.columns))).groupBy(F.pmod("__draw", F.lit(count)))
+    lowest = [F.min_by(column(name), "__draw").alias(name) for name in table.columns]
+    return lots.agg(*lowest).select(columns(table.columns))
 
 
 def number_rows(table: DataFrame, group: str, order: Sequence[str], number_col: str) -> DataFrame:

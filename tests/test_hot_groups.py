@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from flockwise import lookup_points
 from flockwise.operators.joins import salted_join
 from flockwise.operators.monitoring import reach, transitions
-from flockwise.operators.ordering import first_per_group, in_slices, latest_per_key, number_rows, previous_keys
+from flockwise.operators.ordering import SLICE, first_per_group, in_slices, latest_per_key, number_rows, previous_keys
 from flockwise.operators.quantiles import LOWER_MIDDLE, UPPER_MIDDLE, order_statistics, position_at
-from tests.support import INF, assert_same_rows, largest_partition_share, session_settings
+from tests.support import INF, assert_same_rows, largest_partition_share, physical_plan, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -115,6 +115,23 @@ def test_transitions_when_every_slice_holds_one_row(spark):
     assert_same_rows(transitions(table, "subject", ["time"]), [(0, 1, 2, 1, 1.0), (1, 0, 2, 1, 1.0)])
 
 
+def test_transitions_move_their_rows_once_and_still_split_a_hot_subject(spark):
+    table = spark.range(0, 20_000, 1, 4).selectExpr("if(id % 2 = 0, -1, id DIV 8) AS subject", "id", "0 AS cluster")
+    steps = transitions(table, "subject", ["id"])
+    assert "rangepartitioning" not in physical_plan(steps)
+    assert_same_rows(steps, [(0, 0, 9999 + 3 * 2500, 2501, 1.0)])
+    slices = in_slices(table, ["subject", "id"], as_partitions=False).groupBy("subject", SLICE).count()
+    assert slices.agg(F.max("count")).first()[0] < 1000
+
+
+def test_transitions_put_null_times_first_and_count_repeated_rows(spark):
+    rows = [("a", None, 2), ("a", 1, 0), ("a", 1, 0), ("a", 2, None), ("a", 3, 1), ("b", 1, 1), *[(None, 1, 1)] * 2]
+    table = spark.createDataFrame(rows, "subject string, time int, cluster int")
+    expected = [(2, 0, 1, 1, 1.0), (0, 0, 1, 1, 0.5), (0, 1, 1, 1, 0.5)]
+    assert_same_rows(transitions(table, "subject", ["time"]), expected)
+    assert transitions(table.where("time > 3"), "subject", ["time"]).collect() == []
+
+
 def test_a_subject_seen_in_two_periods_counts_once_overall(spark):
     table = spark.range(90_000).selectExpr("0 AS cluster", "if(id % 3 = 0, -1, id DIV 3) AS subject", "id % 2 AS month")
     rows = {row.period: row for row in reach(table, "subject", F.col("month")).collect()}
