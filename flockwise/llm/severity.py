@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.functions.columns import column
-from flockwise.llm.batches import offsets_of, owners_of, release_memory, slices, split_letters
+from flockwise.llm.batches import Words, offsets_of, owners_of, release_memory, slices, split_letters
 from flockwise.llm.expressions import with_fields
 from flockwise.llm.ordinal import SparseRows, chances_above, fit_graded_rows, score_pulls
 from flockwise.llm.steps import settled
+from flockwise.sources.folders import scratch_folder
 
 # A stem is the start of a word, written with a star. It covers the inflected and misspelt forms.
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -32,9 +34,16 @@ MIN_EVIDENCE = 16
 BURST_ALLOWANCE = 10
 # The fit also tests common words and stems, whose many hits need more memory per text than scoring does.
 FIT_SLICE_BYTES = 2 << 20
+# A stored slice is one row of arrays of these types.
+SLICE_ARRAYS = {"vocabulary": "string", "codes": "int", "offsets": "long", "sizes": "long", "grades": "int"}
+# Spark decodes thousands of a file's rows at once, so a file gets only a few of these large ones.
+SLICES_AT_ONCE = 4
 # Features that one pass over the texts tests. Every task holds their list, so more of them take more passes.
 SUSPECTS_PER_PASS = 250_000
 
+# The words of some texts, with the bytes and the grade of each text.
+_Slice = tuple[Words, np.ndarray, pa.Array]
+
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -50,7 +59,8 @@ class SeverityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability of each grade."""
-        scores = _feature_rows(texts, self.features).times(np.array(self.weights))
+        matrix = _feature_rows(split_letters(texts), pc.binary_length(texts).to_numpy(), self.features)
+        scores = matrix.times(np.array(self.weights))
         return -np.diff(chances_above(scores, np.array(self.thresholds)), prepend=1, append=0)
 
 
@@ -81,13 +91,15 @@ def fit_severity(
     or else 0.
     """
     rows = graded.select(column(text_col).alias("text"), column(grade_col).cast("int").alias("grade")).dropna()
-    sample = _at_most(settled(rows, "graded-texts"), max_rows)
+    texts = _at_most(settled(rows, "graded-texts"), max_rows)
+    sample = _stored_words(texts)
     candidates = _candidate_features(sample)
     if candidates is None:
-        return _fit_features(sample, {}, penalty)
+        return _fit_features(texts, {}, penalty)
     telling = candidates.where(F.col("is_enriched") & (F.col("evidence") >= MIN_EVIDENCE))
     best = telling.orderBy(F.desc("evidence"), "feature").limit(features_per_step)
-    model = attested = _fit_features(sample, {row.feature: row.rate for row in best.collect()}, penalty)
+    # Free thresholds magnify rounding to the sixth digit, so this one fit keeps the order that the texts came in.
+    model = attested = _fit_features(texts, {row.feature: row.rate for row in best.collect()}, penalty)
     features = dict(attested.features)
     while len(model.grades) > 1:
         wanted = []
@@ -145,13 +157,37 @@ def _at_most(rows: DataFrame, limit: int) -> DataFrame:
     return rows.where(F.xxhash64("text") < lowest.select(F.max("draw")).first()[0])
 
 
+def _stored_words(rows: DataFrame) -> DataFrame:
+    """Store graded texts as slices of words, ``(is_toxic, *SLICE_ARRAYS)``, for the passes of the fit to read.
+
+    Splitting the texts costs more than anything that a pass does with their words.
+    """
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_toxic = batch["grade"].to_numpy() > 0
+            for toxic in (True, False):
+                for words, sizes, grades in _split_slices(batch.filter(is_toxic == toxic)):
+                    parts = words.vocabulary, words.codes, words.offsets, sizes.astype(np.int64), grades
+                    lists = [pa.ListArray.from_arrays([0, len(part)], part) for part in parts]
+                    yield pa.record_batch([[toxic], *lists], ["is_toxic", *SLICE_ARRAYS])
+        release_memory()
+
+    schema = ", ".join(["is_toxic boolean", *[f"{name} array<{kind}>" for name, kind in SLICE_ARRAYS.items()]])
+    location = f"{scratch_folder(rows.sparkSession, 'graded-words')}/rows"
+    # The words are dictionary-encoded already.
+    options = {"maxRecordsPerFile": SLICES_AT_ONCE, "parquet.enable.dictionary": False}
+    rows.mapInArrow(split, schema).write.options(**options).parquet(location)
+    return rows.sparkSession.read.schema(schema).parquet(location)
+
+
 def _candidate_features(sample: DataFrame) -> DataFrame | None:
     """All features of toxic texts, with their evidence and harmless rate, or None without both kinds of text.
 
     Weights are never negative, so a feature that only harmless texts have could get none.
     """
-    lengths = sample.select(F.sum(F.when(F.col("grade") > 0, F.octet_length("text"))), F.sum(F.octet_length("text")))
-    toxic_bytes, all_bytes = lengths.first()
+    sizes = sample.select("is_toxic", F.explode("sizes").alias("size"))
+    toxic_bytes, all_bytes = sizes.select(F.sum(F.when(F.col("is_toxic"), F.col("size"))), F.sum("size")).first()
     if not toxic_bytes or toxic_bytes == all_bytes:
         return None
     share = toxic_bytes / all_bytes
@@ -180,18 +216,18 @@ def _suspects(
     """
 
     def bound(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, grades in _graded_slices(batches):
-            scores = _feature_rows(texts, model.features).times(np.array(model.weights))
-            upwards, words = np.maximum(_pulls(model, scores, grades), 0), split_letters(texts)
-            cells, counts = np.unique_counts(words.codes * np.int64(len(texts)) + owners_of(words.offsets))
-            per_word = np.bincount(cells // len(texts), upwards[cells % len(texts)] * np.log2(1 + counts))
+        for words, sizes, grades in _graded_slices(batches):
+            scores = _feature_rows(words, sizes, model.features).times(np.array(model.weights))
+            upwards = np.maximum(_pulls(model, scores, grades), 0)
+            cells, counts = np.unique_counts(words.codes * np.int64(len(sizes)) + owners_of(words.offsets))
+            per_word = np.bincount(cells // len(sizes), upwards[cells % len(sizes)] * np.log2(1 + counts))
             for spelled in _spellings(words.vocabulary):
                 listed = pa.table({"feature": spelled, "pull": per_word.astype(float)}).drop_null()
                 summed = listed.group_by("feature", use_threads=False).aggregate([("pull", "sum")])
                 yield from pa.table({"feature": summed["feature"], "pull": summed["pull_sum"]}).to_batches()
         release_memory()
 
-    bounds = sample.where("grade > 0").mapInArrow(bound, "feature string, pull double").groupBy("feature")
+    bounds = sample.where("is_toxic").mapInArrow(bound, "feature string, pull double").groupBy("feature")
     possible = bounds.agg(F.sum("pull").alias("pull")).where(F.col("pull") > penalty)
     found = settled(candidates.join(possible.hint("shuffle_hash"), "feature").select("feature", "rate"), "suspects")
     lots = math.ceil(found.count() / SUSPECTS_PER_PASS)
@@ -210,8 +246,8 @@ def _strongest(
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(features))
-        for texts, grades in _graded_slices(batches):
-            matrix = _feature_rows(texts, features)
+        for words, sizes, grades in _graded_slices(batches):
+            matrix = _feature_rows(words, sizes, features)
             total += matrix.transposed_times(_pulls(model, matrix.times(weights), grades))
         places = np.flatnonzero(total[: len(features) - len(model.features)])
         yield pa.record_batch([places, total[places]], ["place", "pull"])
@@ -227,12 +263,23 @@ def _pulls(model: SeverityModel, scores: np.ndarray, grades: pa.Array) -> np.nda
     return score_pulls(scores, np.searchsorted(model.grades, grades.to_numpy()), np.array(model.thresholds))
 
 
-def _graded_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+def _graded_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[_Slice]:
+    """The slices of graded texts, or of a table that ``_stored_words`` made of them."""
     for batch in batches:
-        done = 0
-        for texts in slices(batch["text"], FIT_SLICE_BYTES):
-            yield texts, batch["grade"][done : done + len(texts)]
-            done += len(texts)
+        yield from _split_slices(batch) if "text" in batch.column_names else _stored_slices(batch)
+
+
+def _split_slices(batch: pa.RecordBatch) -> Iterator[_Slice]:
+    done = 0
+    for texts in slices(batch["text"], FIT_SLICE_BYTES):
+        yield split_letters(texts), pc.binary_length(texts).to_numpy(), batch["grade"][done : done + len(texts)]
+        done += len(texts)
+
+
+def _stored_slices(batch: pa.RecordBatch) -> Iterator[_Slice]:
+    for row in range(len(batch)):
+        vocabulary, codes, offsets, sizes, grades = (batch[name][row].values for name in SLICE_ARRAYS)
+        yield Words(vocabulary, codes.to_numpy(), offsets.to_numpy()), sizes.to_numpy(), grades
 
 
 def _spellings(vocabulary: pa.Array) -> Iterator[pa.Array]:
@@ -247,24 +294,25 @@ def _spellings(vocabulary: pa.Array) -> Iterator[pa.Array]:
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count each word once per text, so that one text cannot make a word telling by repeating it."""
-    for batch in batches:
-        is_toxic = batch["grade"].to_numpy() > 0
-        for toxic in (True, False):
-            for texts in slices(batch["text"].filter(is_toxic == toxic)):
-                words = split_letters(texts)
-                present = np.unique_counts(words.codes * np.int64(len(texts)) + owners_of(words.offsets)).values
-                per_word = np.bincount(present // len(texts))
-                for spelled in _spellings(words.vocabulary):
-                    listed = pa.table({"feature": spelled, "count": per_word}).drop_null()
-                    summed = listed.group_by("feature", use_threads=False).aggregate([("count", "sum")])
-                    counts = summed["count_sum"].to_numpy()
-                    both = {"feature": summed["feature"], "toxic": counts * toxic, "harmless": counts * (not toxic)}
-                    yield from pa.table(both).to_batches()
-
-
-def _feature_rows(texts: pa.Array, features: Mapping[str, float]) -> SparseRows:
+
+    def counted(words: Words, grades: pa.Array) -> pa.Table:
+        present = np.unique_counts(words.codes * np.int64(len(grades)) + owners_of(words.offsets)).values
+        counts, toxic = np.bincount(present // len(grades)), grades[0].as_py() > 0
+        return pa.table({"feature": words.vocabulary, "toxic": counts * toxic, "harmless": counts * (not toxic)})
+
+    def summed(counts: pa.Table) -> pa.Table:
+        sums = counts.group_by("feature", use_threads=False).aggregate([("toxic", "sum"), ("harmless", "sum")])
+        return pa.table({"feature": sums["feature"], "toxic": sums["toxic_sum"], "harmless": sums["harmless_sum"]})
+
+    for tables in batched((counted(words, grades) for words, _, grades in _graded_slices(batches)), SLICES_AT_ONCE):
+        per_word = summed(pa.concat_tables(tables))
+        for spelled in _spellings(per_word["feature"].combine_chunks()):
+            yield from summed(per_word.set_column(0, "feature", spelled).drop_null()).to_batches()
+
+
+def _feature_rows(words: Words, sizes: np.ndarray, features: Mapping[str, float]) -> SparseRows:
     """One row per text. A feature's value is the logarithm of how far its count exceeds the harmless one."""
-    words, known, width = split_letters(texts), pa.array(list(features), pa.string()), max(len(features), 1)
+    known, width = pa.array(list(features), pa.string()), max(len(features), 1)
     owners, cells = owners_of(words.offsets), []
     for spelled in _spellings(words.vocabulary):
         found = pc.index_in(spelled, value_set=known).fill_null(-1).to_numpy()[words.codes]
@@ -272,15 +320,15 @@ def _feature_rows(texts: pa.Array, features: Mapping[str, float]) -> SparseRows:
         cells.append(owners[hits] * width + found[hits])
     distinct, counts = np.unique_counts(np.concatenate(cells))
     rows, columns = np.divmod(distinct, width)
-    allowed = BURST_ALLOWANCE * pc.binary_length(texts).to_numpy()[rows] * np.array(list(features.values()))[columns]
+    allowed = BURST_ALLOWANCE * sizes[rows] * np.array(list(features.values()))[columns]
     values, counted = np.log2((1 + counts) / (1 + allowed)), counts > allowed
-    return SparseRows(rows[counted], columns[counted], values[counted], (len(texts), len(features)))
+    return SparseRows(rows[counted], columns[counted], values[counted], (len(sizes), len(features)))
 
 
 def _encode(batches: Iterable[pa.RecordBatch], features: Mapping[str, float]) -> Iterator[pa.RecordBatch]:
-    for texts, grades in _graded_slices(batches):
-        matrix = _feature_rows(texts, features)
-        offsets = pa.array(offsets_of(np.bincount(matrix.rows, minlength=len(texts))), pa.int32())
+    for words, sizes, grades in _graded_slices(batches):
+        matrix = _feature_rows(words, sizes, features)
+        offsets = pa.array(offsets_of(np.bincount(matrix.rows, minlength=len(sizes))), pa.int32())
         parts = matrix.columns.astype(np.int32), matrix.values
         lists = [pa.ListArray.from_arrays(offsets, part) for part in parts]
         yield pa.record_batch([grades, *lists], ["grade", "columns", "values"])
