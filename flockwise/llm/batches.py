@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -14,6 +15,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 << 20
 # An odd multiplier without a pattern in its bits: 2**64 divided by the golden ratio.
 SCATTER = np.uint64(0x9E3779B97F4A7C15)
+ASCII_NON_LETTERS = (string.digits + string.punctuation + string.whitespace).encode()
+TO_SPACES = bytes.maketrans(ASCII_NON_LETTERS, b" " * len(ASCII_NON_LETTERS))
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,12 @@ class Words:
         """Add up a number that is given for each word of the vocabulary."""
         return np.diff(offsets_of(per_word[self.codes])[self.offsets])
 
+    def only(self, is_kept: np.ndarray) -> Words:
+        """The same texts without those words of the vocabulary that are not kept."""
+        places = np.flatnonzero(is_kept[self.codes])
+        codes = offsets_of(is_kept)[self.codes[places]]
+        return Words(self.vocabulary.filter(is_kept), codes, np.searchsorted(places, self.offsets))
+
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """A batch in consecutive parts of about ``size`` bytes, with nulls as empty texts. No text is cut."""
@@ -64,12 +73,11 @@ def split_words(texts: pa.Array) -> Words:
 
 def split_letters(texts: pa.Array) -> Words:
     """The runs of letters and combining marks, in lower case."""
-    outer = split_words(texts)
-    inner = split_words(pc.replace_substring_regex(pc.utf8_lower(outer.vocabulary), r"[^\pL\pM]+", " "))
-    lengths = np.diff(inner.offsets)[outer.codes]
-    offsets = offsets_of(lengths)
-    picks = np.arange(offsets[-1]) + np.repeat(inner.offsets[outer.codes] - offsets[:-1], lengths)
-    return Words(inner.vocabulary, inner.codes[picks], offsets[outer.offsets])
+    # The pattern takes time for every match, so the common separators are turned into spaces beforehand.
+    spaced = (text.translate(TO_SPACES) for text in texts.fill_null("").cast(pa.large_binary()).to_pylist())
+    letters = pc.utf8_lower(pa.array(spaced, pa.large_binary()).cast(texts.type, safe=False))
+    letters = pc.replace_substring_regex(letters, r"[^\pL\pM ]+", " ")
+    return split_words(letters)
 
 
 def offsets_of(lengths) -> np.ndarray:

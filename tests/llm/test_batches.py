@@ -1,0 +1,32 @@
+from itertools import pairwise
+
+import pyarrow as pa
+import pytest
+
+from flockwise.llm import batches
+
+
+def per_text(words):
+    return [words.vocabulary.take(words.codes[start:end]).to_pylist() for start, end in pairwise(words.offsets)]
+
+
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+def test_letters_of_null_empty_repeated_and_odd_texts(kind):
+    # Made up for the test: texts with control characters, rare separators and combining marks.
+    odd = [" It's A1b_c\x00d\x1fe\n", "«ÉTÉ»\u00a0e\u0301—Мир。世界🙂x"]
+    found = per_text(batches.split_letters(pa.array([None, "", "?! 12", "a A", "a A", *odd], kind)))
+    assert found[:5] == [[], [], [], ["a", "a"], ["a", "a"]]
+    assert found[5:] == [["it", "s", "a", "b", "c", "d", "e"], ["été", "e\u0301", "мир", "世界", "x"]]
+    assert per_text(batches.split_letters(pa.array([], kind))) == []
+
+
+def test_letters_are_split_and_encoded_once(monkeypatch):
+    calls, split_words = [], batches.split_words
+
+    def watched(texts):
+        calls.append(texts)
+        return split_words(texts)
+
+    monkeypatch.setattr(batches, "split_words", watched)
+    assert batches.split_letters(pa.array(["Well, well... WELL!"])).vocabulary.to_pylist() == ["well"]
+    assert len(calls) == 1
