@@ -310,16 +310,9 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield from summed(per_word.set_column(0, "feature", spelled).drop_null()).to_batches()
 
 
-def _possible_matches(words: Words, features: pa.Array) -> Words:
-    """Only the words that begin like a feature, as no other word or its stems can be one."""
-    starts, wanted = (pc.utf8_slice_codeunits(names, 0, min(STEM_LENGTHS)) for names in (words.vocabulary, features))
-    return words.only(pc.is_in(starts, value_set=wanted).to_numpy(zero_copy_only=False))
-
-
 def _feature_rows(words: Words, sizes: np.ndarray, features: Mapping[str, float]) -> SparseRows:
     """One row per text. A feature's value is the logarithm of how far its count exceeds the harmless one."""
     known, width = pa.array(list(features), pa.string()), max(len(features), 1)
-    words = _possible_matches(words, known)
     owners, cells = owners_of(words.offsets), []
     for spelled in _spellings(words.vocabulary):
         found = pc.index_in(spelled, value_set=known).fill_null(-1).to_numpy()[words.codes]
